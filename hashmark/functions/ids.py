@@ -4,10 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
-# The code points with the Unicode White_Space property: tabs and line breaks, then spaces.
-_BREAKS = (*range(0x09, 0x0E), 0x85, 0x2028, 0x2029)
-_SPACES = (0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = "".join(map(chr, _BREAKS + _SPACES))
+# Skips leading zeros, then white space, and stops before trailing white space, ignoring dashes.
+_ID_CORE = r"(?s)^[-0]*+[-\p{IsWhite_Space}]*+(.*[^-\p{IsWhite_Space}]|)"
 
 # What the league host lists in place of a player when a line-up slot is empty.
 EMPTY_SLOT = "0"
@@ -18,8 +16,7 @@ def normalize_id(stats_id: Column | str) -> Column:
 
     The order matters: zeros that follow leading white space stay.
     """
-    undashed = F.replace(stats_id, F.lit("-"), F.lit(""))
-    return F.btrim(F.ltrim(undashed, F.lit("0")), F.lit(WHITE_SPACE))
+    return F.replace(F.regexp_extract(stats_id, _ID_CORE, 1), F.lit("-"))
 
 
 def id_as_text(value: Column, data_type: DataType) -> Column:

@@ -4,11 +4,15 @@ The feeds quote numbers and leave ids bare at will. Each reader accepts both spe
 null for a value that is absent, null or of another type.
 """
 
-from hashmark.functions.sql import decimal_number, let, literal
+from hashmark.functions import sql
+from hashmark.functions.sql import let, literal
 
+# Only an object casts to this, and the cast copies none of its members.
+_ANY_OBJECT = "struct<_: boolean>"
 
-def parse(text: str) -> str:
-    """The text as a variant, or null unless the whole text is valid JSON.
+
+def _whole(text: str, result: str) -> str:
+    """``result``, an expression over the variant ``sealed``, if the whole text is valid JSON.
 
     Spark stops after the first complete value and ignores what follows. The text is therefore
     parsed inside a list that ends with its own hash; that hash is the second element only if the
@@ -16,7 +20,24 @@ def parse(text: str) -> str:
     """
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
-    return let("sealed", sealed, f"CASE WHEN {intact} THEN variant_get(sealed, '$[0]') END")
+    return let("sealed", sealed, f"CASE WHEN {intact} THEN {result} END")
+
+
+def parse(text: str) -> str:
+    """The text as a variant, or null unless the whole text is valid JSON."""
+    return _whole(text, "variant_get(sealed, '$[0]')")
+
+
+def holds_object(text: str, *keys: str) -> str:
+    """True if the text is valid JSON with an object at ``keys``; otherwise false or null."""
+    path = ".".join(["$[0]", *keys])
+    return _whole(text, f"try_variant_get(sealed, '{path}', '{_ANY_OBJECT}') IS NOT NULL")
+
+
+def holds_object_list(text: str) -> str:
+    """True if the text is a valid JSON array of nothing but objects; otherwise false or null."""
+    items = f"try_variant_get(sealed, '$[0]', 'array<{_ANY_OBJECT}>')"
+    return _whole(text, f"forall({items}, item -> item IS NOT NULL)")
 
 
 def member(value: str, *keys: str) -> str:
@@ -39,14 +60,8 @@ def elements(value: str) -> str:
 
 
 def is_object(value: str) -> str:
-    """Whether the value is an object. Casting to a struct tells without copying the members."""
-    return f"(try_cast({value} AS struct<_: boolean>) IS NOT NULL)"
-
-
-def is_object_array(value: str) -> str:
-    """Whether the value is an array, possibly empty, that holds nothing but objects."""
-    items = f"try_cast({value} AS array<struct<_: boolean>>)"
-    return f"coalesce(forall({items}, item -> item IS NOT NULL), false)"
+    """Whether the value is an object."""
+    return f"(try_cast({value} AS {_ANY_OBJECT}) IS NOT NULL)"
 
 
 def json_type(value: str) -> str:
@@ -72,11 +87,6 @@ def identifier(value: str) -> str:
     return f"CASE WHEN {is_id} THEN string({value}) END"
 
 
-def identifiers(value: str) -> str:
-    """An array of ids, in order."""
-    return f"transform({elements(value)}, item -> {identifier('item')})"
-
-
 def numeral(value: str) -> str:
     """What stands where a number should, as text: a bare number or any string."""
     return f"CASE WHEN {json_type(value)} IN ('string', 'number') THEN string({value}) END"
@@ -84,9 +94,9 @@ def numeral(value: str) -> str:
 
 def number(value: str) -> str:
     """A bare or quoted number as a double."""
-    return decimal_number(f"string({value})")
+    return sql.decimal_number(f"string({value})")
 
 
 def whole_number(value: str) -> str:
     """A bare or quoted whole number as an int."""
-    return rf"try_cast(regexp_extract(string({value}), r'^([+-]?[0-9]+)(\.0*)?\z') AS int)"
+    return sql.whole_number(f"string({value})")

@@ -16,8 +16,8 @@ def literal(value: str | int | float) -> str:
 
 
 def finite(number: str) -> str:
-    """The double itself, or null for NaN and the infinities."""
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+    """The double itself, or null for NaN and the infinities, whose remainder is NaN."""
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def decimal_number(text: str) -> str:
@@ -26,6 +26,11 @@ def decimal_number(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN {number} END"
 
 
+def whole_number(text: str) -> str:
+    """Text as an int if it is a whole number in range."""
+    return rf"try_cast(nullif(regexp_extract({text}, r'^([+-]?[0-9]+)(\.0*)?\z'), '') AS int)"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is then evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

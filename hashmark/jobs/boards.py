@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +14,13 @@ from hashmark.jobs.seasons import available_seasons, value_stored_totals
 from hashmark.operators import boards
 from hashmark.operators.identity import attach_directory
 from hashmark.operators.market import match_players
-from hashmark.operators.valuation import WEEKLY_PROJECTIONS, value_over_replacement
-from hashmark.rules import DEFAULT_TEAMS
+from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
 from hashmark.scratch import collect_small, materialize
 from hashmark.sources import adp_files
 from hashmark.sources.adp_feeds import DEFAULT_SOURCE, in_market
 from hashmark.sources.landing import Landing
 from hashmark.sources.store import Store
-from hashmark.sources.tables import ADP, PLAYER_DIRECTORY, PROJECTION_WEEKLY, TOTALS, VOR
+from hashmark.sources.tables import ADP, PLAYER_DIRECTORY, TOTALS, VOR
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +44,8 @@ def draft_board(
         try:
             loaded = ingest.ingest_adp(landing, store, sorted(unpriced), source, teams)
             unpriced -= {season for season, _ in store.partitions_of(ADP, loaded)}
-        except AnalysisException as failure:
-            if failure.getCondition() != "PATH_NOT_FOUND":
-                raise
+        except (PySparkException, Py4JJavaError) as failure:
+            log.warning("The %s feed could not be loaded: %.300s", source, failure)
     if unpriced:
         log.warning("The %s feed gave no ADP for %s; those boards omit it", source, sorted(unpriced))
     adp = in_market(store.read(ADP, season=found), source, teams)
@@ -68,7 +67,8 @@ def _boards_of_screened(landing: Landing, store: Store, screened: DataFrame) ->
     seasons = available_seasons(store, VOR, wanted)
     crosswalk = ingest.load_crosswalk(landing, seasons)
     file_adp = materialize(match_players(adp_files.file_entries(usable), crosswalk))
-    return boards.draft_boards_per_file(store.read(VOR, season=seasons), usable, file_adp, crosswalk)
+    files = usable.select("file_id", "season")
+    return boards.draft_boards(store.read(VOR, season=seasons), file_adp, crosswalk, files)
 
 
 def draft_boards_from_landed_files(landing: Landing, store: Store) -> DataFrame:
@@ -86,30 +86,29 @@ def draft_board_from_file(landing: Landing, store: Store, path: str, season: int
     return _boards_of_screened(landing, store, screened)
 
 
-def stored_weekly_board(
+def weekly_board(
+    landing: Landing,
     store: Store,
     seasons: Collection[int] | None = None,
     weeks: Collection[int] | None = None,
     teams: int = DEFAULT_TEAMS,
-    length: int | None = None,
 ) -> DataFrame:
-    """Value and rank each week's stored projections, keeping all rows or the first ``length``."""
-    projections = store.read(PROJECTION_WEEKLY, season=seasons, week=weeks)
-    valued = value_over_replacement(projections, WEEKLY_PROJECTIONS, teams=teams)
-    return boards.weekly_boards(valued.drop("positive_count", "position_rank"), length)
+    """Refresh the stored projections and make each week's full start/sit board from them."""
+    projections = ingest.ingest_projections(landing, store, seasons, weeks)
+    return boards.start_sit_view(boards.weekly_boards(projections, teams))
 
 
-def weekly_board(
+def weekly_top(
     landing: Landing,
     store: Store,
     seasons: Collection[int] | None = None,
     weeks: Collection[int] | None = None,
     teams: int = DEFAULT_TEAMS,
-    length: int | None = None,
+    length: int = BOARD_LENGTH,
 ) -> DataFrame:
-    """Refresh the stored projections and make each week's start/sit board from them."""
-    ingest.ingest_projections(landing, store, seasons, weeks)
-    return boards.start_sit_view(stored_weekly_board(store, seasons, weeks, teams, length))
+    """Refresh the stored projections and list each week's best players, with unrounded figures."""
+    projections = ingest.ingest_projections(landing, store, seasons, weeks)
+    return boards.short_view(boards.weekly_boards(projections, teams, length))
 
 
 def season_board(

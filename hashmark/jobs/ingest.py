@@ -18,7 +18,6 @@ from hashmark.sources import leagues, tables
 from hashmark.sources.adp_feeds import ADP_FEED, DEFAULT_SOURCE, in_market, market_entries
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.landing import Landing
-from hashmark.sources.open_fields import with_all_fields
 from hashmark.sources.projections import PROJECTION_FEED, current_projections
 from hashmark.sources.rosters import canonical_listings
 from hashmark.sources.stats import current_lines
@@ -101,8 +100,7 @@ def ingest_league_teams(
     """Store each league's users with all their fields, keeping the leagues that are not loaded."""
     payloads = landing.documents(leagues.USER_FEED.table, league_id=league_ids)
     lists = leagues.USER_FEED.newest(screen_into(store, leagues.USER_FEED, payloads, strict=strict))
-    rows = with_all_fields(leagues.listed_objects(lists, ["league_id"]), leagues.TEAM_FIELDS)
-    store.replace(tables.TEAM, rows, keys=lists.select("league_id"))
+    store.replace(tables.TEAM, leagues.league_teams(lists), keys=lists.select("league_id"))
     return store.read(tables.TEAM, league_id=league_ids)
 
 
@@ -126,9 +124,9 @@ def ingest_rosters_weekly(
     placed = dated.where("season IS NOT NULL")
 
     unplaced = dated.where("season IS NULL").selectExpr(
-        "league_id", "week", "seq", "string(content) AS payload", "'unknown_season' AS reason"
+        "league_id", "week", "seq", "content AS payload", "'unknown_season' AS reason"
     )
     store.replace(tables.UNPLACED_MATCHUPS, unplaced, keys=dated.select(*feed.request))
-    rows = with_all_fields(leagues.matchup_entries(placed), leagues.MATCHUP_FIELDS)
+    rows = leagues.matchup_teams_in_full(placed)
     store.replace(tables.ROSTER_WEEKLY, rows, keys=placed.select(*feed.request))
     return store.read(tables.ROSTER_WEEKLY, league_id=league_ids, week=weeks)

@@ -10,7 +10,7 @@ from hashmark.scratch import materialize
 from hashmark.sources.feeds import FEEDS
 from hashmark.sources.landing import Landing
 from hashmark.sources.payloads import Feed
-from hashmark.sources.store import Store
+from hashmark.sources.store import Store, Table
 from hashmark.sources.tables import QUARANTINE
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,14 @@ log = logging.getLogger(__name__)
 _KEY = ("feed", "seq")
 
 
-def screen_into(store: Store, feed: Feed, payloads: DataFrame, *, strict: bool = False) -> DataFrame:
+def screen_into(
+    store: Store,
+    feed: Feed,
+    payloads: DataFrame,
+    quarantine: Table = QUARANTINE,
+    *,
+    strict: bool = False,
+) -> DataFrame:
     """Screen payloads once and quarantine the rejects. With ``strict``, any reject is an error."""
     screened = materialize(feed.screen(payloads))
     rejects = feed.rejects(screened)
@@ -26,8 +33,8 @@ def screen_into(store: Store, feed: Feed, payloads: DataFrame, *, strict: bool =
         example = rejects.select("seq", "reason").orderBy("seq").first()
         if example:
             raise RejectedInputError(f"{feed.table} seq {example.seq} is rejected: {example.reason}")
-    elif store.insert_new(QUARANTINE, rejects, _KEY):
-        log.info("Rejected %s are listed in %s", feed.table, store.path(QUARANTINE))
+    elif store.insert_new(quarantine, rejects, _KEY):
+        log.info("Rejected %s are listed in %s", feed.table, store.path(quarantine))
     return screened
 
 

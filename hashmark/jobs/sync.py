@@ -92,7 +92,8 @@ def rebuild_history(
     steps_left = len(stages) * len(landed) if max_steps is None else max_steps
     for table, settings, build in stages:
         progress = Progress(store, f"rebuild/{table.name}", landing, STAT_INPUTS, **settings)
-        todo = [season for season in landed if not progress.is_finished(season)][:steps_left]
+        finished = set(filter(progress.is_finished, landed)) if store.exists(table) else set()
+        todo = [season for season in landed if season not in finished][:steps_left]
         if todo:
             with progress.working_on(*todo):
                 build(todo, **settings)

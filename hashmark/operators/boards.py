@@ -1,6 +1,6 @@
 """Ranked boards. Every order ends in a unique key, so a board never depends on row order."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from hashmark.functions.points import round_tenths, value_vs_adp
 from hashmark.operators.identity import attach_names
 from hashmark.operators.joins import lookup
-from hashmark.operators.market import attach_adp
 from hashmark.operators.ordering import number_rows
 from hashmark.operators.picking import top_per_group
 from hashmark.operators.shaping import union_all
-from hashmark.rules import BOARD_LENGTH, UNDRAFTED_POSITIONS
+from hashmark.operators.valuation import WEEKLY_PROJECTIONS, value_over_replacement
+from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS, UNDRAFTED_POSITIONS
 
 PLAYER_COLUMNS = ("season", "player_id", "position", "fantasy_pts_season", "vor", "tier")
 DRAFT_COLUMNS = (
-    "season",
     "board_rank",
     "player_id",
     "player_name",
@@ -52,47 +51,42 @@ def exclude_positions(players: DataFrame, positions: Collection[str] = UNDRAFTED
     return players.where(position.isNull() | ~position.isin(*positions))
 
 
-def _top_of_draft(priced: DataFrame, by: Sequence[str], length: int) -> DataFrame:
-    return top_per_group(priced, by, draft_order(), length, "board_rank")
-
-
 def draft_boards(
-    valued: DataFrame, adp: DataFrame, crosswalk: DataFrame, length: int = BOARD_LENGTH
-) -> DataFrame:
-    """Each season's draft board. A player stands on it once per ADP row, or once without ADP."""
-    priced = attach_adp(exclude_positions(valued).select(*PLAYER_COLUMNS), adp)
-    return attach_names(_top_of_draft(priced, ["season"], length), crosswalk).select(*DRAFT_COLUMNS)
-
-
-def draft_boards_per_file(
     valued: DataFrame,
-    files: DataFrame,
-    file_adp: DataFrame,
+    adp: DataFrame,
     crosswalk: DataFrame,
+    markets: DataFrame | None = None,
     length: int = BOARD_LENGTH,
 ) -> DataFrame:
-    """One draft board for each of ``files`` (file_id, season), priced by that file's ADP rows.
+    """Each season's draft board. A player stands on it once per ADP row, or once without ADP.
 
-    Naming a player can only move them up, so a player the file does not name is on its board only
-    if they are on the season's board without any ADP. Each file is therefore ranked over its own
-    entries and that one short board, never over all players.
+    For several boards per season, list them in ``markets`` by season and any further columns of
+    ``adp``, such as ``file_id``. A price can only move a player up, so an unpriced player makes a
+    board only by making the season's board without any prices. Each board is therefore ranked over
+    its own ADP rows and that one short list, never over all players.
     """
-    players = attach_names(exclude_positions(valued).select(*PLAYER_COLUMNS), crosswalk)
-    named = file_adp.select("file_id", "season", "player_id", "adp")
-    priced = lookup(named, players, ["season", "player_id"], "inner")
+    board = ["season"] if markets is None else markets.columns
+    players = exclude_positions(valued).select(*PLAYER_COLUMNS)
+    prices = adp.select(*board, "player_id", "adp")
+    priced = lookup(prices, players, ["season", "player_id"], "inner")
 
     no_prices = players.selectExpr("*", "double(NULL) AS adp", "double(NULL) AS value_vs_adp")
-    plain_board = _top_of_draft(no_prices, ["season"], length).drop("board_rank")
-    # At most ``length`` rows per season.
-    fillers = files.select("file_id", "season").join(F.broadcast(plain_board), "season")
-    unnamed = fillers.join(named, ["file_id", "player_id"], "left_anti")
+    fillers = top_per_group(no_prices, ["season"], draft_order(), length, "place").drop("place")
+    if markets is not None:
+        # At most ``length`` rows per season.
+        fillers = markets.join(F.broadcast(fillers), "season")
+    unpriced = fillers.join(prices.drop("adp").distinct(), ["player_id", *board], "left_anti")
 
-    candidates = union_all([priced.withColumn("value_vs_adp", value_vs_adp("vor", "adp")), unnamed])
-    return _top_of_draft(candidates, ["file_id"], length).select("file_id", *DRAFT_COLUMNS)
+    candidates = union_all([priced.withColumn("value_vs_adp", value_vs_adp("vor", "adp")), unpriced])
+    best = top_per_group(candidates, board, draft_order(), length, "board_rank")
+    return attach_names(best, crosswalk).select(*board, *DRAFT_COLUMNS)
 
 
-def weekly_boards(valued: DataFrame, length: int | None = None) -> DataFrame:
-    """Add ``board_rank`` to each week's valued projections, keeping all or the first ``length``."""
+def weekly_boards(
+    projections: DataFrame, teams: int = DEFAULT_TEAMS, length: int | None = None
+) -> DataFrame:
+    """Value each week's projections and add ``board_rank``, keeping all or the first ``length``."""
+    valued = value_over_replacement(projections, WEEKLY_PROJECTIONS, teams=teams)
     order = value_order("page", "entry_no")
     if length is None:
         return number_rows(valued, WEEK, order, "board_rank")
@@ -113,6 +107,12 @@ def start_sit_view(board: DataFrame) -> DataFrame:
     )
 
 
+def short_view(board: DataFrame) -> DataFrame:
+    """A weekly board in the columns of a season valuation, unrounded."""
+    points = "fantasy_pts AS fantasy_pts_season"
+    return board.selectExpr(*WEEK, "board_rank", "full_name", "position", points, "vor", "tier")
+
+
 def position_boards(valued: DataFrame) -> DataFrame:
     """Add ``board_rank`` to each season's players, position by position, as on a cheat sheet."""
     order = [F.asc_nulls_last("position"), *value_order("player_id")]

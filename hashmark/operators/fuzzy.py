@@ -57,7 +57,7 @@ def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     originals = _signatures(known, "known", (0,))
     # Both sides are many times larger than the planner estimates, so neither may be broadcast.
     return (
-        probes.join(originals.hint("merge"), ["season", "signature"])
+        probes.join(originals.hint("merge"), ["signature", "season"])
         .selectExpr("season", "folded", "known", f"levenshtein(folded, known, {MAX_EDITS}) AS edits")
         .where("edits >= 0")
         .distinct()
@@ -75,7 +75,7 @@ def recover_names(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
         entries.where("full_name IS NOT NULL")
         .select("season", "full_name")
         .distinct()
-        .join(roster, ["season", "full_name"], "left_anti")
+        .join(roster.select("season", "full_name").distinct(), ["season", "full_name"], "left_anti")
         .withColumn("folded", fold_name("full_name"))
     )
     pairs = close_names(

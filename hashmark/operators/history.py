@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.graphs import trace_roots
 from hashmark.operators.joins import lookup
 from hashmark.operators.ordering import look_around, slice_groups
+from hashmark.operators.shaping import flatten_structs
 from hashmark.scratch import materialize
 
 
@@ -19,12 +20,9 @@ def team_history(sightings: DataFrame) -> DataFrame:
         before={"previous": ("max", "struct(seq, team, pos)")},
         after={"later": ("sum", "1")},
     )
-    starts = materialize(
-        counted.where("previous IS NULL OR NOT (previous.team <=> team AND previous.pos <=> pos)")
-        .drop("previous")
-    )
+    moved = "previous IS NULL OR NOT (previous.team <=> team AND previous.pos <=> pos)"
     versions = look_around(
-        starts,
+        counted.where(moved).drop("previous"),
         player,
         "seq",
         before={"earlier_versions": ("sum", "1")},
@@ -68,14 +66,11 @@ def valuation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         figures = f"struct(fantasy_pts_season AS pts, vor, tier) AS {name}"
         return valued.selectExpr("season", "player_id", figures)
 
-    pairs = [
-        f"{name}.{figure} AS {name}_{figure}"
-        for figure in ("pts", "vor", "tier")
-        for name in ("old", "new")
-    ]
-    return (
+    changed = (
         side(after, "new")
         .join(side(before, "old"), ["season", "player_id"], "left")
         .where("NOT old <=> new")
-        .selectExpr("season", "player_id", "if(old IS NULL, 'insert', 'update') AS change", *pairs)
+        .withColumn("change", F.expr("if(old IS NULL, 'insert', 'update')"))
     )
+    figures = [f"{age}_{figure}" for figure in ("pts", "vor", "tier") for age in ("old", "new")]
+    return flatten_structs(changed).select("season", "player_id", "change", *figures)

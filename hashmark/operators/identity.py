@@ -27,7 +27,7 @@ def attach_host_ids(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ids = crosswalk.select(
         "season", normalize_id("gsis_id").alias("line_id"), F.expr("sleeper_id AS player_id"), "seq"
     )
-    keys = ["season", "line_id"]
+    keys = ["line_id", "season"]
     return lines.join(first_per_key(ids, keys).drop("seq"), keys, "left")
 
 

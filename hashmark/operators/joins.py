@@ -9,6 +9,14 @@ from hashmark.functions.sql import quote
 
 SALTS = 16
 
+# Key columns with only a handful of values.
+COARSE_KEYS = frozenset({"season", "week", "position", "source", "teams"})
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Order keys for sorting. Spark sorts quickly on the first key and slowly among its ties."""
+    return sorted(keys, key=COARSE_KEYS.__contains__)
+
 
 def lookup(
     facts: DataFrame,
@@ -26,8 +34,8 @@ def lookup(
     """
     reshuffled = dimension.hint("rebalance")
     if null_safe:
-        return join_null_safe(facts, reshuffled, keys, how)
-    return facts.join(reshuffled, list(keys), how)
+        return join_null_safe(facts, reshuffled, finest_first(keys), how)
+    return facts.join(reshuffled, finest_first(keys), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hashmark.functions.sql import quote
 from hashmark.operators.ordering import look_around, rank_rows, slice_groups
 from hashmark.operators.shaping import require_columns
 from hashmark.rules import DEFAULT_TEAMS
+from hashmark.scratch import materialize
 
 # A market, and one player's quotes in it over time.
 MARKET = ("season", "source", "teams")
@@ -107,7 +108,7 @@ def movement(quoted: DataFrame) -> DataFrame:
         F.expr("min(adp) AS best_adp"),
     )
     rise = f"round(first_adp - last_adp, {DECIMALS}) AS rise"
-    moved = series.where("quotes >= 2").selectExpr("*", rise)
+    moved = materialize(series.where("quotes >= 2").selectExpr("*", rise))
     return rank_rows(moved, MARKET, "rise", "rise_rank", spread_by="full_name")
 
 

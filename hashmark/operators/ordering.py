@@ -1,9 +1,12 @@
 """Row numbers, ranks and running aggregates over groups of any size.
 
-A plain window sorts each group in one task. Here the sorted table is cut into slices of about
-equal size, whatever the groups. Windows run inside a slice, and a group that spans slices gets the
-summary of its other slices joined on. Only one group can cross each cut, so these summaries have
-fewer rows than there are shuffle partitions and are safe to broadcast.
+A plain window sorts each group in one task, so it is used only after checking that every group is
+small. Otherwise the sorted table is cut into slices of about equal size, whatever the groups.
+Windows run inside a slice, and a group that spans slices gets the summary of its other slices
+joined on. Only one group can cross each cut, so these summaries have fewer rows than there are
+shuffle partitions and are safe to broadcast.
+
+The input is read more than once, so it should be a stored or checkpointed table.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +19,9 @@ from hashmark.scratch import materialize
 
 SLICE = "_slice"
 
+# The largest group that is left to a plain window.
+ROWS_PER_WINDOW = 50_000
+
 # An aggregate function ("sum", "min" or "max") and the SQL expression it is applied to.
 Aggregate = tuple[str, str]
 
@@ -27,22 +33,28 @@ _COMBINE = {
 
 
 def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Tag each row with its slice of the table sorted by group and ``order``.
+    """If any group is large, tag each row with its slice of the table sorted by group and order.
 
     The cuts come from a sample, so the result is checkpointed: every reader, and every retry
     after a lost executor, then sees the same ones.
     """
+    if rows.groupBy(*by).count().where(f"count > {ROWS_PER_WINDOW}").isEmpty():
+        return rows
     return materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def _within(sliced: DataFrame, by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by, *{SLICE}.intersection(sliced.columns))
+
+
 def number_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add ``name``, the row's place in its group from 1. ``order`` must leave no ties."""
     sliced = slice_groups(rows, by, order)
-    within = F.row_number().over(Window.partitionBy(SLICE, *by).orderBy(*order))
+    within = F.row_number().over(_within(sliced, by).orderBy(*order))
     numbered = _join_carried(sliced.withColumn(name, within), sliced, by, {"_ahead": ("sum", "1")})
-    return numbered.withColumn(name, F.expr(f"{name} + coalesce(_ahead, 0)")).drop(SLICE, "_ahead")
+    return numbered.withColumn(name, F.expr(f"{name} + coalesce(_ahead, 0L)")).drop(SLICE, "_ahead")
 
 
 def rank_rows(
@@ -54,10 +66,10 @@ def rank_rows(
     """
     highest_first = F.desc_nulls_last(value)
     sliced = slice_groups(rows, by, [highest_first, spread_by])
-    within = F.rank().over(Window.partitionBy(SLICE, *by).orderBy(highest_first))
+    within = F.rank().over(_within(sliced, by).orderBy(highest_first))
     ranked = _join_carried(sliced.withColumn(name, within), sliced, by, {"_ahead": ("sum", "1")})
     ranked = _join_carried(ranked, sliced, [*by, value], {"_tied": ("sum", "1")})
-    rank = F.expr(f"{name} + coalesce(_ahead, 0) - coalesce(_tied, 0)")
+    rank = F.expr(f"{name} + coalesce(_ahead, 0L) - coalesce(_tied, 0)")
     return ranked.withColumn(name, rank).drop(SLICE, "_ahead", "_tied")
 
 
@@ -78,7 +90,7 @@ def look_around(
     sides = [(side, way) for side, way in ((before, F.asc), (after, F.desc)) if side]
     rows = sliced
     for aggregates, direction in sides:
-        frame = _strictly_preceding(Window.partitionBy(SLICE, *by).orderBy(direction(order)))
+        frame = _strictly_preceding(_within(sliced, by).orderBy(direction(order)))
         rows = rows.withColumns(
             {name: F.expr(f"{how}({what})").over(frame) for name, (how, what) in aggregates.items()}
         )
@@ -105,6 +117,8 @@ def _join_carried(
     direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
     """Join on each aggregate over the group's slices that precede the row's own."""
+    if SLICE not in sliced.columns:
+        return rows.selectExpr("*", *[f"NULL AS {name}" for name in aggregates])
     per_slice = sliced.groupBy(SLICE, *by).agg(
         *[F.expr(f"{how}({what}) AS {name}") for name, (how, what) in aggregates.items()]
     )

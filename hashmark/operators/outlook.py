@@ -24,25 +24,21 @@ PLAYER_WEEK = ["season", "week", "player_id"]
 REMAINING_WEEKS = Basis(by=("season", "from_week"), points="remaining_pts", rounded=True)
 
 
-def rescore_projections(
-    projections: DataFrame, directory: DataFrame, rules: Mapping[str, float] = HALF_PPR
-) -> DataFrame:
-    """Score projected stat columns under ``rules`` and key them by host id.
+def score_projections(projections: DataFrame, rules: Mapping[str, float] = HALF_PPR) -> DataFrame:
+    """Score projected stat columns as ``projected_pts``; ``feed_pts`` is the feed's own figure."""
+    scored = score_weekly(projections.withColumnRenamed("fantasy_pts", "feed_pts"), rules)
+    return scored.selectExpr(
+        "page", "entry_no", *PLAYER_WEEK, "position", "feed_pts", "fantasy_pts AS projected_pts"
+    )
+
+
+def by_host_id(projections: DataFrame, directory: DataFrame) -> DataFrame:
+    """Key projections by host id instead of the feed's, so that they can meet actuals and rosters.
 
     Players without a host id in the directory are dropped. Of several entries for one player and
-    week, the first on the lowest page wins. ``feed_pts`` keeps the feed's own figure.
+    week, the first on the lowest page wins.
     """
-    scored = score_weekly(projections.withColumnRenamed("fantasy_pts", "feed_pts"), rules)
-    entries = scored.selectExpr(
-        "season",
-        "week",
-        "page",
-        "entry_no",
-        "player_id AS tank_id",
-        "position",
-        "feed_pts",
-        "fantasy_pts AS projected_pts",
-    )
+    entries = projections.withColumnRenamed("player_id", "tank_id")
     ids = directory.where("sleeper_id IS NOT NULL").selectExpr("tank_id", "sleeper_id AS player_id")
     hosted = lookup(entries, ids, ["tank_id"], "inner").drop("tank_id")
     return first_per_key(hosted, PLAYER_WEEK, ["page", "entry_no"]).drop("page", "entry_no")
@@ -52,7 +48,7 @@ def rest_of_season(
     projected: DataFrame, starters: Mapping[str, int] = DEFAULT_STARTERS, teams: int = DEFAULT_TEAMS
 ) -> DataFrame:
     """From each week on, the players whose remaining projections are above replacement."""
-    backwards = Window.partitionBy("season", "player_id").orderBy(F.desc("week"))
+    backwards = Window.partitionBy("player_id", "season").orderBy(F.desc("week"))
     remaining = restrict(projected, week=REGULAR_WEEKS).select(
         *PLAYER_WEEK,
         F.last("position", ignorenulls=True).over(backwards).alias("position"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.sql import quote
+from hashmark.operators.joins import finest_first
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -29,7 +30,8 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
     # hash-aggregate when the rest are numbers.
     rank = quote(order[0]) if len(order) == 1 else f"struct({', '.join(map(quote, order))})"
     others = [quote(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[F.expr(f"{pick}({c}, {rank}) AS {c}") for c in others])
+    picks = [F.expr(f"{pick}({name}, {rank}) AS {name}") for name in others]
+    return rows.groupBy(*finest_first(keys)).agg(*picks).selectExpr(*map(quote, keys), *others)
 
 
 def top_per_group(

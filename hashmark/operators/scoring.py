@@ -84,7 +84,7 @@ def reduce_seasons(weekly: DataFrame, columns: Mapping[str, tuple[str, Reducer]]
     require_columns(weekly, [*PLAYER_SEASON, *sources], "weekly rows")
     aggregates = [_reduce(weekly, *how).alias(name) for name, how in columns.items()]
     known = weekly.where("season IS NOT NULL AND player_id IS NOT NULL")
-    return known.groupBy(*PLAYER_SEASON).agg(*aggregates)
+    return known.groupBy("player_id", "season").agg(*aggregates).selectExpr("season", "* EXCEPT (season)")
 
 
 def _reduce(weekly: DataFrame, source: str, reducer: Reducer) -> Column:

@@ -12,6 +12,7 @@ from hashmark.functions.points import DECIMALS, settled
 from hashmark.operators.ordering import rank_rows
 from hashmark.operators.shaping import restrict
 from hashmark.rules import STARTING_POSITIONS, UNRANKED_TIER
+from hashmark.scratch import materialize
 
 FORM_WEEKS = 4
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -27,7 +28,7 @@ def player_form(weekly_values: DataFrame) -> DataFrame:
     Form averages the games played in the last four calendar weeks. The streak counts consecutive
     games above replacement, and a week off does not break it.
     """
-    weeks = Window.partitionBy("season", "player_id").orderBy("week")
+    weeks = Window.partitionBy("player_id", "season").orderBy("week")
     recent = weeks.rangeBetween(1 - FORM_WEEKS, 0)
     total, games = F.sum("fantasy_pts"), F.count("fantasy_pts")
     last_dud = F.expr("max(if(vor > 0, 0, game))").over(weeks)
@@ -112,8 +113,8 @@ def tier_transitions(valued: DataFrame) -> DataFrame:
 
 def leaderboard(totals: DataFrame) -> DataFrame:
     """Add ``position_rank`` by season points. Ties share a rank, and no position means no rank."""
-    group = ["season", "position"]
-    ranked = rank_rows(totals, group, "fantasy_pts_season", "position_rank", spread_by="player_id")
+    players, group = materialize(totals), ["season", "position"]
+    ranked = rank_rows(players, group, "fantasy_pts_season", "position_rank", spread_by="player_id")
     return ranked.withColumn("position_rank", F.expr("if(position IS NULL, NULL, position_rank)"))
 
 
@@ -129,7 +130,7 @@ def points_allowed(games: DataFrame) -> DataFrame:
         F.expr("size(collect_set(week)) AS games"),
         settled(F.sum("fantasy_pts")).alias("pts_allowed"),
     )
-    rated = clubs.withColumn("pts_per_game", settled(F.expr("pts_allowed / games")))
+    rated = materialize(clubs.withColumn("pts_per_game", settled(F.expr("pts_allowed / games"))))
     ranked = rank_rows(
         rated, ["season", "position"], "pts_per_game", "ease_rank", spread_by="opponent_team"
     )

@@ -1,10 +1,12 @@
 """Queries that produce draft, season and weekly boards."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import boards, ingest
-from hashmark.operators.boards import position_boards
-from hashmark.operators.shaping import union_all
+from hashmark.operators.boards import position_boards, short_view, weekly_boards
+from hashmark.operators.shaping import tag_and_keep, union_all
 from hashmark.operators.valuation import Tiering
 from hashmark.plans.datasets import Datasets
 from hashmark.rules import BOARD_LENGTH
@@ -20,6 +22,14 @@ def _with_stored_values(spark: SparkSession, landing_dir: str) -> Datasets:
     return data
 
 
+def _for_common_sizes(board_for: Callable[[int], DataFrame]) -> DataFrame:
+    by_size = {teams: board_for(teams) for teams in COMMON_SIZES}
+    return union_all(
+        tag_and_keep(board, {"teams": teams}, ["teams", *board.columns])
+        for teams, board in by_size.items()
+    )
+
+
 def draft_board(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each season's best 150 by tier and by value against the market's draft position."""
     data = _with_stored_values(spark, landing_dir)
@@ -41,30 +51,16 @@ def weekly_board(spark: SparkSession, landing_dir: str) -> DataFrame:
 def weekly_board_top(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The best 150 projected players of every week, unrounded, for each common league size."""
     data = Datasets(spark, landing_dir)
-    ingest.ingest_projections(data.landing, data.store)
-    return union_all(
-        boards.stored_weekly_board(data.store, teams=teams, length=BOARD_LENGTH).selectExpr(
-            f"{teams} AS teams",
-            "season",
-            "week",
-            "board_rank",
-            "full_name",
-            "position",
-            "fantasy_pts AS fantasy_pts_season",
-            "vor",
-            "tier",
-        )
-        for teams in COMMON_SIZES
-    )
+    projections = ingest.ingest_projections(data.landing, data.store)
+    return _for_common_sizes(lambda teams: short_view(weekly_boards(projections, teams, BOARD_LENGTH)))
 
 
 def season_board(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every player's season value with name and club, for each common league size."""
     data = Datasets(spark, landing_dir)
     data.store.write(TOTALS, data.totals)
-    return union_all(
-        boards.season_board(data.landing, data.store, teams=size).selectExpr(f"{size} AS teams", "*")
-        for size in COMMON_SIZES
+    return _for_common_sizes(
+        lambda teams: boards.season_board(data.landing, data.store, teams=teams)
     )
 
 

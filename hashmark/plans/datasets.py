@@ -5,7 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.operators import identity, market, outlook, scoring, trends, valuation
+from hashmark.functions.points import settled
+from hashmark.operators import identity, market, matchups, outlook, scoring, trends, valuation
 from hashmark.operators.shaping import restrict
 from hashmark.rules import REGULAR_WEEKS, STATS
 from hashmark.scratch import materialize
@@ -49,25 +50,30 @@ class Datasets:
         lines = restrict(self.raw_stats, week=REGULAR_WEEKS)
         return lines.selectExpr("season", f"{stats.id_column(lines)} AS gsis_id")
 
-    def weekly_with(self, *extra: str) -> DataFrame:
-        """The current regular-season box scores by host id, with further raw columns."""
-        lines = stats.current_lines(self.raw_stats, keep=extra)
-        return identity.attach_host_ids(lines, self.crosswalk).selectExpr(*WEEKLY_COLUMNS, *extra)
+    def scored_with(self, *extra: str) -> DataFrame:
+        """The current regular-season box scores by host id, with unrounded ``fantasy_pts``.
+
+        Scoring comes before the shuffles, so a query that needs only points moves only points.
+        """
+        versions = stats.line_versions(self.raw_stats, keep=extra)
+        lines = stats.newest_versions(scoring.score_weekly(versions, rounded=False))
+        hosted = identity.attach_host_ids(lines, self.crosswalk)
+        return hosted.selectExpr(*WEEKLY_COLUMNS, "fantasy_pts", *extra)
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return self.weekly_with()
+        return self.scored_with().drop("fantasy_pts")
 
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.score_weekly(self.weekly)
+        return self.scored_with().withColumn("fantasy_pts", settled("fantasy_pts"))
 
     def positioned(self, rows: DataFrame) -> DataFrame:
         return identity.attach_position(rows, self.crosswalk)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return scoring.season_totals(self.weekly)
+        return scoring.season_totals(self.scored_with())
 
     @cached_property
     def players(self) -> DataFrame:
@@ -94,7 +100,7 @@ class Datasets:
 
     @cached_property
     def games_against_clubs(self) -> DataFrame:
-        scored = scoring.score_weekly(self.weekly_with("opponent_team"))
+        scored = self.scored_with("opponent_team").withColumn("fantasy_pts", settled("fantasy_pts"))
         return trends.games_against_clubs(self.positioned(scored))
 
     @cached_property
@@ -123,7 +129,8 @@ class Datasets:
     def projected(self) -> DataFrame:
         """Projections under the default rules, by host id."""
         entries = projections.current_projections(self.screened(projections.PROJECTION_FEED))
-        return outlook.rescore_projections(projections.with_stat_columns(entries), self.directory)
+        scored = outlook.score_projections(projections.with_stat_columns(entries))
+        return outlook.by_host_id(scored, self.directory)
 
     @cached_property
     def projected_and_actual(self) -> DataFrame:
@@ -133,8 +140,17 @@ class Datasets:
     def leagues(self) -> DataFrame:
         return leagues.current_leagues(self.screened(leagues.LEAGUE_FEED))
 
+    @cached_property
+    def matchup_payloads(self) -> DataFrame:
+        """The newest accepted payload of every regular-season week of every known league."""
+        screened = self.screened(leagues.MATCHUP_FEED, week=REGULAR_WEEKS)
+        return leagues.dated_matchups(screened, self.leagues).where("season IS NOT NULL")
+
     @cached_property
     def rosters(self) -> DataFrame:
         """Every team's regular-season weeks."""
-        screened = self.screened(leagues.MATCHUP_FEED, week=REGULAR_WEEKS)
-        return leagues.weekly_rosters(screened, self.leagues)
+        return leagues.matchup_teams(self.matchup_payloads)
+
+    @cached_property
+    def games(self) -> DataFrame:
+        return matchups.games(leagues.matchup_teams(self.matchup_payloads, lists=[]))

@@ -46,7 +46,7 @@ def league_draft_boards(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def league_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every league's table, with an all-play count that shows schedule luck."""
-    return matchups.standings(matchups.games(Datasets(spark, landing_dir).rosters))
+    return matchups.standings(Datasets(spark, landing_dir).games)
 
 
 def league_lineage(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.models import comps, draft_plan, elo, forecasts, schedule, tiers, value_curve
-from hashmark.operators.matchups import games
 from hashmark.operators.scoring import season_totals
 from hashmark.plans.datasets import Datasets
 from hashmark.scratch import materialize
@@ -16,7 +15,7 @@ def opponent_adjusted_ratings(spark: SparkSession, landing_dir: str) -> DataFram
 
 def team_power_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every fantasy team's Elo rating, week by week."""
-    return elo.power_ratings(games(Datasets(spark, landing_dir).rosters))
+    return elo.power_ratings(Datasets(spark, landing_dir).games)
 
 
 def forecast_weekly_points(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def calibrate_projections(spark: SparkSession, landing_dir: str) -> DataFrame:
 def predict_top_finish(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The chance of a top-quarter finish next season, back-tested on the latest."""
     data = Datasets(spark, landing_dir)
-    totals = season_totals(data.weekly, games=("seq", "size"))
+    totals = season_totals(data.scored_with(), games=("seq", "size"))
     return forecasts.predict_top_finish(data.positioned(totals))
 
 

@@ -1,70 +1,63 @@
 """Queries that replay the landed tables through a streaming job and return the table it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from hashmark.plans.datasets import Datasets
-from hashmark.scratch import materialize
 from hashmark.sources import tables
-from hashmark.sources.feeds import FEEDS
+from hashmark.sources.landing import Landing
+from hashmark.sources.store import Store
 from hashmark.streaming import health, market, projections, scoreboard, stats
-from hashmark.streaming.inbox import replay
+from hashmark.streaming.inbox import Inbox, Replay
+
+
+def _replayed(
+    spark: SparkSession, landing_dir: str, maintain: Callable[[Inbox, Store], StreamingQuery]
+) -> Store:
+    """A new store, after the job has drained its streams into it."""
+    store = Store.scratch(spark)
+    maintain(Replay(Landing(spark, landing_dir)), store).awaitTermination()
+    return store
 
 
 def stream_weekly_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The scored weekly table, kept current through corrections and redeliveries."""
-    data = Datasets(spark, landing_dir)
-    lines = replay(data.landing, "weekly_stats")
-    stats.maintain_scored_weeks(lines, materialize(data.crosswalk), data.store).awaitTermination()
-    return data.store.read(tables.SCORED_WEEKLY).drop("line_id")
+    store = _replayed(spark, landing_dir, stats.maintain_scored_weeks)
+    return store.read(tables.SCORED_WEEKLY).drop("line_id")
 
 
 def stream_season_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Season totals and position ranks, kept current as lines are sent and corrected."""
-    data = Datasets(spark, landing_dir)
-    lines = replay(data.landing, "weekly_stats")
-    stats.maintain_leaderboard(lines, materialize(data.crosswalk), data.store).awaitTermination()
-    return data.store.read(tables.LEADERBOARD)
+    store = _replayed(spark, landing_dir, stats.maintain_leaderboard)
+    return store.read(tables.LEADERBOARD)
 
 
 def stream_weekly_board(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The short start/sit boards, refreshed as projection pages land."""
-    data = Datasets(spark, landing_dir)
-    payloads = replay(data.landing, "projection_payloads")
-    projections.maintain_weekly_boards(payloads, data.store).awaitTermination()
-    return data.store.read(tables.WEEKLY_BOARD)
+    store = _replayed(spark, landing_dir, projections.maintain_weekly_boards)
+    return store.read(tables.WEEKLY_BOARD)
 
 
 def stream_projection_vs_actual(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How each player does against projection, from the stats and projection streams together."""
-    data = Datasets(spark, landing_dir)
-    projections.maintain_projection_vs_actual(
-        replay(data.landing, "weekly_stats"),
-        replay(data.landing, "projection_payloads"),
-        materialize(data.crosswalk),
-        materialize(data.directory),
-        data.store,
-    ).awaitTermination()
-    return data.store.read(tables.PROJECTION_VS_ACTUAL)
+    store = _replayed(spark, landing_dir, projections.maintain_projection_vs_actual)
+    return store.read(tables.PROJECTION_VS_ACTUAL)
 
 
 def stream_matchup_scoreboard(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The latest score and the lead changes of every matchup, from polled responses."""
-    data = Datasets(spark, landing_dir)
-    payloads = replay(data.landing, "matchup_payloads")
-    scoreboard.maintain_scoreboard(payloads, data.store).awaitTermination()
-    return data.store.read(tables.SCOREBOARD)
+    store = _replayed(spark, landing_dir, scoreboard.maintain_scoreboard)
+    return store.read(tables.SCOREBOARD)
 
 
 def stream_adp_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The snapshots in which a player's draft position moved by a round or more."""
-    data = Datasets(spark, landing_dir)
-    market.maintain_adp_alerts(replay(data.landing, "adp_payloads"), data.store).awaitTermination()
-    return data.store.read(tables.ADP_ALERTS)
+    store = _replayed(spark, landing_dir, market.maintain_adp_alerts)
+    return store.read(tables.ADP_ALERTS)
 
 
 def stream_feed_health(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily volume, redeliveries and failures of all six response feeds."""
-    data = Datasets(spark, landing_dir)
-    streams = {feed.table: replay(data.landing, feed.table) for feed in FEEDS}
-    health.maintain_feed_health(streams, data.store).awaitTermination()
-    return data.store.read(tables.FEED_HEALTH)
+    store = _replayed(spark, landing_dir, health.maintain_feed_health)
+    return store.read(tables.FEED_HEALTH)

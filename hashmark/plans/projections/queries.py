@@ -18,8 +18,7 @@ def ingest_projections(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def projection_flatten(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every stat of every projection snapshot as a named number, whatever keys the feed sent."""
-    rows = projected_stat_rows(Datasets(spark, landing_dir).screened(PROJECTION_FEED))
-    return rows.select("seq", "entry_no", "stat", "season", "week", "player_id", "value")
+    return projected_stat_rows(Datasets(spark, landing_dir).screened(PROJECTION_FEED))
 
 
 def projected_season_totals(spark: SparkSession, landing_dir: str) -> DataFrame:

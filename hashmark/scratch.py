@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -19,8 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     cluster no local folder would be visible to all executors, so the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and urlsplit(configured).path.rstrip("/") not in current):
+        context.setCheckpointDir(configured or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hashmark.functions import csv_text, json_text
 from hashmark.functions.sql import decimal_number, let
-from hashmark.sources.payloads import IS_EMPTY, Feed, numbered_entries
+from hashmark.sources.payloads import IS_BAD_JSON, IS_EMPTY, Feed, numbered_entries
 
 SOURCES = ("csv", "keyed", "grouped")
 DEFAULT_SOURCE = "grouped"
@@ -64,30 +64,33 @@ _KEYED_RECORDS = let(
     "coalesce(map_values(lists.players), lists.overall)",
 )
 _GROUPS = "map_values(from_json(payload, 'map<string, variant>'))"
-_GROUPED_RECORDS = f"""filter(
-    coalesce(
-        {json_text.elements("doc")},
-        flatten(array_compact(transform({_GROUPS}, listed -> {json_text.elements("listed")})))
-    ),
-    item -> {json_text.is_object("item")}
-)"""
+_GROUPED_RECORDS = let(
+    "doc",
+    json_text.parse("payload"),
+    f"""filter(
+        CASE WHEN {json_text.is_object("doc")}
+            THEN flatten(array_compact(transform({_GROUPS}, part -> {json_text.elements("part")})))
+            ELSE {json_text.elements("doc")} END,
+        item -> {json_text.is_object("item")}
+    )""",
+)
+_SAYS_CSV = "contains(coalesce(content_type, ''), 'text/csv')"
 
 ADP_FEED = Feed(
     table="adp_payloads",
     request=("season", "source", "teams", "page"),
-    is_json="source != 'csv'",
-    checks={
-        "unknown_source": f"source NOT IN {SOURCES}",
-        "empty": IS_EMPTY,
-        "not_csv": "source = 'csv' AND NOT contains(coalesce(content_type, ''), 'text/csv')",
-        "bad_json": "source != 'csv' AND doc IS NULL",
-    },
     content=f"""CASE
-        WHEN source = 'csv' THEN {csv_entries("payload", CSV_FIELDS)}
-        WHEN source = 'grouped' THEN {_if_complete(json_entries(_GROUPED_RECORDS, GROUPED_FIELDS))}
-        WHEN {json_text.is_object("doc")}
+        WHEN source = 'csv' AND {_SAYS_CSV} THEN {csv_entries("payload", CSV_FIELDS)}
+        WHEN source = 'keyed' AND {json_text.holds_object("payload")}
             THEN {_if_complete(json_entries(_KEYED_RECORDS, KEYED_FIELDS))}
+        WHEN source = 'grouped' THEN {_if_complete(json_entries(_GROUPED_RECORDS, GROUPED_FIELDS))}
         END""",
+    reasons=(
+        ("unknown_source", f"source NOT IN {SOURCES}"),
+        ("empty", IS_EMPTY),
+        ("not_csv", f"source = 'csv' AND NOT {_SAYS_CSV}"),
+        ("bad_json", f"source != 'csv' AND {IS_BAD_JSON}"),
+    ),
 )
 
 

@@ -40,6 +40,13 @@ def with_extension(files: DataFrame) -> DataFrame:
     return files.withColumn("extension", F.expr(r"lower(regexp_extract(file_name, r'\.([^.]*)\z'))"))
 
 
+def _record_entries(values: str) -> str:
+    """Entries of an array of variants, null unless all of them are objects."""
+    all_objects = f"forall(records, item -> {json_text.is_object('item')})"
+    entries = json_entries("records", _ALIASES)
+    return let("records", values, f"CASE WHEN {all_objects} THEN {entries} END")
+
+
 def _column_oriented_entries(text: str) -> str:
     """Entries of ``{"full_name": {label: ...}, "position": {...}, "adp": {...}}``, in text order."""
     schema = ", ".join(f"{name} map<string, variant>" for name in FIELDS)
@@ -65,12 +72,9 @@ def screen_files(files: DataFrame) -> DataFrame:
     content = f"""CASE
         WHEN coalesce(text, '') = '' THEN NULL
         WHEN extension = 'csv' THEN {csv_entries("text", FIELDS)}
-        WHEN extension = 'ndjson' AND forall(docs, doc -> {json_text.is_object("doc")})
-            THEN {json_entries("docs", _ALIASES)}
-        WHEN extension = 'json' AND {json_text.is_object_array("get(docs, 0)")}
-            THEN {json_entries(json_text.elements("get(docs, 0)"), _ALIASES)}
-        WHEN extension = 'json' AND {json_text.is_object("get(docs, 0)")}
-            THEN {_column_oriented_entries("text")}
+        WHEN extension = 'ndjson' THEN {_record_entries("docs")}
+        WHEN {json_text.is_object("get(docs, 0)")} THEN {_column_oriented_entries("text")}
+        ELSE {_record_entries(json_text.elements("get(docs, 0)"))}
         END"""
     reason = f"""CASE
         WHEN extension NOT IN {EXTENSIONS} THEN 'unsupported_extension'

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hashmark.functions import json_text
+from hashmark.functions.sql import let
 from hashmark.operators.picking import first_per_key
 from hashmark.sources.payloads import Feed, numbered_entries
 
@@ -11,7 +12,11 @@ _ROSTER = json_text.elements(json_text.member("doc", "body", "roster"))
 CLUB_ROSTER_FEED = Feed(
     table="team_roster_payloads",
     request=("team",),
-    content=f"CASE WHEN {json_text.is_object('doc')} THEN coalesce({_ROSTER}, array()) END",
+    content=let(
+        "doc",
+        json_text.parse("payload"),
+        f"CASE WHEN {json_text.is_object('doc')} THEN coalesce({_ROSTER}, array()) END",
+    ),
 )
 
 

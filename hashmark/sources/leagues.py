@@ -1,19 +1,20 @@
 """The league host's feeds: league settings, league users and weekly matchups."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from hashmark.functions import json_text
-from hashmark.functions.sql import last_wins_map
+from hashmark.functions.sql import decimal_number, last_wins_map, let, whole_number
 from hashmark.operators.picking import latest_per_key
 from hashmark.rules import DEFAULT_STARTERS, DEFAULT_TEAMS, STATS
-from hashmark.sources.payloads import Feed, numbered_entries
+from hashmark.sources.open_fields import open_paths, with_open_fields
+from hashmark.sources.payloads import Feed, numbered_entries, payload_if
 
-# Column name to the reader for its type and the path of its member within an entry.
-Fields = Mapping[str, tuple[Callable[[str], str], tuple[str, ...]]]
+HOST = "sleeper"
 
-TEAM_FIELDS: Fields = {
+# Each declared column of a user: the reader for its type, and the path of its member.
+USER_FIELDS = {
     "team_id": (json_text.identifier, ("user_id",)),
     "owner": (json_text.text, ("display_name",)),
     "avatar": (json_text.text, ("avatar",)),
@@ -23,16 +24,14 @@ TEAM_FIELDS: Fields = {
     "metadata_mascot_kind": (json_text.text, ("metadata", "mascot", "kind")),
 }
 
-MATCHUP_FIELDS: Fields = {
-    "roster_id": (json_text.whole_number, ("roster_id",)),
-    "matchup_id": (json_text.whole_number, ("matchup_id",)),
-    "points": (json_text.number, ("points",)),
-    "custom_points": (json_text.number, ("custom_points",)),
-    "starters": (json_text.identifiers, ("starters",)),
-    "players": (json_text.identifiers, ("players",)),
+# The declared members of a matchup entry: numbers with their readers, and lists of host ids.
+MATCHUP_NUMBERS = {
+    "roster_id": whole_number,
+    "matchup_id": whole_number,
+    "points": decimal_number,
+    "custom_points": decimal_number,
 }
-
-HOST = "sleeper"
+MATCHUP_LISTS = ("starters", "players")
 
 
 def _setting(*keys: str) -> str:
@@ -57,7 +56,7 @@ def _league() -> str:
         f"'{stat}', coalesce({json_text.number(_setting('scoring_settings', stat))}, 0D) + 0D"
         for stat in STATS
     )
-    return rf"""CASE
+    league = rf"""CASE
         WHEN {league_id} IS NOT NULL AND {season} RLIKE r'^[0-9]{{4}}\z'
             AND {json_text.is_object(scoring)}
         THEN named_struct(
@@ -71,9 +70,11 @@ def _league() -> str:
             'lineup', {_lineup()},
             'previous_league_id', {json_text.identifier(_setting("previous_league_id"))}
         ) END"""
+    return let("doc", json_text.parse("payload"), league)
 
 
-_LIST_OF_OBJECTS = f"CASE WHEN {json_text.is_object_array('doc')} THEN doc END"
+_LIST_OF_OBJECTS = payload_if(json_text.holds_object_list("payload"))
+_LISTED_OBJECTS = json_text.elements("parse_json(content)")
 
 LEAGUE_FEED = Feed("league_payloads", ("league_id",), _league())
 USER_FEED = Feed("league_user_payloads", ("league_id",), _LIST_OF_OBJECTS)
@@ -88,16 +89,17 @@ def current_leagues(screened: DataFrame) -> DataFrame:
 
 def listed_objects(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per element of accepted user or matchup payloads, as the variant ``entry``."""
-    return numbered_entries(payloads, keep, json_text.elements("content"))
+    return numbered_entries(payloads, keep, _LISTED_OBJECTS)
 
 
-def with_fields(entries: DataFrame, fields: Fields) -> DataFrame:
-    """Add typed columns for the known members of ``entry``."""
+def league_teams(user_lists: DataFrame) -> DataFrame:
+    """One row per user of accepted payloads, with the declared columns and all other fields."""
     columns = [
         f"{read(json_text.member('entry', *path))} AS {name}"
-        for name, (read, path) in fields.items()
+        for name, (read, path) in USER_FIELDS.items()
     ]
-    return entries.selectExpr("*", *columns)
+    users = listed_objects(user_lists, ["league_id"]).selectExpr("*", *columns)
+    return with_open_fields(users, open_paths(users, {path for _, path in USER_FIELDS.values()}))
 
 
 def dated_matchups(screened: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -106,12 +108,34 @@ def dated_matchups(screened: DataFrame, leagues: DataFrame) -> DataFrame:
     return MATCHUP_FEED.newest(screened).join(seasons, "league_id", "left")
 
 
-def matchup_entries(dated: DataFrame) -> DataFrame:
-    """One row per team in the payloads whose season is known."""
-    return listed_objects(dated.where("season IS NOT NULL"), ["league_id", "season", "week"])
+def _typed_teams(lists: Sequence[str]) -> str:
+    """SQL for a matchup payload's entries. This is the largest feed, and variants are slower."""
+    members = [f"{name} string" for name in MATCHUP_NUMBERS]
+    members += [f"{name} array<string>" for name in lists]
+    return f"from_json(content, 'array<struct<{', '.join(members)}>>')"
+
 
+def _team_columns(team: str, lists: Sequence[str]) -> list[str]:
+    numbers = [f"{read(f'{team}.{name}')} AS {name}" for name, read in MATCHUP_NUMBERS.items()]
+    return [*numbers, *[f"{team}.{name}" for name in lists]]
 
-def weekly_rosters(screened: DataFrame, leagues: DataFrame) -> DataFrame:
-    """One typed row per team and week, with its score, starters and whole roster."""
-    entries = matchup_entries(dated_matchups(screened, leagues))
-    return with_fields(entries, MATCHUP_FIELDS).drop("entry")
+
+def matchup_teams(
+    payloads: DataFrame,
+    keep: Sequence[str] = ("league_id", "season", "week"),
+    lists: Sequence[str] = MATCHUP_LISTS,
+) -> DataFrame:
+    """One row per team of accepted matchup payloads, with its score and the wanted id lists."""
+    teams = numbered_entries(payloads, keep, _typed_teams(lists))
+    return teams.selectExpr(*keep, "entry_no", *_team_columns("entry", lists))
+
+
+def matchup_teams_in_full(dated: DataFrame) -> DataFrame:
+    """Like ``matchup_teams``, with a column for every other field as well."""
+    keep = ["league_id", "season", "week"]
+    both = f"zip_with({_typed_teams(MATCHUP_LISTS)}, {_LISTED_OBJECTS}, (t, w) -> (t, w))"
+    teams = numbered_entries(dated, keep, both).selectExpr(
+        *keep, "entry_no", *_team_columns("entry.t", MATCHUP_LISTS), "entry.w AS entry"
+    )
+    declared = {(name,) for name in (*MATCHUP_NUMBERS, *MATCHUP_LISTS)}
+    return with_open_fields(teams, open_paths(listed_objects(dated, []), declared))

@@ -9,7 +9,9 @@ from hashmark.functions import json_text
 from hashmark.functions.sql import literal, quote
 from hashmark.operators.shaping import union_all
 from hashmark.scratch import materialize
-from hashmark.sources.leagues import Fields, with_fields
+
+# The keys that lead to a value within an entry.
+Path = tuple[str, ...]
 
 # Levels of nesting opened in one pass over the data. Deeper objects take further passes.
 LEVELS_PER_PASS = 3
@@ -66,36 +68,32 @@ def field_census(entries: DataFrame) -> DataFrame:
     )
 
 
-def with_all_fields(
-    entries: DataFrame, known: Fields, max_columns: int = MAX_OPEN_COLUMNS
-) -> DataFrame:
-    """Replace ``entry`` by the known typed columns and one text column for every other field.
-
-    Nested names are linked by underscores, and a name that is taken gets the prefix ``feed_``.
-    The other fields are text so that a change of type in the feed cannot break the stored table.
-    If there are more than ``max_columns``, the whole entry is kept as JSON beside the commonest.
-    """
-    declared = {path for _, path in known.values()}
+def open_paths(entries: DataFrame, declared: Collection[Path]) -> list[Path]:
+    """The commonest undeclared paths in ``entry``: those that get columns, and one more if any."""
+    limit = MAX_OPEN_COLUMNS + 1
     counts = count_leaves(entries, [], skip=[path[0] for path in declared if len(path) == 1])
-    commonest = (
-        counts.groupBy("path")
-        .agg(F.sum("count").alias("entries"))
-        .orderBy(F.desc("entries"), "path")
-        .take(max_columns + len(declared) + 1)
-    )
-    others = [tuple(row.path) for row in commonest if tuple(row.path) not in declared]
+    by_path = counts.groupBy("path").agg(F.expr("sum(count) AS entries"))
+    commonest = by_path.orderBy(F.desc("entries"), "path").take(limit + len(declared))
+    return [tuple(row.path) for row in commonest if tuple(row.path) not in declared][:limit]
 
-    typed = with_fields(entries, known)
-    reserved = {name.lower() for name in (*typed.columns, WHOLE_ENTRY)}
+
+def with_open_fields(rows: DataFrame, paths: Sequence[Path]) -> DataFrame:
+    """Replace the variant ``entry`` by one column for each of ``paths``, from ``open_paths``.
+
+    Nested names are linked by underscores, and a name that is taken gets the prefix ``feed_``. The
+    columns are text, so that a change of type in the feed cannot break the stored table. If some
+    field gets no column of its own, the whole entry is kept as JSON as well.
+    """
+    taken = {name.lower() for name in (*rows.columns, WHOLE_ENTRY)}
     spellings: dict[str, str] = {}
     readers: dict[str, list[str]] = {}
-    for path in sorted(others[:max_columns]):
+    for path in sorted(paths[:MAX_OPEN_COLUMNS]):
         name = "_".join(path)
-        if not name or name.lower() in reserved:
+        if not name or name.lower() in taken:
             name = f"feed_{name}"
         name = spellings.setdefault(name.lower(), name)
         readers.setdefault(name, []).append(f"string({json_text.member('entry', *path)})")
     columns = [f"coalesce({', '.join(found)}) AS {quote(name)}" for name, found in readers.items()]
-    if len(readers) < len(others):
+    if len(readers) < len(paths):
         columns.append(f"to_json(entry) AS {WHOLE_ENTRY}")
-    return typed.selectExpr("*", *columns).drop("entry")
+    return rows.selectExpr("* EXCEPT (entry)", *columns)

@@ -2,13 +2,13 @@
 
 A screened table has one row per delivery, with the request's columns and three more:
 
-``content``  what the feed's parser made of the payload, null if it is rejected
+``content``  the payload as text or as parsed, depending on the feed; null if it is rejected
 ``reason``   why it is rejected, null if it is accepted
 ``payload``  the text as received, kept only if it is rejected
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,35 +17,36 @@ from hashmark.operators.picking import latest_per_key
 from hashmark.operators.shaping import conform_types, evaluate_once
 
 IS_EMPTY = "coalesce(payload, '') = ''"
-JSON_CHECKS = {"empty": IS_EMPTY, "bad_json": "doc IS NULL"}
+IS_BAD_JSON = f"{json_text.parse('payload')} IS NULL"
+
+
+def payload_if(condition: str) -> str:
+    """SQL for content that stays text, to be parsed only if the payload is not superseded."""
+    return f"CASE WHEN {condition} THEN payload END"
 
 
 @dataclass(frozen=True)
 class Feed:
     """A landed table of responses and how to read them.
 
-    ``content`` and ``checks`` are SQL over the table's columns and ``doc``, the parsed JSON.
-    ``checks`` maps reasons for rejection to their conditions, and the first that holds is given.
-    A payload that passes them all but has null ``content`` is rejected as ``bad_shape``.
+    ``content`` is SQL over the table's columns that is null for an unusable payload. Such a payload
+    gets the first of ``reasons`` whose condition holds, or else ``bad_shape``.
     """
 
     table: str
     request: tuple[str, ...]
     content: str
-    checks: Mapping[str, str] = field(default_factory=lambda: JSON_CHECKS)
-    is_json: str = "true"
+    reasons: tuple[tuple[str, str], ...] = (("empty", IS_EMPTY), ("bad_json", IS_BAD_JSON))
 
     def screen(self, payloads: DataFrame) -> DataFrame:
-        """Parse and judge every delivery. This needs no shuffle and also works on a stream."""
-        doc = f"CASE WHEN {self.is_json} THEN {json_text.parse('payload')} END"
-        parsed = evaluate_once(payloads, "doc", doc)
-        cases = " ".join(f"WHEN {failed} THEN '{reason}'" for reason, failed in self.checks.items())
-        checked = parsed.selectExpr("*", f"CASE {cases} END AS fault")
-        read = evaluate_once(checked, "content", f"CASE WHEN fault IS NULL THEN {self.content} END")
-        return read.selectExpr(
-            *[name for name in payloads.columns if name in ("seq", "landed_at", *self.request)],
+        """Judge every delivery. This needs no shuffle and also works on a stream."""
+        cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in self.reasons)
+        return evaluate_once(payloads, "content", self.content).selectExpr(
+            "seq",
+            "landed_at",
+            *self.request,
             "content",
-            "CASE WHEN content IS NULL THEN coalesce(fault, 'bad_shape') END AS reason",
+            f"CASE WHEN content IS NOT NULL THEN NULL {cases} ELSE 'bad_shape' END AS reason",
             "CASE WHEN content IS NULL THEN payload END AS payload",
         )
 
@@ -66,7 +67,7 @@ class Feed:
         """Every rejected payload once, in the layout of the quarantine table."""
         request = ", ".join(f"'{name}', string({name})" for name in self.request)
         return (
-            screened.where("reason IS NOT NULL")
+            screened.where("content IS NULL")
             .selectExpr(
                 f"'{self.table}' AS feed",
                 "seq",

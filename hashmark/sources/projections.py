@@ -3,75 +3,75 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.functions import json_text
-from hashmark.functions.sql import decimal_number, last_wins_map
+from hashmark.functions.sql import decimal_number
 from hashmark.operators.shaping import evaluate_once
-from hashmark.sources.payloads import Feed, numbered_entries
+from hashmark.sources.payloads import Feed, numbered_entries, payload_if
 
 # The feed's stat groups, and the prefix their stats get when flattened.
 STAT_GROUPS = {"Passing": "pass_", "Rushing": "rush_", "Receiving": "rec_"}
 
-# Each scored stat and its flattened name in this feed.
+# The group and key of each scored stat but fumbles, which stand outside the groups.
 PROJECTED_STATS = {
-    "pass_yds": "pass_passyds",
-    "pass_tds": "pass_passtd",
-    "pass_ints": "pass_int",
-    "rush_yds": "rush_rushyds",
-    "rush_tds": "rush_rushtd",
-    "rec_rec": "rec_receptions",
-    "rec_yds": "rec_recyds",
-    "rec_tds": "rec_rectd",
-    "fumbles_lost": "fumbles_lost",
+    "pass_yds": ("Passing", "passYds"),
+    "pass_tds": ("Passing", "passTD"),
+    "pass_ints": ("Passing", "int"),
+    "rush_yds": ("Rushing", "rushYds"),
+    "rush_tds": ("Rushing", "rushTD"),
+    "rec_rec": ("Receiving", "receptions"),
+    "rec_yds": ("Receiving", "recYds"),
+    "rec_tds": ("Receiving", "recTD"),
 }
 
-# Entries stay JSON text and stat groups are read as maps: both keep their order in the payload.
-_PAGE_SCHEMA = "body struct<playerProjections: map<string, string>>"
-_ENTRY_SCHEMA = (
-    "playerID variant, longName variant, pos variant, fumblesLost string, "
-    "fantasyPointsDefault struct<PPR: string>, "
-    + ", ".join(f"{group} map<string, string>" for group in STAT_GROUPS)
-)
+_FUMBLES = f"coalesce({decimal_number('stats.fumblesLost')}, 0D)"
+_PLAYERS_AT = ("body", "playerProjections")
 
 PROJECTION_FEED = Feed(
     table="projection_payloads",
     request=("season", "week", "page"),
-    content=f"""CASE WHEN {json_text.is_object("doc")}
-        THEN map_values(from_json(payload, '{_PAGE_SCHEMA}').body.playerProjections) END""",
+    content=payload_if(json_text.holds_object("payload", *_PLAYERS_AT)),
+)
+
+# Numbers are read as text because they come both bare and quoted.
+_PLAYER_TYPE = (
+    "struct<playerID variant, longName variant, pos variant, fumblesLost string, "
+    "fantasyPointsDefault struct<PPR string>, "
+    + ", ".join(f"{group} map<string, string>" for group in STAT_GROUPS)
+    + ">"
 )
 
 
-def _number_or_zero(text: str) -> str:
-    return f"coalesce({decimal_number(text)}, 0D)"
+def _players(page: str) -> str:
+    """SQL for the players of a page, in text order.
 
+    One member that is no object spoils a typed read of the whole page, which is then read again
+    member by member.
+    """
+
+    def read_as(kind: str) -> str:
+        schema = "{} struct<{} map<string, {}>>".format(*_PLAYERS_AT, kind)
+        return f"map_values(from_json({page}, '{schema}').{'.'.join(_PLAYERS_AT)})"
 
-def _flat_stats(player: str) -> str:
-    """SQL for one map of all the player's stats, whatever keys the groups hold."""
-    groups = [
-        f"""coalesce(transform(map_entries({player}.{group}), stat -> named_struct(
-            'key', concat('{prefix}', lower(stat.key)), 'value', {decimal_number("stat.value")}
-        )), array())"""
-        for group, prefix in STAT_GROUPS.items()
-    ]
-    fumbles = _number_or_zero(f"{player}.fumblesLost")
-    groups.append(f"array(named_struct('key', 'fumbles_lost', 'value', {fumbles}))")
-    return last_wins_map(f"concat({', '.join(groups)})")
+    one_by_one = f"transform({read_as('string')}, text -> from_json(text, '{_PLAYER_TYPE}'))"
+    return f"coalesce({read_as(_PLAYER_TYPE)}, {one_by_one})"
 
 
 def projection_entries(pages: DataFrame, keep: Sequence[str] = PROJECTION_FEED.request) -> DataFrame:
     """One row per player on accepted pages, under the feed's own id.
 
-    ``fantasy_pts`` is the feed's full-PPR figure and ``stats`` the map of flattened stats.
+    ``fantasy_pts`` is the feed's full-PPR figure and ``stats`` holds the stat groups as sent.
     """
-    entries = numbered_entries(pages, keep)
-    return evaluate_once(entries, "player", f"from_json(entry, '{_ENTRY_SCHEMA}')").selectExpr(
+    groups = ", ".join(f"entry.{name} AS {name}" for name in (*STAT_GROUPS, "fumblesLost"))
+    return numbered_entries(pages, keep, _players("content")).selectExpr(
         *keep,
         "entry_no",
-        f"{json_text.identifier('player.playerID')} AS player_id",
-        f"upper({json_text.text('player.pos')}) AS position",
-        f"{_number_or_zero('player.fantasyPointsDefault.PPR')} AS fantasy_pts",
-        f"{json_text.text('player.longName')} AS full_name",
-        f"{_flat_stats('player')} AS stats",
+        f"{json_text.identifier('entry.playerID')} AS player_id",
+        f"upper({json_text.text('entry.pos')}) AS position",
+        f"coalesce({decimal_number('entry.fantasyPointsDefault.PPR')}, 0D) AS fantasy_pts",
+        f"{json_text.text('entry.longName')} AS full_name",
+        f"struct({groups}) AS stats",
     )
 
 
@@ -81,14 +81,37 @@ def current_projections(screened: DataFrame) -> DataFrame:
 
 
 def projected_stat_rows(screened: DataFrame) -> DataFrame:
-    """One row per entry and stat of every accepted payload, superseded ones too."""
+    """One row per entry and stat of every accepted payload, whatever keys the groups hold.
+
+    A stat is named by its group's prefix and its key in lower case. Of two keys that give one
+    name, the later counts.
+    """
     entries = projection_entries(PROJECTION_FEED.snapshots(screened), ["seq", "season", "week"])
-    keys = ["seq", "entry_no", "season", "week", "player_id"]
-    # Every entry has a stat. A plain explode would still compute the map again to check that.
-    return entries.selectExpr(*keys, "explode_outer(stats) AS (stat, value)")
+    groups = [f"'{prefix}', stats.{group}" for group, prefix in STAT_GROUPS.items()]
+    groups.append(f"'', map('fumbles_lost', string({_FUMBLES}))")
+    return (
+        entries.selectExpr("*", f"explode(map({', '.join(groups)})) AS (prefix, members)")
+        .where("members IS NOT NULL")
+        .selectExpr("*", "reverse(transform(map_keys(members), key -> lower(key))) AS last_first")
+        .selectExpr("*", "posexplode(members) AS (place, key, text)")
+        .where("array_position(last_first, lower(key)) = size(last_first) - place")
+        .selectExpr(
+            "seq",
+            "entry_no",
+            "concat(prefix, lower(key)) AS stat",
+            "season",
+            "week",
+            "player_id",
+            f"{decimal_number('text')} AS value",
+        )
+    )
 
 
 def with_stat_columns(entries: DataFrame) -> DataFrame:
     """Replace ``stats`` by the nine scored stats as columns, named as in actual box scores."""
-    columns = [f"stats['{flat}'] AS {stat}" for stat, flat in PROJECTED_STATS.items()]
-    return entries.selectExpr("*", *columns).drop("stats")
+    texts = []
+    for stat, (group, key) in PROJECTED_STATS.items():
+        spellings = f"map_filter(stats.{group}, (key, text) -> lower(key) = '{key.lower()}')"
+        texts.append(f"try_element_at(map_values({spellings}), -1) AS {stat}")
+    picked = entries.selectExpr("* EXCEPT (stats)", *texts, f"{_FUMBLES} AS fumbles_lost")
+    return picked.withColumns({stat: F.expr(decimal_number(stat)) for stat in PROJECTED_STATS})

@@ -81,16 +81,25 @@ def canonical_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def current_lines(
+def line_versions(
     raw: DataFrame, weeks: Collection[int] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The newest version of each line in the given weeks, by default the regular season.
+    """All canonical versions of the lines in the given weeks, by default the regular season."""
+    return canonical_lines(restrict(raw, week=REGULAR_WEEKS if weeks is None else weeks), keep)
 
-    ``line_id`` is the normalised id. A line without an id cannot be corrected, so it stands alone
-    under its ``seq``, behind a dash that no normalised id has. This also keeps such lines from
-    piling up on one null key in later joins.
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The version with the highest ``seq`` of each line, with the ``line_id`` that identifies it.
+
+    That is the normalised id. A line without an id cannot be corrected, so it stands alone under
+    its ``seq``, behind a dash that no normalised id has. This also keeps such lines from piling up
+    on one null key in later joins.
     """
-    wanted = restrict(raw, week=REGULAR_WEEKS if weeks is None else weeks)
-    lines = canonical_lines(wanted, keep)
-    line_id = F.expr("coalesce(gsis_id, concat('-', seq))")
-    return latest_per_key(lines.withColumn("line_id", line_id), [*LINE_KEY, "gsis_id"])
+    keyed = versions.selectExpr("* EXCEPT (gsis_id)", "coalesce(gsis_id, concat('-', seq)) AS line_id")
+    gsis_id = "if(startswith(line_id, '-'), NULL, line_id) AS gsis_id"
+    return latest_per_key(keyed, LINE_KEY).selectExpr("*", gsis_id)
+
+
+def current_lines(raw: DataFrame, weeks: Collection[int] | None = None) -> DataFrame:
+    """The newest version of each raw line in the given weeks, by default the regular season."""
+    return newest_versions(line_versions(raw, weeks))

@@ -101,6 +101,10 @@ class Store:
         distinct = rows.select(*table.partition_by).distinct()
         return sorted(map(tuple, collect_small(distinct, f"partitions of {table.name}")))
 
+    def existing(self, table: Table, partitions: Collection[Partition]) -> list[Partition]:
+        """Those of the partitions that have been written to."""
+        return sorted(p for p in partitions if self.files.exists(self._folder(table, p)))
+
     def write(self, table: Table, rows: DataFrame, *, append: bool = False) -> str:
         """Replace the partitions that receive rows, or add to them. Returns the table's path."""
         self._finish_interrupted(table)
@@ -110,7 +114,7 @@ class Store:
     def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make the listed partitions hold exactly ``rows``, emptying those that get none."""
         self._finish_interrupted(table)
-        existing = [p for p in partitions if self.files.exists(self._folder(table, p))]
+        existing = self.existing(table, partitions)
         if partitions:
             self._publish(table, materialize(rows) if existing else rows, may_empty=existing)
 

@@ -3,7 +3,7 @@
 from hashmark.rules import STATS
 from hashmark.sources.store import Table
 
-_SEASON, _WEEK = ("season",), ("season", "week")
+_SEASON, _WEEK, _MARKET = ("season",), ("season", "week"), ("season", "source")
 _STAT_COLUMNS = ", ".join(f"{stat} double" for stat in STATS)
 
 # Loaded from the feeds.
@@ -17,7 +17,7 @@ ACTUAL_WEEKLY = Table(
 ADP = Table(
     "adp",
     "season smallint, source string, teams int, player_id string, position string, adp double",
-    ("season", "source"),
+    _MARKET,
 )
 PROJECTION_WEEKLY = Table(
     "projection_weekly",
@@ -85,15 +85,24 @@ SCORED_WEEKLY = Table(
     "fantasy_pts double, line_id string",
     _WEEK,
 )
+LEADERBOARD_LINES = SCORED_WEEKLY.renamed("season_leaderboard_lines")
+COMPARED_LINES = SCORED_WEEKLY.renamed("projection_vs_actual_lines")
 LEADERBOARD = Table(
     "season_leaderboard",
     "season smallint, player_id string, position string, games int, fantasy_pts_season float, "
     "position_rank bigint",
     _SEASON,
 )
-PROJECTION_PAGES = Table(
-    "projection_pages",
-    "season smallint, week tinyint, page bigint, seq bigint, content array<string>",
+_PAGE = "season smallint, week tinyint, page bigint, seq bigint"
+_ENTRY = "entry_no int, player_id string, position string"
+BOARD_PAGES = Table(
+    "weekly_board_pages",
+    f"{_PAGE}, entries array<struct<{_ENTRY}, fantasy_pts double, full_name string>>",
+    _WEEK,
+)
+COMPARED_PAGES = Table(
+    "projection_vs_actual_pages",
+    f"{_PAGE}, entries array<struct<{_ENTRY}, feed_pts double, projected_pts double>>",
     _WEEK,
 )
 WEEKLY_BOARD = Table(
@@ -123,13 +132,13 @@ SCOREBOARD = Table(
 ADP_QUOTES = Table(
     "adp_quotes",
     "season smallint, source string, teams int, full_name string, seq bigint, adp double",
-    _SEASON,
+    _MARKET,
 )
 ADP_ALERTS = Table(
     "adp_alerts",
     "season smallint, source string, teams int, full_name string, seq bigint, "
     "previous_adp double, adp double, shift double",
-    _SEASON,
+    _MARKET,
 )
 FEED_HEALTH = Table(
     "feed_health",

@@ -4,6 +4,7 @@ Corrections arrive up to years late, so no job has a watermark and no row is dro
 Versions are ordered by ``seq``, never by arrival, and handling a batch twice changes nothing. With
 the stream's checkpoint in the store, a job can therefore be stopped and restarted at any point.
 
-Each ``maintain_...`` function starts its stream and returns it. By default the stream works off the
-files that have landed and ends; with ``every="1 minute"`` it keeps running.
+Each ``maintain_...`` function takes an ``Inbox`` and a store, starts its stream and returns it.
+A stored table must have one writer, so each stream has its own working tables and quarantine, and
+all of them can run side by side on one store.
 """

@@ -1,6 +1,7 @@
 """Daily volume, redeliveries and failures of the response feeds."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from hashmark.operators.shaping import union_all
 from hashmark.sources.feeds import FEEDS
 from hashmark.sources.store import Store
 from hashmark.sources.tables import FEED_HEALTH
-from hashmark.streaming.inbox import start
+from hashmark.streaming.inbox import Inbox
 
 # A day raises the alarm when more than one payload in this many is rejected.
 ALARM_RATIO = 10
@@ -22,15 +23,14 @@ def feed_health(payloads: Mapping[str, DataFrame]) -> DataFrame:
     ``payloads`` maps landed table names to streams or to plain tables. On streams, Spark's state
     holds one small key per payload, and one row per feed and day.
     """
-    receipts = union_all(
-        feed.screen(payloads[feed.table]).selectExpr(
-            f"'{feed.table}' AS feed", "date(landed_at) AS day", "seq", "reason IS NOT NULL AS failed"
-        )
-        for feed in FEEDS
-        if feed.table in payloads
-    )
-    # Deliveries and first sightings are counted side by side; only the latter have a verdict.
-    counted = union_all([receipts.drop("failed"), receipts.dropDuplicates(["feed", "seq"])])
+    deliveries, verdicts = [], []
+    for feed in (feed for feed in FEEDS if feed.table in payloads):
+        receipt = [f"'{feed.table}' AS feed", "date(landed_at) AS day", "seq"]
+        deliveries.append(payloads[feed.table].selectExpr(*receipt))
+        screened = feed.screen(payloads[feed.table])
+        verdicts.append(screened.selectExpr(*receipt, "content IS NULL AS failed"))
+    # Deliveries and distinct payloads are counted side by side; only the latter have a verdict.
+    counted = union_all([*deliveries, union_all(verdicts).dropDuplicates(["feed", "seq"])])
     return (
         counted.groupBy("feed", "day")
         .agg(
@@ -43,12 +43,7 @@ def feed_health(payloads: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def maintain_feed_health(
-    payloads: Mapping[str, DataFrame], store: Store, every: str | None = None
-) -> StreamingQuery:
+def maintain_feed_health(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``feed_health`` current. It has a row per feed and day, so it is rewritten whole."""
-
-    def handle(days: DataFrame) -> None:
-        store.write(FEED_HEALTH, days)
-
-    return start(feed_health(payloads), store, FEED_HEALTH.name, handle, every, "complete")
+    days = feed_health({feed.table: inbox.stream(feed.table) for feed in FEEDS})
+    return inbox.start(days, store, FEED_HEALTH, partial(store.write, FEED_HEALTH), "complete")

@@ -1,4 +1,4 @@
-"""Landed tables as streams, and starting a stream against a store."""
+"""Landed tables as streams."""
 
 import math
 from collections.abc import Callable
@@ -8,49 +8,78 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.scratch import scratch_path
 from hashmark.sources.landing import SCHEMAS, Landing
-from hashmark.sources.store import Store
+from hashmark.sources.store import Store, Table
+from hashmark.sources.tables import QUARANTINE
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 8 * 1024 * 1024
+REPLAY_FILE_BYTES = 32 * 1024 * 1024
 
 
-def follow(landing: Landing, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the files in a landed table's folder, including those that land later."""
-    reader = landing.spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing.path(table))
+class Inbox:
+    """The files in a landing folder's tables, including those that land later.
+
+    By default a stream works off what has landed and ends. With ``every="1 minute"`` it keeps
+    running and looks for new files that often.
+    """
+
+    def __init__(self, landing: Landing, every: str | None = None, files_per_batch: int | None = None):
+        self.landing = landing
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._files_per_batch = files_per_batch
+
+    def stream(self, table: str) -> DataFrame:
+        """A landed table as a stream under its declared schema. The table must be a folder."""
+        return _read_stream(self.landing, table, self._files_per_batch)
 
+    def start(
+        self,
+        stream: DataFrame,
+        store: Store,
+        table: Table,
+        handle: Callable[[DataFrame], object],
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Call ``handle`` for each batch, keeping the progress towards ``table`` in the store."""
+        return (
+            stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{store.root}/_streams/{table.name}")
+            .trigger(**self._trigger)
+            .start()
+        )
 
-def replay(landing: Landing, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream of everything that has landed so far, in about that many batches, for a backfill.
+
+class Replay(Inbox):
+    """Everything that has landed so far, in a few batches, for filling a new store in one run.
 
     A stream advances by whole files. A table that was compacted into too few of them is first
     split again in order of arrival, in the shared working folder.
     """
-    rows = landing.read(table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        files = batches * math.ceil(landing.extent(table).size / (batches * REPLAY_FILE_BYTES) or 1)
-        landing = Landing(landing.spark, scratch_path(landing.spark, "replay"))
-        rows.repartitionByRange(files, "landed_at", "seq").write.parquet(landing.path(table))
-    return follow(landing, table, math.ceil(files / batches))
-
-
-def start(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    handle: Callable[[DataFrame], None],
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``handle`` for each batch, keeping the stream's progress in the store under ``name``."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+
+    def __init__(self, landing: Landing, batches: int = REPLAY_BATCHES):
+        super().__init__(landing)
+        self._batches = batches
+
+    def stream(self, table: str) -> DataFrame:
+        landing, rows = self.landing, self.landing.read(table)
+        files = len(rows.inputFiles())
+        if files < self._batches:
+            batch_bytes = landing.extent(table).size // self._batches
+            files = self._batches * (batch_bytes // REPLAY_FILE_BYTES + 1)
+            landing = Landing(landing.spark, scratch_path(landing.spark, "replay"))
+            # Small row groups let several tasks share one file.
+            writer = rows.repartitionByRange(files, "landed_at", "seq").write
+            writer.option("parquet.block.size", REPLAY_FILE_BYTES // 8).parquet(landing.path(table))
+        return _read_stream(landing, table, math.ceil(files / self._batches))
+
+
+def _read_stream(landing: Landing, table: str, files_per_batch: int | None) -> DataFrame:
+    reader = landing.spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing.path(table))
+
+
+def quarantine_of(table: Table) -> Table:
+    """Where the stream that maintains ``table`` sets rejected payloads aside."""
+    return QUARANTINE.renamed(f"{table.name}_quarantine")

@@ -4,28 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.quarantine import screen_into
-from hashmark.operators.joins import lookup
-from hashmark.operators.market import SERIES, quotes, shift_alerts
+from hashmark.operators.market import quotes, shift_alerts
 from hashmark.scratch import materialize
 from hashmark.sources.adp_feeds import ADP_FEED, market_entries
 from hashmark.sources.store import Store
 from hashmark.sources.tables import ADP_ALERTS, ADP_QUOTES
-from hashmark.streaming.inbox import start
+from hashmark.streaming.inbox import Inbox, quarantine_of
 
 
-def maintain_adp_alerts(payloads: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def maintain_adp_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``adp_alerts`` at the quotes that moved by a round or more since the quote before.
 
     A late snapshot takes its place between stored quotes, which can add or withdraw alerts on
-    either side, so the alerts of every series that a batch quotes are replaced.
+    either side. A snapshot quotes its whole market, so that season's and source's alerts are redone.
     """
 
     def handle(batch: DataFrame) -> None:
-        accepted = ADP_FEED.accepted(screen_into(store, ADP_FEED, batch))
+        accepted = ADP_FEED.accepted(screen_into(store, ADP_FEED, batch, quarantine_of(ADP_ALERTS)))
         quoted = materialize(quotes(market_entries(accepted)))
-        if seasons := store.insert_new(ADP_QUOTES, quoted, ["seq", "full_name"]):
-            series = quoted.select(*SERIES).distinct()
-            history = lookup(store.read_partitions(ADP_QUOTES, seasons), series, SERIES, "left_semi")
-            store.replace(ADP_ALERTS, shift_alerts(history), keys=series)
+        if markets := store.insert_new(ADP_QUOTES, quoted, ["seq", "full_name"]):
+            alerts = shift_alerts(store.read_partitions(ADP_QUOTES, markets))
+            store.rewrite(ADP_ALERTS, alerts, markets)
 
-    return start(payloads, store, ADP_ALERTS.name, handle, every)
+    return inbox.start(inbox.stream(ADP_FEED.table), store, ADP_ALERTS, handle)

@@ -1,74 +1,87 @@
 """Live projections: start/sit boards, and projections set against the points being scored."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hashmark.jobs.ingest import load_crosswalk
 from hashmark.jobs.quarantine import screen_into
 from hashmark.operators.boards import start_sit_view, weekly_boards
-from hashmark.operators.outlook import against_actuals, rescore_projections
+from hashmark.operators.outlook import against_actuals, by_host_id, score_projections
 from hashmark.operators.scoring import weekly_points
 from hashmark.operators.shaping import union_all
-from hashmark.operators.valuation import WEEKLY_PROJECTIONS, value_over_replacement
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
 from hashmark.scratch import materialize
-from hashmark.sources import tables
+from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.projections import PROJECTION_FEED, projection_entries, with_stat_columns
 from hashmark.sources.store import Partition, Store, Table
-from hashmark.streaming.inbox import start
+from hashmark.sources.tables import (
+    BOARD_PAGES,
+    COMPARED_LINES,
+    COMPARED_PAGES,
+    PROJECTION_VS_ACTUAL,
+    WEEKLY_BOARD,
+)
+from hashmark.streaming.inbox import Inbox, quarantine_of
 from hashmark.streaming.stats import merge_scored_lines
 
-# Each stream keeps its own pages and lines, since a table must have one writer.
-BOARD_PAGES = tables.PROJECTION_PAGES.renamed("weekly_board_pages")
-COMPARED_PAGES = tables.PROJECTION_PAGES.renamed("projection_vs_actual_pages")
-COMPARED_LINES = tables.SCORED_WEEKLY.renamed("projection_vs_actual_lines")
+_PAGE = list(PROJECTION_FEED.request)
+
+
+def _newest_pages(store: Store, payloads: DataFrame, maintained: Table) -> DataFrame:
+    screened = screen_into(store, PROJECTION_FEED, payloads, quarantine_of(maintained))
+    return PROJECTION_FEED.newest(screened)
+
 
+def _merge_pages(store: Store, table: Table, pages: DataFrame, entries: DataFrame) -> list[Partition]:
+    """Upsert parsed pages whole, so that a revision also removes the players it no longer lists."""
+    packed = F.expr(f"collect_list(struct(* EXCEPT ({', '.join(_PAGE)}))) AS entries")
+    parsed = pages.drop("content").join(entries.groupBy(*_PAGE).agg(packed), _PAGE, "left")
+    return store.upsert(table, materialize(parsed), _PAGE)
 
-def _merge_pages(store: Store, table: Table, payloads: DataFrame) -> list[Partition]:
-    """Upsert whole pages, so that a revision also removes the players it no longer lists."""
-    pages = PROJECTION_FEED.newest(screen_into(store, PROJECTION_FEED, payloads))
-    return store.upsert(table, pages, PROJECTION_FEED.request)
 
+def _stored_entries(store: Store, table: Table, weeks: Collection[Partition]) -> DataFrame:
+    return store.read_partitions(table, weeks).selectExpr(*_PAGE, "inline(entries)")
 
-def maintain_weekly_boards(
-    payloads: DataFrame, store: Store, teams: int = DEFAULT_TEAMS, every: str | None = None
-) -> StreamingQuery:
+
+def maintain_weekly_boards(inbox: Inbox, store: Store, teams: int = DEFAULT_TEAMS) -> StreamingQuery:
     """Keep each week's best 150 in ``weekly_board``, redoing only the weeks a batch touches."""
 
     def handle(batch: DataFrame) -> None:
-        if weeks := _merge_pages(store, BOARD_PAGES, batch):
-            entries = projection_entries(store.read_partitions(BOARD_PAGES, weeks)).drop("stats")
-            valued = value_over_replacement(materialize(entries), WEEKLY_PROJECTIONS, teams=teams)
-            board = start_sit_view(weekly_boards(valued, BOARD_LENGTH))
-            store.rewrite(tables.WEEKLY_BOARD, board, weeks)
-
-    return start(payloads, store, tables.WEEKLY_BOARD.name, handle, every)
-
-
-def maintain_projection_vs_actual(
-    lines: DataFrame,
-    payloads: DataFrame,
-    crosswalk: DataFrame,
-    directory: DataFrame,
-    store: Store,
-    every: str | None = None,
-) -> StreamingQuery:
+        pages = _newest_pages(store, batch, WEEKLY_BOARD)
+        if weeks := _merge_pages(store, BOARD_PAGES, pages, projection_entries(pages).drop("stats")):
+            boards = weekly_boards(_stored_entries(store, BOARD_PAGES, weeks), teams, BOARD_LENGTH)
+            store.rewrite(WEEKLY_BOARD, start_sit_view(boards), weeks)
+
+    return inbox.start(inbox.stream(PROJECTION_FEED.table), store, WEEKLY_BOARD, handle)
+
+
+def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``projection_vs_actual`` current from both streams, whichever side moves first.
 
     A stream-stream join can only add rows, while either side here revises and withdraws them. So
     each side is upserted, and the weeks that a batch touches are joined again.
     """
-    both = union_all([lines.selectExpr("struct(*) AS line"), payloads.selectExpr("struct(*) AS page")])
+    crosswalk = materialize(load_crosswalk(inbox.landing))
+    club_rosters = CLUB_ROSTER_FEED.screen(inbox.landing.documents(CLUB_ROSTER_FEED.table))
+    directory = materialize(player_directory(club_listings(club_rosters)))
+    lines = inbox.stream("weekly_stats").selectExpr("struct(*) AS line")
+    payloads = inbox.stream(PROJECTION_FEED.table).selectExpr("struct(*) AS page")
 
     def handle(batch: DataFrame) -> None:
         new_lines = batch.where("line IS NOT NULL").select("line.*")
         new_pages = batch.where("page IS NOT NULL").select("page.*")
-        weeks = {
+        pages = _newest_pages(store, new_pages, PROJECTION_VS_ACTUAL)
+        entries = score_projections(with_stat_columns(projection_entries(pages)))
+        touched = {
             *merge_scored_lines(store, COMPARED_LINES, new_lines, crosswalk),
-            *_merge_pages(store, COMPARED_PAGES, new_pages),
+            *_merge_pages(store, COMPARED_PAGES, pages, entries),
         }
-        entries = projection_entries(store.read_partitions(COMPARED_PAGES, weeks))
-        projected = rescore_projections(with_stat_columns(entries), directory)
-        actual = weekly_points(store.read_partitions(COMPARED_LINES, weeks))
-        store.rewrite(tables.PROJECTION_VS_ACTUAL, against_actuals(projected, actual), weeks)
+        if weeks := store.existing(COMPARED_PAGES, touched):
+            projected = by_host_id(_stored_entries(store, COMPARED_PAGES, weeks), directory)
+            actual = weekly_points(store.read_partitions(COMPARED_LINES, weeks))
+            store.rewrite(PROJECTION_VS_ACTUAL, against_actuals(projected, actual), weeks)
 
-    return start(both, store, tables.PROJECTION_VS_ACTUAL.name, handle, every)
+    return inbox.start(union_all([lines, payloads]), store, PROJECTION_VS_ACTUAL, handle)

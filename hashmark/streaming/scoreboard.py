@@ -7,13 +7,13 @@ from hashmark.jobs.quarantine import screen_into
 from hashmark.operators.joins import lookup
 from hashmark.operators.matchups import MATCHUP, score_updates, scoreboard
 from hashmark.scratch import materialize
-from hashmark.sources.leagues import MATCHUP_FEED, MATCHUP_FIELDS, listed_objects, with_fields
+from hashmark.sources.leagues import MATCHUP_FEED, matchup_teams
 from hashmark.sources.store import Store
 from hashmark.sources.tables import MATCHUP_UPDATES, SCOREBOARD
-from hashmark.streaming.inbox import start
+from hashmark.streaming.inbox import Inbox, quarantine_of
 
 
-def maintain_scoreboard(payloads: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def maintain_scoreboard(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``scoreboard`` at each matchup's latest score and its number of lead changes.
 
     A late poll can add lead changes between two earlier ones, so all updates are kept and the
@@ -21,12 +21,13 @@ def maintain_scoreboard(payloads: DataFrame, store: Store, every: str | None = N
     """
 
     def handle(batch: DataFrame) -> None:
-        polls = MATCHUP_FEED.snapshots(screen_into(store, MATCHUP_FEED, batch))
-        entries = with_fields(listed_objects(polls, ["league_id", "week", "seq"]), MATCHUP_FIELDS)
+        screened = screen_into(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD))
+        polls = MATCHUP_FEED.snapshots(screened)
+        entries = matchup_teams(polls, keep=["league_id", "week", "seq"], lists=[])
         updates = materialize(score_updates(entries))
         if weeks := store.insert_new(MATCHUP_UPDATES, updates, ["seq", "matchup_id"]):
             moved = updates.select(*MATCHUP).distinct()
             history = lookup(store.read_partitions(MATCHUP_UPDATES, weeks), moved, MATCHUP, "left_semi")
             store.replace(SCOREBOARD, scoreboard(history), keys=moved)
 
-    return start(payloads, store, SCOREBOARD.name, handle, every)
+    return inbox.start(inbox.stream(MATCHUP_FEED.table), store, SCOREBOARD, handle)

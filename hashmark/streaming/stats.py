@@ -3,42 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hashmark.jobs.ingest import load_crosswalk
 from hashmark.operators.identity import attach_host_ids, attach_position
 from hashmark.operators.scoring import score_weekly, season_totals
 from hashmark.operators.trends import leaderboard
 from hashmark.scratch import materialize
-from hashmark.sources.stats import LINE_KEY, current_lines
+from hashmark.sources.stats import LINE_KEY, line_versions, newest_versions
 from hashmark.sources.store import Partition, Store, Table
-from hashmark.sources.tables import LEADERBOARD, SCORED_WEEKLY
-from hashmark.streaming.inbox import start
-
-# Each stream keeps its own lines, since a table must have one writer.
-LEADERBOARD_LINES = SCORED_WEEKLY.renamed("season_leaderboard_lines")
+from hashmark.sources.tables import LEADERBOARD, LEADERBOARD_LINES, SCORED_WEEKLY
+from hashmark.streaming.inbox import Inbox
 
 
 def merge_scored_lines(
     store: Store, table: Table, raw_lines: DataFrame, crosswalk: DataFrame
 ) -> list[Partition]:
     """Score a batch of lines and upsert them. Returns the season-weeks that the batch touches."""
-    scored = score_weekly(attach_host_ids(current_lines(raw_lines), crosswalk), drop_stats=True)
-    return store.upsert(table, materialize(scored), LINE_KEY)
+    scored = newest_versions(score_weekly(line_versions(raw_lines), drop_stats=True))
+    return store.upsert(table, materialize(attach_host_ids(scored, crosswalk)), LINE_KEY)
 
 
-def maintain_scored_weeks(
-    lines: DataFrame, crosswalk: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
+def maintain_scored_weeks(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``scored_weekly`` at the newest version of every line, with its points."""
+    crosswalk = materialize(load_crosswalk(inbox.landing))
 
     def handle(batch: DataFrame) -> None:
         merge_scored_lines(store, SCORED_WEEKLY, batch, crosswalk)
 
-    return start(lines, store, SCORED_WEEKLY.name, handle, every)
+    return inbox.start(inbox.stream("weekly_stats"), store, SCORED_WEEKLY, handle)
 
 
-def maintain_leaderboard(
-    lines: DataFrame, crosswalk: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
+def maintain_leaderboard(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``season_leaderboard`` current. A correction takes back the earlier version's points."""
+    crosswalk = materialize(load_crosswalk(inbox.landing))
 
     def handle(batch: DataFrame) -> None:
         weeks = merge_scored_lines(store, LEADERBOARD_LINES, batch, crosswalk)
@@ -47,4 +43,4 @@ def maintain_leaderboard(
             totals = attach_position(season_totals(stored, games=("seq", "size")), crosswalk)
             store.write(LEADERBOARD, leaderboard(totals))
 
-    return start(lines, store, LEADERBOARD.name, handle, every)
+    return inbox.start(inbox.stream("weekly_stats"), store, LEADERBOARD, handle)
