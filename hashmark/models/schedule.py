@@ -5,8 +5,6 @@ the effects. Given the opponents' effects, each player's follows directly. What
 well-conditioned linear system over the clubs, which conjugate gradients solve in a few dozen steps.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,9 +44,12 @@ def adjusted_ratings(
     )
     centred = pairs.join(F.broadcast(groups), GROUP).selectExpr("*", "total - n * mean AS excess")
 
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        return _solve_in_task(group, penalty)
+
     schema = "season smallint, position string, opponent_team string, effect double"
     small = centred.where("NOT large").select(*PLAYER, "opponent_team", "n", "excess")
-    effects = small.groupBy(*GROUP).applyInPandas(partial(_solve_in_task, penalty=penalty), schema)
+    effects = small.groupBy(*GROUP).applyInPandas(solve, schema)
     if not groups.where("large").isEmpty():
         effects = effects.unionByName(_solve_across_cluster(centred.where("large"), penalty))
 
@@ -65,7 +66,7 @@ def adjusted_ratings(
     )
 
 
-def _solve_in_task(pairs: pd.DataFrame, *, penalty: float) -> pd.DataFrame:
+def _solve_in_task(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
     """The opponents' effects of one group."""
     player = pd.factorize(pairs.player_id)[0]
     club, clubs = pd.factorize(pairs.opponent_team)

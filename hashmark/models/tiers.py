@@ -5,8 +5,6 @@ programming. Bins are at most a 64th of a standard deviation wide. That leaves a
 however many players there are, and misses the optimum by under 1.6% of the cost of a single tier.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +20,7 @@ BINS_PER_DEVIATION = 64
 GROUP = ["season", "position"]
 
 
-def _cut_histogram(bins: pd.DataFrame, *, tiers: int) -> pd.DataFrame:
+def _cut_histogram(bins: pd.DataFrame, tiers: int) -> pd.DataFrame:
     """The lowest score and the mean of each tier, best tier first."""
     bins = bins.sort_values("low", ascending=False)
     players = np.concatenate([[0], bins.players.cumsum()])
@@ -72,9 +70,12 @@ def natural_tiers(players: DataFrame, tiers: int = TIERS) -> DataFrame:
             F.expr("sum(count * pts) AS points"),
         )
     )
+
+    def cut(bins: pd.DataFrame) -> pd.DataFrame:
+        return _cut_histogram(bins, tiers)
+
     cuts = histogram.groupBy(*GROUP).applyInPandas(
-        partial(_cut_histogram, tiers=tiers),
-        "season smallint, position string, floors array<double>, means array<double>",
+        cut, "season smallint, position string, floors array<double>, means array<double>"
     )
     return (
         rows.join(F.broadcast(cuts), GROUP)
