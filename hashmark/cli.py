@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hashmark.errors import MissingDataError, RejectedInputError
-from hashmark.jobs import boards, ingest, quarantine, seasons, sync, team_history
+from hashmark.jobs import boards, ingest, quarantine, seasons, sync, team_history, user_files
 from hashmark.operators.valuation import Tiering
 from hashmark.plans.catalog import all_queries
 from hashmark.rules import BOARD_LENGTH
@@ -63,6 +63,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "ingest-stats": ingest.ingest_weekly_stats,
     "ingest-adp": ingest.ingest_adp,
     "ingest-all-adp": _ingest_all_adp,
+    "adp-snapshots": ingest.read_adp_snapshots,
     "ingest-projections": ingest.ingest_projections,
     "ingest-directory": ingest.ingest_player_directory,
     "ingest-leagues": ingest.ingest_leagues,
@@ -76,8 +77,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "merge-stats": _merge_stats,
     "team-history": team_history.load_team_history,
     "draft-board": boards.draft_board,
-    "draft-board-from-file": boards.draft_board_from_file,
-    "draft-boards-from-files": boards.draft_boards_from_landed_files,
+    "draft-board-from-file": user_files.draft_board_from_file,
+    "draft-boards-from-files": user_files.draft_boards_from_landed_files,
+    "unusable-files": user_files.unusable_files,
     "weekly-board": boards.weekly_board,
     "weekly-top": boards.weekly_top,
     "season-board": boards.season_board,

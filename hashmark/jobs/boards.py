@@ -6,17 +6,13 @@ from collections.abc import Collection
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hashmark.errors import MissingDataError, RejectedInputError
+from hashmark.errors import MissingDataError
 from hashmark.jobs import ingest
 from hashmark.jobs.seasons import available_seasons, value_stored_totals
 from hashmark.operators import boards
 from hashmark.operators.identity import attach_directory
-from hashmark.operators.market import match_players
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
-from hashmark.scratch import collect_small, materialize
-from hashmark.sources import adp_files
 from hashmark.sources.adp_feeds import DEFAULT_SOURCE, in_market
 from hashmark.sources.landing import Landing
 from hashmark.sources.store import Store
@@ -52,40 +48,6 @@ def draft_board(
     return boards.draft_boards(store.read(VOR, season=found), adp, ingest.load_crosswalk(landing, found))
 
 
-def screen_and_report(files: DataFrame) -> DataFrame:
-    """Screen ADP files once, with a warning for each reason that some of them are unusable."""
-    screened = materialize(adp_files.screen_files(files))
-    reasons = adp_files.file_rejects(screened).groupBy("reason").agg(F.count("*"), F.min("file_name"))
-    for reason, count, example in sorted(collect_small(reasons, "reasons")):
-        log.warning("%d ADP files are unusable (%s), for example %s", count, reason, example)
-    return screened
-
-
-def _boards_of_screened(landing: Landing, store: Store, screened: DataFrame) -> DataFrame:
-    usable = screened.where("size(content) > 0")
-    wanted = [season for (season,) in store.partitions_of(VOR, usable)]
-    seasons = available_seasons(store, VOR, wanted)
-    crosswalk = ingest.load_crosswalk(landing, seasons)
-    file_adp = materialize(match_players(adp_files.file_entries(usable), crosswalk))
-    files = usable.select("file_id", "season")
-    return boards.draft_boards(store.read(VOR, season=seasons), file_adp, crosswalk, files)
-
-
-def draft_boards_from_landed_files(landing: Landing, store: Store) -> DataFrame:
-    """Make one draft board for every usable ADP file that users handed in."""
-    return _boards_of_screened(landing, store, screen_and_report(landing.documents("adp_files")))
-
-
-def draft_board_from_file(landing: Landing, store: Store, path: str, season: int) -> DataFrame:
-    """Make a season's draft board from the ADP file at a path, or one per file in a folder."""
-    screened = screen_and_report(adp_files.read_adp_files(landing.spark, path, season))
-    if screened.where("reason IS NULL").isEmpty():
-        reason = screened.selectExpr("coalesce(min(reason), 'no files')").first()[0]
-        supported = ", ".join(f".{extension}" for extension in adp_files.EXTENSIONS)
-        raise RejectedInputError(f"Cannot use {path}: {reason}. ADP files may be {supported}")
-    return _boards_of_screened(landing, store, screened)
-
-
 def weekly_board(
     landing: Landing,
     store: Store,
@@ -123,4 +85,4 @@ def season_board(
         ingest.ingest_player_directory(landing, store)
     valued = value_stored_totals(landing, store, found, teams)
     named = attach_directory(valued, store.read(PLAYER_DIRECTORY))
-    return named.select(*VOR.types(), "full_name", "team")
+    return named.select(*VOR.types, "full_name", "team")

@@ -56,10 +56,19 @@ def ingest_adp(
     payloads = in_market(landing.documents(ADP_FEED.table, season=seasons), source, teams)
     pages = ADP_FEED.newest(screen_into(store, ADP_FEED, payloads, strict=strict))
     matched = match_players(market_entries(pages), load_crosswalk(landing, seasons))
-    store.replace(tables.ADP, matched.select(*tables.ADP.types()), keys=pages.select(*MARKET))
+    store.replace(tables.ADP, matched.select(*tables.ADP.types), keys=pages.select(*MARKET))
     return in_market(store.read(tables.ADP, season=seasons), source, teams)
 
 
+def read_adp_snapshots(
+    landing: Landing, store: Store, source: str = DEFAULT_SOURCE, strict: bool = False
+) -> DataFrame:
+    """List the entries of every snapshot of one market feed, storing only its rejects."""
+    payloads = in_market(landing.documents(ADP_FEED.table), source, teams=None)
+    entries = market_entries(ADP_FEED.snapshots(screen_into(store, ADP_FEED, payloads, strict=strict)))
+    return entries.select("seq", "entry_no", "season", "teams", "page", "full_name", "position", "adp")
+
+
 def ingest_projections(
     landing: Landing,
     store: Store,
@@ -101,7 +110,7 @@ def ingest_league_teams(
     payloads = landing.documents(leagues.USER_FEED.table, league_id=league_ids)
     lists = leagues.USER_FEED.newest(screen_into(store, leagues.USER_FEED, payloads, strict=strict))
     store.replace(tables.TEAM, leagues.league_teams(lists), keys=lists.select("league_id"))
-    return store.read(tables.TEAM, league_id=league_ids)
+    return store.read_in_full(tables.TEAM, league_id=league_ids)
 
 
 def ingest_rosters_weekly(
@@ -129,4 +138,4 @@ def ingest_rosters_weekly(
     store.replace(tables.UNPLACED_MATCHUPS, unplaced, keys=dated.select(*feed.request))
     rows = leagues.matchup_teams_in_full(placed)
     store.replace(tables.ROSTER_WEEKLY, rows, keys=placed.select(*feed.request))
-    return store.read(tables.ROSTER_WEEKLY, league_id=league_ids, week=weeks)
+    return store.read_in_full(tables.ROSTER_WEEKLY, league_id=league_ids, week=weeks)

@@ -50,7 +50,7 @@ def value_stored_totals(
     """The stored totals with position, value and tier, in the layout of the ``vor`` table."""
     players = attach_position(store.read(TOTALS, season=seasons), load_crosswalk(landing, seasons))
     valued = value_over_replacement(materialize(players), SEASON_TOTALS, starters, teams, tiering)
-    return valued.select(*VOR.types())
+    return valued.select(*VOR.types)
 
 
 def store_season_values(

@@ -1,6 +1,6 @@
 """Restartable runs over several tables, each ending in a check of what was really stored."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,9 @@ from hashmark.operators.shaping import restrict, union_all
 from hashmark.rules import DEFAULT_TEAMS, REGULAR_WEEKS
 from hashmark.scratch import collect_small
 from hashmark.sources.landing import Landing
-from hashmark.sources.store import Store
+from hashmark.sources.store import Store, Table
 from hashmark.sources.tables import ACTUAL_WEEKLY, LEAGUE, ROSTER_WEEKLY, TEAM, TOTALS, VOR
+from hashmark.threads import side_by_side
 
 # Each synced table and the id that its check counts.
 SYNCED_IDS = {LEAGUE: "league_id", TEAM: "team_id", ROSTER_WEEKLY: "league_id", ACTUAL_WEEKLY: "player_id"}
@@ -30,22 +31,24 @@ def sync_leagues(
     weeks: Collection[int] = REGULAR_WEEKS,
 ) -> DataFrame:
     """Load leagues, teams, weekly rosters and the seasons' stats, skipping what is finished."""
-    steps = (
-        (LEAGUE, ["league_payloads"], ingest.ingest_leagues, [league_ids]),
-        (TEAM, ["league_user_payloads"], ingest.ingest_league_teams, [league_ids]),
-        (
-            ROSTER_WEEKLY,
-            ["league_payloads", "matchup_payloads"],
-            ingest.ingest_rosters_weekly,
-            [league_ids, weeks],
-        ),
-        (ACTUAL_WEEKLY, STAT_INPUTS, ingest.ingest_weekly_stats, [seasons, weeks]),
-    )
-    for table, inputs, load, scope in steps:
+
+    def step(table: Table, inputs: Collection[str], load: Callable, *scope: Collection | None) -> None:
         progress = Progress(store, "sync", landing, inputs, scope=scope)
-        if not progress.is_finished(table.name) or not store.exists(table):
+        if not (progress.is_finished(table.name) and store.exists(table)):
             with progress.working_on(table.name):
                 load(landing, store, *scope)
+
+    # These three share the quarantine table, and so must take turns.
+    def host_feeds() -> None:
+        step(LEAGUE, ["league_payloads"], ingest.ingest_leagues, league_ids)
+        step(TEAM, ["league_user_payloads"], ingest.ingest_league_teams, league_ids)
+        inputs = ["league_payloads", "matchup_payloads"]
+        step(ROSTER_WEEKLY, inputs, ingest.ingest_rosters_weekly, league_ids, weeks)
+
+    def box_scores() -> None:
+        step(ACTUAL_WEEKLY, STAT_INPUTS, ingest.ingest_weekly_stats, seasons, weeks)
+
+    side_by_side(store.spark, host_feeds, box_scores)
     return partition_counts(store)
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from hashmark.jobs.quarantine import screen_into
 from hashmark.operators.history import team_history
-from hashmark.operators.joins import lookup
-from hashmark.scratch import collect_small, materialize
+from hashmark.scratch import collect_small
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, sightings
 from hashmark.sources.landing import Landing
 from hashmark.sources.store import Store
@@ -18,11 +17,8 @@ def merge_snapshots(store: Store, screened: DataFrame) -> None:
     A late snapshot can split a stored version in two, so the sightings behind the versions are
     kept as well, and those players' versions are derived from them anew.
     """
-    seen = materialize(sightings(club_listings(screened)))
-    if store.insert_new(SIGHTINGS, seen, ["player_id", "seq"]):
-        players = seen.select("player_id").distinct()
-        all_sightings = lookup(store.read(SIGHTINGS), players, ["player_id"], "left_semi")
-        store.replace(TEAM_HISTORY, team_history(all_sightings), keys=players)
+    seen = store.extend_groups(SIGHTINGS, sightings(club_listings(screened)), ["player_id"])
+    store.replace(TEAM_HISTORY, team_history(seen), keys=seen.select("player_id"))
 
 
 def load_team_history(landing: Landing, store: Store) -> DataFrame:

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from hashmark.functions.points import season_points, weighted_points
 from hashmark.operators.boards import exclude_positions
 from hashmark.operators.joins import lookup
-from hashmark.operators.league_values import league_formats, value_formats
+from hashmark.operators.league_values import (
+    STARTING_SLOTS,
+    for_each_league,
+    league_formats,
+    value_formats,
+)
 from hashmark.operators.market import consensus
 from hashmark.operators.picking import top_per_group
 from hashmark.rules import HALF_PPR
 
-# All picks of a league's draft, which also bounds how many players of a position can be gone.
-_DRAFT_SIZE = "teams * aggregate(map_values(lineup), 0L, (picks, n) -> picks + greatest(n, 0))"
-
 _PLAYER_COLUMNS = ["format", "season", "player_id", "position", "adp", "fantasy_pts_season", "vor"]
 _PLAN_SCHEMA = (
     "format binary, season smallint, draft_slot int, draft_round int, pick_no int, "
@@ -87,15 +89,10 @@ def draft_plans(leagues: DataFrame, stat_sums: DataFrame, adp: DataFrame) -> Dat
     """
     formats = league_formats(leagues.where("teams > 0"))
     draftable = exclude_positions(stat_sums)
-    picks = formats.selectExpr(f"greatest(max({_DRAFT_SIZE}), 1)").first()[0]
-    shortlists = value_formats(formats, draftable, depth=f"2 * {_DRAFT_SIZE}").where("starters > 0")
+    picks = formats.selectExpr(f"greatest(max({STARTING_SLOTS}), 1)").first()[0]
+    # Even if the whole draft went to one position, twice its length leaves enough to pick from.
+    shortlists = value_formats(formats, draftable, depth=f"2 * {STARTING_SLOTS}").where("starters > 0")
     priced = lookup(shortlists, market_order(adp, draftable, picks), ["season", "player_id"])
-    plans = (
-        priced.select(*_PLAYER_COLUMNS, "teams", "starters", "pool_rank", "market_rank")
-        .groupBy("format")
-        .applyInPandas(_plan_format, _PLAN_SCHEMA)
-        .groupBy("format")
-        .agg(F.expr("collect_list(struct(* EXCEPT (format))) AS plan"))
-    )
-    per_league = lookup(formats.select("league_id", "format"), plans, ["format"], "inner")
-    return per_league.selectExpr("league_id", "inline(plan)")
+    needed = priced.select(*_PLAYER_COLUMNS, "teams", "starters", "pool_rank", "market_rank")
+    plans = needed.groupBy("format").applyInPandas(_plan_format, _PLAN_SCHEMA)
+    return for_each_league(formats.select("league_id", "format"), plans)

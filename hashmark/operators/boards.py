@@ -1,15 +1,17 @@
 """Ranked boards. Every order ends in a unique key, so a board never depends on row order."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.points import round_tenths, value_vs_adp
+from hashmark.functions.points import round_tenths, settled, value_vs_adp
 from hashmark.operators.identity import attach_names
 from hashmark.operators.joins import lookup
 from hashmark.operators.ordering import number_rows
 from hashmark.operators.picking import top_per_group
+from hashmark.operators.scoring import score_formats
 from hashmark.operators.shaping import union_all
 from hashmark.operators.valuation import WEEKLY_PROJECTIONS, value_over_replacement
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS, UNDRAFTED_POSITIONS
@@ -93,6 +95,18 @@ def weekly_boards(
     return top_per_group(valued, WEEK, order, length, "board_rank")
 
 
+def weekly_boards_by_format(
+    projected_stats: DataFrame, formats: Mapping[str, Mapping[str, float]], length: int = BOARD_LENGTH
+) -> DataFrame:
+    """Each week's best players under every scoring format, scored from their projected stats."""
+    basis = replace(WEEKLY_PROJECTIONS, rounded=True).within("format_name")
+    scored = score_formats(projected_stats, formats).withColumn("fantasy_pts", settled("fantasy_pts"))
+    valued = value_over_replacement(scored, basis)
+    best = top_per_group(valued, basis.by, value_order(*basis.tie_break), length, "board_rank")
+    player = ["player_id", "full_name", "position"]
+    return best.select(*basis.by, "board_rank", *player, "fantasy_pts", "vor", "tier")
+
+
 def start_sit_view(board: DataFrame) -> DataFrame:
     """A weekly board as managers see it, with points and value to one decimal."""
     return board.select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.points import points_under, season_points
-from hashmark.operators.boards import exclude_positions, value_order
+from hashmark.operators.boards import PLAYER_COLUMNS, exclude_positions, value_order
 from hashmark.operators.joins import lookup, salted_join
 from hashmark.operators.ordering import number_rows
 from hashmark.operators.picking import latest_per_key, top_per_group
@@ -21,6 +21,11 @@ from hashmark.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+AUCTION_BUDGET = 200
+
+# SQL for the starting slots of all of a league's teams together.
+STARTING_SLOTS = "teams * aggregate(map_values(lineup), 0L, (slots, n) -> slots + greatest(n, 0))"
+
 _SCORES_ANYTHING = " OR ".join(f"weights.{stat} != 0" for stat in STATS)
 
 
@@ -126,6 +131,16 @@ def value_formats(formats: DataFrame, stat_sums: DataFrame, depth: str) -> DataF
     return value_shortlist(shortlists, Basis(by=("format",)))
 
 
+def for_each_league(leagues: DataFrame, results: DataFrame) -> DataFrame:
+    """Give each league the rows of its ``format``, which must be a short list such as a board.
+
+    The list travels as one row, so a format that most leagues share is an ordinary hot key.
+    """
+    packed = results.groupBy("format").agg(F.expr("collect_list(struct(* EXCEPT (format))) AS rows"))
+    per_league = lookup(leagues, packed, ["format"], "inner")
+    return per_league.selectExpr("* EXCEPT (format, rows)", "inline(rows)")
+
+
 def league_draft_boards(
     leagues: DataFrame, stat_sums: DataFrame, length: int = BOARD_LENGTH
 ) -> DataFrame:
@@ -133,11 +148,24 @@ def league_draft_boards(
     formats = league_formats(leagues)
     valued = value_formats(formats, exclude_positions(stat_sums), depth=str(length))
     order = value_order(F.desc("fantasy_pts_season"), "player_id")
-    row = "struct(board_rank, season, player_id, position, fantasy_pts_season, vor, tier)"
-    boards = (
-        top_per_group(valued, ["format"], order, length, "board_rank")
-        .groupBy("format")
-        .agg(F.expr(f"collect_list({row}) AS board"))
+    boards = top_per_group(valued, ["format"], order, length, "board_rank").select(
+        "format", "board_rank", *PLAYER_COLUMNS
+    )
+    return for_each_league(formats.select("league_id", "format"), boards)
+
+
+def auction_values(leagues: DataFrame, stat_sums: DataFrame, budget: int = AUCTION_BUDGET) -> DataFrame:
+    """What each player above replacement is worth in every league's auction draft.
+
+    Every starting slot costs at least 1. The rest of the teams' budgets is shared out among these
+    players in proportion to their value.
+    """
+    formats = league_formats(leagues)
+    valued = value_formats(formats, exclude_positions(stat_sums), depth="1").where("vor > 0")
+    shares = valued.selectExpr("*", "vor / sum(vor) OVER (PARTITION BY format) AS share")
+    columns = ["season", "player_id", "position", "vor"]
+    purses = formats.selectExpr(
+        "league_id", "format", f"greatest(bigint(teams) * {budget} - {STARTING_SLOTS}, 0) AS surplus"
     )
-    per_league = lookup(formats.select("league_id", "format"), boards, ["format"], "inner")
-    return per_league.selectExpr("league_id", "inline(board)")
+    priced = for_each_league(purses, shares.select("format", *columns, "share"))
+    return priced.selectExpr("league_id", *columns, "1 + surplus * share AS price")

@@ -12,7 +12,7 @@ from hashmark.functions.ids import EMPTY_SLOT, player_set
 from hashmark.functions.points import DECIMALS, points_under, settled
 from hashmark.operators.identity import attach_position
 from hashmark.operators.joins import lookup
-from hashmark.rules import STATS
+from hashmark.operators.scoring import weekly_stat_sums
 
 LEAGUE_WEEK = ("league_id", "week")
 ENTRY = (*LEAGUE_WEEK, "entry_no")
@@ -46,11 +46,7 @@ def roster_spots(rosters: DataFrame) -> DataFrame:
 
 def _scored_spots(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) -> DataFrame:
     """Roster spots with ``pts`` under the league's own weights, and whether the player ``played``."""
-    stats = (
-        weekly.where("player_id IS NOT NULL")
-        .groupBy(*PLAYER_WEEK)
-        .agg(*[F.expr(f"sum({stat}) AS {stat}") for stat in STATS], F.expr("true AS played"))
-    )
+    stats = weekly_stat_sums(weekly).selectExpr("*", "true AS played")
     spots = roster_spots(rosters.join(leagues.select("league_id", "weights", "lineup"), "league_id"))
     return lookup(spots, stats, PLAYER_WEEK).withColumn("pts", settled(points_under("weights")))
 

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.ids import player_set
+from hashmark.functions.points import points_under, settled
 from hashmark.operators.joins import lookup
 from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.picking import top_per_group
+from hashmark.operators.scoring import weekly_stat_sums
 from hashmark.operators.shaping import restrict
-from hashmark.rules import STARTING_POSITIONS
+from hashmark.rules import STARTING_POSITIONS, STATS
 from hashmark.scratch import materialize
 
 WAIVER_TARGETS = 3
@@ -104,6 +106,37 @@ def roster_moves(rosters: DataFrame) -> DataFrame:
     return moves.selectExpr("*", f"if(move = 'add', {dropped_by}, {added_by}) AS other_roster_id")
 
 
+def move_returns(moves: DataFrame, leagues: DataFrame, weekly: DataFrame) -> DataFrame:
+    """What each added or dropped player scored from that week on, under the league's own rules.
+
+    ``gain`` is those points for an add and their negative for a drop. Each player's remaining
+    stats are summed once, so a move costs one lookup however many weeks are left.
+    """
+    backwards = "OVER (PARTITION BY player_id, season ORDER BY week DESC)"
+    remaining = (
+        weekly_stat_sums(weekly)
+        .selectExpr(
+            "season",
+            "player_id",
+            f"sequence(tinyint(lead(week, 1, 0) {backwards} + 1), week) AS weeks",
+            f"row_number() {backwards} AS games_after",
+            *[f"sum({stat}) {backwards} AS {stat}" for stat in STATS],
+        )
+        .selectExpr("* EXCEPT (weeks)", "explode(weeks) AS week")
+    )
+    ruled = moves.join(leagues.select("league_id", "season", "weights"), "league_id")
+    return (
+        lookup(ruled, remaining, ["season", "week", "player_id"])
+        .withColumn("pts_after", settled(points_under("weights")))
+        .selectExpr(
+            *moves.columns,
+            "coalesce(games_after, 0) AS games_after",
+            "pts_after",
+            "if(move = 'add', pts_after, 0 - pts_after) AS gain",
+        )
+    )
+
+
 def waiver_targets(rosters: DataFrame, projected: DataFrame, count: int = WAIVER_TARGETS) -> DataFrame:
     """The best projected free agents per league, week and starting position.
 

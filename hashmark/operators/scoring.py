@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.errors import SchemaError
-from hashmark.functions.points import season_points, settled, weighted_points
+from hashmark.functions.points import points_under, season_points, settled, weighted_points
 from hashmark.functions.sql import quote
-from hashmark.operators.shaping import require_columns
+from hashmark.operators.shaping import once_per_setting, require_columns
 from hashmark.rules import HALF_PPR, STATS
 
 log = logging.getLogger(__name__)
@@ -139,6 +139,12 @@ def season_stat_sums(weekly: DataFrame) -> DataFrame:
     return reduce_seasons(weekly, {stat: (stat, "sum") for stat in STATS})
 
 
+def weekly_stat_sums(weekly: DataFrame) -> DataFrame:
+    """One box score per season, week and player: stat ids that share a host id add up."""
+    by_week = weekly.where("player_id IS NOT NULL").groupBy("season", "week", "player_id")
+    return by_week.agg(*[F.expr(f"sum({stat}) AS {stat}") for stat in STATS])
+
+
 def weekly_points(scored: DataFrame) -> DataFrame:
     """One ``fantasy_pts`` per season, week and player: stat ids that share a host id add up."""
     by_week = scored.where("player_id IS NOT NULL").groupBy("season", "week", "player_id")
@@ -157,3 +163,11 @@ def usable_formats(formats: Mapping[str, Mapping[str, float]]) -> dict[str, dict
         else:
             usable[name] = {stat: rules.get(stat, 0.0) for stat in STATS}
     return usable
+
+
+def score_formats(stats: DataFrame, formats: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Each row once per usable format, with ``format_name`` and its unrounded ``fantasy_pts``."""
+    settings = [{"format_name": name, "weights": w} for name, w in usable_formats(formats).items()]
+    weights = ", ".join(f"{stat} double" for stat in STATS)
+    repeated = once_per_setting(stats, settings, f"format_name string, weights struct<{weights}>")
+    return repeated.withColumn("fantasy_pts", points_under("weights")).drop("weights")

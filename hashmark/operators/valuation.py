@@ -15,12 +15,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.points import DECIMALS, points_under, season_points, weighted_points
+from hashmark.functions.points import DECIMALS, season_points, weighted_points
 from hashmark.functions.sql import literal, quote
 from hashmark.operators.joins import lookup
 from hashmark.operators.picking import top_per_group
+from hashmark.operators.scoring import score_formats
 from hashmark.operators.shaping import once_per_setting, restrict
-from hashmark.rules import DEFAULT_STARTERS, DEFAULT_TEAMS, HALF_PPR, STATS, UNRANKED_TIER
+from hashmark.rules import DEFAULT_STARTERS, DEFAULT_TEAMS, HALF_PPR, UNRANKED_TIER
 
 # Scope columns whose values come from the calendar or from settings, not from the data's size.
 BOUNDED_SCOPES = frozenset({"season", "week", "teams", "format_name"})
@@ -222,11 +223,7 @@ def value_by_format(stat_sums: DataFrame, formats: Mapping[str, Mapping[str, flo
     """Value season stat sums under each format; ``vor_shift`` is the gain against half-PPR."""
     default = stat_sums.withColumn("fantasy_pts_season", season_points(weighted_points(HALF_PPR)))
     base = value_over_replacement(default, SEASON_TOTALS).withColumnRenamed("vor", "base_vor")
-    settings = [{"format_name": name, "weights": dict(rules)} for name, rules in formats.items()]
-    schema = f"format_name string, weights struct<{', '.join(f'{s} double' for s in STATS)}>"
-    rescored = once_per_setting(base, settings, schema).withColumn(
-        "fantasy_pts_season", season_points(points_under("weights"))
-    )
+    rescored = score_formats(base, formats).withColumn("fantasy_pts_season", season_points("fantasy_pts"))
     return value_over_replacement(rescored, SEASON_TOTALS.within("format_name")).selectExpr(
         "format_name",
         "season",

@@ -4,12 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.jobs import boards, ingest
-from hashmark.operators.boards import position_boards, short_view, weekly_boards
+from hashmark.jobs import boards, ingest, user_files
+from hashmark.operators.boards import (
+    position_boards,
+    short_view,
+    weekly_boards,
+    weekly_boards_by_format,
+)
 from hashmark.operators.shaping import tag_and_keep, union_all
 from hashmark.operators.valuation import Tiering
 from hashmark.plans.datasets import Datasets
 from hashmark.rules import BOARD_LENGTH
+from hashmark.scratch import materialize
 from hashmark.sources.tables import TOTALS, VOR
 
 COMMON_SIZES = (12, 10)
@@ -18,7 +24,7 @@ COARSE_TIERS = Tiering("quantile", 0.3)
 
 def _with_stored_values(spark: SparkSession, landing_dir: str) -> Datasets:
     data = Datasets(spark, landing_dir)
-    data.store.write(VOR, data.season_values.select(*VOR.types()))
+    data.store.write(VOR, data.season_values.select(*VOR.types))
     return data
 
 
@@ -39,7 +45,7 @@ def draft_board(spark: SparkSession, landing_dir: str) -> DataFrame:
 def draft_board_from_file(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A draft board for every ADP file that users handed in, the file replacing the market."""
     data = _with_stored_values(spark, landing_dir)
-    return boards.draft_boards_from_landed_files(data.landing, data.store)
+    return user_files.draft_boards_from_landed_files(data.landing, data.store)
 
 
 def weekly_board(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -55,6 +61,12 @@ def weekly_board_top(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _for_common_sizes(lambda teams: short_view(weekly_boards(projections, teams, BOARD_LENGTH)))
 
 
+def weekly_board_by_format(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The best 150 of every week under every scoring format, not the feed's full-PPR points."""
+    data = Datasets(spark, landing_dir)
+    return weekly_boards_by_format(materialize(data.projected_stats), data.landing.scoring_formats())
+
+
 def season_board(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every player's season value with name and club, for each common league size."""
     data = Datasets(spark, landing_dir)

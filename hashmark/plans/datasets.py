@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.functions.points import settled
+from hashmark.functions.points import DECIMALS
 from hashmark.operators import identity, market, matchups, outlook, scoring, trends, valuation
 from hashmark.operators.shaping import restrict
 from hashmark.rules import REGULAR_WEEKS, STATS
@@ -50,30 +50,40 @@ class Datasets:
         lines = restrict(self.raw_stats, week=REGULAR_WEEKS)
         return lines.selectExpr("season", f"{stats.id_column(lines)} AS gsis_id")
 
-    def scored_with(self, *extra: str) -> DataFrame:
-        """The current regular-season box scores by host id, with unrounded ``fantasy_pts``.
+    def lines_with(self, *extra: str) -> DataFrame:
+        """The current regular-season box scores with unrounded points and further raw columns.
 
-        Scoring comes before the shuffles, so a query that needs only points moves only points.
+        Scoring comes before the shuffle, so a query that needs only points moves only points.
         """
         versions = stats.line_versions(self.raw_stats, keep=extra)
-        lines = stats.newest_versions(scoring.score_weekly(versions, rounded=False))
-        hosted = identity.attach_host_ids(lines, self.crosswalk)
-        return hosted.selectExpr(*WEEKLY_COLUMNS, "fantasy_pts", *extra)
+        return stats.newest_versions(scoring.score_weekly(versions, rounded=False))
+
+    def scored_with(self, *extra: str) -> DataFrame:
+        """The same by host id, with settled points."""
+        hosted = identity.attach_host_ids(self.lines_with(*extra), self.crosswalk)
+        points = f"round(fantasy_pts, {DECIMALS}) AS fantasy_pts"
+        return hosted.selectExpr(*WEEKLY_COLUMNS, points, *extra)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return self.scored_with()
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return self.scored_with().drop("fantasy_pts")
+        return self.scored.drop("fantasy_pts")
 
     @cached_property
-    def scored(self) -> DataFrame:
-        return self.scored_with().withColumn("fantasy_pts", settled("fantasy_pts"))
+    def season_lines(self) -> DataFrame:
+        """Stats and points by host id, summed per season before the ids are matched."""
+        summed = stats.season_lines(self.lines_with(), [*STATS, "fantasy_pts"])
+        return identity.attach_host_ids(summed, self.crosswalk)
 
     def positioned(self, rows: DataFrame) -> DataFrame:
         return identity.attach_position(rows, self.crosswalk)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return scoring.season_totals(self.scored_with())
+        return scoring.season_totals(self.season_lines)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -83,7 +93,7 @@ class Datasets:
     @cached_property
     def stat_sums(self) -> DataFrame:
         """Season stat sums with positions."""
-        return materialize(self.positioned(scoring.season_stat_sums(self.weekly)))
+        return materialize(self.positioned(scoring.season_stat_sums(self.season_lines)))
 
     @cached_property
     def season_values(self) -> DataFrame:
@@ -100,8 +110,7 @@ class Datasets:
 
     @cached_property
     def games_against_clubs(self) -> DataFrame:
-        scored = self.scored_with("opponent_team").withColumn("fantasy_pts", settled("fantasy_pts"))
-        return trends.games_against_clubs(self.positioned(scored))
+        return trends.games_against_clubs(self.positioned(self.scored_with("opponent_team")))
 
     @cached_property
     def market_entries(self) -> DataFrame:
@@ -125,12 +134,16 @@ class Datasets:
     def directory(self) -> DataFrame:
         return club_rosters.player_directory(self.club_listings)
 
+    @cached_property
+    def projected_stats(self) -> DataFrame:
+        """The current projections under the feed's ids, with the nine stats as columns."""
+        entries = projections.current_projections(self.screened(projections.PROJECTION_FEED))
+        return projections.with_stat_columns(entries)
+
     @cached_property
     def projected(self) -> DataFrame:
         """Projections under the default rules, by host id."""
-        entries = projections.current_projections(self.screened(projections.PROJECTION_FEED))
-        scored = outlook.score_projections(projections.with_stat_columns(entries))
-        return outlook.by_host_id(scored, self.directory)
+        return outlook.by_host_id(outlook.score_projections(self.projected_stats), self.directory)
 
     @cached_property
     def projected_and_actual(self) -> DataFrame:

@@ -2,27 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.jobs.boards import screen_and_report
+from hashmark.jobs.ingest import read_adp_snapshots
 from hashmark.jobs.quarantine import quarantine_all
+from hashmark.jobs.user_files import screen_and_report
 from hashmark.operators.shaping import restrict, union_all
 from hashmark.plans.datasets import Datasets
 from hashmark.sources import adp_files
-from hashmark.sources.adp_feeds import ADP_FEED, market_entries
 from hashmark.sources.leagues import MATCHUP_FEED, USER_FEED, listed_objects
 from hashmark.sources.open_fields import field_census
 
-_ENTRY = ("full_name", "position", "adp")
-
 
 def _feed_entries(data: Datasets, source: str) -> DataFrame:
-    entries = market_entries(ADP_FEED.snapshots(data.screened(ADP_FEED, source=[source])))
-    return entries.select("seq", "entry_no", "season", "teams", "page", *_ENTRY)
+    return read_adp_snapshots(data.landing, data.store, source)
 
 
 def _file_entries(data: Datasets, *extensions: str) -> DataFrame:
-    files = adp_files.with_extension(data.landing.documents("adp_files"))
-    screened = screen_and_report(restrict(files, extension=extensions))
-    return adp_files.file_entries(screened).select("file_id", "entry_no", "season", *_ENTRY)
+    screened = screen_and_report(data.landing.documents("adp_files"))
+    entries = adp_files.file_entries(restrict(screened, extension=extensions))
+    return entries.select("file_id", "entry_no", "season", *adp_files.FIELDS)
 
 
 def adp_feed_csv(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ def ingest_leagues(spark: SparkSession, landing_dir: str) -> DataFrame:
 def ingest_league_teams(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store every league's users with all their fields, and return the declared ones."""
     data = Datasets(spark, landing_dir)
-    return ingest.ingest_league_teams(data.landing, data.store).select(*TEAM.types())
+    return ingest.ingest_league_teams(data.landing, data.store).select(*TEAM.types)
 
 
 def ingest_rosters_weekly(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store every team's weeks with all their fields, and return the declared ones."""
     data = Datasets(spark, landing_dir)
-    return ingest.ingest_rosters_weekly(data.landing, data.store).select(*ROSTER_WEEKLY.types())
+    return ingest.ingest_rosters_weekly(data.landing, data.store).select(*ROSTER_WEEKLY.types)
 
 
 def league_sync(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def league_draft_boards(spark: SparkSession, landing_dir: str) -> DataFrame:
     return league_values.league_draft_boards(data.leagues, data.stat_sums)
 
 
+def league_auction_values(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What each player above replacement should cost in every league's auction draft."""
+    data = Datasets(spark, landing_dir)
+    return league_values.auction_values(data.leagues, data.stat_sums)
+
+
 def league_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every league's table, with an all-play count that shows schedule luck."""
     return matchups.standings(Datasets(spark, landing_dir).games)

@@ -32,7 +32,7 @@ def calibrate_projections(spark: SparkSession, landing_dir: str) -> DataFrame:
 def predict_top_finish(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The chance of a top-quarter finish next season, back-tested on the latest."""
     data = Datasets(spark, landing_dir)
-    totals = season_totals(data.scored_with(), games=("seq", "size"))
+    totals = season_totals(data.season_lines, games=("games", "sum"))
     return forecasts.predict_top_finish(data.positioned(totals))
 
 

@@ -47,6 +47,12 @@ def roster_moves(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ownership.roster_moves(Datasets(spark, landing_dir).rosters)
 
 
+def roster_move_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What every add and drop gained or cost over the rest of the season."""
+    data = Datasets(spark, landing_dir)
+    return ownership.move_returns(ownership.roster_moves(data.rosters), data.leagues, data.weekly)
+
+
 def approx_player_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many leagues and teams ever rostered each player, per season and over all time."""
     return ownership.player_reach(Datasets(spark, landing_dir).rosters)

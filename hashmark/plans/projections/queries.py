@@ -21,6 +21,11 @@ def projection_flatten(spark: SparkSession, landing_dir: str) -> DataFrame:
     return projected_stat_rows(Datasets(spark, landing_dir).screened(PROJECTION_FEED))
 
 
+def projection_stat_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The current projections as box scores, for applying one's own rules or assumptions."""
+    return Datasets(spark, landing_dir).projected_stats
+
+
 def projected_season_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Season totals of the feed's own projected points, and the weeks they cover."""
     weekly = current_projections(Datasets(spark, landing_dir).screened(PROJECTION_FEED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.jobs import seasons, sync
-from hashmark.operators import scoring, trends, valuation
+from hashmark.operators import trends, valuation
 from hashmark.operators.shaping import union_all
 from hashmark.operators.valuation import SEASON_TOTALS, Tiering
 from hashmark.plans.datasets import Datasets
@@ -68,8 +68,7 @@ def tier_fixed(spark: SparkSession, landing_dir: str) -> DataFrame:
 def vor_by_scoring_format(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every season valued under every scoring format, and who gains against half-PPR."""
     data = Datasets(spark, landing_dir)
-    formats = scoring.usable_formats(data.landing.scoring_formats())
-    return valuation.value_by_format(data.stat_sums, formats)
+    return valuation.value_by_format(data.stat_sums, data.landing.scoring_formats())
 
 
 def weekly_vor(spark: SparkSession, landing_dir: str) -> DataFrame:

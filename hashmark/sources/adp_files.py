@@ -35,11 +35,6 @@ def read_adp_files(spark: SparkSession, path: str, season: int) -> DataFrame:
     )
 
 
-def with_extension(files: DataFrame) -> DataFrame:
-    """Add ``extension``: what follows the last dot of the file's name, in lower case."""
-    return files.withColumn("extension", F.expr(r"lower(regexp_extract(file_name, r'\.([^.]*)\z'))"))
-
-
 def _record_entries(values: str) -> str:
     """Entries of an array of variants, null unless all of them are objects."""
     all_objects = f"forall(records, item -> {json_text.is_object('item')})"
@@ -59,11 +54,11 @@ def _column_oriented_entries(text: str) -> str:
 
 def screen_files(files: DataFrame) -> DataFrame:
     """Per file its entries as ``content``, or else the ``reason`` why it cannot be used."""
-    texts = with_extension(files).selectExpr(
+    texts = files.selectExpr(
         "file_id",
         "smallint(season) AS season",
         "file_name",
-        "extension",
+        r"lower(regexp_extract(file_name, r'\.([^.]*)\z')) AS extension",
         f"if(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content) AS text",
     )
     pieces = r"""CASE extension WHEN 'json' THEN array(text)

@@ -7,32 +7,35 @@ from hashmark.functions.sql import let
 from hashmark.operators.picking import first_per_key
 from hashmark.sources.payloads import Feed, numbered_entries
 
-_ROSTER = json_text.elements(json_text.member("doc", "body", "roster"))
 
-CLUB_ROSTER_FEED = Feed(
-    table="team_roster_payloads",
-    request=("team",),
-    content=let(
-        "doc",
-        json_text.parse("payload"),
-        f"CASE WHEN {json_text.is_object('doc')} THEN coalesce({_ROSTER}, array()) END",
-    ),
-)
+def _listings() -> str:
+    """SQL for the entries of a payload that is a JSON object, none if it has no roster."""
+    feed_id, host_id, name, position = (
+        json_text.member("player", key) for key in ("playerID", "sleeperBotID", "longName", "pos")
+    )
+    roster = json_text.elements(json_text.member("doc", "body", "roster"))
+    entries = f"""transform(coalesce({roster}, array()), player -> named_struct(
+        'player_id', {json_text.identifier(feed_id)},
+        'sleeper_id', {json_text.identifier(host_id)},
+        'full_name', {json_text.text(name)},
+        'pos', {json_text.text(position)}
+    ))"""
+    is_object = json_text.is_object("doc")
+    return let("doc", json_text.parse("payload"), f"CASE WHEN {is_object} THEN {entries} END")
+
+
+CLUB_ROSTER_FEED = Feed(table="team_roster_payloads", request=("team",), content=_listings())
 
 
 def club_listings(screened: DataFrame) -> DataFrame:
     """Every entry of every accepted snapshot, redeliveries included. Empty ids are null."""
-    entries = numbered_entries(CLUB_ROSTER_FEED.accepted(screened), ["seq", "team"])
-    feed_id, host_id, name, position = (
-        json_text.member("entry", key) for key in ("playerID", "sleeperBotID", "longName", "pos")
-    )
-    return entries.selectExpr(
+    return numbered_entries(CLUB_ROSTER_FEED.accepted(screened), ["seq", "team"]).selectExpr(
         "seq",
         "entry_no",
-        f"nullif({json_text.identifier(feed_id)}, '') AS player_id",
-        f"nullif({json_text.identifier(host_id)}, '') AS sleeper_id",
-        f"{json_text.text(name)} AS full_name",
-        f"{json_text.text(position)} AS pos",
+        "nullif(entry.player_id, '') AS player_id",
+        "nullif(entry.sleeper_id, '') AS sleeper_id",
+        "entry.full_name",
+        "entry.pos",
         "team",
     )
 

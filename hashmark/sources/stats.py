@@ -95,11 +95,19 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     its ``seq``, behind a dash that no normalised id has. This also keeps such lines from piling up
     on one null key in later joins.
     """
-    keyed = versions.selectExpr("* EXCEPT (gsis_id)", "coalesce(gsis_id, concat('-', seq)) AS line_id")
+    # concat_ws cannot be null, which spares a later join from normalising every id again to check.
+    line_id = "coalesce(gsis_id, concat_ws('-', '', seq)) AS line_id"
+    keyed = versions.selectExpr("* EXCEPT (gsis_id)", line_id)
     gsis_id = "if(startswith(line_id, '-'), NULL, line_id) AS gsis_id"
     return latest_per_key(keyed, LINE_KEY).selectExpr("*", gsis_id)
 
 
+def season_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Current lines added up per id and season, with the number of ``games`` behind each sum."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in columns]
+    return lines.groupBy("line_id", "season").agg(F.expr("count(*) AS games"), *sums)
+
+
 def current_lines(raw: DataFrame, weeks: Collection[int] | None = None) -> DataFrame:
     """The newest version of each raw line in the given weeks, by default the regular season."""
     return newest_versions(line_versions(raw, weeks))

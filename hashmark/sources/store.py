@@ -8,13 +8,15 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.files import Files
 from hashmark.functions.sql import literal
-from hashmark.operators.joins import join_null_safe
+from hashmark.operators.joins import join_null_safe, lookup
 from hashmark.operators.picking import latest_per_key
 from hashmark.operators.shaping import (
     CANONICAL_TYPES,
@@ -32,7 +34,7 @@ Partition = tuple
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. An ``extensible`` one is read back with its undeclared columns too."""
+    """A stored table. An ``extensible`` one may have further columns, differing by file."""
 
     name: str
     schema: str
@@ -43,6 +45,7 @@ class Table:
         """Another table of the same layout."""
         return replace(self, name=name)
 
+    @cached_property
     def types(self) -> dict[str, str]:
         """The declared columns in order, with their types."""
         return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
@@ -70,25 +73,28 @@ class Store:
         return any(not name.startswith(("_", ".")) for name in names)
 
     def read(self, table: Table, **wanted: Collection | None) -> DataFrame:
-        """The rows whose columns hold the wanted values, as in ``read(VOR, season=[2024])``.
+        """The declared columns of the wanted rows, as in ``read(VOR, season=[2024])``.
 
         Only the partitions needed are scanned. A table that was never written reads as empty.
         """
         if not self.exists(table):
             return self._empty(table)
-        if table.extensible:
-            found = self.spark.read.parquet(self.path(table), mergeSchema=True)
-            rows = conform_types(found, table.types())
-        else:
-            rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        declared = ", ".join(table.types())
-        return restrict(rows, **wanted).selectExpr(*table.types(), f"* EXCEPT ({declared})")
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        return restrict(rows, **wanted).selectExpr(*table.types)
+
+    def read_in_full(self, table: Table, **wanted: Collection | None) -> DataFrame:
+        """Like ``read``, followed by the undeclared columns of an extensible table."""
+        if not (table.extensible and self.exists(table)):
+            return self.read(table, **wanted)
+        rows = restrict(self.spark.read.parquet(self.path(table), mergeSchema=True), **wanted)
+        others = f"* EXCEPT ({', '.join(table.types)})"
+        return conform_types(rows, table.types).selectExpr(*table.types, others)
 
     def read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
-        """The rows of the listed partitions."""
+        """The listed partitions in full."""
         names = ", ".join(literal("/".join(map(str, partition))) for partition in partitions)
         name = f"concat_ws({', '.join([literal('/'), *table.partition_by])})"
-        return self.read(table).where(f"{name} IN ({names})" if partitions else "false")
+        return self.read_in_full(table).where(f"{name} IN ({names})" if partitions else "false")
 
     def seasons(self, table: Table, among: Collection[int] | None = None) -> list[int]:
         """The seasons that have rows in the table, in ascending order."""
@@ -121,7 +127,7 @@ class Store:
     def insert_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
         """Append the rows whose key is not stored yet. Returns the partitions ``rows`` fall in.
 
-        ``rows`` is read twice, here and in ``upsert`` and ``replace``.
+        ``rows`` is read more than once, here and in the merges below.
         """
         touched = self.partitions_of(table, rows)
         if touched:
@@ -129,6 +135,20 @@ class Store:
             self.write(table, rows.join(stored, list(key), "left_anti"), append=True)
         return touched
 
+    def extend_groups(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Append the rows that are not stored yet, and return their groups with all their rows.
+
+        This keeps a log from which the results for the groups that a batch mentions are redone.
+        """
+        stored = self.read_partitions(table, self._scope_of(table, rows))
+        earlier = lookup(stored, rows.select(*by).distinct(), by, "left_semi")
+        flagged = [earlier.selectExpr("*", "false AS is_new"), rows.selectExpr("*", "true AS is_new")]
+        groups = materialize(
+            union_all(flagged).groupBy(*table.types).agg(F.expr("every(is_new) AS is_new"))
+        )
+        self.write(table, groups.where("is_new").drop("is_new"), append=True)
+        return groups.drop("is_new")
+
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
         """Merge rows by key, the highest ``seq`` winning. Returns the partitions ``rows`` fall in.
 
@@ -149,12 +169,12 @@ class Store:
         if not self.exists(table):
             self._save(table, rows, "overwrite")
             return
-        keys = materialize(keys.distinct())
+        keys = keys.distinct()
         if set(table.partition_by) <= set(keys.columns):
-            touched = self.partitions_of(table, keys)
+            touched = self._scope_of(table, keys)
         else:
             outgoing = join_null_safe(self.read(table), keys, keys.columns, "left_semi")
-            touched = self.partitions_of(table, union_all([outgoing, rows]))
+            touched = self._scope_of(table, union_all([outgoing, rows]))
         if touched:
             stored = self.read_partitions(table, touched)
             kept = join_null_safe(stored, keys, keys.columns, "left_anti")
@@ -163,13 +183,17 @@ class Store:
     def _empty(self, table: Table) -> DataFrame:
         return small_table(self.spark, [], table.schema).limit(0)
 
+    def _scope_of(self, table: Table, rows: DataFrame) -> list[Partition]:
+        """Like ``partitions_of``, without running a job for a table that is one partition."""
+        return self.partitions_of(table, rows) if table.partition_by else [()]
+
     def _folder(self, table: Table, partition: Partition) -> str:
         names = [f"{column}={value}" for column, value in zip(table.partition_by, partition)]
         return "/".join([self.path(table), *names])
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         require_columns(rows, table.partition_by, f"rows for table {table.name}")
-        typed = conform_types(rows, {**CANONICAL_TYPES, **table.types()})
+        typed = conform_types(rows, {**CANONICAL_TYPES, **table.types})
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         typed.hint("rebalance", *table.partition_by).write.options(
             partitionOverwriteMode="dynamic", compression="snappy"

@@ -26,6 +26,7 @@ from hashmark.sources.tables import (
 )
 from hashmark.streaming.inbox import Inbox, quarantine_of
 from hashmark.streaming.stats import merge_scored_lines
+from hashmark.threads import side_by_side
 
 _PAGE = list(PROJECTION_FEED.request)
 
@@ -70,16 +71,19 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
     lines = inbox.stream("weekly_stats").selectExpr("struct(*) AS line")
     payloads = inbox.stream(PROJECTION_FEED.table).selectExpr("struct(*) AS page")
 
-    def handle(batch: DataFrame) -> None:
+    def merge_lines(batch: DataFrame) -> list[Partition]:
         new_lines = batch.where("line IS NOT NULL").select("line.*")
+        return merge_scored_lines(store, COMPARED_LINES, new_lines, crosswalk)
+
+    def merge_pages(batch: DataFrame) -> list[Partition]:
         new_pages = batch.where("page IS NOT NULL").select("page.*")
         pages = _newest_pages(store, new_pages, PROJECTION_VS_ACTUAL)
         entries = score_projections(with_stat_columns(projection_entries(pages)))
-        touched = {
-            *merge_scored_lines(store, COMPARED_LINES, new_lines, crosswalk),
-            *_merge_pages(store, COMPARED_PAGES, pages, entries),
-        }
-        if weeks := store.existing(COMPARED_PAGES, touched):
+        return _merge_pages(store, COMPARED_PAGES, pages, entries)
+
+    def handle(batch: DataFrame) -> None:
+        scored, revised = side_by_side(store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch))
+        if weeks := store.existing(COMPARED_PAGES, {*scored, *revised}):
             projected = by_host_id(_stored_entries(store, COMPARED_PAGES, weeks), directory)
             actual = weekly_points(store.read_partitions(COMPARED_LINES, weeks))
             store.rewrite(PROJECTION_VS_ACTUAL, against_actuals(projected, actual), weeks)

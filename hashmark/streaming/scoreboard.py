@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.quarantine import screen_into
-from hashmark.operators.joins import lookup
 from hashmark.operators.matchups import MATCHUP, score_updates, scoreboard
 from hashmark.scratch import materialize
 from hashmark.sources.leagues import MATCHUP_FEED, matchup_teams
@@ -24,10 +23,7 @@ def maintain_scoreboard(inbox: Inbox, store: Store) -> StreamingQuery:
         screened = screen_into(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD))
         polls = MATCHUP_FEED.snapshots(screened)
         entries = matchup_teams(polls, keep=["league_id", "week", "seq"], lists=[])
-        updates = materialize(score_updates(entries))
-        if weeks := store.insert_new(MATCHUP_UPDATES, updates, ["seq", "matchup_id"]):
-            moved = updates.select(*MATCHUP).distinct()
-            history = lookup(store.read_partitions(MATCHUP_UPDATES, weeks), moved, MATCHUP, "left_semi")
-            store.replace(SCOREBOARD, scoreboard(history), keys=moved)
+        updates = store.extend_groups(MATCHUP_UPDATES, materialize(score_updates(entries)), MATCHUP)
+        store.replace(SCOREBOARD, scoreboard(updates), keys=updates.select(*MATCHUP))
 
     return inbox.start(inbox.stream(MATCHUP_FEED.table), store, SCOREBOARD, handle)

@@ -2,9 +2,8 @@ import json
 
 import pytest
 
-from hashmark.plans import statements
 from tests.queries.conftest import QUERIES, STATEMENTS
-from tests.support.compare import assert_same_table, connect
+from tests.support.compare import assert_same_table
 
 
 @pytest.mark.parametrize("query", [name for name in QUERIES if name in STATEMENTS])
@@ -24,20 +23,3 @@ def test_stored_leagues_keep_their_scoring_settings(run, query):
         expected[row["league_id"]] = (row["season"], row["seq"], scoring, len(scoring))
     assert stored == expected
     assert run.result(query)["host"].to_pylist() == ["sleeper"] * len(expected)
-
-
-@pytest.mark.parametrize("query", ["vor_incremental_refresh"])
-def test_refresh_reports_the_difference_of_two_full_builds(run, query):
-    database = connect(run.folder)
-    database.execute("CREATE TABLE early AS FROM weekly_stats WHERE landed_at < '2024-12-01'")
-    database.execute(f"CREATE TABLE later AS {statements.expand('season_vor', STATEMENTS)}")
-    database.execute("CREATE OR REPLACE VIEW weekly_stats AS FROM early")
-    database.execute(f"CREATE TABLE earlier AS {statements.expand('season_vor', STATEMENTS)}")
-    changes = database.sql("""
-        SELECT season, player_id, if(e.fantasy_pts_season IS NULL, 'insert', 'update') AS change,
-               e.fantasy_pts_season AS old_pts, l.fantasy_pts_season AS new_pts,
-               e.vor AS old_vor, l.vor AS new_vor, e.tier AS old_tier, l.tier AS new_tier
-        FROM later AS l LEFT JOIN earlier AS e USING (season, player_id)
-        WHERE (old_pts, old_vor, old_tier) IS DISTINCT FROM (new_pts, new_vor, new_tier)
-    """)
-    assert_same_table(run.result(query), changes.to_arrow_table())

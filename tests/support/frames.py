@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from hashmark import build_session
 
+# Tests run many short plans, for which the quick compiler and a small young heap are enough.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+
 
 def start_session(shared_folder: Path) -> SparkSession:
     """The running session, or a new local one that checkpoints into the folder."""
@@ -22,8 +25,8 @@ def start_session(shared_folder: Path) -> SparkSession:
         {
             "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "8g",
-            # Tests run many short plans, for which the JVM's quick compiler is enough.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -101,8 +101,8 @@ def test_reloading_a_league_replaces_its_rows_and_keeps_the_others(landing, stor
     )
     sync.sync_leagues(landing, store, league_ids=["A"])
     assert values_by(store.read(tables.LEAGUE), "league_id", "season") == {"A": 2024, "B": 2023}
-    assert rows_of(store.read(tables.TEAM), "team_id", "new_field") == [("1", None), ("9", "1")]
-    rosters = rows_of(store.read(tables.ROSTER_WEEKLY), "season", "points", "ruling_by")
+    assert rows_of(store.read_in_full(tables.TEAM), "team_id", "new_field") == [("1", None), ("9", "1")]
+    rosters = rows_of(store.read_in_full(tables.ROSTER_WEEKLY), "season", "points", "ruling_by")
     assert rosters == [(2023, 3, None), (2023, 4, None), (2024, 5, "x")]
 
 
@@ -228,5 +228,5 @@ def test_a_late_snapshot_splits_a_version_and_a_repeated_batch_changes_nothing(l
     screened = CLUB_ROSTER_FEED.screen(landing.read(CLUB_ROSTER_FEED.table))
     for batch in ("seq != 2", "seq = 2", "seq = 2"):
         merge_snapshots(store, screened.where(batch))
-    history = rows_of(store.read(tables.TEAM_HISTORY), "from_seq", "to_seq", "team", "sightings")
+    history = rows_of(store.read_in_full(tables.TEAM_HISTORY), "from_seq", "to_seq", "team", "sightings")
     assert history == [(1, 2, "AAA", 1), (2, 3, "BBB", 1), (3, None, "AAA", 1)]

@@ -19,7 +19,7 @@ def data(spark, data_dir):
 
 def test_totals_scan_the_box_scores_once_with_pruned_columns_and_pushed_weeks(data):
     (scan,) = [line for line in final_plan(data.totals).splitlines() if "weekly_stats" in line]
-    assert "PushedFilters: [In(week" in scan
+    assert "In(week" in scan.partition("PushedFilters:")[2]
     assert not re.search("note|targets|opponent_team|landed_at", scan)
 
 

@@ -24,7 +24,7 @@ def test_writing_creates_snappy_parquet_with_canonical_types_and_all_columns(sto
     path = store.write(table, frame("player_id long, proj_pts double", (7, 1.23)))
     (file,) = Path(path).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
-    assert rows_of(store.read(table)) == [("7", 1.23)]
+    assert rows_of(store.read_in_full(table)) == [("7", 1.23)]
 
 
 def test_a_missing_table_reads_as_empty_with_its_columns(store, lines):
