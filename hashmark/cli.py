@@ -115,7 +115,10 @@ OPTIONS = {
     "strict": ("--strict", {"action": "store_true", "help": "fail on any rejected payload"}),
     "every": ("--every", {"help": "keep running at this interval, as in '1 minute'"}),
     "stream": ("--stream", {"choices": STREAMS}),
-    "query": ("--name", {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "%(choices)s"}),
+    "query": (
+        "--name",
+        {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
+    ),
 }
 
 

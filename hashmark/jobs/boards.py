@@ -43,9 +43,12 @@ def draft_board(
         except (PySparkException, Py4JJavaError) as failure:
             log.warning("The %s feed could not be loaded: %.300s", source, failure)
     if unpriced:
-        log.warning("The %s feed gave no ADP for %s; those boards omit it", source, sorted(unpriced))
+        log.warning(
+            "The %s feed gave no ADP for %s; those boards omit it", source, sorted(unpriced)
+        )
     adp = in_market(store.read(ADP, season=found), source, teams)
-    return boards.draft_boards(store.read(VOR, season=found), adp, ingest.load_crosswalk(landing, found))
+    crosswalk = ingest.load_crosswalk(landing, found)
+    return boards.draft_boards(store.read(VOR, season=found), adp, crosswalk)
 
 
 def weekly_board(
@@ -74,7 +77,10 @@ def weekly_top(
 
 
 def season_board(
-    landing: Landing, store: Store, seasons: Collection[int] | None = None, teams: int = DEFAULT_TEAMS
+    landing: Landing,
+    store: Store,
+    seasons: Collection[int] | None = None,
+    teams: int = DEFAULT_TEAMS,
 ) -> DataFrame:
     """Value the stored totals for any league size, with names and clubs from the directory."""
     found = store.seasons(TOTALS, seasons)

@@ -65,8 +65,10 @@ def read_adp_snapshots(
 ) -> DataFrame:
     """List the entries of every snapshot of one market feed, storing only its rejects."""
     payloads = in_market(landing.documents(ADP_FEED.table), source, teams=None)
-    entries = market_entries(ADP_FEED.snapshots(screen_into(store, ADP_FEED, payloads, strict=strict)))
-    return entries.select("seq", "entry_no", "season", "teams", "page", "full_name", "position", "adp")
+    snapshots = ADP_FEED.snapshots(screen_into(store, ADP_FEED, payloads, strict=strict))
+    return market_entries(snapshots).select(
+        "seq", "entry_no", "season", "teams", "page", "full_name", "position", "adp"
+    )
 
 
 def ingest_projections(

@@ -32,7 +32,9 @@ def screen_into(
     if strict:
         example = rejects.select("seq", "reason").orderBy("seq").first()
         if example:
-            raise RejectedInputError(f"{feed.table} seq {example.seq} is rejected: {example.reason}")
+            raise RejectedInputError(
+                f"{feed.table} seq {example.seq} is rejected: {example.reason}"
+            )
     elif store.insert_new(quarantine, rejects, _KEY):
         log.info("Rejected %s are listed in %s", feed.table, store.path(quarantine))
     return screened

@@ -18,7 +18,12 @@ from hashmark.sources.tables import ACTUAL_WEEKLY, LEAGUE, ROSTER_WEEKLY, TEAM,
 from hashmark.threads import side_by_side
 
 # Each synced table and the id that its check counts.
-SYNCED_IDS = {LEAGUE: "league_id", TEAM: "team_id", ROSTER_WEEKLY: "league_id", ACTUAL_WEEKLY: "player_id"}
+SYNCED_IDS = {
+    LEAGUE: "league_id",
+    TEAM: "team_id",
+    ROSTER_WEEKLY: "league_id",
+    ACTUAL_WEEKLY: "player_id",
+}
 
 STAT_INPUTS = ("weekly_stats", "season_rosters")
 
@@ -32,7 +37,9 @@ def sync_leagues(
 ) -> DataFrame:
     """Load leagues, teams, weekly rosters and the seasons' stats, skipping what is finished."""
 
-    def step(table: Table, inputs: Collection[str], load: Callable, *scope: Collection | None) -> None:
+    def step(
+        table: Table, inputs: Collection[str], load: Callable, *scope: Collection | None
+    ) -> None:
         progress = Progress(store, "sync", landing, inputs, scope=scope)
         if not (progress.is_finished(table.name) and store.exists(table)):
             with progress.working_on(table.name):

@@ -30,7 +30,8 @@ def unusable_files(landing: Landing) -> DataFrame:
 def screen_and_report(files: DataFrame) -> DataFrame:
     """Screen ADP files once, with a warning for each reason that some of them are unusable."""
     screened = materialize(adp_files.screen_files(files))
-    reasons = adp_files.file_rejects(screened).groupBy("reason").agg(F.count("*"), F.min("file_name"))
+    rejects = adp_files.file_rejects(screened)
+    reasons = rejects.groupBy("reason").agg(F.count("*"), F.min("file_name"))
     for reason, count, example in sorted(collect_small(reasons, "reasons")):
         log.warning("%d ADP files are unusable (%s), for example %s", count, reason, example)
     return screened

@@ -75,7 +75,7 @@ def _slab(value: str) -> str:
 
 
 def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their final ``cell``, and per level the ``axis`` and ``cuts`` of each cell."""
+    """The points with their final ``cell``, and per level each cell's ``axis`` and ``cuts``."""
     axes = range(len(STATS))
     spreads = ", ".join(
         f"if(min(profile[{axis}]) < max(profile[{axis}]), var_pop(profile[{axis}]), -1)"
@@ -136,9 +136,10 @@ def player_comps(profiles: DataFrame, count: int = COMPS, cell_size: int = CELL_
     enough = count + profiles.select("season").distinct().count()
     twins = ["position", "profile"]
     stand_ins = materialize(top_per_group(profiles, twins, SEASON, enough, "copy").drop("copy"))
+    as_comps = stand_ins.selectExpr(*twins, "season AS comp_season", "player_id AS comp_player_id")
     at_no_distance = (
         profiles.join(stand_ins, SEASON, "left_anti")
-        .join(stand_ins.selectExpr(*twins, "season AS comp_season", "player_id AS comp_player_id"), twins)
+        .join(as_comps, twins)
         .where("player_id != comp_player_id")
         .selectExpr("* EXCEPT (profile)", "0D AS distance")
     )

@@ -1,9 +1,10 @@
 """The picks that give each draft slot its most valuable starting line-up in a snake draft.
 
-The other managers are taken to follow the market: the player it ranks n-th is still there at pick
-n and gone afterwards. A draft has one round per starter, and players are valued under the league's
-own rules. Only a position's best few hundred players can matter, so each format is planned from
-that shortlist inside a task, exactly, and leagues of one format share the plan.
+The other managers are taken to follow the market: a player is there up to their consensus ADP and
+gone afterwards, and a player without one lasts to the end. A draft has one round per starter, and
+players are valued under the league's own rules. Of the players who last equally long only the best
+few can matter, so each format is planned exactly from a short list, inside a task, and leagues of
+one format share the plan.
 """
 
 import numpy as np
@@ -11,18 +12,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.points import season_points, weighted_points
+from hashmark.functions.points import DECIMALS
 from hashmark.operators.boards import exclude_positions
-from hashmark.operators.joins import lookup
 from hashmark.operators.league_values import (
     STARTING_SLOTS,
     for_each_league,
     league_formats,
+    shortlists,
     value_formats,
 )
 from hashmark.operators.market import consensus
-from hashmark.operators.picking import top_per_group
-from hashmark.rules import HALF_PPR
+from hashmark.scratch import materialize
 
 _PLAYER_COLUMNS = ["format", "season", "player_id", "position", "adp", "fantasy_pts_season", "vor"]
 _PLAN_SCHEMA = (
@@ -54,45 +54,57 @@ def _best_picks(
 
 
 def _plan_format(players: pd.DataFrame) -> pd.DataFrame:
-    players = players.sort_values(["position", "pool_rank"])
+    players = players.sort_values(["position", "vor", "player_id"], ascending=[True, False, True])
     teams = int(players.teams.iloc[0])
     position = pd.factorize(players.position)[0]
     quotas = players.groupby(position).starters.first().tolist()
-    value, market_rank = players.vor.to_numpy(), players.market_rank.fillna(np.inf).to_numpy()
+    value, last_pick = players.vor.to_numpy(), players.last_pick.to_numpy()
     rounds = np.arange(sum(quotas))
 
     chosen, picks = [], []
     for slot in range(1, teams + 1):
         pick_nos = rounds * teams + np.where(rounds % 2 == 0, slot, teams + 1 - slot)
-        rounds_left = np.searchsorted(pick_nos, market_rank, side="right")
+        rounds_left = np.searchsorted(pick_nos, last_pick, side="right")
         taken = list(_best_picks(position, value, rounds_left, quotas))
         chosen += taken
-        picks += [(slot, turn + 1, pick_nos[turn], value[taken].sum()) for turn in range(len(taken))]
+        picks += [
+            (slot, turn + 1, pick_nos[turn], value[taken].sum()) for turn in range(len(taken))
+        ]
     plan = pd.DataFrame(picks, columns=["draft_slot", "draft_round", "pick_no", "lineup_vor"])
     return plan.join(players.iloc[chosen][_PLAYER_COLUMNS].reset_index(drop=True))
 
 
-def market_order(adp: DataFrame, stat_sums: DataFrame, picks: int) -> DataFrame:
-    """Each season's first ``picks`` players to go: by consensus ADP, then unpriced ones by points."""
-    points = season_points(weighted_points(HALF_PPR)).alias("pts")
-    prices = consensus(adp).selectExpr("season", "player_id", "round(adp_mean, 6) AS adp")
-    players = prices.join(stat_sums.select("season", "player_id", points), ["season", "player_id"], "full")
-    order = [F.asc_nulls_last("adp"), F.desc_nulls_last("pts"), "player_id"]
-    return top_per_group(players, ["season"], order, picks, "market_rank").drop("pts")
+def _with_last_pick(players: DataFrame, adp: DataFrame, picks: int) -> DataFrame:
+    """Add the consensus ``adp`` and the ``last_pick`` at which the player is still there."""
+    prices = consensus(adp).selectExpr("season", "player_id", f"round(adp_mean, {DECIMALS}) AS adp")
+    priced = players.join(prices, ["player_id", "season"], "left")
+    return priced.withColumn("last_pick", F.expr(f"greatest(least(floor(adp), {picks}), 1)"))
 
 
 def draft_plans(leagues: DataFrame, stat_sums: DataFrame, adp: DataFrame) -> DataFrame:
     """One row per league, draft slot and round with the player to take.
 
-    ``lineup_vor`` is the value of the slot's whole plan. ``adp`` is null for a player whom the
-    market does not price within any league's draft.
+    ``lineup_vor`` is the value of the slot's whole plan.
     """
     formats = league_formats(leagues.where("teams > 0"))
-    draftable = exclude_positions(stat_sums)
     picks = formats.selectExpr(f"greatest(max({STARTING_SLOTS}), 1)").first()[0]
-    # Even if the whole draft went to one position, twice its length leaves enough to pick from.
-    shortlists = value_formats(formats, draftable, depth=f"2 * {STARTING_SLOTS}").where("starters > 0")
-    priced = lookup(shortlists, market_order(adp, draftable, picks), ["season", "player_id"])
-    needed = priced.select(*_PLAYER_COLUMNS, "teams", "starters", "pool_rank", "market_rank")
-    plans = needed.groupBy("format").applyInPandas(_plan_format, _PLAN_SCHEMA)
+    players = materialize(_with_last_pick(exclude_positions(stat_sums), adp, picks))
+    position = ["format", "position"]
+    levels = value_formats(formats, players).where("pool_rank = 1").select(
+        *position, "replacement_pts"
+    )
+
+    # Nobody is worth a pick if enough better players at the position last at least as long.
+    enough_later = """max(if(pool_rank = starters, fantasy_pts_season, NULL))
+        OVER (PARTITION BY format, position ORDER BY last_pick DESC)"""
+    candidates = (
+        shortlists(formats, players, "array_max(map_values(lineup))", strata=("last_pick",))
+        .where("pool_rank <= starters")
+        .withColumn("bar", F.expr(enough_later))
+        .where("bar IS NULL OR fantasy_pts_season >= bar")
+        .join(levels, position)
+        .withColumn("vor", F.expr("double(fantasy_pts_season) - replacement_pts"))
+        .select(*_PLAYER_COLUMNS, "teams", "starters", "last_pick")
+    )
+    plans = candidates.groupBy("format").applyInPandas(_plan_format, _PLAN_SCHEMA)
     return for_each_league(formats.select("league_id", "format"), plans)

@@ -23,7 +23,9 @@ def _rate_league(games: pd.DataFrame) -> pd.DataFrame:
         gain = K_FACTOR * (results[weeks == week] - expected)
         after = ratings + np.bincount(a, gain, len(ratings)) - np.bincount(b, gain, len(ratings))
         active = np.union1d(a, b)
-        history.append((np.full(len(active), week), roster_ids[active], ratings[active], after[active]))
+        history.append(
+            (np.full(len(active), week), roster_ids[active], ratings[active], after[active])
+        )
         ratings = after
     names = ("week", "roster_id", "rating_before", "rating_after")
     columns = dict(zip(names, map(np.concatenate, zip(*history))))

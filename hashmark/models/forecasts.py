@@ -19,15 +19,12 @@ from hashmark.scratch import materialize
 # Stats that follow a player's workload, and so repeat better than touchdowns and turnovers do.
 WORKLOAD_STATS = ("pass_yds", "rush_yds", "rec_rec", "rec_yds")
 
-# Spans of a player's earlier games, and how many average games are blended into each one's mean.
-_BY_PLAYER = "PARTITION BY player_id{} ORDER BY season, week ROWS BETWEEN {} PRECEDING AND 1 PRECEDING"
-SPANS = {
-    "career": (_BY_PLAYER.format("", "UNBOUNDED"), 0.5),
-    "year": (_BY_PLAYER.format("", 16), 0.5),
-    "recent": (_BY_PLAYER.format("", 4), 0.5),
-}
-THIS_SEASON = _BY_PLAYER.format(", season", "UNBOUNDED")
-SEASON_PRIOR_GAMES = 6
+# Spans of a player's earlier games, by how many games they reach back.
+SPANS = {"career": "UNBOUNDED", "year": 16, "recent": 4}
+
+# How many games at the expected level are blended into the mean of a span, and of this season.
+SPAN_PRIOR_GAMES = 0.5
+SEASON_PRIOR_GAMES = 6.0
 
 FORECAST_PENALTY = 1.0
 
@@ -36,6 +33,30 @@ def _latest_season(rows: DataFrame) -> int:
     return rows.selectExpr("coalesce(max(season), 0)").first()[0]
 
 
+def _edge(measure: str, expected: str, prior_games: float, reach: object, within: str) -> str:
+    """SQL for how far a measure beat its expected level in earlier games, shrunk towards 0."""
+    games_back = f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING"
+    over = f"OVER (PARTITION BY {within} ORDER BY season, week {games_back})"
+    excess = f"coalesce(sum({measure}) {over}, 0) - ({expected}) * count(*) {over}"
+    return f"({excess}) / (count(*) {over} + {literal(prior_games)})"
+
+
+def _with_form(played: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add each game's features, which cover strictly earlier games. Also returns their names."""
+    spans, seasonal = {}, {}
+    for measure in ("pts", "work"):
+        usual = f"usual_{measure}"
+        for span, reach in SPANS.items():
+            spans[f"{measure}_{span}"] = _edge(measure, usual, SPAN_PRIOR_GAMES, reach, "player_id")
+        career_mean = f"{usual} + {measure}_career"
+        seasonal[f"{measure}_season"] = _edge(
+            measure, career_mean, SEASON_PRIOR_GAMES, "UNBOUNDED", "player_id, season"
+        )
+    for features in (spans, seasonal):
+        played = played.selectExpr("*", *[f"{sql} AS {name}" for name, sql in features.items()])
+    return played, [*spans, *seasonal]
+
+
 def forecast_weekly_points(scored: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Forecast every game of the latest season from the player's strictly earlier games.
 
@@ -50,43 +71,23 @@ def forecast_weekly_points(scored: DataFrame, crosswalk: DataFrame) -> DataFrame
     )
     played = materialize(restrict(attach_position(weeks, crosswalk), position=STARTING_POSITIONS))
     latest = _latest_season(played)
+    means = [F.expr(f"round(avg({name}), {DECIMALS}) AS usual_{name}") for name in ("pts", "work")]
     # At most one row per starting position.
-    usual = played.where(f"season < {latest}").groupBy("position").agg(
-        F.expr(f"round(avg(pts), {DECIMALS}) AS usual_pts"),
-        F.expr(f"round(avg(work), {DECIMALS}) AS usual_work"),
-    )
-    anchored = played.join(F.broadcast(usual), "position", "left").fillna(0.0)
-
-    features = {}
-    for measure in ("pts", "work"):
-        for span, (frame, prior_games) in SPANS.items():
-            total, count = f"coalesce(sum({measure}) OVER ({frame}), 0)", f"count(*) OVER ({frame})"
-            features[f"{measure}_{span}"] = (
-                f"({total} - usual_{measure} * {count}) / ({count} + {prior_games}D)"
-            )
-    spanned = anchored.selectExpr("*", *[f"{sql} AS {name}" for name, sql in features.items()])
-    seasonal = {}
-    for measure in ("pts", "work"):
-        total = f"coalesce(sum({measure}) OVER ({THIS_SEASON}), 0)"
-        count = f"count(*) OVER ({THIS_SEASON})"
-        expected = f"(usual_{measure} + {measure}_career) * {count}"
-        seasonal[f"{measure}_season"] = f"({total} - {expected}) / ({count} + {SEASON_PRIOR_GAMES})"
-    examples = materialize(
-        spanned.selectExpr("*", *[f"{sql} AS {name}" for name, sql in seasonal.items()])
-    )
+    usual = F.broadcast(played.where(f"season < {latest}").groupBy("position").agg(*means))
+    examples, features = _with_form(played.join(usual, "position", "left").fillna(0.0))
+    examples = materialize(examples.selectExpr("*", "usual_pts + pts_career AS career_mean"))
 
     # The model learns corrections to the career mean, so without training data that mean stands.
-    names, career_mean = [*features, *seasonal], "(usual_pts + pts_career)"
-    weight = f"(1 / (4 + abs({career_mean})))"
-    training = examples.where(f"season < {latest}")
-    blend = fit_linear(training, names, f"(pts - {career_mean})", FORECAST_PENALTY, weight)
+    # Scores vary more the higher they are, and games are weighted accordingly.
+    training, weight = examples.where(f"season < {latest}"), "(1 / (4 + abs(career_mean)))"
+    blend = fit_linear(training, features, "(pts - career_mean)", FORECAST_PENALTY, weight)
     return examples.where(f"season = {latest}").selectExpr(
         "season",
         "week",
         "player_id",
         "position",
         "pts AS actual_pts",
-        f"round({career_mean} + {linear_term(names, blend)}, 4) AS predicted_pts",
+        f"round(career_mean + {linear_term(features, blend)}, 4) AS predicted_pts",
     )
 
 
@@ -126,8 +127,9 @@ def calibrate_projections(compared: DataFrame) -> DataFrame:
 def predict_top_finish(seasons: DataFrame) -> DataFrame:
     """The chance that each player of the last season but one ends the last in the top quarter.
 
-    ``seasons`` has totals with ``position`` and ``games``. Features compare a season only with the
-    same season's others at the position, so nothing of the last season reaches a prediction.
+    ``seasons`` has totals with ``position`` and ``games``. The features are a player's standing
+    by total and edge in points per game, this season and over the career so far. Each compares a
+    season only with the same season's others, so nothing of the last season reaches a prediction.
     """
     group = ["season", "position"]
     players = materialize(
@@ -138,25 +140,29 @@ def predict_top_finish(seasons: DataFrame) -> DataFrame:
     latest = _latest_season(players)
     # At most one row per season and starting position.
     fields = players.groupBy(*group).agg(
-        F.expr("count(*) AS field"), F.expr("avg(pace) AS centre"), F.expr("stddev_pop(pace) AS scale")
+        F.expr("count(*) AS field"),
+        F.expr("avg(pace) AS centre"),
+        F.expr("stddev_pop(pace) AS scale"),
     )
     ranked = rank_rows(players, group, "fantasy_pts_season", "place", spread_by="player_id")
-    next_season = "lead(struct(season, top)) OVER (PARTITION BY player_id ORDER BY season)"
+    career = "OVER (PARTITION BY player_id ORDER BY season)"
     examples = materialize(
         ranked.join(F.broadcast(fields), group)
-        .selectExpr("*", "4 * (place - 1) < field AS top")
-        .selectExpr("*", f"{next_season} AS next")
+        .selectExpr("*", "if(scale > 1e-9, tanh((pace - centre) / scale), 0) AS edge")
+        .selectExpr("*", f"lead(struct(season, 4 * (place - 1) < field AS top)) {career} AS next")
         .selectExpr(
             "season",
             "player_id",
             "position",
             "coalesce(next.season = season + 1 AND next.top, false) AS label",
             "2 - 4D * (place - 0.5D) / field AS standing",
-            "if(scale > 1e-9, (pace - centre) / scale, 0) AS relative_pace",
+            "edge",
+            f"sum(edge * games) {career} / (sum(games) {career} + 2) AS career_edge",
         )
     )
-    features = ["1D", "standing", "relative_pace"]
-    weights = fit_logistic(examples.where(f"season <= {latest - 2}"), features, "label", penalty=1.0)
+    features = ["1D", "standing", "edge", "career_edge"]
+    training = examples.where(f"season <= {latest - 2}")
+    weights = fit_logistic(training, features, "label", penalty=1.0)
     return examples.where(f"season = {latest - 1}").selectExpr(
         "season",
         "player_id",

@@ -58,7 +58,9 @@ def fit_linear(
     return _repeatable(_solve(moments, penalty, np.zeros(len(features))))
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> list[float]:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, penalty: float
+) -> list[float]:
     """Minimise the summed log loss plus ``penalty`` times half the squared coefficients.
 
     Newton's method reads ``rows`` once per step, about six times in all, so checkpoint them first.

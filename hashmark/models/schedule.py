@@ -74,7 +74,8 @@ def _solve_in_task(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
     player_weight, club_weight = np.bincount(player, n) + penalty, np.bincount(club, n) + penalty
 
     def unexplained(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(club, amounts - n * (np.bincount(player, amounts) / player_weight)[player])
+        share = np.bincount(player, amounts) / player_weight
+        return np.bincount(club, amounts - n * share[player])
 
     residual = unexplained(excess)
     effect, direction, previous = np.zeros(len(clubs)), np.zeros(len(clubs)), np.inf
@@ -140,7 +141,7 @@ def _solve_across_cluster(centred: DataFrame, penalty: float) -> DataFrame:
             return state.rows.select(*CLUB, "effect")
         schema = "season smallint, position string, turn double, length double"
         stepped = (
-            state.rows.join(F.broadcast(small_table(pairs.sparkSession, steps, schema)), GROUP, "left")
+            state.rows.join(small_table(pairs.sparkSession, steps, schema), GROUP, "left")
             .fillna({"turn": 0.0, "length": 0.0})
             .withColumn("direction", F.expr("residual / weight + turn * direction"))
             .withColumn("direction_image", F.expr("image + turn * direction_image"))

@@ -53,7 +53,9 @@ def value_curve(drafted: DataFrame, pools_per_task: int = POOLS_PER_TASK) -> Dat
             F.expr("count(*) AS players"), F.expr("sum(vor) AS total")
         )
     )
-    levels = _pool(picks, pools_per_task).selectExpr("position", "pick_no", "total / players AS level")
+    levels = _pool(picks, pools_per_task).selectExpr(
+        "position", "pick_no", "total / players AS level"
+    )
     marked = materialize(picks.join(levels, ["position", "pick_no"], "left"))
     pool_start = ("max", "if(level IS NULL, NULL, struct(pick_no, level))")
     sliced = slice_groups(marked, ["position"], ["pick_no"])

@@ -12,7 +12,6 @@ from hashmark.operators.joins import lookup
 from hashmark.operators.ordering import number_rows
 from hashmark.operators.picking import top_per_group
 from hashmark.operators.scoring import score_formats
-from hashmark.operators.shaping import union_all
 from hashmark.operators.valuation import WEEKLY_PROJECTIONS, value_over_replacement
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS, UNDRAFTED_POSITIONS
 
@@ -47,7 +46,9 @@ def draft_order() -> list[Column | str]:
     ]
 
 
-def exclude_positions(players: DataFrame, positions: Collection[str] = UNDRAFTED_POSITIONS) -> DataFrame:
+def exclude_positions(
+    players: DataFrame, positions: Collection[str] = UNDRAFTED_POSITIONS
+) -> DataFrame:
     """Drop the listed positions. Players without a position stay."""
     position = F.col("position")
     return players.where(position.isNull() | ~position.isin(*positions))
@@ -71,6 +72,7 @@ def draft_boards(
     players = exclude_positions(valued).select(*PLAYER_COLUMNS)
     prices = adp.select(*board, "player_id", "adp")
     priced = lookup(prices, players, ["season", "player_id"], "inner")
+    priced = priced.withColumn("value_vs_adp", value_vs_adp("vor", "adp"))
 
     no_prices = players.selectExpr("*", "double(NULL) AS adp", "double(NULL) AS value_vs_adp")
     fillers = top_per_group(no_prices, ["season"], draft_order(), length, "place").drop("place")
@@ -79,8 +81,7 @@ def draft_boards(
         fillers = markets.join(F.broadcast(fillers), "season")
     unpriced = fillers.join(prices.drop("adp").distinct(), ["player_id", *board], "left_anti")
 
-    candidates = union_all([priced.withColumn("value_vs_adp", value_vs_adp("vor", "adp")), unpriced])
-    best = top_per_group(candidates, board, draft_order(), length, "board_rank")
+    best = top_per_group(priced.unionByName(unpriced), board, draft_order(), length, "board_rank")
     return attach_names(best, crosswalk).select(*board, *DRAFT_COLUMNS)
 
 
@@ -96,12 +97,14 @@ def weekly_boards(
 
 
 def weekly_boards_by_format(
-    projected_stats: DataFrame, formats: Mapping[str, Mapping[str, float]], length: int = BOARD_LENGTH
+    projected_stats: DataFrame,
+    formats: Mapping[str, Mapping[str, float]],
+    length: int = BOARD_LENGTH,
 ) -> DataFrame:
     """Each week's best players under every scoring format, scored from their projected stats."""
     basis = replace(WEEKLY_PROJECTIONS, rounded=True).within("format_name")
-    scored = score_formats(projected_stats, formats).withColumn("fantasy_pts", settled("fantasy_pts"))
-    valued = value_over_replacement(scored, basis)
+    scored = score_formats(projected_stats, formats)
+    valued = value_over_replacement(scored.withColumn("fantasy_pts", settled("fantasy_pts")), basis)
     best = top_per_group(valued, basis.by, value_order(*basis.tie_break), length, "board_rank")
     player = ["player_id", "full_name", "position"]
     return best.select(*basis.by, "board_rank", *player, "fantasy_pts", "vor", "tier")

@@ -58,7 +58,9 @@ def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     # Both sides are many times larger than the planner estimates, so neither may be broadcast.
     return (
         probes.join(originals.hint("merge"), ["signature", "season"])
-        .selectExpr("season", "folded", "known", f"levenshtein(folded, known, {MAX_EDITS}) AS edits")
+        .selectExpr(
+            "season", "folded", "known", f"levenshtein(folded, known, {MAX_EDITS}) AS edits"
+        )
         .where("edits >= 0")
         .distinct()
     )
@@ -70,7 +72,9 @@ def recover_names(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
     Fewest edits between the folded names wins, then the earliest listing. ``tied`` counts the
     players at that distance, so that anything above 1 deserves a look.
     """
-    roster = materialize(crosswalk.where("full_name IS NOT NULL").withColumn("known", fold_name("full_name")))
+    roster = materialize(
+        crosswalk.where("full_name IS NOT NULL").withColumn("known", fold_name("full_name"))
+    )
     lost = materialize(
         entries.where("full_name IS NOT NULL")
         .select("season", "full_name")

@@ -62,7 +62,9 @@ def league_formats(leagues: DataFrame) -> DataFrame:
     return known.where(_SCORES_ANYTHING)
 
 
-def _contenders(stat_sums: DataFrame, rule_sets: DataFrame, max_depth: int) -> DataFrame:
+def _contenders(
+    stat_sums: DataFrame, rule_sets: DataFrame, max_depth: int, strata: tuple[str, ...]
+) -> DataFrame:
     """Per family of rule sets, the players who may be among a position's best ``depth``.
 
     A family's lowest and highest weights bound each player's points under all its rule sets. If
@@ -85,7 +87,7 @@ def _contenders(stat_sums: DataFrame, rule_sets: DataFrame, max_depth: int) -> D
         bound("least").alias("sure_pts"),
         bound("greatest").alias("possible_pts"),
     )
-    basis = Basis(by=("season", "family"), points="sure_pts")
+    basis = Basis(by=("season", "family", *strata), points="sure_pts")
     surest = best_at_position(bounded, basis, max_depth).where("pool_rank <= depth")
     bars = latest_per_key(surest, basis.group, ["pool_rank"]).selectExpr(
         *basis.group, "sure_pts AS bar", "player_id AS bar_id"
@@ -97,38 +99,45 @@ def _contenders(stat_sums: DataFrame, rule_sets: DataFrame, max_depth: int) -> D
     )
 
 
-def value_formats(formats: DataFrame, stat_sums: DataFrame, depth: str) -> DataFrame:
-    """Per ``format``, the valued best players of each position.
+def shortlists(
+    formats: DataFrame, stat_sums: DataFrame, depth: str, strata: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per ``format``, the best players of each position by ``pool_rank``, with its ``starters``.
 
     ``formats`` comes from ``league_formats`` and ``stat_sums`` has season stat sums and positions.
-    ``depth`` is SQL over a league's settings for the number of players wanted per position.
+    ``depth`` is SQL over a league's settings for the number of players wanted. ``strata`` are
+    further columns of ``stat_sums`` within whose values players are ranked separately.
     """
-    starters = "bigint(teams) * array_max(map_values(lineup))"
-    distinct = formats.drop("league_id").dropDuplicates(["format"])
-    distinct = distinct.withColumn("depth", F.expr(f"greatest({depth}, {starters} + 1)"))
-    max_depth = distinct.selectExpr("coalesce(max(depth), 1)").first()[0]
-
+    distinct = formats.drop("league_id").dropDuplicates(["format"]).withColumn(
+        "depth", F.expr(depth)
+    )
+    max_depth = formats.selectExpr(f"greatest(max({depth}), 1)").first()[0]
     signs = ", ".join(f"int(signum(weights.{stat})) + 1" for stat in STATS)
     rule_sets = (
-        distinct.groupBy("rule_set", "season", "weights")
-        .agg(F.expr("max(depth) AS depth"))
+        formats.groupBy("rule_set", "season", "weights")
+        .agg(F.expr(f"max({depth}) AS depth"))
         .withColumn("family", F.expr(f"int(concat({signs}))"))
     )
-    contenders = _contenders(stat_sums, rule_sets, max_depth)
-    scored = salted_join(rule_sets, contenders, ["season", "family"], "rule_set").select(
-        "rule_set",
-        "player_id",
-        "position",
-        season_points(points_under("weights")).alias("fantasy_pts_season"),
+    contenders = _contenders(stat_sums, rule_sets, max_depth, strata)
+    scored = (
+        salted_join(rule_sets, contenders, ["season", "family"], "rule_set")
+        .withColumn("fantasy_pts_season", season_points(points_under("weights")))
+        .drop("season", "family", "weights", "depth", *STATS)
     )
-    shortlists = (
-        best_at_position(scored, Basis(by=("rule_set",)), max_depth)
+    return (
+        best_at_position(scored, Basis(by=("rule_set", *strata)), max_depth)
         .join(distinct.drop("weights"), "rule_set")
         .where("pool_rank <= depth")
         .selectExpr("* EXCEPT (rule_set, depth, lineup)", "lineup[position] AS starters")
-        .withColumn("slots", F.expr("nvl2(starters, greatest(bigint(starters) * teams, 0), NULL)"))
     )
-    return value_shortlist(shortlists, Basis(by=("format",)))
+
+
+def value_formats(formats: DataFrame, stat_sums: DataFrame, depth: int = 1) -> DataFrame:
+    """Per ``format``, each position's valued players down to replacement, and ``depth`` at least."""
+    needed = f"greatest({depth}, bigint(teams) * array_max(map_values(lineup)) + 1)"
+    slots = "nvl2(starters, greatest(bigint(starters) * teams, 0), NULL) AS slots"
+    best = shortlists(formats, stat_sums, needed).selectExpr("*", slots)
+    return value_shortlist(best, Basis(by=("format",)))
 
 
 def for_each_league(leagues: DataFrame, results: DataFrame) -> DataFrame:
@@ -136,7 +145,9 @@ def for_each_league(leagues: DataFrame, results: DataFrame) -> DataFrame:
 
     The list travels as one row, so a format that most leagues share is an ordinary hot key.
     """
-    packed = results.groupBy("format").agg(F.expr("collect_list(struct(* EXCEPT (format))) AS rows"))
+    packed = results.groupBy("format").agg(
+        F.expr("collect_list(struct(* EXCEPT (format))) AS rows")
+    )
     per_league = lookup(leagues, packed, ["format"], "inner")
     return per_league.selectExpr("* EXCEPT (format, rows)", "inline(rows)")
 
@@ -146,7 +157,7 @@ def league_draft_boards(
 ) -> DataFrame:
     """Every league's own draft board, by tier, then value, then points."""
     formats = league_formats(leagues)
-    valued = value_formats(formats, exclude_positions(stat_sums), depth=str(length))
+    valued = value_formats(formats, exclude_positions(stat_sums), depth=length)
     order = value_order(F.desc("fantasy_pts_season"), "player_id")
     boards = top_per_group(valued, ["format"], order, length, "board_rank").select(
         "format", "board_rank", *PLAYER_COLUMNS
@@ -154,18 +165,19 @@ def league_draft_boards(
     return for_each_league(formats.select("league_id", "format"), boards)
 
 
-def auction_values(leagues: DataFrame, stat_sums: DataFrame, budget: int = AUCTION_BUDGET) -> DataFrame:
+def auction_values(
+    leagues: DataFrame, stat_sums: DataFrame, budget: int = AUCTION_BUDGET
+) -> DataFrame:
     """What each player above replacement is worth in every league's auction draft.
 
     Every starting slot costs at least 1. The rest of the teams' budgets is shared out among these
     players in proportion to their value.
     """
     formats = league_formats(leagues)
-    valued = value_formats(formats, exclude_positions(stat_sums), depth="1").where("vor > 0")
+    valued = value_formats(formats, exclude_positions(stat_sums)).where("vor > 0")
     shares = valued.selectExpr("*", "vor / sum(vor) OVER (PARTITION BY format) AS share")
     columns = ["season", "player_id", "position", "vor"]
-    purses = formats.selectExpr(
-        "league_id", "format", f"greatest(bigint(teams) * {budget} - {STARTING_SLOTS}, 0) AS surplus"
-    )
+    surplus = f"greatest(bigint(teams) * {budget} - {STARTING_SLOTS}, 0) AS surplus"
+    purses = formats.selectExpr("league_id", "format", surplus)
     priced = for_each_league(purses, shares.select("format", *columns, "share"))
     return priced.selectExpr("league_id", *columns, "1 + surplus * share AS price")

@@ -45,9 +45,10 @@ def roster_spots(rosters: DataFrame) -> DataFrame:
 
 
 def _scored_spots(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Roster spots with ``pts`` under the league's own weights, and whether the player ``played``."""
+    """Roster spots with ``pts`` under the league's weights; ``played`` is null without stats."""
     stats = weekly_stat_sums(weekly).selectExpr("*", "true AS played")
-    spots = roster_spots(rosters.join(leagues.select("league_id", "weights", "lineup"), "league_id"))
+    rules = leagues.select("league_id", "weights", "lineup")
+    spots = roster_spots(rosters.join(rules, "league_id"))
     return lookup(spots, stats, PLAYER_WEEK).withColumn("pts", settled(points_under("weights")))
 
 
@@ -83,11 +84,12 @@ def best_ball_lineups(
     """Each team's best legal line-up in hindsight, and how far the real one fell short of it."""
     spots = attach_position(_scored_spots(rosters, leagues, weekly), crosswalk)
     teams = _choose_best(spots, "pts").groupBy(*ENTRY, "roster_id")
+    missed = f"round(best_pts - starter_pts, {DECIMALS}) AS missed_pts"
     return teams.agg(
         F.expr("sort_array(collect_list(if(chosen, player_id, NULL))) AS best_lineup"),
         _total("chosen", "best_pts"),
         _total("started", "starter_pts"),
-    ).selectExpr("* EXCEPT (starter_pts)", f"round(best_pts - starter_pts, {DECIMALS}) AS missed_pts")
+    ).selectExpr("* EXCEPT (starter_pts)", missed)
 
 
 def in_projected_weeks(rows: DataFrame, projected: DataFrame) -> DataFrame:

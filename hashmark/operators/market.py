@@ -17,7 +17,9 @@ MARKET = ("season", "source", "teams")
 SERIES = (*MARKET, "full_name")
 
 
-def match_players(entries: DataFrame, crosswalk: DataFrame, *, by_position: bool = False) -> DataFrame:
+def match_players(
+    entries: DataFrame, crosswalk: DataFrame, *, by_position: bool = False
+) -> DataFrame:
     """Add ``player_id`` by exact name. Namesakes each get a row and unknown names get none.
 
     With ``by_position`` the upper-cased positions must agree too, which parts most namesakes.
@@ -55,7 +57,8 @@ def attach_adp(
         f"nanvl(try_cast({quote(source) if source else 'NULL'} AS double), NULL) AS {name}"
         for name, source in sources.items()
     ]
-    keys = [key for key in ("season", "player_id") if key in market.columns and key in valued.columns]
+    by_season = "season" in market.columns and "season" in valued.columns
+    keys = ["season", "player_id"] if by_season else ["player_id"]
     priced = valued.join(market.selectExpr(*keys, *prices), keys, "left")
     return priced.withColumn("value_vs_adp", value_vs_adp("vor", "adp"))
 
@@ -82,6 +85,7 @@ def match_report(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
         "ambiguous": "candidates > 1",
         "settled_by_position": "candidates > 1 AND at_position = 1",
     }
+    tallies = [F.expr(f"sum(if({test}, count, 0)) AS {label}") for label, test in outcomes.items()]
     return (
         entries.withColumn("position", F.upper("position"))
         .groupBy("source", *name_and_position)
@@ -89,7 +93,7 @@ def match_report(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .join(namesakes, name, "left")
         .join(at_position, name_and_position, "left")
         .groupBy("season", "source")
-        .agg(*[F.expr(f"sum(if({holds}, count, 0)) AS {label}") for label, holds in outcomes.items()])
+        .agg(*tallies)
     )
 
 

@@ -15,7 +15,9 @@ from hashmark.operators.ordering import look_around, slice_groups
 MATCHUP = ("league_id", "week", "matchup_id")
 
 
-def games(entries: DataFrame, by: Sequence[str] = ("season",), keep: Sequence[str] = ()) -> DataFrame:
+def games(
+    entries: DataFrame, by: Sequence[str] = ("season",), keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per proper game: exactly two different teams that both have a score.
 
     The sides ``a`` and ``b`` are structs of ``roster_id``, ``score`` and ``keep``, the lower
@@ -42,7 +44,9 @@ def standings(played: DataFrame) -> DataFrame:
     sides = (
         played.repartition("league_id")
         .selectExpr("league_id", "season", "week", f"{both} AS (roster_id, score, conceded)")
-        .selectExpr("*", "rank() OVER (PARTITION BY league_id, week ORDER BY score) - 1 AS outscored")
+        .selectExpr(
+            "*", "rank() OVER (PARTITION BY league_id, week ORDER BY score) - 1 AS outscored"
+        )
     )
     records = sides.groupBy("league_id", "roster_id", "season").agg(
         F.expr("int(count_if(score > conceded)) AS wins"),

@@ -40,7 +40,9 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
     """
     if rows.groupBy(*by).count().where(f"count > {ROWS_PER_WINDOW}").isEmpty():
         return rows
-    return materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(
+        rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    )
 
 
 def _within(sliced: DataFrame, by: Sequence[str]) -> WindowSpec:

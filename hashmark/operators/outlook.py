@@ -62,7 +62,8 @@ def rest_of_season(
     )
     pool = starter_pool(outlooks, REMAINING_WEEKS, starters, teams)
     columns = ["player_id", "position", "weeks_left", "remaining_pts", "vor", "tier"]
-    return value_shortlist(pool, REMAINING_WEEKS).where("vor > 0").select(*REMAINING_WEEKS.by, *columns)
+    valued = value_shortlist(pool, REMAINING_WEEKS)
+    return valued.where("vor > 0").select(*REMAINING_WEEKS.by, *columns)
 
 
 def against_actuals(projected: DataFrame, actual_points: DataFrame) -> DataFrame:

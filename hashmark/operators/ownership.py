@@ -137,7 +137,9 @@ def move_returns(moves: DataFrame, leagues: DataFrame, weekly: DataFrame) -> Dat
     )
 
 
-def waiver_targets(rosters: DataFrame, projected: DataFrame, count: int = WAIVER_TARGETS) -> DataFrame:
+def waiver_targets(
+    rosters: DataFrame, projected: DataFrame, count: int = WAIVER_TARGETS
+) -> DataFrame:
     """The best projected free agents per league, week and starting position.
 
     Leagues are never paired with all players. Each week's projections are ranked once, a league
@@ -158,14 +160,15 @@ def waiver_targets(rosters: DataFrame, projected: DataFrame, count: int = WAIVER
         )
     )
     held = league_weeks.selectExpr(*_LEAGUE_WEEK, "explode_outer(rostered) AS player_id")
+    taken = [
+        F.expr(f"collect_list(if(position = '{position}', place, NULL)) AS {position}")
+        for position in STARTING_POSITIONS
+    ]
     free = f"slice(array_except(sequence(1, size(taken) + {count}), taken), 1, {count})"
     wanted = (
         lookup(held, ranked, ["season", "week", "player_id"])
         .groupBy(*_LEAGUE_WEEK)
-        .agg(*[
-            F.expr(f"collect_list(if(position = '{position}', place, NULL)) AS {position}")
-            for position in STARTING_POSITIONS
-        ])
+        .agg(*taken)
         .unpivot(list(_LEAGUE_WEEK), list(STARTING_POSITIONS), "position", "taken")
         .selectExpr("league_id", *pool, f"posexplode({free}) AS (index, place)")
     )
@@ -193,8 +196,9 @@ def starter_pairs(rosters: DataFrame, count: int = TOP_PAIRS) -> DataFrame:
     ).selectExpr("* EXCEPT (starters)", "explode(starters) AS player_id")
     players = materialize(starts.groupBy("season", "player_id").count())
     stars = top_per_group(players, ["season"], [F.desc("count"), "player_id"], count, "place")
+    among_stars = _top_pairs(starts, stars, count)
     # At most one row per season.
-    bars = _top_pairs(starts, stars, count).where(f"pair_rank = {count}").select("season", "lineups")
+    bars = among_stars.where(f"pair_rank = {count}").select("season", "lineups")
     contenders = players.join(F.broadcast(bars), "season", "left").where(
         "count >= coalesce(lineups, 0)"
     )

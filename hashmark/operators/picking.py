@@ -15,17 +15,23 @@ from hashmark.operators.joins import finest_first
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Per key the row that comes first in ``order``. Rows that tie must be copies."""
     return _one_per_key(rows, keys, order, "min_by")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Per key the row that comes last in ``order``. Rows that tie must be copies."""
     return _one_per_key(rows, keys, order, "max_by")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     # One aggregate per column, not one over a struct, lets Spark prune the unused columns and
     # hash-aggregate when the rest are numbers.
     rank = quote(order[0]) if len(order) == 1 else f"struct({', '.join(map(quote, order))})"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hashmark.errors import SchemaError
 from hashmark.functions.points import points_under, season_points, settled, weighted_points
 from hashmark.functions.sql import quote
+from hashmark.operators.joins import finest_first
 from hashmark.operators.shaping import once_per_setting, require_columns
 from hashmark.rules import HALF_PPR, STATS
 
@@ -84,7 +85,8 @@ def reduce_seasons(weekly: DataFrame, columns: Mapping[str, tuple[str, Reducer]]
     require_columns(weekly, [*PLAYER_SEASON, *sources], "weekly rows")
     aggregates = [_reduce(weekly, *how).alias(name) for name, how in columns.items()]
     known = weekly.where("season IS NOT NULL AND player_id IS NOT NULL")
-    return known.groupBy("player_id", "season").agg(*aggregates).selectExpr("season", "* EXCEPT (season)")
+    reduced = known.groupBy(*finest_first(PLAYER_SEASON)).agg(*aggregates)
+    return reduced.selectExpr(*PLAYER_SEASON, *map(quote, columns))
 
 
 def _reduce(weekly: DataFrame, source: str, reducer: Reducer) -> Column:

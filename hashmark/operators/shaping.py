@@ -30,8 +30,9 @@ def conform_types(rows: DataFrame, types: Mapping[str, str] = CANONICAL_TYPES) -
         wanted = types.get(field.name)
         if wanted not in (None, field.dataType.simpleString()):
             column = F.col(quote(field.name))
-            is_text = wanted == "string"
-            casts[field.name] = id_as_text(column, field.dataType) if is_text else column.cast(wanted)
+            if wanted == "string":
+                column = id_as_text(column, field.dataType)
+            casts[field.name] = column.cast(wanted)
     return rows.withColumns(casts) if casts else rows
 
 
@@ -56,7 +57,9 @@ def restrict(rows: DataFrame, **wanted: Collection | None) -> DataFrame:
     return rows
 
 
-def tag_and_keep(rows: DataFrame, constants: Mapping[str, object], keep: Sequence[str]) -> DataFrame:
+def tag_and_keep(
+    rows: DataFrame, constants: Mapping[str, object], keep: Sequence[str]
+) -> DataFrame:
     """Add constant columns, then keep whichever of the listed columns exist, in that order."""
     tagged = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
     return tagged.select(*[quote(name) for name in keep if name in tagged.columns])

@@ -223,7 +223,9 @@ def value_by_format(stat_sums: DataFrame, formats: Mapping[str, Mapping[str, flo
     """Value season stat sums under each format; ``vor_shift`` is the gain against half-PPR."""
     default = stat_sums.withColumn("fantasy_pts_season", season_points(weighted_points(HALF_PPR)))
     base = value_over_replacement(default, SEASON_TOTALS).withColumnRenamed("vor", "base_vor")
-    rescored = score_formats(base, formats).withColumn("fantasy_pts_season", season_points("fantasy_pts"))
+    rescored = score_formats(base, formats).withColumn(
+        "fantasy_pts_season", season_points("fantasy_pts")
+    )
     return value_over_replacement(rescored, SEASON_TOTALS.within("format_name")).selectExpr(
         "format_name",
         "season",

@@ -58,13 +58,17 @@ def weekly_board_top(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The best 150 projected players of every week, unrounded, for each common league size."""
     data = Datasets(spark, landing_dir)
     projections = ingest.ingest_projections(data.landing, data.store)
-    return _for_common_sizes(lambda teams: short_view(weekly_boards(projections, teams, BOARD_LENGTH)))
+    return _for_common_sizes(
+        lambda teams: short_view(weekly_boards(projections, teams, BOARD_LENGTH))
+    )
 
 
 def weekly_board_by_format(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The best 150 of every week under every scoring format, not the feed's full-PPR points."""
     data = Datasets(spark, landing_dir)
-    return weekly_boards_by_format(materialize(data.projected_stats), data.landing.scoring_formats())
+    return weekly_boards_by_format(
+        materialize(data.projected_stats), data.landing.scoring_formats()
+    )
 
 
 def season_board(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -28,5 +28,7 @@ def build_order(name: str, statements: Mapping[str, str]) -> list[str]:
 
 def expand(name: str, statements: Mapping[str, str]) -> str:
     """One self-contained query for a statement."""
-    steps = (f"{step} AS MATERIALIZED (\n{statements[step]})" for step in build_order(name, statements))
+    steps = (
+        f"{step} AS MATERIALIZED (\n{statements[step]})" for step in build_order(name, statements)
+    )
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

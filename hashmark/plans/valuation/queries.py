@@ -24,7 +24,7 @@ def season_vor(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def season_rebuild_resume(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Rebuild all seasons in two runs, the first ending after one season's totals, and reconcile."""
+    """Rebuild all seasons in two runs, pausing after one season's totals, and reconcile them."""
     data = Datasets(spark, landing_dir)
     first_window = len(sync.landed_seasons(data.landing)) + 1
     sync.rebuild_history(data.landing, data.store, max_steps=first_window)

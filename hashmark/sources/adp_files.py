@@ -43,7 +43,7 @@ def _record_entries(values: str) -> str:
 
 
 def _column_oriented_entries(text: str) -> str:
-    """Entries of ``{"full_name": {label: ...}, "position": {...}, "adp": {...}}``, in text order."""
+    """Entries of an object that maps each field to ``{row label: value}``, in text order."""
     schema = ", ".join(f"{name} map<string, variant>" for name in FIELDS)
     named = "map_zip_with(cols.full_name, cols.position, (label, n, p) -> array(n, p))"
     rows = f"map_zip_with({named}, cols.adp, (label, known, a) -> array(known[0], known[1], a))"

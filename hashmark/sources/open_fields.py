@@ -59,7 +59,7 @@ def count_leaves(entries: DataFrame, by: Sequence[str], skip: Collection[str] =
 
 
 def field_census(entries: DataFrame) -> DataFrame:
-    """Per feed, dotted path and JSON type: how many entries and payloads have it, and since when."""
+    """Per feed, dotted path and JSON type: the entries and payloads that have it, and the first."""
     per_payload = count_leaves(entries, ["feed", "seq"])
     return per_payload.groupBy("feed", F.array_join("path", ".").alias("path"), "json_type").agg(
         F.expr("sum(count) AS entries"),

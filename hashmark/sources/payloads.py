@@ -80,7 +80,9 @@ class Feed:
         )
 
 
-def numbered_entries(payloads: DataFrame, keep: Sequence[str], entries: str = "content") -> DataFrame:
+def numbered_entries(
+    payloads: DataFrame, keep: Sequence[str], entries: str = "content"
+) -> DataFrame:
     """One row per element of each payload's array: ``keep``, ``entry_no`` from 1, ``entry``."""
     exploded = payloads.selectExpr(*keep, f"posexplode({entries}) AS (place, entry)")
     return exploded.selectExpr(*keep, "place + 1 AS entry_no", "entry")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hashmark.functions import json_text
 from hashmark.functions.sql import decimal_number
-from hashmark.operators.shaping import evaluate_once
 from hashmark.sources.payloads import Feed, numbered_entries, payload_if
 
 # The feed's stat groups, and the prefix their stats get when flattened.
@@ -58,7 +57,9 @@ def _players(page: str) -> str:
     return f"coalesce({read_as(_PLAYER_TYPE)}, {one_by_one})"
 
 
-def projection_entries(pages: DataFrame, keep: Sequence[str] = PROJECTION_FEED.request) -> DataFrame:
+def projection_entries(
+    pages: DataFrame, keep: Sequence[str] = PROJECTION_FEED.request
+) -> DataFrame:
     """One row per player on accepted pages, under the feed's own id.
 
     ``fantasy_pts`` is the feed's full-PPR figure and ``stats`` holds the stat groups as sent.

@@ -142,7 +142,10 @@ class Store:
         """
         stored = self.read_partitions(table, self._scope_of(table, rows))
         earlier = lookup(stored, rows.select(*by).distinct(), by, "left_semi")
-        flagged = [earlier.selectExpr("*", "false AS is_new"), rows.selectExpr("*", "true AS is_new")]
+        flagged = [
+            earlier.selectExpr("*", "false AS is_new"),
+            rows.selectExpr("*", "true AS is_new"),
+        ]
         groups = materialize(
             union_all(flagged).groupBy(*table.types).agg(F.expr("every(is_new) AS is_new"))
         )

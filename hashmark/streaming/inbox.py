@@ -22,7 +22,9 @@ class Inbox:
     running and looks for new files that often.
     """
 
-    def __init__(self, landing: Landing, every: str | None = None, files_per_batch: int | None = None):
+    def __init__(
+        self, landing: Landing, every: str | None = None, files_per_batch: int | None = None
+    ):
         self.landing = landing
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._files_per_batch = files_per_batch

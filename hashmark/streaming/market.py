@@ -16,7 +16,7 @@ def maintain_adp_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``adp_alerts`` at the quotes that moved by a round or more since the quote before.
 
     A late snapshot takes its place between stored quotes, which can add or withdraw alerts on
-    either side. A snapshot quotes its whole market, so that season's and source's alerts are redone.
+    either side. A snapshot quotes its whole market, so the alerts of that market are redone.
     """
 
     def handle(batch: DataFrame) -> None:

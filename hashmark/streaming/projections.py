@@ -36,7 +36,9 @@ def _newest_pages(store: Store, payloads: DataFrame, maintained: Table) -> DataF
     return PROJECTION_FEED.newest(screened)
 
 
-def _merge_pages(store: Store, table: Table, pages: DataFrame, entries: DataFrame) -> list[Partition]:
+def _merge_pages(
+    store: Store, table: Table, pages: DataFrame, entries: DataFrame
+) -> list[Partition]:
     """Upsert parsed pages whole, so that a revision also removes the players it no longer lists."""
     packed = F.expr(f"collect_list(struct(* EXCEPT ({', '.join(_PAGE)}))) AS entries")
     parsed = pages.drop("content").join(entries.groupBy(*_PAGE).agg(packed), _PAGE, "left")
@@ -47,12 +49,15 @@ def _stored_entries(store: Store, table: Table, weeks: Collection[Partition]) ->
     return store.read_partitions(table, weeks).selectExpr(*_PAGE, "inline(entries)")
 
 
-def maintain_weekly_boards(inbox: Inbox, store: Store, teams: int = DEFAULT_TEAMS) -> StreamingQuery:
+def maintain_weekly_boards(
+    inbox: Inbox, store: Store, teams: int = DEFAULT_TEAMS
+) -> StreamingQuery:
     """Keep each week's best 150 in ``weekly_board``, redoing only the weeks a batch touches."""
 
     def handle(batch: DataFrame) -> None:
         pages = _newest_pages(store, batch, WEEKLY_BOARD)
-        if weeks := _merge_pages(store, BOARD_PAGES, pages, projection_entries(pages).drop("stats")):
+        entries = projection_entries(pages).drop("stats")
+        if weeks := _merge_pages(store, BOARD_PAGES, pages, entries):
             boards = weekly_boards(_stored_entries(store, BOARD_PAGES, weeks), teams, BOARD_LENGTH)
             store.rewrite(WEEKLY_BOARD, start_sit_view(boards), weeks)
 
@@ -82,7 +87,9 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
         return _merge_pages(store, COMPARED_PAGES, pages, entries)
 
     def handle(batch: DataFrame) -> None:
-        scored, revised = side_by_side(store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch))
+        scored, revised = side_by_side(
+            store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch)
+        )
         if weeks := store.existing(COMPARED_PAGES, {*scored, *revised}):
             projected = by_host_id(_stored_entries(store, COMPARED_PAGES, weeks), directory)
             actual = weekly_points(store.read_partitions(COMPARED_LINES, weeks))

@@ -54,7 +54,9 @@ def run(request, spark, data_dir, tmp_path_factory) -> Iterator[Run]:
     if request.param == "realistic":
         folder = str(data_dir / "sf0.01")
     else:
-        folder = {"messy": land_mess, "empty": land}[request.param](tmp_path_factory.mktemp("landing"))
+        folder = {"messy": land_mess, "empty": land}[request.param](
+            tmp_path_factory.mktemp("landing")
+        )
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     started = Run(spark, request.param, folder, pool)
     for test in request.session.items:

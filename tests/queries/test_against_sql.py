@@ -14,7 +14,12 @@ def test_query_equals_its_statement(run, query):
 @pytest.mark.parametrize("query", ["ingest_leagues"])
 def test_stored_leagues_keep_their_scoring_settings(run, query):
     stored = {
-        row["league_id"]: (row["season"], row["seq"], json.loads(row["scoring_json"]), row["rule_count"])
+        row["league_id"]: (
+            row["season"],
+            row["seq"],
+            json.loads(row["scoring_json"]),
+            row["rule_count"],
+        )
         for row in run.result(query).to_pylist()
     }
     expected = {}

@@ -34,7 +34,9 @@ def test_value_curve_is_the_best_non_increasing_fit(run, query):
 @about("learn_natural_tiers")
 def test_natural_tiers_are_nearly_optimal(run, query):
     tiers, valued = run.frames(query, "season_vor")
-    assert keys_of(tiers, "season", "player_id") == keys_of(valued[valued.vor.notna()], "season", "player_id")
+    assert keys_of(tiers, "season", "player_id") == keys_of(
+        valued[valued.vor.notna()], "season", "player_id"
+    )
     brute_force.check_natural_tiers(tiers)
 
 
@@ -99,7 +101,9 @@ def test_top_finish_chances_hold_up_on_the_next_season(run, query):
     field = valued.groupby(["season", "position"]).fantasy_pts_season
     is_top = 4 * (field.rank(method="min", ascending=False) - 1) < field.transform("size")
     tops = set(keys_of(valued[is_top], "season", "player_id"))
-    labels = [(season + 1, player) in tops for season, player in zip(valued.season, valued.player_id)]
+    labels = [
+        (season + 1, player) in tops for season, player in zip(valued.season, valued.player_id)
+    ]
     valued, latest = valued.assign(label=labels), valued.season.max()
     columns = ("season", "player_id", "position", "label")
     assert keys_of(chances, *columns) == keys_of(valued[valued.season == latest - 1], *columns)
@@ -155,6 +159,7 @@ def test_draft_plans_are_legal_snake_drafts_under_league_values(run, query):
     picks = plans.merge(values, on=["league_id", "player_id", "position"], suffixes=("", "_stated"))
     assert len(picks) == len(plans)
     assert list(picks.vor) == pytest.approx(list(picks.vor_stated))
+    assert not (picks.adp.clip(lower=1) < picks.pick_no).any()
     startable = values[(values.openings > 0) & ~values.position.isin(["DB", "DL", "LB", "P"])]
     assert set(picks.league_id) == set(startable.league_id)
     for (_, slot), plan in picks.sort_values("draft_round").groupby(["league_id", "draft_slot"]):

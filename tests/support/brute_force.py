@@ -32,7 +32,11 @@ def check_value_curve(curve: pd.DataFrame, drafted: pd.DataFrame) -> None:
     for position, rows in seen.groupby("position"):
         players, totals = (np.concatenate([[0], rows[name].cumsum()]) for name in ("size", "sum"))
         expected = [
-            ((totals[i + 1 :] - totals[: i + 1, None]) / (players[i + 1 :] - players[: i + 1, None]))
+            (
+                (totals[i + 1 :] - totals[: i + 1, None]) / (
+                    players[i + 1 :] - players[: i + 1, None]
+                )
+            )
             .max(axis=1)
             .min()
             for i in range(len(rows))
@@ -71,7 +75,9 @@ def check_natural_tiers(tiers: pd.DataFrame) -> None:
 def profiles_of(lines: pd.DataFrame, valued: pd.DataFrame) -> pd.DataFrame:
     """Points per game from each stat, for the player-seasons that have a value."""
     stats = lines[list(HALF_PPR)].fillna(0).groupby([lines.season, lines.player_id]).mean()
-    profiles = pd.Series(list(stats.to_numpy() * list(HALF_PPR.values())), stats.index, name="profile")
+    profiles = pd.Series(
+        list(stats.to_numpy() * list(HALF_PPR.values())), stats.index, name="profile"
+    )
     return valued[valued.vor.notna()].join(profiles, on=["season", "player_id"])
 
 

@@ -24,7 +24,9 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
+    exact_first = sorted(
+        range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type)
+    )
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [_sort_key(row[i]) for i in exact_first])
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 _TYPES = {
     "int64": "seq page file_id",
-    "int32": "season week teams years_exp starters passing_tds rushing_tds receptions receiving_tds",
+    "int32": "season week teams starters passing_tds rushing_tds receptions receiving_tds",
     "double": "passing_yards interceptions rushing_yards receiving_yards fumbles_lost weight",
     "timestamp[us]": "landed_at",
 }

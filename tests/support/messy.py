@@ -46,7 +46,9 @@ class _Mess:
         return self.rarely(text, text[:-3], text + " x", text + text, *_FAILURES, chance=0.2)
 
     def response(self, body: object, **request: object) -> dict:
-        text = json.dumps(body, ensure_ascii=self.random.random() < 0.5, indent=self.rarely(None, 1))
+        text = json.dumps(
+            body, ensure_ascii=self.random.random() < 0.5, indent=self.rarely(None, 1)
+        )
         return self.delivery(payload=self.spoilt(text), **request)
 
     def sparse(self, **members: object) -> dict:
@@ -121,9 +123,18 @@ class _Mess:
         quotes = []
         for player in self.random.choices(PLAYERS[:50], k=self.rarely(25, 0, 1, chance=0.2)):
             name = self.name(player)
-            typos = (name.upper(), name[1:], name[:2] + "xq" + name[2:], f" {name}", "Jr.", "Zzzzzz")
+            typos = (
+                name.upper(),
+                name[1:],
+                name[:2] + "xq" + name[2:],
+                f" {name}",
+                "Jr.",
+                "Zzzzzz",
+            )
             written = self.rarely(name, *typos, None, chance=0.3)
-            quotes.append((written, self.position(player), self.number(self.random.randint(2, 80) / 2)))
+            quotes.append(
+                (written, self.position(player), self.number(self.random.randint(2, 80) / 2))
+            )
         return quotes
 
     def csv_text(self, header: tuple[str, ...]) -> str:
@@ -158,7 +169,9 @@ class _Mess:
             kind = self.rarely("text/csv; charset=utf-8", "TEXT/CSV", None)
             text = self.rarely(self.csv_text(("Player", "Pos", "ADP")), *_FAILURES)
             rows.append(self.delivery(payload=text, source="csv", content_type=kind, **request))
-            players = {f"k{99 - place}": record for place, record in enumerate(self.records(*keyed))}
+            players = {
+                f"k{99 - place}": record for place, record in enumerate(self.records(*keyed))
+            }
             players = self.rarely(players, {}, [], None, chance=0.4)
             body = {"overall": self.records(*keyed), "players": players}
             rows.append(self.response(body, source=self.rarely("keyed", "legacy"), **request))
@@ -188,7 +201,12 @@ class _Mess:
             for name, text in texts.items():
                 content = self.rarely(self.spoilt(text), "\N{ZERO WIDTH NO-BREAK SPACE}" + text)
                 files.append(
-                    {"file_id": next(self.seqs), "season": season, "file_name": name, "content": content}
+                    {
+                        "file_id": next(self.seqs),
+                        "season": season,
+                        "file_name": name,
+                        "content": content,
+                    }
                 )
         return files
 
@@ -205,7 +223,9 @@ class _Mess:
             Rushing=group(self.rarely("rushYds", "RushYDS"), "rushTD"),
             Receiving=group("receptions", "recYds"),
             fumblesLost=self.number(0.5),
-            fantasyPointsDefault=self.rarely({"PPR": self.number(self.random.randint(0, 90) / 20)}, 3),
+            fantasyPointsDefault=self.rarely(
+                {"PPR": self.number(self.random.randint(0, 90) / 20)}, 3
+            ),
         )
 
     def projection_payloads(self) -> list[dict]:
@@ -213,8 +233,12 @@ class _Mess:
         pages = [(s, w, page) for s in SEASONS[2:] for w in WEEKS[1:] for page in (1, 2)]
         for season, week, page in pages * 2:
             listed = self.random.sample(PLAYERS, self.rarely(60, 0))
-            players = {str(p): self.rarely(self.projection(p), None, 4, chance=0.005) for p in listed}
-            body = {"body": self.rarely({"playerProjections": players}, {"playerProjections": []}, "")}
+            players = {
+                str(p): self.rarely(self.projection(p), None, 4, chance=0.005) for p in listed
+            }
+            body = {
+                "body": self.rarely({"playerProjections": players}, {"playerProjections": []}, "")
+            }
             rows.append(self.response(body, season=season, week=week, page=page))
         return self.redelivered(rows)
 
@@ -247,9 +271,13 @@ class _Mess:
             )
             body = self.sparse(
                 league_id=self.rarely(league_id, int(league_id), chance=0.4),
-                season=self.rarely(str(2022 + number % 3), 2022 + number % 3, "TBD", 24, chance=0.3),
+                season=self.rarely(
+                    str(2022 + number % 3), 2022 + number % 3, "TBD", 24, chance=0.3
+                ),
                 total_rosters=self.rarely(self.random.choice((2, 8, "10")), None),
-                previous_league_id=self.rarely(LEAGUES[number - 1], league_id, "0", LEAGUES[0], None),
+                previous_league_id=self.rarely(
+                    LEAGUES[number - 1], league_id, "0", LEAGUES[0], None
+                ),
                 scoring_settings=self.rarely(weights, {}, {"def_int": 2}, None, chance=0.2),
                 rostersettings=self.random.choice(lineups),
             )
@@ -277,7 +305,10 @@ class _Mess:
     def matchup_payloads(self) -> list[dict]:
         def team(number: int) -> dict:
             pool = PLAYERS[number * 12 : number * 12 + 14]
-            held = [self.rarely(str(p * 7), p * 7, "0", "XX", None) for p in self.random.choices(pool, k=12)]
+            held = [
+                self.rarely(str(p * 7), p * 7, "0", "XX", None)
+                for p in self.random.choices(pool, k=12)
+            ]
             return self.sparse(
                 roster_id=self.rarely(number + 1, str(number + 1), 1, None),
                 matchup_id=self.rarely(number // 2 + 1, 1, None, chance=0.05),
@@ -288,9 +319,13 @@ class _Mess:
                 **self.rarely({}, {"ruling": {"by": "commissioner"}}),
             )
 
-        requests = [(league_id, week) for league_id in (*LEAGUES, *LEAGUES[:1] * 4) for week in WEEKS]
+        requests = [
+            (league_id, week) for league_id in (*LEAGUES, *LEAGUES[:1] * 4) for week in WEEKS
+        ]
         return self.redelivered([
-            self.response([team(n) for n in range(self.rarely(6, 0))], league_id=league_id, week=week)
+            self.response(
+                [team(n) for n in range(self.rarely(6, 0))], league_id=league_id, week=week
+            )
             for league_id, week in requests * 2
         ])
 

@@ -47,8 +47,12 @@ def test_normalising_agrees_with_string_methods_on_every_short_id(expect):
 
 
 def test_player_sets_skip_nulls_empty_slots_and_repeats(frame):
-    lists = frame("a array<string>, b array<string>", (["2", "0", None, "2"], ["1", "2"]), (None, None))
-    assert sorted(row[0] for row in lists.select(player_set("a", "b")).collect()) == [[], ["2", "1"]]
+    lists = frame(
+        "a array<string>, b array<string>", (["2", "0", None, "2"], ["1", "2"]), (None, None)
+    )
+    assert sorted(
+        row[0] for row in lists.select(player_set("a", "b")).collect()
+    ) == [[], ["2", "1"]]
 
 
 def test_folding_drops_accents_punctuation_and_one_suffix(expect):
@@ -83,7 +87,9 @@ def test_value_per_pick_is_null_without_a_real_adp(expect):
 
 def test_only_plain_finite_numbers_are_numbers(expect):
     numbers = {"12": 12.0, "-.5": -0.5, "+3.": 3.0, "1E2": 100.0, "0": 0.0}
-    others = dict.fromkeys(["", "N/A", "NaN", "Infinity", "1e999", "1f", "0x1p3", " 1", "1\n", None])
+    others = dict.fromkeys(
+        ["", "N/A", "NaN", "Infinity", "1e999", "1f", "0x1p3", " 1", "1\n", None]
+    )
     expect(sql.decimal_number("x"), numbers | others)
     expect(sql.whole_number("x"), {"12": 12, "-3.0": -3, "1.5": None, "99999999999": None})
 
@@ -94,7 +100,21 @@ def test_literals_survive_quotes_and_backslashes(apply):
 
 def test_json_is_valid_only_as_a_whole(expect):
     valid = ["{}", " [1] \n", "null", '"a"', '{"a": 1, "a": 2}']
-    invalid = ["", " ", "{", "{} x", "{}{}", "[]]", "1,2", "{'a': 1}", "[1,]", "NaN", "01", '"\t"', None]
+    invalid = [
+        "",
+        " ",
+        "{",
+        "{} x",
+        "{}{}",
+        "[]]",
+        "1,2",
+        "{'a': 1}",
+        "[1,]",
+        "NaN",
+        "01",
+        '"\t"',
+        None,
+    ]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     expect(f"{json_text.parse('x')} IS NOT NULL", cases)
 

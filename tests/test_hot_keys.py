@@ -54,19 +54,20 @@ def test_sliced_neighbours_equal_plain_windows(skewed, many_slices):
         after={"lowest_left": ("min", "value")},
     )
     in_order = "PARTITION BY key ORDER BY seq"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     assert rows_of(around, "seq", "previous.value", "so_far", "lowest_left") == rows_of(
         skewed,
         "seq",
         f"lag(value) OVER ({in_order})",
-        f"coalesce(sum(value) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)",
+        f"coalesce(sum(value) OVER ({earlier}), 0)",
         f"min(value) OVER ({in_order} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
     )
 
 
 def test_a_history_is_the_same_when_its_runs_span_slices(frame, many_slices):
     clubs = "A" * 40 + "B" + "A" * 30 + "C" * 29
-    seen = frame("player_id string, seq long, team string, pos string",
-                 *[("p", seq, club, None) for seq, club in enumerate(clubs)])
+    rows = [("p", seq, club, None) for seq, club in enumerate(clubs)]
+    seen = frame("player_id string, seq long, team string, pos string", *rows)
     assert rows_of(team_history(seen), "version_no", "team", "from_seq", "to_seq", "sightings") == [
         (1, "A", 0, 40, 40),
         (2, "B", 40, 41, 1),
@@ -76,7 +77,9 @@ def test_a_history_is_the_same_when_its_runs_span_slices(frame, many_slices):
 
 
 def test_first_and_latest_rows_are_taken_whole(frame):
-    rows = frame("key int, seq int, a string, b int", (1, 2, "new", None), (1, 1, None, 5), (1, 1, None, 5))
+    rows = frame(
+        "key int, seq int, a string, b int", (1, 2, "new", None), (1, 1, None, 5), (1, 1, None, 5)
+    )
     assert rows_of(first_per_key(rows, ["key"])) == [(1, 1, None, 5)]
     assert rows_of(latest_per_key(rows, ["key"])) == [(1, 2, "new", None)]
 
@@ -89,7 +92,9 @@ def test_top_rows_are_exact_below_and_above_the_map_side_threshold(spark, limit)
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS x")
+    facts = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS x"
+    )
     dimension = spark.range(60_000).groupBy(F.expr("id div 2 AS key")).count()
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -12,7 +12,16 @@ from hashmark.jobs.team_history import merge_snapshots
 from hashmark.sources import tables
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED
 from tests.support.frames import rows_of, values_by
-from tests.support.landed import land, league, line, listing, market, projection_page, response, scores
+from tests.support.landed import (
+    land,
+    league,
+    line,
+    listing,
+    market,
+    projection_page,
+    response,
+    scores,
+)
 
 
 @pytest.fixture
@@ -53,11 +62,15 @@ def test_seasons_without_input_are_reported_and_not_written(two_seasons, store,
     ingest.ingest_weekly_stats(two_seasons, store)
     seasons.store_season_totals(store, [1999, 2024])
     assert store.seasons(tables.TOTALS) == [2024] and not store.exists(tables.VOR)
-    assert "No totals rows" in caplog.text and "actual_weekly rows for seasons [1999]" in caplog.text
+    assert "No totals rows" in caplog.text
+    assert "actual_weekly rows for seasons [1999]" in caplog.text
 
 
 def test_loading_one_market_keeps_the_others(two_seasons, store):
-    land(two_seasons.root, adp_payloads=[market(1, {"Player 1": 1}), market(2, {"Player 1": 2}, teams=10)])
+    land(
+        two_seasons.root,
+        adp_payloads=[market(1, {"Player 1": 1}), market(2, {"Player 1": 2}, teams=10)],
+    )
     ingest.ingest_adp(two_seasons, store, source=None, teams=None)
     land(two_seasons.root, adp_payloads=[market(3, {"Player 2": 3})])
     ingest.ingest_adp(two_seasons, store, [2024])
@@ -67,13 +80,19 @@ def test_loading_one_market_keeps_the_others(two_seasons, store):
 
 
 def test_a_later_failure_changes_nothing_and_a_strict_load_refuses_it(landing, store):
-    land(landing.root, projection_payloads=[response(1, projection_page({"7": 9})), response(2, "{")])
+    land(
+        landing.root, projection_payloads=[response(1, projection_page({"7": 9})), response(2, "{")]
+    )
     with pytest.raises(RejectedInputError, match="seq 2 is rejected: bad_json"):
         ingest.ingest_projections(landing, store, strict=True)
     assert not store.exists(tables.PROJECTION_WEEKLY)
-    assert rows_of(ingest.ingest_projections(landing, store), "player_id", "fantasy_pts") == [("7", 9)]
+    assert rows_of(
+        ingest.ingest_projections(landing, store), "player_id", "fantasy_pts"
+    ) == [("7", 9)]
     request = {"season": "2024", "week": "1", "page": "1"}
-    assert rows_of(quarantine_all(landing, store), "seq", "payload", "request") == [(2, "{", request)]
+    assert rows_of(
+        quarantine_all(landing, store), "seq", "payload", "request"
+    ) == [(2, "{", request)]
 
 
 def test_refreshing_a_weekly_board_replaces_that_week_only(landing, store):
@@ -89,7 +108,9 @@ def test_reloading_a_league_replaces_its_rows_and_keeps_the_others(landing, stor
     land(
         landing.root,
         league_payloads=[league(1, "A", 2023), league(2, "B", 2023)],
-        league_user_payloads=[response(n, [{"user_id": n}], league_id=id) for n, id in enumerate("AB")],
+        league_user_payloads=[
+            response(n, [{"user_id": n}], league_id=id) for n, id in enumerate("AB")
+        ],
         matchup_payloads=[scores(1, "A", 1, 2), scores(2, "B", 3, 4)],
     )
     sync.sync_leagues(landing, store)
@@ -101,7 +122,10 @@ def test_reloading_a_league_replaces_its_rows_and_keeps_the_others(landing, stor
     )
     sync.sync_leagues(landing, store, league_ids=["A"])
     assert values_by(store.read(tables.LEAGUE), "league_id", "season") == {"A": 2024, "B": 2023}
-    assert rows_of(store.read_in_full(tables.TEAM), "team_id", "new_field") == [("1", None), ("9", "1")]
+    assert rows_of(store.read_in_full(tables.TEAM), "team_id", "new_field") == [
+        ("1", None),
+        ("9", "1"),
+    ]
     rosters = rows_of(store.read_in_full(tables.ROSTER_WEEKLY), "season", "points", "ruling_by")
     assert rosters == [(2023, 3, None), (2023, 4, None), (2024, 5, "x")]
 
@@ -116,7 +140,9 @@ def test_matchups_wait_until_their_league_is_known(landing, store):
 
 
 def test_a_restarted_sync_loads_only_the_missing_tables(two_seasons, store, monkeypatch):
-    land(two_seasons.root, league_payloads=[league(1, "A")], matchup_payloads=[scores(1, "A", 1, 2)])
+    land(
+        two_seasons.root, league_payloads=[league(1, "A")], matchup_payloads=[scores(1, "A", 1, 2)]
+    )
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(ingest, "ingest_rosters_weekly", fail)
         sync.sync_leagues(two_seasons, store)
@@ -160,7 +186,9 @@ def test_merged_lines_refresh_only_their_seasons_and_only_once(valued, store):
     untouched = files_of(store, tables.VOR, "season=2023")
     land(valued.root, weekly_stats=[line(99999, "00-2", 250), line(1, "00-1", 0)])
     late = valued.stats().where("seq IN (1, 99999)")
-    changes = rows_of(seasons.merge_stat_lines(valued, store, late), "player_id", "new_pts", "new_vor")
+    changes = rows_of(
+        seasons.merge_stat_lines(valued, store, late), "player_id", "new_pts", "new_vor"
+    )
     assert changes == [("h1", 30, 5), ("h2", 25, 0)]
     assert seasons.merge_stat_lines(valued, store, late).isEmpty()
     assert files_of(store, tables.VOR, "season=2023") == untouched
@@ -183,14 +211,20 @@ def test_the_draft_board_uses_stored_adp_of_its_size_and_loads_the_rest(valued,
     land(valued.root, adp_payloads=[market(1, {"Player 1": 4})])
     board = boards.draft_board(valued, store, [2024])
     assert rows_of(board, "player_name", "value_vs_adp") == [("Player 1", 5), ("Player 2", None)]
-    land(valued.root, adp_payloads=[market(2, {"Player 1": 1}), market(3, {"Player 1": 2}, teams=10)])
+    land(
+        valued.root, adp_payloads=[market(2, {"Player 1": 1}), market(3, {"Player 1": 2}, teams=10)]
+    )
     for teams, adp in ((12, 4), (10, 2)):
-        assert values_by(boards.draft_board(valued, store, [2024], teams), "player_id", "adp")["h1"] == adp
+        assert values_by(
+            boards.draft_board(valued, store, [2024], teams), "player_id", "adp"
+        )["h1"] == adp
 
 
 def test_the_draft_board_survives_a_failed_feed(valued, store, caplog):
     shutil.rmtree(valued.path("adp_payloads"))
-    assert rows_of(boards.draft_board(valued, store, [2024]), "board_rank", "adp") == [(1, None), (2, None)]
+    assert rows_of(
+        boards.draft_board(valued, store, [2024]), "board_rank", "adp"
+    ) == [(1, None), (2, None)]
     assert "could not be loaded" in caplog.text
 
 
@@ -203,7 +237,10 @@ def test_a_file_overrides_the_market_and_leaves_stored_adp_alone(valued, store,
     for name in ("ranks.csv", "ranks.txt"):
         (tmp_path / name).write_text("full_name,position,adp\nPlayer 1,QB,2\nNobody,RB,1\n")
     board = boards.draft_board_from_file(valued, store, str(tmp_path / "ranks.csv"), 2024)
-    assert rows_of(board, "player_id", "position", "value_vs_adp") == [("h1", "RB", 10), ("h2", "RB", None)]
+    assert rows_of(board, "player_id", "position", "value_vs_adp") == [
+        ("h1", "RB", 10),
+        ("h2", "RB", None),
+    ]
     assert not store.exists(tables.ADP)
     with pytest.raises(RejectedInputError, match="unsupported_extension"):
         boards.draft_board_from_file(valued, store, str(tmp_path / "ranks.txt"), 2024)
@@ -228,5 +265,7 @@ def test_a_late_snapshot_splits_a_version_and_a_repeated_batch_changes_nothing(l
     screened = CLUB_ROSTER_FEED.screen(landing.read(CLUB_ROSTER_FEED.table))
     for batch in ("seq != 2", "seq = 2", "seq = 2"):
         merge_snapshots(store, screened.where(batch))
-    history = rows_of(store.read_in_full(tables.TEAM_HISTORY), "from_seq", "to_seq", "team", "sightings")
+    history = rows_of(
+        store.read_in_full(tables.TEAM_HISTORY), "from_seq", "to_seq", "team", "sightings"
+    )
     assert history == [(1, 2, "AAA", 1), (2, 3, "BBB", 1), (3, None, "AAA", 1)]

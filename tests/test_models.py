@@ -34,11 +34,13 @@ def draw():
 
 
 def test_ratings_are_the_same_when_solved_across_the_cluster(frame, draw):
-    rows = [(2024, "QB", f"p{n % 9}", f"c{draw.randrange(3)}", draw.uniform(0, 30)) for n in range(60)]
+    rows = [
+        (2024, "QB", f"p{n % 9}", f"c{draw.randrange(3)}", draw.uniform(0, 30)) for n in range(60)
+    ]
     apart = [(2024, "QB", "alone", "island", 50.0), (2024, "TE", "only", "c0", 7.0)]
     level = [(2023, "RB", f"p{n}", f"c{n % 2}", 5.0) for n in range(6)]
-    schema = "season smallint, position string, player_id string, opponent_team string, fantasy_pts double"
-    games = frame(schema, *rows, *apart, *level)
+    keys = "season smallint, position string, player_id string, opponent_team string"
+    games = frame(f"{keys}, fantasy_pts double", *rows, *apart, *level)
     ratings = adjusted_ratings(games, pairs_per_task=3)
     brute_force.check_adjusted_ratings(ratings.toPandas(), games.toPandas())
 
@@ -48,7 +50,9 @@ def test_the_value_curve_is_the_same_when_pooled_in_chunks(frame, draw):
     falling = [("QB", float(pick), -float(pick)) for pick in range(1, 30)]
     rising = [("TE", float(pick), float(pick)) for pick in range(1, 30)]
     drafted = frame("position string, pick double, vor double", *noisy, *falling, *rising)
-    brute_force.check_value_curve(value_curve(drafted, pools_per_task=12).toPandas(), drafted.toPandas())
+    brute_force.check_value_curve(
+        value_curve(drafted, pools_per_task=12).toPandas(), drafted.toPandas()
+    )
 
 
 def test_comps_are_exact_across_many_cells_and_equal_profiles(frame, draw):
@@ -58,14 +62,16 @@ def test_comps_are_exact_across_many_cells_and_equal_profiles(frame, draw):
     rows = [(season, f"p{n}", "RB", profile()) for season in (2023, 2024) for n in range(110)]
     few = [(2024, "a", "TE", profile()), (2023, "a", "TE", profile()), (2024, "b", "TE", profile())]
     alone = [(2024, "c", "QB", profile())]
-    profiles = frame("season smallint, player_id string, position string, profile array<double>",
-                     *rows, *few, *alone)
+    schema = "season smallint, player_id string, position string, profile array<double>"
+    profiles = frame(schema, *rows, *few, *alone)
     brute_force.check_comps(player_comps(profiles, cell_size=12).toPandas(), profiles.toPandas())
 
 
 def test_natural_tiers_cope_with_outliers_ties_and_few_players(frame):
     groups = {"QB": [1e6, 1, 2, 3, 4, 5, 5], "RB": [7, 7, 7], "WR": [1, 2, 2], "TE": [-3]}
-    rows = [(2024, f"{pos}{n}", pos, float(pts)) for pos in groups for n, pts in enumerate(groups[pos])]
+    rows = [
+        (2024, f"{pos}{n}", pos, float(pts)) for pos in groups for n, pts in enumerate(groups[pos])
+    ]
     tiers = natural_tiers(frame(TOTALS, *rows, (2024, "k", "K", 1.0))).toPandas()
     assert len(tiers) == len(rows)
     brute_force.check_natural_tiers(tiers)
@@ -79,7 +85,11 @@ def test_forecasts_never_see_their_own_week_or_later_ones(frame, draw):
     )
     lines = frame(
         f"season smallint, player_id string, week tinyint, fantasy_pts double, {STAT_COLUMNS}",
-        *[(*p, week, *[draw.uniform(0, 30) for _ in range(10)]) for p in players for week in range(1, 6)],
+        *[
+            (*p, week, *[draw.uniform(0, 30) for _ in range(10)])
+            for p in players
+            for week in range(1, 6)
+        ],
     )
     factor = F.expr("if(season = 2024 AND week >= 3, 5, 1)")
     altered = lines.withColumns({name: F.col(name) * factor for name in ("fantasy_pts", *STATS)})
@@ -91,7 +101,9 @@ def test_forecasts_never_see_their_own_week_or_later_ones(frame, draw):
 
 
 def test_top_finish_chances_ignore_the_last_season(frame, draw):
-    rows = [(s, f"p{n}", "WR", n + draw.uniform(0, 9), 10) for s in range(2021, 2025) for n in range(20)]
+    rows = [
+        (s, f"p{n}", "WR", n + draw.uniform(0, 9), 10) for s in range(2021, 2025) for n in range(20)
+    ]
     seasons = frame(f"{TOTALS}, games long", *rows)
     upside_down = F.expr("fantasy_pts_season * if(season = 2024, -1, 1)")
     before, after = (
@@ -113,13 +125,17 @@ def test_league_boards_are_exact_although_most_players_are_pruned(frame, draw):
     def stats() -> list[float]:
         return [float(draw.randrange(3))] * 5 + [float(draw.randrange(-1, 4)) for _ in range(4)]
 
-    players = [(2024, f"p{n:03}", draw.choice(["QB", "RB", "K", None]), *stats()) for n in range(900)]
+    players = [
+        (2024, f"p{n:03}", draw.choice(["QB", "RB", "K", None]), *stats()) for n in range(900)
+    ]
     leagues = [
         (f"l{n}", 2024, {stat: draw.choice([1.0, 1.1] * 6 + [0, -2]) for stat in STATS}, 2, lineup)
         for n, lineup in enumerate([{"QB": 1, "RB": 4}, {"K": 0}, {}] * 4)
     ]
     stat_sums, settings = frame(STAT_SUMS, *players), frame(LEAGUES, *leagues)
-    unpruned = league_draft_boards(settings, stat_sums, length=len(players)).where("board_rank <= 6")
+    unpruned = league_draft_boards(
+        settings, stat_sums, length=len(players)
+    ).where("board_rank <= 6")
     assert rows_of(league_draft_boards(settings, stat_sums, length=6)) == rows_of(unpruned)
 
 
@@ -127,13 +143,13 @@ def test_draft_plans_match_a_search_of_every_legal_sequence(frame, draw):
     lineup, teams = {"QB": 1, "RB": 2}, 3
     position = {f"p{n}": "QB" if n % 3 == 0 else "RB" for n in range(14)}
     points = {player: float(draw.randrange(100)) for player in position}
-    market_rank = {player: rank for rank, player in enumerate(draw.sample(list(position), 14), 1)}
+    adp = {player: rank for rank, player in enumerate(draw.sample(list(position), 14), 1)}
     weights = dict.fromkeys(STATS, 0.0) | {STATS[0]: 1.0}
+    prices = [(2024, player, float(rank)) for player, rank in adp.items()]
     plans = draft_plans(
         frame(LEAGUES, ("league", 2024, weights, teams, lineup)),
         frame(STAT_SUMS, *[(2024, p, position[p], points[p], *[0.0] * 8) for p in position]),
-        frame("season smallint, player_id string, adp double",
-              *[(2024, player, float(rank)) for player, rank in market_rank.items()]),
+        frame("season smallint, player_id string, adp double", *prices),
     ).toPandas()
 
     for slot, picks in {1: (1, 6, 7), 2: (2, 5, 8), 3: (3, 4, 9)}.items():
@@ -141,7 +157,7 @@ def test_draft_plans_match_a_search_of_every_legal_sequence(frame, draw):
             sequence
             for sequence in permutations(position, 3)
             if Counter(position[player] for player in sequence) == lineup
-            and all(market_rank[player] >= pick for player, pick in zip(sequence, picks))
+            and all(adp[player] >= pick for player, pick in zip(sequence, picks))
         ]
         planned = tuple(plans[plans.draft_slot == slot].sort_values("draft_round").player_id)
         assert planned in legal

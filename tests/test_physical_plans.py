@@ -29,7 +29,9 @@ def test_only_points_are_shuffled_when_only_points_are_needed(data):
 
 
 def test_the_starter_pool_is_trimmed_before_its_shuffle(data):
-    assert re.search(r"WindowGroupLimit .* 25, Partial", final_plan(starter_pool(data.players, SEASON_TOTALS)))
+    assert re.search(
+        r"WindowGroupLimit .* 25, Partial", final_plan(starter_pool(data.players, SEASON_TOTALS))
+    )
 
 
 def test_request_filters_reach_the_payload_scan(data):
@@ -42,7 +44,9 @@ def test_a_payload_is_validated_once_and_superseded_ones_are_dropped_before_the_
     assert plan.count("parseJson") == 1 and "partial_max_by(content" in plan
 
 
-@pytest.mark.parametrize("name", ["lineup_points", "weekly_vor", "projections_rescored", "adp_movement"])
+@pytest.mark.parametrize(
+    "name", ["lineup_points", "weekly_vor", "projections_rescored", "adp_movement"]
+)
 def test_core_queries_stay_in_the_jvm_and_join_on_keys(data, name):
     plan = final_plan(all_queries()[name](data.landing.spark, data.landing.root))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)

@@ -77,7 +77,9 @@ def test_reducers_skip_missing_values_and_missing_keys(weeks, reducer, expected)
 def test_each_column_can_have_its_own_reducer(weeks):
     totals = aggregate_season(weeks, {"fantasy_pts": "mean", "rush_yds": "sum"})
     assert rows_of(totals, "fantasy_pts_season", "rush_yds") == [(12.5, 100)]
-    assert rows_of(aggregate_season(weeks, "max", points="rush_yds"), "fantasy_pts_season") == [(60,)]
+    assert rows_of(
+        aggregate_season(weeks, "max", points="rush_yds"), "fantasy_pts_season"
+    ) == [(60,)]
 
 
 def test_a_sum_of_only_nulls_is_zero(weeks):
@@ -99,6 +101,8 @@ def test_totals_keep_given_points_and_otherwise_score_half_ppr(weeks):
 
 
 def test_formats_without_a_usable_rule_are_reported_and_left_out(caplog):
-    formats = usable_formats({"kick": {"fg_made": 3.0, "rec_rec": 1.0}, "defence": {"def_int": 2.0}})
+    formats = usable_formats(
+        {"kick": {"fg_made": 3.0, "rec_rec": 1.0}, "defence": {"def_int": 2.0}}
+    )
     assert list(formats) == ["kick"] and sum(formats["kick"].values()) == 1
     assert "unknown stats: fg_made" in caplog.text and "defence has no usable rule" in caplog.text

@@ -9,7 +9,9 @@ from tests.support.frames import rows_of
 
 
 def test_canonical_columns_get_their_types_and_others_stay(frame):
-    rows = frame("player_id double, season long, week string, tags array<int>", (4046.0, 2023, "7", [1]))
+    rows = frame(
+        "player_id double, season long, week string, tags array<int>", (4046.0, 2023, "7", [1])
+    )
     conformed = conform_types(rows)
     assert [kind for _, kind in conformed.dtypes] == ["string", "smallint", "tinyint", "array<int>"]
     assert rows_of(conformed) == [("4046", 2023, 7, [1])]

@@ -21,7 +21,8 @@ def screened(landing, feed, *responses):
 
 def test_stats_take_the_preferred_id_column_and_zero_for_absent_stats(frame):
     raw = frame(
-        "seq long, season int, week int, player_id string, gsis_id string, rushing_yards double, rec_rec int",
+        "seq long, season int, week int, player_id string, gsis_id string, "
+        "rushing_yards double, rec_rec int",
         (1, 2024, 1, "x", "00-07", float("inf"), 3),
         (2, 2024, 1, "x", None, 5.0, None),
     )
@@ -31,16 +32,22 @@ def test_stats_take_the_preferred_id_column_and_zero_for_absent_stats(frame):
 
 def test_csv_stats_keep_white_space_and_tell_empty_from_null(spark, tmp_path):
     rows = ['1,2024,1," 01",7', '2,2024,1,"",NaN', "3,2024,1,,oops", '4,2024,1,"a\nb",']
-    (tmp_path / "old.csv").write_text("\n".join(["seq,season,week,gsis_it_id,rushing_yards", *rows]))
+    (tmp_path / "old.csv").write_text(
+        "\n".join(["seq,season,week,gsis_it_id,rushing_yards", *rows])
+    )
     lines = canonical_lines(read_stats(spark, str(tmp_path / "old.csv"), "csv"))
     expected = [(1, "01", 7), (2, "", None), (3, None, None), (4, "a\nb", None)]
     assert rows_of(lines, "seq", "gsis_id", "rush_yds") == expected
 
 
-@pytest.mark.parametrize("read, conform", [(read_stats, canonical_lines), (read_rosters, canonical_listings)])
+@pytest.mark.parametrize(
+    "read, conform", [(read_stats, canonical_lines), (read_rosters, canonical_listings)]
+)
 def test_files_without_an_id_column_fail_clearly(spark, frame, tmp_path, read, conform):
     path = str(tmp_path / "files")
-    frame("seq long, season int, week int, sleeper_id string", (1, 2024, 1, "1")).write.parquet(path)
+    frame(
+        "seq long, season int, week int, sleeper_id string", (1, 2024, 1, "1")
+    ).write.parquet(path)
     with pytest.raises(SchemaError, match="no id column"):
         conform(read(spark, path))
 
@@ -59,9 +66,14 @@ def test_the_regular_season_is_loaded_unless_weeks_are_given(landing, weeks, exp
         ({"first_name": "F", "last_name": "L"}, "F L"),
     ],
 )
-def test_roster_names_come_from_the_best_column_and_numeric_ids_become_digits(frame, names, expected):
+def test_roster_names_come_from_the_best_column_and_numeric_ids_become_digits(
+    frame, names, expected
+):
     schema = "seq long, season int, gameday_id long, sleeper_id double, position string"
-    raw = frame(", ".join([schema, *[f"{n} string" for n in names]]), (1, 2024, 9, 4046.0, "QB", *names.values()))
+    raw = frame(
+        ", ".join([schema, *[f"{n} string" for n in names]]),
+        (1, 2024, 9, 4046.0, "QB", *names.values()),
+    )
     assert rows_of(canonical_listings(raw)) == [(2024, "9", "4046", expected, "QB", 1)]
 
 
@@ -74,7 +86,11 @@ def test_market_payloads_get_the_first_reason_that_applies(landing):
         response(3, "Player,Pos,ADP", source="csv", content_type="text/html"),
         response(4, '{"overall": [', source="keyed"),
         response(5, "Player,Pos,AVG", source="csv", content_type="text/csv"),
-        response(6, {"players": {}, "overall": [{"name": "A", "position": "QB", "adp": 1}]}, source="keyed"),
+        response(
+            6,
+            {"players": {}, "overall": [{"name": "A", "position": "QB", "adp": 1}]},
+            source="keyed",
+        ),
         response(7, [{"name": "A", "adp": 1}], source="grouped"),
         response(8, "Player,Pos,ADP", source="csv", content_type="text/csv"),
     )
@@ -97,16 +113,19 @@ def test_grouped_entries_come_from_top_level_arrays_in_text_order(landing):
 def test_projected_stats_are_prefixed_and_the_later_spelling_wins(landing):
     player = {"Passing": {"passyds": 1, "PassYds": "250.5", "new": "N/A"}, "Receiving": []}
     page = response(1, {"body": {"playerProjections": {"k": player}}})
-    stats = values_by(projected_stat_rows(screened(landing, PROJECTION_FEED, page)), "stat", "value")
+    stats = values_by(
+        projected_stat_rows(screened(landing, PROJECTION_FEED, page)), "stat", "value"
+    )
     assert stats == {"pass_passyds": 250.5, "pass_new": None, "fumbles_lost": 0}
 
 
 def test_adp_files_in_a_folder_give_equal_rows_in_every_form(spark, tmp_path):
     record = '{"full_name": "Zoë", "position": "QB", "adp": "1.5"}'
+    columns = '{"adp": {"7": 1.5, "8": 2}, "position": {"7": "QB"}, "full_name": {"7": "Zoë"}}'
     files = {
         "my ranks+1%.CSV": "\N{ZERO WIDTH NO-BREAK SPACE}adp,position,full_name\r\n1.5,QB,Zoë",
         "rows.json": f"[\n{record}\n]",
-        "für.json": '{"adp": {"7": 1.5, "8": 2}, "position": {"7": "QB"}, "full_name": {"7": "Zoë"}}',
+        "für.json": columns,
         "lines.ndjson": f"\n{record}\n",
         "cut.ndjson": f"{record}\n{record[:9]}",
         "header.csv": "name,pos,pick",

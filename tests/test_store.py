@@ -56,7 +56,9 @@ def test_one_season_is_read_from_its_own_partitions_with_its_types(store, lines)
 def test_upserts_keep_the_highest_seq_in_any_order(store, lines):
     store.upsert(LINES, lines((2024, 1, "a", 5), (2024, 1, "b", 5), (2024, 2, "a", 1)), KEY)
     for _ in range(2):
-        touched = store.upsert(LINES, lines((2024, 1, "a", 4), (2024, 1, "b", 6), (2024, 1, "c", 1)), KEY)
+        touched = store.upsert(
+            LINES, lines((2024, 1, "a", 4), (2024, 1, "b", 6), (2024, 1, "c", 1)), KEY
+        )
     assert touched == [(2024, 1)]
     stored = rows_of(store.read(LINES), "week", "player_id", "seq")
     assert stored == [(1, "a", 5), (1, "b", 6), (1, "c", 1), (2, "a", 1)]
@@ -70,7 +72,9 @@ def test_inserting_new_rows_twice_doubles_nothing(store, lines):
 
 def test_replacing_by_key_moves_rows_and_empties_partitions(store, lines, frame):
     store.write(LINES, lines((2022, 1, "moves", 1), (2023, 1, "goes", 2), (2023, 1, "stays", 3)))
-    store.replace(LINES, lines((2024, 1, "moves", 4)), frame("player_id string", ("moves",), ("goes",)))
+    store.replace(
+        LINES, lines((2024, 1, "moves", 4)), frame("player_id string", ("moves",), ("goes",))
+    )
     assert rows_of(store.read(LINES), "season", "player_id") == [(2023, "stays"), (2024, "moves")]
 
 

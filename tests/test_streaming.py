@@ -41,12 +41,16 @@ def test_a_replay_splits_one_file_into_several_batches(landing, store):
 def test_only_newer_versions_replace_a_scored_line(deliver, store):
     first = [line(5, "00-1", 50), line(6, "00-2", 60), line(7, None, 70)]
     deliver(maintain_scored_weeks, weekly_stats=first)
-    deliver(maintain_scored_weeks, weekly_stats=[line(4, "1", 40), line(8, "2", 80), line(7, None, 70)])
+    deliver(
+        maintain_scored_weeks, weekly_stats=[line(4, "1", 40), line(8, "2", 80), line(7, None, 70)]
+    )
     stored = rows_of(store.read(tables.SCORED_WEEKLY), "player_id", "fantasy_pts")
     assert stored == [("h1", 5), ("h2", 8), (None, 7)]
 
 
-def test_a_correction_takes_back_points_even_if_its_batch_failed_halfway(deliver, store, monkeypatch):
+def test_a_correction_takes_back_points_even_if_its_batch_failed_halfway(
+    deliver, store, monkeypatch
+):
     def lose_the_disk(*_, **__):
         raise OSError("made up for the test")
 
@@ -75,7 +79,9 @@ def test_a_revised_page_replaces_its_players_and_rejects_are_set_aside(deliver,
     deliver(maintain_weekly_boards, projection_payloads=later)
     board = rows_of(store.read(tables.WEEKLY_BOARD), "week", "board_rank", "player_id", "vor_f")
     assert board == [(1, 1, "a", 2), (1, 2, "c", 0)]
-    assert rows_of(store.read(quarantine_of(tables.WEEKLY_BOARD)), "seq", "reason") == [(6, "bad_json")]
+    assert rows_of(
+        store.read(quarantine_of(tables.WEEKLY_BOARD)), "seq", "reason"
+    ) == [(6, "bad_json")]
 
 
 def test_either_side_of_a_comparison_may_come_first_or_be_withdrawn(deliver, store):
@@ -119,4 +125,6 @@ def test_feed_health_tells_redeliveries_from_payloads_across_restarts(deliver, s
     broken = response(2, "{", league_id="A")
     deliver(maintain_feed_health, matchup_payloads=[scores(1, "A"), broken])
     deliver(maintain_feed_health, matchup_payloads=[broken, scores(3, "A")])
-    assert rows_of(store.read(tables.FEED_HEALTH).drop("day")) == [("matchup_payloads", 4, 3, 1, 3, True)]
+    assert rows_of(store.read(tables.FEED_HEALTH).drop("day")) == [
+        ("matchup_payloads", 4, 3, 1, 3, True)
+    ]

@@ -28,7 +28,11 @@ def test_value_is_measured_against_the_best_non_starter(frame):
     schema = TOTALS.replace("double", "long")
     totals = frame(schema, ("A", "QB", 400), ("B", "QB", 350), ("C", "QB", 250))
     valued = value_over_replacement(totals, starters={"qb": 1}, teams=1, tiering=Tiering(size=0.5))
-    assert rows_of(valued, "player_id", "vor", "tier") == [("A", 50, 1), ("B", 0, 99), ("C", -100, 99)]
+    assert rows_of(valued, "player_id", "vor", "tier") == [
+        ("A", 50, 1),
+        ("B", 0, 99),
+        ("C", -100, 99),
+    ]
 
 
 def test_unconfigured_and_unknown_positions_have_no_value(frame):
@@ -66,10 +70,14 @@ def test_quantile_tiers_cut_the_ranks_above_replacement(passers, size, expected)
     assert tiers_of(valued) == [*expected, 99]
 
 
-@pytest.mark.parametrize("width, expected", [(20, [1, 1, 1, 2, 5, 99]), (0.5, [1, 1, 79, 80, 200, 99])])
+@pytest.mark.parametrize(
+    "width, expected", [(20, [1, 1, 1, 2, 5, 99]), (0.5, [1, 1, 79, 80, 200, 99])]
+)
 def test_fixed_tiers_are_bands_below_replacement(passers, width, expected):
     totals = passers(50, 0, -39.9, -40, -100, None)
-    assert tiers_of(value_over_replacement(totals, teams=1, tiering=Tiering("fixed", width))) == expected
+    assert tiers_of(
+        value_over_replacement(totals, teams=1, tiering=Tiering("fixed", width))
+    ) == expected
 
 
 @pytest.mark.parametrize("method, size", [("kmeans", 1), ("fixed", 0), ("quantile", -1)])
@@ -97,4 +105,6 @@ def test_valuation_within_any_scope_ignores_partitioning_and_keeps_every_row(fra
     assert valued.count() == len(rows)
     for (_, position), group in valued.toPandas().groupby(["league", "position"]):
         assert (group.vor > 0).sum() <= {"QB": 12, "RB": 24}[position]
-        assert group.sort_values(["vor", "tier"], ascending=[False, True]).tier.is_monotonic_increasing
+        assert group.sort_values(
+            ["vor", "tier"], ascending=[False, True]
+        ).tier.is_monotonic_increasing
