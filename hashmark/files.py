@@ -23,6 +23,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def children(self, path: str) -> list[str]:
         """Names directly under a folder, none if it is missing."""
         if not self.exists(path):

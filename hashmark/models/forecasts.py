@@ -7,7 +7,6 @@ from hashmark.functions.ids import player_set
 from hashmark.functions.points import DECIMALS, weighted_points
 from hashmark.functions.sql import literal
 from hashmark.models.regression import fit_linear, fit_logistic, linear_term, probability
-from hashmark.operators.identity import attach_position
 from hashmark.operators.joins import lookup
 from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.matchups import MATCHUP, games
@@ -57,19 +56,18 @@ def _with_form(played: DataFrame) -> tuple[DataFrame, list[str]]:
     return played, [*spans, *seasonal]
 
 
-def forecast_weekly_points(scored: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def forecast_weekly_points(positioned: DataFrame) -> DataFrame:
     """Forecast every game of the latest season from the player's strictly earlier games.
 
     The features are means of points and of workload points over several spans, each pulled towards
     the position's mean while the span is short. Earlier seasons teach how to blend them.
     """
     workload = weighted_points({stat: HALF_PPR[stat] for stat in WORKLOAD_STATS})
-    weeks = (
-        scored.where("player_id IS NOT NULL")
-        .groupBy("season", "week", "player_id")
+    played = materialize(
+        restrict(positioned, position=STARTING_POSITIONS)
+        .groupBy("season", "week", "player_id", "position")
         .agg(F.expr(f"round(sum(fantasy_pts), {DECIMALS}) AS pts"), F.sum(workload).alias("work"))
     )
-    played = materialize(restrict(attach_position(weeks, crosswalk), position=STARTING_POSITIONS))
     latest = _latest_season(played)
     means = [F.expr(f"round(avg({name}), {DECIMALS}) AS usual_{name}") for name in ("pts", "work")]
     # At most one row per starting position.

@@ -22,13 +22,19 @@ def build_crosswalk(listings: DataFrame) -> DataFrame:
     return first_per_key(complete, ["season", "gsis_id"])
 
 
-def attach_host_ids(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Add ``player_id`` to stat lines, null where the season's crosswalk does not know them."""
-    ids = crosswalk.select(
+def attach_host_ids(
+    lines: DataFrame, crosswalk: DataFrame, *, with_position: bool = False
+) -> DataFrame:
+    """Add ``player_id`` to stat lines, null where the season's crosswalk does not know them.
+
+    ``with_position`` adds what ``attach_position`` would, without shuffling the lines again.
+    """
+    spellings = crosswalk.select(
         "season", normalize_id("gsis_id").alias("line_id"), F.expr("sleeper_id AS player_id"), "seq"
     )
     keys = ["line_id", "season"]
-    return lines.join(first_per_key(ids, keys).drop("seq"), keys, "left")
+    ids = first_per_key(spellings, keys).drop("seq")
+    return lines.join(attach_position(ids, crosswalk) if with_position else ids, keys, "left")
 
 
 def host_players(crosswalk: DataFrame) -> DataFrame:

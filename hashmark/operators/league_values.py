@@ -133,7 +133,7 @@ def shortlists(
 
 
 def value_formats(formats: DataFrame, stat_sums: DataFrame, depth: int = 1) -> DataFrame:
-    """Per ``format``, each position's valued players down to replacement, and ``depth`` at least."""
+    """Per ``format``, each position's valued players: to replacement, and ``depth`` at least."""
     needed = f"greatest({depth}, bigint(teams) * array_max(map_values(lineup)) + 1)"
     slots = "nvl2(starters, greatest(bigint(starters) * teams, 0), NULL) AS slots"
     best = shortlists(formats, stat_sums, needed).selectExpr("*", slots)

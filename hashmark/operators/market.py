@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.points import DECIMALS, value_vs_adp
 from hashmark.functions.sql import quote
-from hashmark.operators.ordering import look_around, rank_rows, slice_groups
+from hashmark.operators.joins import join_null_safe
+from hashmark.operators.medians import median_and_distinct
+from hashmark.operators.ordering import has_large_group, look_around, rank_rows, slice_groups
 from hashmark.operators.shaping import require_columns
 from hashmark.rules import DEFAULT_TEAMS
 from hashmark.scratch import materialize
@@ -138,15 +140,24 @@ def drafted_values(valued: DataFrame, adp: DataFrame) -> DataFrame:
 
 def round_returns(drafted: DataFrame, teams: int = DEFAULT_TEAMS) -> DataFrame:
     """What each draft round returned per season, by position and for ``ALL`` positions."""
-    rows = drafted.selectExpr(
+    rows = materialize(drafted).selectExpr(
         "* EXCEPT (position)",
         f"try_cast(ceil(pick / {teams}) AS int) AS draft_round",
         "explode(array(position, 'ALL')) AS position",
     )
-    return rows.groupBy("season", "draft_round", "position").agg(
+    group = ["season", "draft_round", "position"]
+    returns = rows.groupBy(*group).agg(
         F.expr("count(*) AS players"),
         F.expr("avg(vor) AS mean_vor"),
         F.expr("median(vor) AS median_vor"),
         F.expr("avg(int(vor > 0)) AS hit_rate"),
         F.expr("min_by(player_id, struct(0 - vor, player_id)) AS best_player_id"),
     )
+    if not has_large_group(rows, group):
+        return returns
+    medians = median_and_distinct(rows, group, F.col("vor")).withColumnRenamed(
+        "median", "median_vor"
+    )
+    return join_null_safe(
+        returns.drop("median_vor"), medians, group, "inner"
+    ).select(returns.columns)

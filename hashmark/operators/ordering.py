@@ -32,13 +32,18 @@ _COMBINE = {
 }
 
 
+def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether any group has more rows than one task should be given."""
+    return not rows.groupBy(*by).count().where(f"count > {ROWS_PER_WINDOW}").isEmpty()
+
+
 def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """If any group is large, tag each row with its slice of the table sorted by group and order.
 
     The cuts come from a sample, so the result is checkpointed: every reader, and every retry
     after a lost executor, then sees the same ones.
     """
-    if rows.groupBy(*by).count().where(f"count > {ROWS_PER_WINDOW}").isEmpty():
+    if not has_large_group(rows, by):
         return rows
     return materialize(
         rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())

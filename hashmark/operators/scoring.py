@@ -1,7 +1,7 @@
 """Turning stats into fantasy points, and weeks into seasons."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,16 @@ from hashmark.errors import SchemaError
 from hashmark.functions.points import points_under, season_points, settled, weighted_points
 from hashmark.functions.sql import quote
 from hashmark.operators.joins import finest_first
+from hashmark.operators.medians import median_and_distinct
+from hashmark.operators.ordering import has_large_group
 from hashmark.operators.shaping import once_per_setting, require_columns
 from hashmark.rules import HALF_PPR, STATS
+from hashmark.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 PLAYER_SEASON = ("season", "player_id")
+WEEK_ORDER = ("week", "seq")
 
 # A reducer's name, or a function that builds a Spark aggregate from a column.
 Reducer = str | Callable[[Column], Column]
@@ -42,6 +46,9 @@ REDUCERS: Mapping[str, Callable[[Column], Column]] = {
 }
 REDUCERS_BY_WEEK = {"first": F.min_by, "last": F.max_by}
 
+# These gather a group's values, so they are computed in slices if one player has very many rows.
+GATHERING_REDUCERS = ("median", "nunique")
+
 
 def score_weekly(
     stats: DataFrame,
@@ -79,26 +86,44 @@ def reduce_seasons(weekly: DataFrame, columns: Mapping[str, tuple[str, Reducer]]
     """One row per season and player; ``columns`` maps each result to a column and its reducer.
 
     Rows without a player or season are left out and NaN counts as null. ``first`` and ``last`` go
-    by week, then ``seq``. ``median`` and ``nunique`` hold a player's distinct values, not rows.
+    by week, then ``seq``. ``median`` and ``nunique`` are exact and checkpoint their input.
     """
-    sources = [source for source, _ in columns.values()]
+    sources = {source for source, _ in columns.values()}
     require_columns(weekly, [*PLAYER_SEASON, *sources], "weekly rows")
-    aggregates = [_reduce(weekly, *how).alias(name) for name, how in columns.items()]
     known = weekly.where("season IS NOT NULL AND player_id IS NOT NULL")
-    reduced = known.groupBy(*finest_first(PLAYER_SEASON)).agg(*aggregates)
+    sliced = {name: how for name, how in columns.items() if how[1] in GATHERING_REDUCERS}
+    if sliced:
+        unused = set(known.columns) - {*PLAYER_SEASON, *WEEK_ORDER, *sources}
+        known = materialize(known.drop(*unused))
+        sliced = sliced if has_large_group(known, PLAYER_SEASON) else {}
+
+    aggregates = [
+        _reduce(known, *columns[name]).alias(name) for name in columns if name not in sliced
+    ]
+    reduced = known.groupBy(*finest_first(PLAYER_SEASON)).agg(*aggregates or [F.count("*")])
+    for name, (source, reducer) in sliced.items():
+        exact = median_and_distinct(known, PLAYER_SEASON, _without_nan(known, source))
+        result = exact.selectExpr(*PLAYER_SEASON, f"{reducer} AS {quote(name)}")
+        reduced = reduced.join(result, list(PLAYER_SEASON), "left")
+        if reducer == "nunique":
+            reduced = reduced.fillna({name: 0})
     return reduced.selectExpr(*PLAYER_SEASON, *map(quote, columns))
 
 
-def _reduce(weekly: DataFrame, source: str, reducer: Reducer) -> Column:
+def _without_nan(weekly: DataFrame, source: str) -> Column:
     can_be_nan = dict(weekly.dtypes)[source] in ("double", "float")
-    value = F.expr(f"nanvl({quote(source)}, NULL)" if can_be_nan else quote(source))
+    return F.expr(f"nanvl({quote(source)}, NULL)" if can_be_nan else quote(source))
+
+
+def _reduce(weekly: DataFrame, source: str, reducer: Reducer) -> Column:
+    value = _without_nan(weekly, source)
     if callable(reducer):
         return reducer(value)
     if reducer in REDUCERS:
         return REDUCERS[reducer](value)
     if reducer in REDUCERS_BY_WEEK:
         require_columns(weekly, ["week"], f"weekly rows to take the {reducer} of")
-        order = F.struct(*[name for name in ("week", "seq") if name in weekly.columns])
+        order = F.struct(*[name for name in WEEK_ORDER if name in weekly.columns])
         return REDUCERS_BY_WEEK[reducer](value, F.when(value.isNotNull(), order))
     raise ValueError(f"Unknown reducer {reducer!r}; use one of {[*REDUCERS, *REDUCERS_BY_WEEK]}")
 
@@ -147,9 +172,9 @@ def weekly_stat_sums(weekly: DataFrame) -> DataFrame:
     return by_week.agg(*[F.expr(f"sum({stat}) AS {stat}") for stat in STATS])
 
 
-def weekly_points(scored: DataFrame) -> DataFrame:
+def weekly_points(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One ``fantasy_pts`` per season, week and player: stat ids that share a host id add up."""
-    by_week = scored.where("player_id IS NOT NULL").groupBy("season", "week", "player_id")
+    by_week = scored.where("player_id IS NOT NULL").groupBy("season", "week", "player_id", *keep)
     return by_week.agg(settled(F.sum("fantasy_pts")).alias("fantasy_pts"))
 
 

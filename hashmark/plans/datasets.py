@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.functions.points import DECIMALS
+from hashmark.functions.points import settled
 from hashmark.operators import identity, market, matchups, outlook, scoring, trends, valuation
 from hashmark.operators.shaping import restrict
 from hashmark.rules import REGULAR_WEEKS, STATS
@@ -58,15 +58,15 @@ class Datasets:
         versions = stats.line_versions(self.raw_stats, keep=extra)
         return stats.newest_versions(scoring.score_weekly(versions, rounded=False))
 
-    def scored_with(self, *extra: str) -> DataFrame:
-        """The same by host id, with settled points."""
-        hosted = identity.attach_host_ids(self.lines_with(*extra), self.crosswalk)
-        points = f"round(fantasy_pts, {DECIMALS}) AS fantasy_pts"
-        return hosted.selectExpr(*WEEKLY_COLUMNS, points, *extra)
+    def positioned_lines(self, *extra: str) -> DataFrame:
+        """The same with host id, position and settled points."""
+        lines = self.lines_with(*extra).withColumn("fantasy_pts", settled("fantasy_pts"))
+        return identity.attach_host_ids(lines, self.crosswalk, with_position=True)
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self.scored_with()
+        hosted = identity.attach_host_ids(self.lines_with(), self.crosswalk)
+        return hosted.select(*WEEKLY_COLUMNS, settled("fantasy_pts").alias("fantasy_pts"))
 
     @cached_property
     def weekly(self) -> DataFrame:
@@ -99,18 +99,14 @@ class Datasets:
     def season_values(self) -> DataFrame:
         return valuation.value_over_replacement(self.players, valuation.SEASON_TOTALS)
 
-    @cached_property
-    def weekly_points(self) -> DataFrame:
-        return scoring.weekly_points(self.scored)
-
     @cached_property
     def weekly_values(self) -> DataFrame:
-        weeks = materialize(self.positioned(self.weekly_points))
+        weeks = materialize(scoring.weekly_points(self.positioned_lines(), keep=["position"]))
         return valuation.value_over_replacement(weeks, valuation.WEEKLY_ACTUALS)
 
     @cached_property
     def games_against_clubs(self) -> DataFrame:
-        return trends.games_against_clubs(self.positioned(self.scored_with("opponent_team")))
+        return trends.games_against_clubs(self.positioned_lines("opponent_team"))
 
     @cached_property
     def market_entries(self) -> DataFrame:
@@ -147,7 +143,7 @@ class Datasets:
 
     @cached_property
     def projected_and_actual(self) -> DataFrame:
-        return outlook.against_actuals(self.projected, self.weekly_points)
+        return outlook.against_actuals(self.projected, scoring.weekly_points(self.scored))
 
     @cached_property
     def leagues(self) -> DataFrame:

@@ -20,8 +20,7 @@ def team_power_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def forecast_weekly_points(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Weekly forecasts learnt from past seasons, back-tested on the latest."""
-    data = Datasets(spark, landing_dir)
-    return forecasts.forecast_weekly_points(data.scored, data.crosswalk)
+    return forecasts.forecast_weekly_points(Datasets(spark, landing_dir).positioned_lines())
 
 
 def calibrate_projections(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def _replayed(
 ) -> Store:
     """A new store, after the job has drained its streams into it."""
     store = Store.scratch(spark)
-    maintain(Replay(Landing(spark, landing_dir)), store).awaitTermination()
+    maintain(Replay(Landing(spark, landing_dir), store), store).awaitTermination()
     return store
 
 

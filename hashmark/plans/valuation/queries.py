@@ -100,5 +100,4 @@ def points_allowed_by_position(spark: SparkSession, landing_dir: str) -> DataFra
 
 def approx_points_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Percentiles of weekly points per season and position, as benchmarks for a good week."""
-    data = Datasets(spark, landing_dir)
-    return trends.points_quantiles(data.positioned(data.scored))
+    return trends.points_quantiles(Datasets(spark, landing_dir).positioned_lines())

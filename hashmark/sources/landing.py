@@ -40,13 +40,13 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
-        self._files = Files(spark, self.root)
+        self.files = Files(spark, self.root)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
     def extent(self, table: str) -> Extent:
-        return self._files.extent(self.path(table))
+        return self.files.extent(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """A landed table under its declared schema."""

@@ -197,10 +197,15 @@ class Store:
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         require_columns(rows, table.partition_by, f"rows for table {table.name}")
         typed = conform_types(rows, {**CANONICAL_TYPES, **table.types})
+        options = {
+            "compression": "snappy",
+            "partitionOverwriteMode": "dynamic",
+            # Without an attempt id of its own, a write also commits what a killed one left behind.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        typed.hint("rebalance", *table.partition_by).write.options(
-            partitionOverwriteMode="dynamic", compression="snappy"
-        ).parquet(self.path(table), mode=mode, partitionBy=list(table.partition_by))
+        writer = typed.hint("rebalance", *table.partition_by).write.options(**options)
+        writer.parquet(self.path(table), mode=mode, partitionBy=list(table.partition_by))
 
     def _publish(self, table: Table, rows: DataFrame, may_empty: Collection[Partition]) -> None:
         self._save(table, rows, "overwrite")

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hashmark.scratch import scratch_path
 from hashmark.sources.landing import SCHEMAS, Landing
 from hashmark.sources.store import Store, Table
 from hashmark.sources.tables import QUARANTINE
@@ -30,7 +29,7 @@ class Inbox:
         self._files_per_batch = files_per_batch
 
     def stream(self, table: str) -> DataFrame:
-        """A landed table as a stream under its declared schema. The table must be a folder."""
+        """A landed table as a stream under its declared schema."""
         return _read_stream(self.landing, table, self._files_per_batch)
 
     def start(
@@ -52,34 +51,45 @@ class Inbox:
 
 
 class Replay(Inbox):
-    """Everything that has landed so far, in a few batches, for filling a new store in one run.
+    """Everything that has landed so far, in a few batches, for filling a new store.
 
-    A stream advances by whole files. A table that was compacted into too few of them is first
-    split again in order of arrival, in the shared working folder.
+    A stream advances by whole files. A table that was compacted into too few of them is split
+    again in order of arrival. The pieces are kept in the store, where a restart finds them.
     """
 
-    def __init__(self, landing: Landing, batches: int = REPLAY_BATCHES):
+    def __init__(self, landing: Landing, store: Store, batches: int = REPLAY_BATCHES):
         super().__init__(landing)
+        self._pieces = Landing(landing.spark, f"{store.root}/_replay")
         self._batches = batches
 
     def stream(self, table: str) -> DataFrame:
-        landing, rows = self.landing, self.landing.read(table)
-        files = len(rows.inputFiles())
-        if files < self._batches:
-            batch_bytes = landing.extent(table).size // self._batches
-            files = self._batches * (batch_bytes // REPLAY_FILE_BYTES + 1)
-            landing = Landing(landing.spark, scratch_path(landing.spark, "replay"))
-            # Small row groups let several tasks share one file.
-            writer = rows.repartitionByRange(files, "landed_at", "seq").write
-            writer.option("parquet.block.size", REPLAY_FILE_BYTES // 8).parquet(landing.path(table))
-        return _read_stream(landing, table, math.ceil(files / self._batches))
+        source = self.landing
+        if _file_count(source, table) < self._batches:
+            source = self._pieces
+            if not source.files.exists(f"{source.path(table)}/_SUCCESS"):
+                self._split(table)
+        return _read_stream(source, table, math.ceil(_file_count(source, table) / self._batches))
+
+    def _split(self, table: str) -> None:
+        batch_bytes = self.landing.extent(table).size // self._batches
+        files = self._batches * (batch_bytes // REPLAY_FILE_BYTES + 1)
+        in_order = self.landing.read(table).repartitionByRange(files, "landed_at", "seq")
+        # Small row groups let several tasks share one file.
+        writer = in_order.write.option("parquet.block.size", REPLAY_FILE_BYTES // 8)
+        writer.parquet(self._pieces.path(table), mode="overwrite")
+
+
+def _file_count(landing: Landing, table: str) -> int:
+    return len(landing.read(table).inputFiles())
 
 
 def _read_stream(landing: Landing, table: str, files_per_batch: int | None) -> DataFrame:
     reader = landing.spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing.path(table))
+    path = landing.path(table)
+    # A file stream takes a folder or a pattern, but not the plain name of one file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if landing.files.is_file(path) else path)
 
 
 def quarantine_of(table: Table) -> Table:

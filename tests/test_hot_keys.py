@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from hashmark.operators.graphs import connected_components, trace_roots
 from hashmark.operators.history import team_history
 from hashmark.operators.joins import lookup
+from hashmark.operators.market import round_returns
 from hashmark.operators.ordering import SLICE, look_around, number_rows, rank_rows, slice_groups
 from hashmark.operators.picking import first_per_key, latest_per_key, top_per_group
+from hashmark.operators.scoring import reduce_seasons
 from tests.support.frames import final_plan, rows_of, settings, values_by
 
 
@@ -76,6 +78,18 @@ def test_a_history_is_the_same_when_its_runs_span_slices(frame, many_slices):
     ]
 
 
+def test_sliced_medians_equal_gathered_ones(skewed, frame, request):
+    few = frame(
+        "key string, seq long, value int", ("even", 1, 1), ("even", 2, 4), ("none", 3, None)
+    )
+    weekly = skewed.union(few).selectExpr("2024 AS season", "key AS player_id", "seq", "value")
+    drafted = weekly.selectExpr("*", "'RB' AS position", "value * 5 AS pick", "seq % 90D AS vor")
+    columns = {"a": ("value", "median"), "b": ("seq", "median"), "c": ("value", "nunique")}
+    gathered = rows_of(reduce_seasons(weekly, columns)), rows_of(round_returns(drafted))
+    request.getfixturevalue("many_slices")
+    assert (rows_of(reduce_seasons(weekly, columns)), rows_of(round_returns(drafted))) == gathered
+
+
 def test_first_and_latest_rows_are_taken_whole(frame):
     rows = frame(
         "key int, seq int, a string, b int", (1, 2, "new", None), (1, 1, None, 5), (1, 1, None, 5)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hashmark import MissingDataError, RejectedInputError, Store
-from hashmark.jobs import boards, ingest, seasons, sync
+from hashmark.jobs import boards, ingest, seasons, sync, user_files
 from hashmark.jobs.quarantine import quarantine_all
 from hashmark.jobs.team_history import merge_snapshots
 from hashmark.sources import tables
@@ -236,14 +236,14 @@ def test_the_draft_board_reports_missing_values(landing, store, caplog):
 def test_a_file_overrides_the_market_and_leaves_stored_adp_alone(valued, store, tmp_path):
     for name in ("ranks.csv", "ranks.txt"):
         (tmp_path / name).write_text("full_name,position,adp\nPlayer 1,QB,2\nNobody,RB,1\n")
-    board = boards.draft_board_from_file(valued, store, str(tmp_path / "ranks.csv"), 2024)
+    board = user_files.draft_board_from_file(valued, store, str(tmp_path / "ranks.csv"), 2024)
     assert rows_of(board, "player_id", "position", "value_vs_adp") == [
         ("h1", "RB", 10),
         ("h2", "RB", None),
     ]
     assert not store.exists(tables.ADP)
     with pytest.raises(RejectedInputError, match="unsupported_extension"):
-        boards.draft_board_from_file(valued, store, str(tmp_path / "ranks.txt"), 2024)
+        user_files.draft_board_from_file(valued, store, str(tmp_path / "ranks.txt"), 2024)
 
 
 def club(seq, team, name="Ana"):

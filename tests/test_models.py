@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,23 +78,16 @@ def test_natural_tiers_cope_with_outliers_ties_and_few_players(frame):
 
 
 def test_forecasts_never_see_their_own_week_or_later_ones(frame, draw):
-    players = [(season, f"p{n}") for season in (2023, 2024) for n in range(8)]
-    crosswalk = frame(
-        "season smallint, sleeper_id string, full_name string, position string, seq long",
-        *[(*player, None, "RB", seq) for seq, player in enumerate(players)],
-    )
+    games = product((2023, 2024), "abcdefgh", ["RB"], range(1, 6))
+    keys = "season smallint, player_id string, position string, week tinyint"
     lines = frame(
-        f"season smallint, player_id string, week tinyint, fantasy_pts double, {STAT_COLUMNS}",
-        *[
-            (*p, week, *[draw.uniform(0, 30) for _ in range(10)])
-            for p in players
-            for week in range(1, 6)
-        ],
+        f"{keys}, fantasy_pts double, {STAT_COLUMNS}",
+        *[(*game, *[draw.uniform(0, 30) for _ in range(10)]) for game in games],
     )
     factor = F.expr("if(season = 2024 AND week >= 3, 5, 1)")
     altered = lines.withColumns({name: F.col(name) * factor for name in ("fantasy_pts", *STATS)})
     before, after = (
-        rows_of(forecast_weekly_points(table, crosswalk), "week", "player_id", "predicted_pts")
+        rows_of(forecast_weekly_points(table), "week", "player_id", "predicted_pts")
         for table in (lines, altered)
     )
     assert before[:24] == after[:24] and before[24:] != after[24:]

@@ -70,6 +70,22 @@ def test_inserting_new_rows_twice_doubles_nothing(store, lines):
     assert rows_of(store.read(LINES), "seq") == [(1,), (2,)]
 
 
+def test_an_append_ignores_the_files_of_a_killed_one(store, lines):
+    log = Table("log", COLUMNS)
+    left_behind = f"{store.path(log)}/_temporary/0/task_202401010000_0001_m_000000"
+    lines((2024, 1, "a", 1)).write.parquet(left_behind)
+    store.insert_new(log, lines((2024, 1, "a", 1)), ["seq"])
+    assert store.read(log).count() == 1
+
+
+def test_extending_groups_returns_them_whole_and_stores_each_row_once(store, lines):
+    store.extend_groups(LINES, lines((2024, 1, "a", 1), (2024, 1, "b", 2)), KEY)
+    for _ in range(2):
+        groups = store.extend_groups(LINES, lines((2024, 1, "a", 3), (2024, 1, "a", 3)), KEY)
+        assert rows_of(groups, "seq") == [(1,), (3,)]
+    assert rows_of(store.read(LINES), "seq") == [(1,), (2,), (3,)]
+
+
 def test_replacing_by_key_moves_rows_and_empties_partitions(store, lines, frame):
     store.write(LINES, lines((2022, 1, "moves", 1), (2023, 1, "goes", 2), (2023, 1, "stays", 3)))
     store.replace(

@@ -6,7 +6,7 @@ All payloads, including the broken ones, are made up for the tests.
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hashmark import Store
+from hashmark import Landing, Store
 from hashmark.sources import tables
 from hashmark.streaming.health import maintain_feed_health
 from hashmark.streaming.inbox import Inbox, Replay, quarantine_of
@@ -30,12 +30,28 @@ def deliver(landing, store):
     return run
 
 
-def test_a_replay_splits_one_file_into_several_batches(landing, store):
-    land(landing.root, weekly_stats=[line(seq, "1", seq) for seq in range(30)])
-    stream = maintain_scored_weeks(Replay(landing), store)
-    stream.awaitTermination()
-    assert len(stream.recentProgress) == 3
-    assert rows_of(store.read(tables.SCORED_WEEKLY), "seq") == [(29,)]
+def test_a_replay_splits_one_file_into_batches_and_resumes_after_a_stop(
+    landing, store, monkeypatch
+):
+    def stop_after_one_batch(self, table, *arguments):
+        if self.exists(table):
+            raise OSError("made up for the test")
+        return upsert(self, table, *arguments)
+
+    land(landing.root, weekly_stats=[line(seq, str(seq % 20), seq) for seq in range(30)])
+    upsert = Store.upsert
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "upsert", stop_after_one_batch)
+        maintain_scored_weeks(Replay(landing, store), store).awaitTermination()
+    resumed = maintain_scored_weeks(Replay(landing, store), store)
+    resumed.awaitTermination()
+    assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
+    assert rows_of(store.read(tables.SCORED_WEEKLY), "seq") == [(seq,) for seq in range(10, 30)]
+
+
+def test_a_table_that_is_a_single_file_can_be_followed(spark, data_dir, store):
+    maintain_adp_alerts(Inbox(Landing(spark, data_dir / "sf0.001")), store).awaitTermination()
+    assert not store.read(tables.ADP_ALERTS).isEmpty()
 
 
 def test_only_newer_versions_replace_a_scored_line(deliver, store):
