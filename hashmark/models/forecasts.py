@@ -1,4 +1,8 @@
-"""Predictions that are trained on earlier seasons and applied to a held-out one."""
+"""Predictions that are trained on earlier seasons and applied to a held-out one.
+
+Coefficients vary in their last bits with the order of the rows. Where a rerun must give the very
+same predictions, they are rounded well short of that.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,13 +83,14 @@ def forecast_weekly_points(positioned: DataFrame) -> DataFrame:
     # Scores vary more the higher they are, and games are weighted accordingly.
     training, weight = examples.where(f"season < {latest}"), "(1 / (4 + abs(career_mean)))"
     blend = fit_linear(training, features, "(pts - career_mean)", FORECAST_PENALTY, weight)
+    correction = linear_term(features, blend.round(DECIMALS))
     return examples.where(f"season = {latest}").selectExpr(
         "season",
         "week",
         "player_id",
         "position",
         "pts AS actual_pts",
-        f"round(career_mean + {linear_term(features, blend)}, 4) AS predicted_pts",
+        f"round(career_mean + {correction}, {DECIMALS}) AS predicted_pts",
     )
 
 
@@ -160,7 +165,7 @@ def predict_top_finish(seasons: DataFrame) -> DataFrame:
     )
     features = ["1D", "standing", "edge", "career_edge"]
     training = examples.where(f"season <= {latest - 2}")
-    weights = fit_logistic(training, features, "label", penalty=1.0)
+    weights = fit_logistic(training, features, "label", penalty=1.0).round(DECIMALS)
     return examples.where(f"season = {latest - 1}").selectExpr(
         "season",
         "player_id",
@@ -190,7 +195,7 @@ def predict_matchup_winners(rosters: DataFrame, projected: DataFrame) -> DataFra
     )
     latest = _latest_season(margins)
     decided = margins.where(f"season < {latest} AND a_won IS NOT NULL")
-    (beta,) = fit_logistic(decided, ["margin"], "a_won", penalty=1.0)
+    (beta,) = fit_logistic(decided, ["margin"], "a_won", penalty=1.0).tolist()
     return margins.where(f"season = {latest}").selectExpr(
         *MATCHUP,
         "roster_a",

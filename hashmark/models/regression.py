@@ -15,9 +15,6 @@ from hashmark.functions.sql import literal
 MAX_STEPS = 200
 STEP_TOLERANCE = 1e-10
 
-# Sums vary in their last bits with the order of the rows; coefficients are cut short of that.
-SIGNIFICANT_DIGITS = 10
-
 
 def _moments(features: Sequence[str], weight: str, target: str) -> list[str]:
     """SQL for the upper triangle of X'WX and for X'y."""
@@ -35,10 +32,6 @@ def _solve(moments: Row, penalty: float, current: np.ndarray) -> np.ndarray:
     return np.linalg.solve(hessian, np.array(moments.pull) - penalty * current)
 
 
-def _repeatable(coefficients: np.ndarray) -> list[float]:
-    return [float(f"{value:.{SIGNIFICANT_DIGITS}g}") for value in coefficients]
-
-
 def linear_term(features: Sequence[str], coefficients: Sequence[float]) -> str:
     """SQL for the sum of each feature times its coefficient."""
     terms = (f"{literal(float(c))} * {feature}" for feature, c in zip(features, coefficients))
@@ -52,15 +45,15 @@ def probability(features: Sequence[str], coefficients: Sequence[float]) -> str:
 
 def fit_linear(
     rows: DataFrame, features: Sequence[str], label: str, penalty: float, weight: str = "1D"
-) -> list[float]:
+) -> np.ndarray:
     """Minimise the weighted squared error plus ``penalty`` times the squared coefficients."""
     moments = rows.selectExpr(*_moments(features, weight, f"{weight} * {label}")).first()
-    return _repeatable(_solve(moments, penalty, np.zeros(len(features))))
+    return _solve(moments, penalty, np.zeros(len(features)))
 
 
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, penalty: float
-) -> list[float]:
+) -> np.ndarray:
     """Minimise the summed log loss plus ``penalty`` times half the squared coefficients.
 
     Newton's method reads ``rows`` once per step, about six times in all, so checkpoint them first.
@@ -85,5 +78,5 @@ def fit_logistic(
         else:
             accepted, best_loss, step = trial, loss, _solve(moments, penalty, trial)
         if np.abs(step).max() <= STEP_TOLERANCE * np.abs(accepted).max() + 1e-15:
-            return _repeatable(accepted + step)
+            return accepted + step
     raise RuntimeError(f"Logistic regression did not converge in {MAX_STEPS} steps")

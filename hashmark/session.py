@@ -11,7 +11,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting whenever one side's partitions measure at most this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Payloads compress well and parse slowly, so even a small shuffle is worth several tasks.
+    # The feeds compress well and parse slowly, so even small inputs are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM only interprets a generated method longer than this, so a split plan is faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -140,6 +140,11 @@ ADP_ALERTS = Table(
     "previous_adp double, adp double, shift double",
     _MARKET,
 )
+FEED_RECEIPTS = Table(
+    "feed_health_receipts",
+    "feed string, day date, seq bigint, failed boolean, count bigint, batch_no bigint",
+    ("batch_no",),
+)
 FEED_HEALTH = Table(
     "feed_health",
     "feed string, day date, deliveries bigint, payloads bigint, rejected bigint, "

@@ -1,8 +1,5 @@
 """Daily volume, redeliveries and failures of the response feeds."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,40 +7,45 @@ from pyspark.sql.streaming import StreamingQuery
 from hashmark.operators.shaping import union_all
 from hashmark.sources.feeds import FEEDS
 from hashmark.sources.store import Store
-from hashmark.sources.tables import FEED_HEALTH
+from hashmark.sources.tables import FEED_HEALTH, FEED_RECEIPTS
 from hashmark.streaming.inbox import Inbox
 
 # A day raises the alarm when more than one payload in this many is rejected.
 ALARM_RATIO = 10
 
 
-def feed_health(payloads: Mapping[str, DataFrame]) -> DataFrame:
-    """Per feed and day of arrival: deliveries, distinct payloads and rejects.
+def daily_health(receipts: DataFrame) -> DataFrame:
+    """Per feed and day of arrival: deliveries, distinct payloads, rejects and the alarm."""
+    payloads = receipts.groupBy("feed", "day", "seq", "failed").agg(F.expr("sum(count) AS count"))
+    days = payloads.groupBy("feed", "day").agg(
+        F.expr("sum(count) AS deliveries"),
+        F.expr("count(*) AS payloads"),
+        F.expr("count_if(failed) AS rejected"),
+        F.expr("max(seq) AS last_seq"),
+    )
+    return days.selectExpr("*", f"rejected * {ALARM_RATIO} > payloads AS alarm")
+
+
+def maintain_feed_health(inbox: Inbox, store: Store) -> StreamingQuery:
+    """Keep ``feed_health`` current for all six feeds.
 
-    ``payloads`` maps landed table names to streams or to plain tables. On streams, Spark's state
-    holds one small key per payload, and one row per feed and day.
+    Redeliveries count here, so a repeated batch cannot be told by its rows. Each batch's receipts
+    are therefore filed under its number, and the days it covers are counted again from them.
     """
-    deliveries, verdicts = [], []
-    for feed in (feed for feed in FEEDS if feed.table in payloads):
-        receipt = [f"'{feed.table}' AS feed", "date(landed_at) AS day", "seq"]
-        deliveries.append(payloads[feed.table].selectExpr(*receipt))
-        screened = feed.screen(payloads[feed.table])
-        verdicts.append(screened.selectExpr(*receipt, "content IS NULL AS failed"))
-    # Deliveries and distinct payloads are counted side by side; only the latter have a verdict.
-    counted = union_all([*deliveries, union_all(verdicts).dropDuplicates(["feed", "seq"])])
-    return (
-        counted.groupBy("feed", "day")
-        .agg(
-            F.expr("count_if(failed IS NULL) AS deliveries"),
-            F.expr("count(failed) AS payloads"),
-            F.expr("count_if(failed) AS rejected"),
-            F.expr("max(seq) AS last_seq"),
+    deliveries = union_all(
+        feed.screen(inbox.stream(feed.table)).selectExpr(
+            f"'{feed.table}' AS feed", "date(landed_at) AS day", "seq", "content IS NULL AS failed"
         )
-        .selectExpr("*", f"rejected * {ALARM_RATIO} > payloads AS alarm")
+        for feed in FEEDS
     )
 
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        receipts = batch.groupBy(*batch.columns).count()
+        store.write(FEED_RECEIPTS, receipts.selectExpr("*", f"{batch_no} AS batch_no"))
+        filed = store.read(FEED_RECEIPTS, batch_no=[batch_no])
+        first, last = filed.selectExpr("min(day)", "max(day)").first()
+        if first:
+            covered = store.read(FEED_RECEIPTS).where(F.col("day").between(first, last))
+            store.replace(FEED_HEALTH, daily_health(covered), keys=covered.select("day"))
 
-def maintain_feed_health(inbox: Inbox, store: Store) -> StreamingQuery:
-    """Keep ``feed_health`` current. It has a row per feed and day, so it is rewritten whole."""
-    days = feed_health({feed.table: inbox.stream(feed.table) for feed in FEEDS})
-    return inbox.start(days, store, FEED_HEALTH, partial(store.write, FEED_HEALTH), "complete")
+    return inbox.start(deliveries, store, FEED_HEALTH, handle)

@@ -33,17 +33,13 @@ class Inbox:
         return _read_stream(self.landing, table, self._files_per_batch)
 
     def start(
-        self,
-        stream: DataFrame,
-        store: Store,
-        table: Table,
-        handle: Callable[[DataFrame], object],
-        output_mode: str = "append",
+        self, stream: DataFrame, store: Store, table: Table, handle: Callable[
+            [DataFrame, int], None
+        ]
     ) -> StreamingQuery:
-        """Call ``handle`` for each batch, keeping the progress towards ``table`` in the store."""
+        """Pass each batch and its number to ``handle``, keeping the progress in the store."""
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-            .outputMode(output_mode)
+            stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{store.root}/_streams/{table.name}")
             .trigger(**self._trigger)
             .start()

@@ -19,7 +19,7 @@ def maintain_adp_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     either side. A snapshot quotes its whole market, so the alerts of that market are redone.
     """
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         accepted = ADP_FEED.accepted(screen_into(store, ADP_FEED, batch, quarantine_of(ADP_ALERTS)))
         quoted = materialize(quotes(market_entries(accepted)))
         if markets := store.insert_new(ADP_QUOTES, quoted, ["seq", "full_name"]):

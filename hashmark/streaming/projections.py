@@ -54,7 +54,7 @@ def maintain_weekly_boards(
 ) -> StreamingQuery:
     """Keep each week's best 150 in ``weekly_board``, redoing only the weeks a batch touches."""
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         pages = _newest_pages(store, batch, WEEKLY_BOARD)
         entries = projection_entries(pages).drop("stats")
         if weeks := _merge_pages(store, BOARD_PAGES, pages, entries):
@@ -86,7 +86,7 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
         entries = score_projections(with_stat_columns(projection_entries(pages)))
         return _merge_pages(store, COMPARED_PAGES, pages, entries)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         scored, revised = side_by_side(
             store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch)
         )

@@ -19,7 +19,7 @@ def maintain_scoreboard(inbox: Inbox, store: Store) -> StreamingQuery:
     matchups that a batch mentions are counted again.
     """
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         screened = screen_into(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD))
         polls = MATCHUP_FEED.snapshots(screened)
         entries = matchup_teams(polls, keep=["league_id", "week", "seq"], lists=[])

@@ -26,7 +26,7 @@ def maintain_scored_weeks(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``scored_weekly`` at the newest version of every line, with its points."""
     crosswalk = materialize(load_crosswalk(inbox.landing))
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         merge_scored_lines(store, SCORED_WEEKLY, batch, crosswalk)
 
     return inbox.start(inbox.stream("weekly_stats"), store, SCORED_WEEKLY, handle)
@@ -36,7 +36,7 @@ def maintain_leaderboard(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``season_leaderboard`` current. A correction takes back the earlier version's points."""
     crosswalk = materialize(load_crosswalk(inbox.landing))
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         weeks = merge_scored_lines(store, LEADERBOARD_LINES, batch, crosswalk)
         if seasons := sorted({season for season, _ in weeks}):
             stored = store.read(LEADERBOARD_LINES, season=seasons)

@@ -109,9 +109,10 @@ def test_top_finish_chances_ignore_the_last_season(frame, draw):
 
 def test_regressions_accept_no_rows_and_a_constant_feature(frame):
     nothing, one = frame("x double, y int"), frame("x double, y int", (2.0, 1))
-    assert fit_linear(nothing, ["x"], "y", 1.0) == fit_logistic(nothing, ["x"], "y", 1.0) == [0]
-    assert fit_linear(one, ["x"], "y", 1.0) == [0.4]
-    assert fit_logistic(one, ["x"], "y", 1.0) == [pytest.approx(0.5212984, abs=1e-6)]
+    for fit in (fit_linear, fit_logistic):
+        assert fit(nothing, ["x"], "y", 1.0).tolist() == [0]
+    assert fit_linear(one, ["x"], "y", 1.0).tolist() == [0.4]
+    assert fit_logistic(one, ["x"], "y", 1.0).tolist() == [pytest.approx(0.5212984, abs=1e-6)]
 
 
 def test_league_boards_are_exact_although_most_players_are_pruned(frame, draw):
