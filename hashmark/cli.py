@@ -7,7 +7,9 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.errors import MissingDataError, RejectedInputError
 from hashmark.jobs import boards, ingest, quarantine, seasons, sync, team_history, user_files
@@ -141,8 +143,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _print(result: DataFrame, rows: int) -> None:
-    order = [result[name].asc_nulls_last() for name in DISPLAY_ORDER if name in result.columns]
-    (result.orderBy(*order) if order else result).show(rows, truncate=40)
+    order = [F.asc_nulls_last(name) for name in DISPLAY_ORDER if name in result.columns]
+    if "vor" in result.columns:
+        order.append(F.desc_nulls_last("vor"))
+    figures = {name: F.round(name, 2) for name, kind in result.dtypes if kind == "double"}
+    (result.orderBy(*order) if order else result).withColumns(figures).show(rows, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -156,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             arguments[name] = kind(spark, arguments[name])
     try:
         result = job(**arguments)
-    except (MissingDataError, RejectedInputError, ValueError) as error:
+    except (AnalysisException, MissingDataError, RejectedInputError, ValueError) as error:
         print(f"hashmark: {error}", file=sys.stderr)
         return 1
     if result is not None and output:

@@ -8,17 +8,16 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from hashmark.jobs.quarantine import screen_into
+from hashmark.jobs.quarantine import admit, set_aside
 from hashmark.operators.identity import attach_host_ids, build_crosswalk
 from hashmark.operators.market import MARKET, match_players
 from hashmark.operators.shaping import restrict
 from hashmark.rules import DEFAULT_TEAMS, REGULAR_WEEKS
-from hashmark.scratch import materialize
 from hashmark.sources import leagues, tables
 from hashmark.sources.adp_feeds import ADP_FEED, DEFAULT_SOURCE, in_market, market_entries
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.landing import Landing
-from hashmark.sources.projections import PROJECTION_FEED, current_projections
+from hashmark.sources.projections import PROJECTION_FEED, projection_entries
 from hashmark.sources.rosters import canonical_listings
 from hashmark.sources.stats import current_lines
 from hashmark.sources.store import Store
@@ -49,12 +48,13 @@ def ingest_adp(
     teams: int | None = DEFAULT_TEAMS,
     strict: bool = False,
 ) -> DataFrame:
-    """Store the newest market quotes by host id; a source or size of None loads all of them.
+    """Store the newest market quotes of one source and league size, by host id.
 
-    Markets that are not loaded keep their rows, including other league sizes of the same source.
+    A source or size of None loads all of them. Markets that are not loaded keep their rows,
+    including other league sizes of the same source.
     """
     payloads = in_market(landing.documents(ADP_FEED.table, season=seasons), source, teams)
-    pages = ADP_FEED.newest(screen_into(store, ADP_FEED, payloads, strict=strict))
+    pages = admit(store, ADP_FEED, payloads, strict=strict)
     matched = match_players(market_entries(pages), load_crosswalk(landing, seasons))
     store.replace(tables.ADP, matched.select(*tables.ADP.types), keys=pages.select(*MARKET))
     return in_market(store.read(tables.ADP, season=seasons), source, teams)
@@ -65,7 +65,7 @@ def read_adp_snapshots(
 ) -> DataFrame:
     """List the entries of every snapshot of one market feed, storing only its rejects."""
     payloads = in_market(landing.documents(ADP_FEED.table), source, teams=None)
-    snapshots = ADP_FEED.snapshots(screen_into(store, ADP_FEED, payloads, strict=strict))
+    snapshots = admit(store, ADP_FEED, payloads, superseded=True, strict=strict)
     return market_entries(snapshots).select(
         "seq", "entry_no", "season", "teams", "page", "full_name", "position", "adp"
     )
@@ -80,17 +80,17 @@ def ingest_projections(
 ) -> DataFrame:
     """Store each player's projected points from the newest accepted version of every page."""
     payloads = landing.documents(PROJECTION_FEED.table, season=seasons, week=weeks)
-    screened = screen_into(store, PROJECTION_FEED, payloads, strict=strict)
-    loaded = store.partitions_of(tables.PROJECTION_WEEKLY, PROJECTION_FEED.accepted(screened))
-    store.rewrite(tables.PROJECTION_WEEKLY, current_projections(screened).drop("stats"), loaded)
+    pages = admit(store, PROJECTION_FEED, payloads, strict=strict)
+    loaded = store.partitions_of(tables.PROJECTION_WEEKLY, pages)
+    store.rewrite(tables.PROJECTION_WEEKLY, projection_entries(pages).drop("stats"), loaded)
     return store.read(tables.PROJECTION_WEEKLY, season=seasons, week=weeks)
 
 
 def ingest_player_directory(landing: Landing, store: Store, strict: bool = False) -> DataFrame:
     """Store the directory of the projection feed's players, with host id, name and club."""
     payloads = landing.documents(CLUB_ROSTER_FEED.table)
-    screened = screen_into(store, CLUB_ROSTER_FEED, payloads, strict=strict)
-    store.write(tables.PLAYER_DIRECTORY, player_directory(club_listings(screened)))
+    snapshots = admit(store, CLUB_ROSTER_FEED, payloads, superseded=True, strict=strict)
+    store.write(tables.PLAYER_DIRECTORY, player_directory(club_listings(snapshots)))
     return store.read(tables.PLAYER_DIRECTORY)
 
 
@@ -99,8 +99,8 @@ def ingest_leagues(
 ) -> DataFrame:
     """Store each league's season and settings, keeping the rows of leagues that are not loaded."""
     payloads = landing.documents(leagues.LEAGUE_FEED.table, league_id=league_ids)
-    screened = screen_into(store, leagues.LEAGUE_FEED, payloads, strict=strict)
-    rows = restrict(leagues.current_leagues(screened), league_id=league_ids)
+    snapshots = admit(store, leagues.LEAGUE_FEED, payloads, superseded=True, strict=strict)
+    rows = restrict(leagues.current_leagues(snapshots), league_id=league_ids)
     store.replace(tables.LEAGUE, rows, keys=rows.select("league_id"))
     return store.read(tables.LEAGUE, league_id=league_ids)
 
@@ -110,7 +110,7 @@ def ingest_league_teams(
 ) -> DataFrame:
     """Store each league's users with all their fields, keeping the leagues that are not loaded."""
     payloads = landing.documents(leagues.USER_FEED.table, league_id=league_ids)
-    lists = leagues.USER_FEED.newest(screen_into(store, leagues.USER_FEED, payloads, strict=strict))
+    lists = admit(store, leagues.USER_FEED, payloads, strict=strict)
     store.replace(tables.TEAM, leagues.league_teams(lists), keys=lists.select("league_id"))
     return store.read_in_full(tables.TEAM, league_id=league_ids)
 
@@ -129,9 +129,10 @@ def ingest_rosters_weekly(
     """
     feed, league_feed = leagues.MATCHUP_FEED, leagues.LEAGUE_FEED
     payloads = landing.documents(feed.table, league_id=league_ids, week=weeks)
-    screened = screen_into(store, feed, payloads, strict=strict)
     settings = league_feed.screen(landing.documents(league_feed.table, league_id=league_ids))
-    dated = materialize(leagues.dated_matchups(screened, leagues.current_leagues(settings)))
+    known = leagues.current_leagues(league_feed.accepted(settings))
+    kept = leagues.with_season(feed.worth_keeping(feed.screen(payloads)), known, weeks)
+    dated = set_aside(store, feed, kept, strict=strict)
     placed = dated.where("season IS NOT NULL")
 
     unplaced = dated.where("season IS NULL").selectExpr(

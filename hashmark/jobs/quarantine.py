@@ -15,33 +15,42 @@ from hashmark.sources.tables import QUARANTINE
 
 log = logging.getLogger(__name__)
 
-_KEY = ("feed", "seq")
+_KEY = ["seq", "feed"]
 
 
-def screen_into(
+def set_aside(
+    store: Store, feed: Feed, kept: DataFrame, quarantine: Table = QUARANTINE, strict: bool = False
+) -> DataFrame:
+    """Quarantine the rejects among ``Feed.worth_keeping`` and return the rest, checkpointed.
+
+    With ``strict``, any reject is an error and nothing is written.
+    """
+    kept = materialize(kept)
+    rejects = feed.rejects(kept)
+    if strict:
+        if first := rejects.select("seq", "reason").orderBy("seq").first():
+            raise RejectedInputError(f"{feed.table} seq {first.seq} is rejected: {first.reason}")
+    elif store.insert_new(quarantine, rejects, _KEY):
+        log.info("Rejected %s are listed in %s", feed.table, store.path(quarantine))
+    return feed.accepted(kept)
+
+
+def admit(
     store: Store,
     feed: Feed,
     payloads: DataFrame,
     quarantine: Table = QUARANTINE,
     *,
+    superseded: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Screen payloads once and quarantine the rejects. With ``strict``, any reject is an error."""
-    screened = materialize(feed.screen(payloads))
-    rejects = feed.rejects(screened)
-    if strict:
-        example = rejects.select("seq", "reason").orderBy("seq").first()
-        if example:
-            raise RejectedInputError(
-                f"{feed.table} seq {example.seq} is rejected: {example.reason}"
-            )
-    elif store.insert_new(quarantine, rejects, _KEY):
-        log.info("Rejected %s are listed in %s", feed.table, store.path(quarantine))
-    return screened
+    """Each request's newest accepted payload, or ``superseded`` ones too, setting rejects aside."""
+    kept = feed.worth_keeping(feed.screen(payloads), superseded=superseded)
+    return set_aside(store, feed, kept, quarantine, strict)
 
 
 def quarantine_all(landing: Landing, store: Store) -> DataFrame:
     """Validate every landed response of all six feeds and quarantine the unusable ones."""
     rejects = union_all(feed.rejects(feed.screen(landing.documents(feed.table))) for feed in FEEDS)
-    store.insert_new(QUARANTINE, materialize(rejects), _KEY)
+    store.insert_new(QUARANTINE, materialize(rejects.dropDuplicates(_KEY)), _KEY)
     return store.read(QUARANTINE)

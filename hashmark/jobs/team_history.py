@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hashmark.jobs.quarantine import screen_into
+from hashmark.jobs.quarantine import admit
 from hashmark.operators.history import team_history
 from hashmark.scratch import collect_small
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, sightings
@@ -11,20 +11,21 @@ from hashmark.sources.store import Store
 from hashmark.sources.tables import SIGHTINGS, TEAM_HISTORY
 
 
-def merge_snapshots(store: Store, screened: DataFrame) -> None:
-    """Merge a batch of screened club rosters into the history of the players it mentions.
+def merge_snapshots(store: Store, accepted: DataFrame) -> None:
+    """Merge a batch of accepted club rosters into the history of the players it mentions.
 
     A late snapshot can split a stored version in two, so the sightings behind the versions are
     kept as well, and those players' versions are derived from them anew.
     """
-    seen = store.extend_groups(SIGHTINGS, sightings(club_listings(screened)), ["player_id"])
+    seen = store.extend_groups(SIGHTINGS, sightings(club_listings(accepted)), ["player_id"])
     store.replace(TEAM_HISTORY, team_history(seen), keys=seen.select("player_id"))
 
 
 def load_team_history(landing: Landing, store: Store) -> DataFrame:
     """Merge all landed club rosters into the history, one calendar year of arrivals at a time."""
-    screened = screen_into(store, CLUB_ROSTER_FEED, landing.documents(CLUB_ROSTER_FEED.table))
-    years = collect_small(screened.selectExpr("year(landed_at)").distinct(), "years")
+    payloads = landing.documents(CLUB_ROSTER_FEED.table)
+    accepted = admit(store, CLUB_ROSTER_FEED, payloads, superseded=True)
+    years = collect_small(accepted.selectExpr("year(landed_at)").distinct(), "years")
     for (year,) in sorted(years):
-        merge_snapshots(store, screened.where(f"year(landed_at) = {year}"))
+        merge_snapshots(store, accepted.where(f"year(landed_at) = {year}"))
     return store.read(TEAM_HISTORY)

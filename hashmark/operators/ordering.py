@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hashmark.functions.sql import quote
 from hashmark.operators.joins import join_null_safe
 from hashmark.scratch import materialize
 
@@ -26,7 +27,7 @@ ROWS_PER_WINDOW = 50_000
 Aggregate = tuple[str, str]
 
 _COMBINE = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
+    "sum": "{0} + coalesce({1}, 0)",
     "min": "least({0}, {1})",
     "max": "greatest({0}, {1})",
 }
@@ -51,7 +52,7 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
 
 
 def _within(sliced: DataFrame, by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by, *{SLICE}.intersection(sliced.columns))
+    return Window.partitionBy(*by, SLICE) if SLICE in sliced.columns else Window.partitionBy(*by)
 
 
 def number_rows(
@@ -59,9 +60,9 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, the row's place in its group from 1. ``order`` must leave no ties."""
     sliced = slice_groups(rows, by, order)
-    within = F.row_number().over(_within(sliced, by).orderBy(*order))
-    numbered = _join_carried(sliced.withColumn(name, within), sliced, by, {"_ahead": ("sum", "1")})
-    return numbered.withColumn(name, F.expr(f"{name} + coalesce(_ahead, 0L)")).drop(SLICE, "_ahead")
+    place = F.row_number().over(_within(sliced, by).orderBy(*order)).cast("bigint")
+    numbered = _add_other_slices(sliced.withColumn(name, place), sliced, by, {name: ("sum", "1")})
+    return numbered.drop(SLICE)
 
 
 def rank_rows(
@@ -73,11 +74,10 @@ def rank_rows(
     """
     highest_first = F.desc_nulls_last(value)
     sliced = slice_groups(rows, by, [highest_first, spread_by])
-    within = F.rank().over(_within(sliced, by).orderBy(highest_first))
-    ranked = _join_carried(sliced.withColumn(name, within), sliced, by, {"_ahead": ("sum", "1")})
-    ranked = _join_carried(ranked, sliced, [*by, value], {"_tied": ("sum", "1")})
-    rank = F.expr(f"{name} + coalesce(_ahead, 0L) - coalesce(_tied, 0)")
-    return ranked.withColumn(name, rank).drop(SLICE, "_ahead", "_tied")
+    rank = F.rank().over(_within(sliced, by).orderBy(highest_first)).cast("bigint")
+    # Count all rows of earlier slices, then take away those that merely tie.
+    ahead = _add_other_slices(sliced.withColumn(name, rank), sliced, by, {name: ("sum", "1")})
+    return _add_other_slices(ahead, sliced, [*by, value], {name: ("sum", "-1")}).drop(SLICE)
 
 
 def look_around(
@@ -102,13 +102,8 @@ def look_around(
             {name: F.expr(f"{how}({what})").over(frame) for name, (how, what) in aggregates.items()}
         )
     for aggregates, direction in sides:
-        carried = {f"_carried_{name}": aggregate for name, aggregate in aggregates.items()}
-        combined = {
-            name: F.expr(_COMBINE[how].format(name, f"_carried_{name}"))
-            for name, (how, _) in aggregates.items()
-        }
-        rows = _join_carried(rows, sliced, by, carried, direction)
-        rows = rows.withColumns(combined).drop(*carried)
+        sums = [name for name, (how, _) in aggregates.items() if how == "sum"]
+        rows = _add_other_slices(rows.fillna(0, sums), sliced, by, aggregates, direction)
     return rows
 
 
@@ -116,24 +111,27 @@ def _strictly_preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _join_carried(
+def _add_other_slices(
     rows: DataFrame,
     sliced: DataFrame,
     by: Sequence[str],
     aggregates: Mapping[str, Aggregate],
     direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
-    """Join on each aggregate over the group's slices that precede the row's own."""
+    """Fold into each named column its aggregate over the group's slices before the row's own."""
     if SLICE not in sliced.columns:
-        return rows.selectExpr("*", *[f"NULL AS {name}" for name in aggregates])
-    per_slice = sliced.groupBy(SLICE, *by).agg(
-        *[F.expr(f"{how}({what}) AS {name}") for name, (how, what) in aggregates.items()]
-    )
+        return rows
     frame = _strictly_preceding(Window.partitionBy(*by).orderBy(direction(SLICE)))
-    totals = {name: F.expr(f"{how}({name})").over(frame) for name, (how, _) in aggregates.items()}
+    of_slice, of_earlier, combined = [], [], {}
+    for name, (how, what) in aggregates.items():
+        of_slice.append(F.expr(f"{how}({what}) AS {name}"))
+        of_earlier.append(F.expr(f"{how}({name})").over(frame).alias(f"_earlier_{name}"))
+        combined[name] = F.expr(_COMBINE[how].format(name, f"_earlier_{name}"))
     carried = (
-        per_slice.withColumns({**totals, "_slices": F.count(SLICE).over(frame)})
-        .where("_slices > 0")
-        .drop("_slices")
+        sliced.groupBy(SLICE, *by)
+        .agg(*of_slice)
+        .select(SLICE, *by, *of_earlier, F.count(SLICE).over(frame).alias("_earlier_slices"))
+        .where("_earlier_slices > 0")
     )
-    return join_null_safe(rows, F.broadcast(carried), [SLICE, *by], "left")
+    joined = join_null_safe(rows, F.broadcast(carried), [SLICE, *by], "left")
+    return joined.withColumns(combined).selectExpr(*map(quote, rows.columns))

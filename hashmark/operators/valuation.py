@@ -4,8 +4,7 @@ A league starts k players at a position: starters per team times teams. The next
 the replacement level, and a player's value is the points scored above it. Only those k + 1 rows
 decide anything, so they are picked by a map-side top-k and no position is ever sorted whole.
 
-``by`` names the columns that set valuations apart, such as season and week. Most functions here
-read ``players`` twice, so give them a stored or checkpointed table.
+Most functions here read ``players`` twice, so give them a stored or checkpointed table.
 """
 
 import math
@@ -65,8 +64,9 @@ class Tiering:
 class Basis:
     """What players are compared on, and among whom.
 
-    ``tie_break`` must tell apart players with equal points. ``rounded`` settles the values, for
-    points that are doubles with a few decimals.
+    ``by`` names the columns that set valuations apart, such as season and week. ``tie_break`` must
+    tell apart players with equal points. ``rounded`` rounds the values to six decimals, for points
+    that are doubles.
     """
 
     by: tuple[str, ...] = ()

@@ -32,6 +32,12 @@ class Datasets:
     def screened(self, feed: Feed, **wanted: Collection | None) -> DataFrame:
         return feed.screen(self.landing.documents(feed.table, **wanted))
 
+    def accepted(self, feed: Feed) -> DataFrame:
+        return feed.accepted(self.screened(feed))
+
+    def newest(self, feed: Feed, **wanted: Collection | None) -> DataFrame:
+        return feed.newest(self.screened(feed, **wanted))
+
     @cached_property
     def listings(self) -> DataFrame:
         return rosters.canonical_listings(self.landing.rosters())
@@ -111,8 +117,7 @@ class Datasets:
     @cached_property
     def market_entries(self) -> DataFrame:
         """The entries of the newest accepted page of every market."""
-        feed = adp_feeds.ADP_FEED
-        return adp_feeds.market_entries(feed.newest(self.screened(feed)))
+        return adp_feeds.market_entries(self.newest(adp_feeds.ADP_FEED))
 
     @cached_property
     def adp(self) -> DataFrame:
@@ -124,7 +129,7 @@ class Datasets:
 
     @cached_property
     def club_listings(self) -> DataFrame:
-        return club_rosters.club_listings(self.screened(club_rosters.CLUB_ROSTER_FEED))
+        return club_rosters.club_listings(self.accepted(club_rosters.CLUB_ROSTER_FEED))
 
     @cached_property
     def directory(self) -> DataFrame:
@@ -133,7 +138,7 @@ class Datasets:
     @cached_property
     def projected_stats(self) -> DataFrame:
         """The current projections under the feed's ids, with the nine stats as columns."""
-        entries = projections.current_projections(self.screened(projections.PROJECTION_FEED))
+        entries = projections.projection_entries(self.newest(projections.PROJECTION_FEED))
         return projections.with_stat_columns(entries)
 
     @cached_property
@@ -147,13 +152,13 @@ class Datasets:
 
     @cached_property
     def leagues(self) -> DataFrame:
-        return leagues.current_leagues(self.screened(leagues.LEAGUE_FEED))
+        return leagues.current_leagues(self.accepted(leagues.LEAGUE_FEED))
 
     @cached_property
     def matchup_payloads(self) -> DataFrame:
         """The newest accepted payload of every regular-season week of every known league."""
-        screened = self.screened(leagues.MATCHUP_FEED, week=REGULAR_WEEKS)
-        return leagues.dated_matchups(screened, self.leagues).where("season IS NOT NULL")
+        newest = self.newest(leagues.MATCHUP_FEED, week=REGULAR_WEEKS)
+        return leagues.with_season(newest, self.leagues, REGULAR_WEEKS).where("season IS NOT NULL")
 
     @cached_property
     def rosters(self) -> DataFrame:

@@ -36,7 +36,7 @@ def adp_fuzzy_match(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def adp_movement(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The pre-season's risers and fallers in each market."""
-    accepted = ADP_FEED.accepted(Datasets(spark, landing_dir).screened(ADP_FEED))
+    accepted = Datasets(spark, landing_dir).accepted(ADP_FEED)
     return market.movement(market.quotes(market_entries(accepted)))
 
 

@@ -7,7 +7,7 @@ from hashmark.jobs import ingest
 from hashmark.operators import outlook
 from hashmark.operators.scoring import season_totals
 from hashmark.plans.datasets import Datasets
-from hashmark.sources.projections import PROJECTION_FEED, current_projections, projected_stat_rows
+from hashmark.sources.projections import PROJECTION_FEED, projected_stat_rows, projection_entries
 
 
 def ingest_projections(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def projection_stat_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def projected_season_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Season totals of the feed's own projected points, and the weeks they cover."""
-    weekly = current_projections(Datasets(spark, landing_dir).screened(PROJECTION_FEED))
+    weekly = projection_entries(Datasets(spark, landing_dir).newest(PROJECTION_FEED))
     totals = season_totals(weekly, weeks=("week", "nunique"))
     return totals.withColumn("weeks", F.col("weeks").cast("int"))
 

@@ -27,9 +27,9 @@ def _listings() -> str:
 CLUB_ROSTER_FEED = Feed(table="team_roster_payloads", request=("team",), content=_listings())
 
 
-def club_listings(screened: DataFrame) -> DataFrame:
-    """Every entry of every accepted snapshot, redeliveries included. Empty ids are null."""
-    return numbered_entries(CLUB_ROSTER_FEED.accepted(screened), ["seq", "team"]).selectExpr(
+def club_listings(accepted: DataFrame) -> DataFrame:
+    """One row per entry of accepted snapshots. Empty ids are null."""
+    return numbered_entries(accepted, ["seq", "team"]).selectExpr(
         "seq",
         "entry_no",
         "nullif(entry.player_id, '') AS player_id",

@@ -1,8 +1,9 @@
 """The league host's feeds: league settings, league users and weekly matchups."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.functions import json_text
 from hashmark.functions.sql import decimal_number, last_wins_map, let, whole_number
@@ -81,10 +82,9 @@ USER_FEED = Feed("league_user_payloads", ("league_id",), _LIST_OF_OBJECTS)
 MATCHUP_FEED = Feed("matchup_payloads", ("league_id", "week"), _LIST_OF_OBJECTS)
 
 
-def current_leagues(screened: DataFrame) -> DataFrame:
+def current_leagues(accepted: DataFrame) -> DataFrame:
     """One row per league, as its newest accepted payload names and describes it."""
-    described = LEAGUE_FEED.accepted(screened).select("content.*", "seq")
-    return latest_per_key(described, ["league_id"])
+    return latest_per_key(accepted.select("content.*", "seq"), ["league_id"])
 
 
 def listed_objects(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -102,10 +102,15 @@ def league_teams(user_lists: DataFrame) -> DataFrame:
     return with_open_fields(users, open_paths(users, {path for _, path in USER_FIELDS.values()}))
 
 
-def dated_matchups(screened: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Each league-week's newest accepted payload with the league's ``season``, null if unknown."""
-    seasons = leagues.select("league_id", "season")
-    return MATCHUP_FEED.newest(screened).join(seasons, "league_id", "left")
+def with_season(payloads: DataFrame, leagues: DataFrame, weeks: Collection[int]) -> DataFrame:
+    """Add the league's ``season``, null if unknown, to matchup payloads of the given weeks.
+
+    The leagues are repeated for each week. Payloads that were just shuffled by league and week,
+    and are a hundred times larger, can then stay where they are.
+    """
+    week = F.explode(F.lit(sorted(set(weeks))).cast(f"array<{dict(payloads.dtypes)['week']}>"))
+    seasons = leagues.select("league_id", "season", week.alias("week"))
+    return payloads.join(seasons, ["league_id", "week"], "left")
 
 
 def _typed_teams(lists: Sequence[str]) -> str:

@@ -52,8 +52,8 @@ class Feed:
 
     def accepted(self, screened: DataFrame) -> DataFrame:
         """Every accepted delivery, redeliveries included."""
-        usable = screened.where("content IS NOT NULL")
-        return conform_types(usable.select("seq", *self.request, "content"))
+        usable = screened.where("content IS NOT NULL").drop("reason", "payload")
+        return conform_types(usable)
 
     def snapshots(self, screened: DataFrame) -> DataFrame:
         """Every accepted payload once, superseded ones too."""
@@ -63,21 +63,18 @@ class Feed:
         """The newest accepted payload of each request. A later failure changes nothing."""
         return latest_per_key(self.accepted(screened), self.request)
 
+    def worth_keeping(self, screened: DataFrame, *, superseded: bool = False) -> DataFrame:
+        """Each reject once together with ``newest``, or with ``snapshots``, from one shuffle."""
+        stands_alone = "seq" if superseded else "if(content IS NULL, seq, NULL)"
+        keyed = screened.selectExpr("*", f"{stands_alone} AS own_seq")
+        return latest_per_key(keyed, [*self.request, "own_seq"]).drop("own_seq")
+
     def rejects(self, screened: DataFrame) -> DataFrame:
-        """Every rejected payload once, in the layout of the quarantine table."""
-        request = ", ".join(f"'{name}', string({name})" for name in self.request)
-        return (
-            screened.where("content IS NULL")
-            .selectExpr(
-                f"'{self.table}' AS feed",
-                "seq",
-                "landed_at",
-                f"map({request}) AS request",
-                "payload",
-                "reason",
-            )
-            .dropDuplicates(["seq"])
-        )
+        """The rejected deliveries, in the layout of the quarantine table."""
+        keys = ", ".join(f"'{name}', string({name})" for name in self.request)
+        feed, request = f"'{self.table}' AS feed", f"map({keys}) AS request"
+        unusable = screened.where("content IS NULL")
+        return unusable.selectExpr(feed, "seq", "landed_at", request, "payload", "reason")
 
 
 def numbered_entries(

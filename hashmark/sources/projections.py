@@ -76,11 +76,6 @@ def projection_entries(
     )
 
 
-def current_projections(screened: DataFrame) -> DataFrame:
-    """The entries of the newest accepted version of every page."""
-    return projection_entries(PROJECTION_FEED.newest(screened))
-
-
 def projected_stat_rows(screened: DataFrame) -> DataFrame:
     """One row per entry and stat of every accepted payload, whatever keys the groups hold.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hashmark.jobs.quarantine import screen_into
+from hashmark.jobs.quarantine import admit
 from hashmark.operators.market import quotes, shift_alerts
 from hashmark.scratch import materialize
 from hashmark.sources.adp_feeds import ADP_FEED, market_entries
@@ -20,7 +20,7 @@ def maintain_adp_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        accepted = ADP_FEED.accepted(screen_into(store, ADP_FEED, batch, quarantine_of(ADP_ALERTS)))
+        accepted = admit(store, ADP_FEED, batch, quarantine_of(ADP_ALERTS), superseded=True)
         quoted = materialize(quotes(market_entries(accepted)))
         if markets := store.insert_new(ADP_QUOTES, quoted, ["seq", "full_name"]):
             alerts = shift_alerts(store.read_partitions(ADP_QUOTES, markets))

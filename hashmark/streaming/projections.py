@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.ingest import load_crosswalk
-from hashmark.jobs.quarantine import screen_into
+from hashmark.jobs.quarantine import admit
 from hashmark.operators.boards import start_sit_view, weekly_boards
 from hashmark.operators.outlook import against_actuals, by_host_id, score_projections
 from hashmark.operators.scoring import weekly_points
@@ -31,17 +31,13 @@ from hashmark.threads import side_by_side
 _PAGE = list(PROJECTION_FEED.request)
 
 
-def _newest_pages(store: Store, payloads: DataFrame, maintained: Table) -> DataFrame:
-    screened = screen_into(store, PROJECTION_FEED, payloads, quarantine_of(maintained))
-    return PROJECTION_FEED.newest(screened)
-
-
 def _merge_pages(
     store: Store, table: Table, pages: DataFrame, entries: DataFrame
 ) -> list[Partition]:
     """Upsert parsed pages whole, so that a revision also removes the players it no longer lists."""
-    packed = F.expr(f"collect_list(struct(* EXCEPT ({', '.join(_PAGE)}))) AS entries")
-    parsed = pages.drop("content").join(entries.groupBy(*_PAGE).agg(packed), _PAGE, "left")
+    listed = entries.selectExpr(*_PAGE, f"struct(* EXCEPT ({', '.join(_PAGE)})) AS entry")
+    by_page = union_all([pages.drop("content"), listed]).groupBy(*_PAGE)
+    parsed = by_page.agg(F.expr("max(seq) AS seq"), F.expr("collect_list(entry) AS entries"))
     return store.upsert(table, materialize(parsed), _PAGE)
 
 
@@ -55,7 +51,7 @@ def maintain_weekly_boards(
     """Keep each week's best 150 in ``weekly_board``, redoing only the weeks a batch touches."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        pages = _newest_pages(store, batch, WEEKLY_BOARD)
+        pages = admit(store, PROJECTION_FEED, batch, quarantine_of(WEEKLY_BOARD))
         entries = projection_entries(pages).drop("stats")
         if weeks := _merge_pages(store, BOARD_PAGES, pages, entries):
             boards = weekly_boards(_stored_entries(store, BOARD_PAGES, weeks), teams, BOARD_LENGTH)
@@ -82,7 +78,7 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
 
     def merge_pages(batch: DataFrame) -> list[Partition]:
         new_pages = batch.where("page IS NOT NULL").select("page.*")
-        pages = _newest_pages(store, new_pages, PROJECTION_VS_ACTUAL)
+        pages = admit(store, PROJECTION_FEED, new_pages, quarantine_of(PROJECTION_VS_ACTUAL))
         entries = score_projections(with_stat_columns(projection_entries(pages)))
         return _merge_pages(store, COMPARED_PAGES, pages, entries)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hashmark.jobs.quarantine import screen_into
+from hashmark.jobs.quarantine import admit
 from hashmark.operators.matchups import MATCHUP, score_updates, scoreboard
 from hashmark.scratch import materialize
 from hashmark.sources.leagues import MATCHUP_FEED, matchup_teams
@@ -20,8 +20,7 @@ def maintain_scoreboard(inbox: Inbox, store: Store) -> StreamingQuery:
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        screened = screen_into(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD))
-        polls = MATCHUP_FEED.snapshots(screened)
+        polls = admit(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD), superseded=True)
         entries = matchup_teams(polls, keep=["league_id", "week", "seq"], lists=[])
         updates = store.extend_groups(MATCHUP_UPDATES, materialize(score_updates(entries)), MATCHUP)
         store.replace(SCOREBOARD, scoreboard(updates), keys=updates.select(*MATCHUP))

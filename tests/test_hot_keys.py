@@ -27,6 +27,13 @@ def skewed(frame):
     return frame("key string, seq long, value int", *rows)
 
 
+@pytest.fixture(params=["sliced", "whole"])
+def either_way(request):
+    """Runs a test with its groups cut into slices, and again with them left whole."""
+    if request.param == "sliced":
+        request.getfixturevalue("many_slices")
+
+
 def test_a_large_group_is_cut_into_slices_of_like_size(skewed, many_slices):
     sizes = values_by(slice_groups(skewed, ["key"], ["seq"]).groupBy(SLICE).count(), SLICE, "count")
     assert len(sizes) == 8 and max(sizes.values()) < 100
@@ -36,18 +43,18 @@ def test_small_groups_are_left_to_plain_windows(skewed):
     assert slice_groups(skewed, ["key"], ["seq"]) is skewed
 
 
-def test_sliced_row_numbers_equal_a_plain_window(skewed, many_slices):
+def test_row_numbers_equal_a_plain_window(skewed, either_way):
     order = [F.desc_nulls_last("value"), "seq"]
     plain = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     assert rows_of(number_rows(skewed, ["key"], order, "n")) == rows_of(plain)
 
 
-def test_sliced_ranks_share_ties_across_slices(skewed, many_slices):
+def test_ranks_share_ties_even_across_slices(skewed, either_way):
     plain = skewed.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY value DESC)")
     assert rows_of(rank_rows(skewed, ["key"], "value", "n", spread_by="seq")) == rows_of(plain)
 
 
-def test_sliced_neighbours_equal_plain_windows(skewed, many_slices):
+def test_looking_around_equals_plain_windows(skewed, either_way):
     around = look_around(
         slice_groups(skewed, ["key"], ["seq"]),
         ["key"],
@@ -66,7 +73,7 @@ def test_sliced_neighbours_equal_plain_windows(skewed, many_slices):
     )
 
 
-def test_a_history_is_the_same_when_its_runs_span_slices(frame, many_slices):
+def test_a_history_is_the_same_when_its_runs_span_slices(frame, either_way):
     clubs = "A" * 40 + "B" + "A" * 30 + "C" * 29
     rows = [("p", seq, club, None) for seq, club in enumerate(clubs)]
     seen = frame("player_id string, seq long, team string, pos string", *rows)

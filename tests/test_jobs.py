@@ -264,7 +264,7 @@ def test_a_late_snapshot_splits_a_version_and_a_repeated_batch_changes_nothing(l
     land(landing.root, team_roster_payloads=[club(1, "AAA"), club(2, "BBB"), club(3, "AAA")])
     screened = CLUB_ROSTER_FEED.screen(landing.read(CLUB_ROSTER_FEED.table))
     for batch in ("seq != 2", "seq = 2", "seq = 2"):
-        merge_snapshots(store, screened.where(batch))
+        merge_snapshots(store, CLUB_ROSTER_FEED.accepted(screened).where(batch))
     history = rows_of(
         store.read_in_full(tables.TEAM_HISTORY), "from_seq", "to_seq", "team", "sightings"
     )

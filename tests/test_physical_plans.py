@@ -44,6 +44,13 @@ def test_a_payload_is_validated_once_and_superseded_ones_are_dropped_before_the_
     assert plan.count("parseJson") == 1 and "partial_max_by(content" in plan
 
 
+def test_payloads_are_shuffled_once_even_if_leagues_are_too_many_to_broadcast(data):
+    with settings(data.landing.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(data.rosters)
+    # One shuffle picks the newest payloads, and two bring the leagues to them.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 @pytest.mark.parametrize(
     "name", ["lineup_points", "weekly_vor", "projections_rescored", "adp_movement"]
 )
