@@ -17,11 +17,12 @@ from hashmark.operators.boards import exclude_positions
 from hashmark.operators.league_values import (
     STARTING_SLOTS,
     for_each_league,
+    format_positions,
     league_formats,
-    shortlists,
     value_formats,
 )
 from hashmark.operators.market import consensus
+from hashmark.operators.shortlists import shortlists
 from hashmark.scratch import materialize
 
 _PLAYER_COLUMNS = ["format", "season", "player_id", "position", "adp", "fantasy_pts_season", "vor"]
@@ -89,20 +90,18 @@ def draft_plans(leagues: DataFrame, stat_sums: DataFrame, adp: DataFrame) -> Dat
     formats = league_formats(leagues.where("teams > 0"))
     picks = formats.selectExpr(f"greatest(max({STARTING_SLOTS}), 1)").first()[0]
     players = materialize(_with_last_pick(exclude_positions(stat_sums), adp, picks))
-    position = ["format", "position"]
-    levels = value_formats(formats, players).where("pool_rank = 1").select(
-        *position, "replacement_pts"
-    )
+    positions = format_positions(formats, players).where("starters > 0")
+    leaders = value_formats(positions, players).where("pool_rank = 1")
+    levels = leaders.select("format", "position", "replacement_pts")
 
     # Nobody is worth a pick if enough better players at the position last at least as long.
     enough_later = """max(if(pool_rank = starters, fantasy_pts_season, NULL))
         OVER (PARTITION BY format, position ORDER BY last_pick DESC)"""
     candidates = (
-        shortlists(formats, players, "array_max(map_values(lineup))", strata=("last_pick",))
-        .where("pool_rank <= starters")
+        shortlists(positions.selectExpr("*", "starters AS depth"), players, strata=("last_pick",))
         .withColumn("bar", F.expr(enough_later))
         .where("bar IS NULL OR fantasy_pts_season >= bar")
-        .join(levels, position)
+        .join(levels, ["format", "position"])
         .withColumn("vor", F.expr("double(fantasy_pts_season) - replacement_pts"))
         .select(*_PLAYER_COLUMNS, "teams", "starters", "last_pick")
     )

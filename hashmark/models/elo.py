@@ -1,7 +1,7 @@
 """Elo ratings of fantasy teams."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # The starting rating, the most a game can move it, and the gap that means ten-to-one odds.
@@ -9,27 +9,30 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 SCALE = 400.0
 
-_SCHEMA = "league_id string, week tinyint, roster_id int, rating_before double, rating_after double"
+_COLUMNS = {
+    "league_id": "string",
+    "week": "tinyint",
+    "roster_id": "int",
+    "rating_before": "double",
+    "rating_after": "double",
+}
 
 
-def _rate_league(games: pd.DataFrame) -> pd.DataFrame:
-    roster_ids, sides = np.unique(games[["roster_a", "roster_b"]].to_numpy(), return_inverse=True)
-    sides, weeks, results = sides.reshape(-1, 2), games.week.to_numpy(), games.result.to_numpy()
+def _rate_league(games: pa.Table) -> pa.Table:
+    roster_ids, sides = np.unique([games["roster_a"], games["roster_b"]], return_inverse=True)
+    sides, weeks, results = sides.reshape(2, -1), np.array(games["week"]), np.array(games["result"])
     ratings = np.full(len(roster_ids), INITIAL_RATING)
     history = []
     for week in np.unique(weeks):
-        a, b = sides[weeks == week].T
+        a, b = sides[:, weeks == week]
         expected = 1 / (1 + 10 ** ((ratings[b] - ratings[a]) / SCALE))
         gain = K_FACTOR * (results[weeks == week] - expected)
         after = ratings + np.bincount(a, gain, len(ratings)) - np.bincount(b, gain, len(ratings))
-        active = np.union1d(a, b)
-        history.append(
-            (np.full(len(active), week), roster_ids[active], ratings[active], after[active])
-        )
+        teams = np.union1d(a, b)
+        history.append((np.full(len(teams), week), roster_ids[teams], ratings[teams], after[teams]))
         ratings = after
-    names = ("week", "roster_id", "rating_before", "rating_after")
-    columns = dict(zip(names, map(np.concatenate, zip(*history))))
-    return pd.DataFrame({"league_id": games.league_id.iloc[0], **columns})
+    columns = [np.concatenate(column) for column in zip(*history)]
+    return pa.table([pa.repeat(games["league_id"][0], len(columns[0])), *columns], list(_COLUMNS))
 
 
 def power_ratings(played: DataFrame) -> DataFrame:
@@ -45,4 +48,5 @@ def power_ratings(played: DataFrame) -> DataFrame:
         "b.roster_id AS roster_b",
         "(signum(a.score - b.score) + 1) / 2 AS result",
     )
-    return results.groupBy("league_id").applyInPandas(_rate_league, _SCHEMA)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+    return results.groupBy("league_id").applyInArrow(_rate_league, schema)

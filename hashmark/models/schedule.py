@@ -6,7 +6,7 @@ well-conditioned linear system over the clubs, which conjugate gradients solve i
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ PENALTY = 4.0
 RESIDUAL_TOLERANCE = 1e-9
 MAX_STEPS = 1000
 
-# A group with more player-opponent pairs than this is solved across the cluster, not in a task.
-PAIRS_PER_TASK = 500_000
+# This many player-opponent pairs take about 100 MB. A larger group is solved across the cluster.
+PAIRS_PER_TASK = 2_000_000
 
 GROUP = ["season", "position"]
 PLAYER, CLUB = [*GROUP, "player_id"], [*GROUP, "opponent_team"]
@@ -44,12 +44,12 @@ def adjusted_ratings(
     )
     centred = pairs.join(F.broadcast(groups), GROUP).selectExpr("*", "total - n * mean AS excess")
 
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
+    def solve(group: pa.Table) -> pa.Table:
         return _solve_in_task(group, penalty)
 
     schema = "season smallint, position string, opponent_team string, effect double"
     small = centred.where("NOT large").select(*PLAYER, "opponent_team", "n", "excess")
-    effects = small.groupBy(*GROUP).applyInPandas(solve, schema)
+    effects = small.groupBy(*GROUP).applyInArrow(solve, schema)
     if not groups.where("large").isEmpty():
         effects = effects.unionByName(_solve_across_cluster(centred.where("large"), penalty))
 
@@ -66,11 +66,16 @@ def adjusted_ratings(
     )
 
 
-def _solve_in_task(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
+def _numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Each id's place among the distinct ids, and those ids."""
+    encoded = ids.combine_chunks().dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary
+
+
+def _solve_in_task(pairs: pa.Table, penalty: float) -> pa.Table:
     """The opponents' effects of one group."""
-    player = pd.factorize(pairs.player_id)[0]
-    club, clubs = pd.factorize(pairs.opponent_team)
-    n, excess = pairs.n.to_numpy(float), pairs.excess.to_numpy()
+    (player, _), (club, clubs) = _numbered(pairs["player_id"]), _numbered(pairs["opponent_team"])
+    n, excess = pairs["n"].to_numpy(), pairs["excess"].to_numpy()
     player_weight, club_weight = np.bincount(player, n) + penalty, np.bincount(club, n) + penalty
 
     def unexplained(amounts: np.ndarray) -> np.ndarray:
@@ -89,7 +94,8 @@ def _solve_in_task(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
         effect, residual = effect + length * direction, residual - length * image
     else:
         raise RuntimeError(f"Opponent effects did not converge in {MAX_STEPS} steps")
-    return pd.DataFrame({**pairs[GROUP].iloc[0], "opponent_team": clubs, "effect": effect})
+    group = {name: pa.repeat(pairs[name][0], len(clubs)) for name in GROUP}
+    return pa.table({**group, "opponent_team": clubs, "effect": effect})
 
 
 def _absorbed(pairs: DataFrame, amounts: DataFrame, penalty: float) -> DataFrame:

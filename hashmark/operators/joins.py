@@ -26,7 +26,7 @@ def lookup(
     *,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join rows that may pile up on one key to a table with one row per key.
+    """Join rows that may pile up on one key to a table with only a few rows per key.
 
     Spark broadcasts the dimension if it measures it to be small, and otherwise splits the hot
     partitions of the facts. It splits only when both sides come straight from a shuffle, which a
@@ -46,7 +46,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join on keys with few values: ``many`` is dealt out, ``few`` goes to every share."""
+    """Null-safe inner join on keys with few values.
+
+    ``many`` is dealt out into shares by ``spread_by``, and ``few`` goes to every share.
+    """
     dealt = many.withColumn("_salt", F.expr(f"pmod(hash({quote(spread_by)}), {SALTS})"))
     copied = few.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(dealt, copied, [*keys, "_salt"], "inner").drop("_salt")

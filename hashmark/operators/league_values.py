@@ -7,15 +7,15 @@ rule set scores only the players who could possibly lead their position under it
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.points import points_under, season_points
 from hashmark.operators.boards import PLAYER_COLUMNS, exclude_positions, value_order
-from hashmark.operators.joins import lookup, salted_join
+from hashmark.operators.joins import lookup
 from hashmark.operators.ordering import number_rows
-from hashmark.operators.picking import latest_per_key, top_per_group
-from hashmark.operators.valuation import Basis, best_at_position, value_shortlist
+from hashmark.operators.picking import top_per_group
+from hashmark.operators.shortlists import shortlists
+from hashmark.operators.valuation import Basis, value_shortlist
 from hashmark.rules import BOARD_LENGTH, STATS
 from hashmark.scratch import materialize
 
@@ -62,82 +62,29 @@ def league_formats(leagues: DataFrame) -> DataFrame:
     return known.where(_SCORES_ANYTHING)
 
 
-def _contenders(
-    stat_sums: DataFrame, rule_sets: DataFrame, max_depth: int, strata: tuple[str, ...]
-) -> DataFrame:
-    """Per family of rule sets, the players who may be among a position's best ``depth``.
-
-    A family's lowest and highest weights bound each player's points under all its rule sets. If
-    ``depth`` players are sure to score more than a player possibly can, that player is out.
-    """
-    ranges = [
-        F.expr(f"array(min(weights.{stat}), max(weights.{stat})) AS {stat}_range") for stat in STATS
-    ]
-    families = rule_sets.groupBy("season", "family").agg(F.expr("max(depth) AS depth"), *ranges)
-
-    def bound(extreme: str) -> Column:
-        terms = [f"{extreme}({s} * {s}_range[0], {s} * {s}_range[1])" for s in STATS]
-        return season_points(F.expr(" + ".join(terms)))
-
-    # A family is a pattern of nine signs, so a season has at most 3 ** 9 of them.
-    bounded = stat_sums.join(F.broadcast(families), "season").select(
-        *stat_sums.columns,
-        "family",
-        "depth",
-        bound("least").alias("sure_pts"),
-        bound("greatest").alias("possible_pts"),
-    )
-    basis = Basis(by=("season", "family", *strata), points="sure_pts")
-    surest = best_at_position(bounded, basis, max_depth).where("pool_rank <= depth")
-    bars = latest_per_key(surest, basis.group, ["pool_rank"]).selectExpr(
-        *basis.group, "sure_pts AS bar", "player_id AS bar_id"
-    )
-    return (
-        lookup(bounded, bars, basis.group, "inner", null_safe=True)
-        .where("possible_pts > bar OR (possible_pts = bar AND player_id <= bar_id)")
-        .select(*stat_sums.columns, "family")
-    )
-
+def format_positions(formats: DataFrame, players: DataFrame, board_length: int = 0) -> DataFrame:
+    """One row per format and position that it starts, with ``starters`` and league-wide ``slots``.
 
-def shortlists(
-    formats: DataFrame, stat_sums: DataFrame, depth: str, strata: tuple[str, ...] = ()
-) -> DataFrame:
-    """Per ``format``, the best players of each position by ``pool_rank``, with its ``starters``.
-
-    ``formats`` comes from ``league_formats`` and ``stat_sums`` has season stat sums and positions.
-    ``depth`` is SQL over a league's settings for the number of players wanted. ``strata`` are
-    further columns of ``stat_sums`` within whose values players are ranked separately.
+    Players at other positions have no value and rank last. Their positions are listed only for a
+    format whose own positions have too few players to fill a board.
     """
-    distinct = formats.drop("league_id").dropDuplicates(["format"]).withColumn(
-        "depth", F.expr(depth)
-    )
-    max_depth = formats.selectExpr(f"greatest(max({depth}), 1)").first()[0]
-    signs = ", ".join(f"int(signum(weights.{stat})) + 1" for stat in STATS)
-    rule_sets = (
-        formats.groupBy("rule_set", "season", "weights")
-        .agg(F.expr(f"max({depth}) AS depth"))
-        .withColumn("family", F.expr(f"int(concat({signs}))"))
-    )
-    contenders = _contenders(stat_sums, rule_sets, max_depth, strata)
-    scored = (
-        salted_join(rule_sets, contenders, ["season", "family"], "rule_set")
-        .withColumn("fantasy_pts_season", season_points(points_under("weights")))
-        .drop("season", "family", "weights", "depth", *STATS)
-    )
-    return (
-        best_at_position(scored, Basis(by=("rule_set", *strata)), max_depth)
-        .join(distinct.drop("weights"), "rule_set")
-        .where("pool_rank <= depth")
-        .selectExpr("* EXCEPT (rule_set, depth, lineup)", "lineup[position] AS starters")
+    pools = players.groupBy("season", "position").count()
+    distinct = formats.drop("league_id").dropDuplicates(["format"])
+    valued = "sum(if(starters IS NULL, 0, count)) OVER (PARTITION BY format) AS valued"
+    slots = "nvl2(starters, greatest(bigint(starters) * teams, 0), NULL) AS slots"
+    return materialize(
+        lookup(distinct, pools, ["season"], "inner")
+        .selectExpr("* EXCEPT (lineup)", "lineup[position] AS starters")
+        .selectExpr("*", valued)
+        .where(f"starters IS NOT NULL OR valued < {board_length}")
+        .selectExpr("* EXCEPT (count, valued)", slots)
     )
 
 
-def value_formats(formats: DataFrame, stat_sums: DataFrame, depth: int = 1) -> DataFrame:
-    """Per ``format``, each position's valued players: to replacement, and ``depth`` at least."""
-    needed = f"greatest({depth}, bigint(teams) * array_max(map_values(lineup)) + 1)"
-    slots = "nvl2(starters, greatest(bigint(starters) * teams, 0), NULL) AS slots"
-    best = shortlists(formats, stat_sums, needed).selectExpr("*", slots)
-    return value_shortlist(best, Basis(by=("format",)))
+def value_formats(positions: DataFrame, players: DataFrame, depth: int = 1) -> DataFrame:
+    """Value the players of ``format_positions`` down to replacement, and ``depth`` at least."""
+    wanted = positions.selectExpr("*", f"greatest({depth}, slots + 1) AS depth")
+    return value_shortlist(shortlists(wanted, players), Basis(by=("format",)))
 
 
 def for_each_league(leagues: DataFrame, results: DataFrame) -> DataFrame:
@@ -156,8 +103,8 @@ def league_draft_boards(
     leagues: DataFrame, stat_sums: DataFrame, length: int = BOARD_LENGTH
 ) -> DataFrame:
     """Every league's own draft board, by tier, then value, then points."""
-    formats = league_formats(leagues)
-    valued = value_formats(formats, exclude_positions(stat_sums), depth=length)
+    formats, players = league_formats(leagues), exclude_positions(stat_sums)
+    valued = value_formats(format_positions(formats, players, length), players, length)
     order = value_order(F.desc("fantasy_pts_season"), "player_id")
     boards = top_per_group(valued, ["format"], order, length, "board_rank").select(
         "format", "board_rank", *PLAYER_COLUMNS
@@ -173,8 +120,8 @@ def auction_values(
     Every starting slot costs at least 1. The rest of the teams' budgets is shared out among these
     players in proportion to their value.
     """
-    formats = league_formats(leagues)
-    valued = value_formats(formats, exclude_positions(stat_sums)).where("vor > 0")
+    formats, players = league_formats(leagues), exclude_positions(stat_sums)
+    valued = value_formats(format_positions(formats, players), players).where("vor > 0")
     shares = valued.selectExpr("*", "vor / sum(vor) OVER (PARTITION BY format) AS share")
     columns = ["season", "player_id", "position", "vor"]
     surplus = f"greatest(bigint(teams) * {budget} - {STARTING_SLOTS}, 0) AS surplus"

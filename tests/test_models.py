@@ -14,7 +14,6 @@ from hashmark.models.regression import fit_linear, fit_logistic
 from hashmark.models.schedule import adjusted_ratings
 from hashmark.models.tiers import natural_tiers
 from hashmark.models.value_curve import value_curve
-from hashmark.operators.league_values import league_draft_boards
 from hashmark.rules import STATS
 from tests.support import brute_force
 from tests.support.frames import rows_of
@@ -115,24 +114,6 @@ def test_regressions_accept_no_rows_and_a_constant_feature(frame):
     assert fit_logistic(one, ["x"], "y", 1.0).tolist() == [pytest.approx(0.5212984, abs=1e-6)]
 
 
-def test_league_boards_are_exact_although_most_players_are_pruned(frame, draw):
-    def stats() -> list[float]:
-        return [float(draw.randrange(3))] * 5 + [float(draw.randrange(-1, 4)) for _ in range(4)]
-
-    players = [
-        (2024, f"p{n:03}", draw.choice(["QB", "RB", "K", None]), *stats()) for n in range(900)
-    ]
-    leagues = [
-        (f"l{n}", 2024, {stat: draw.choice([1.0, 1.1] * 6 + [0, -2]) for stat in STATS}, 2, lineup)
-        for n, lineup in enumerate([{"QB": 1, "RB": 4}, {"K": 0}, {}] * 4)
-    ]
-    stat_sums, settings = frame(STAT_SUMS, *players), frame(LEAGUES, *leagues)
-    unpruned = league_draft_boards(
-        settings, stat_sums, length=len(players)
-    ).where("board_rank <= 6")
-    assert rows_of(league_draft_boards(settings, stat_sums, length=6)) == rows_of(unpruned)
-
-
 def test_draft_plans_match_a_search_of_every_legal_sequence(frame, draw):
     lineup, teams = {"QB": 1, "RB": 2}, 3
     position = {f"p{n}": "QB" if n % 3 == 0 else "RB" for n in range(14)}

@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from hashmark.functions.points import points_under, season_points
+from hashmark.operators.shortlists import shortlists
 from hashmark.operators.valuation import (
     Basis,
     Tiering,
@@ -9,6 +11,7 @@ from hashmark.operators.valuation import (
     starter_pool,
     value_over_replacement,
 )
+from hashmark.rules import STATS
 from tests.support.frames import rows_of, values_by
 
 TOTALS = "player_id string, position string, fantasy_pts_season double"
@@ -108,3 +111,33 @@ def test_valuation_within_any_scope_ignores_partitioning_and_keeps_every_row(fra
         assert group.sort_values(
             ["vor", "tier"], ascending=[False, True]
         ).tier.is_monotonic_increasing
+
+
+@pytest.mark.parametrize("rule_sets", [5, 60], ids=["bar only", "bar and rivals"])
+def test_shortlists_equal_scoring_every_player_under_every_rule_set(frame, rule_sets):
+    draw, stats = random.Random(4), ", ".join(f"{stat} double" for stat in STATS)
+
+    def stat_line() -> list[float]:
+        return [float(draw.randrange(4))] * 5 + [float(draw.randrange(-1, 4)) for _ in range(4)]
+
+    def weights() -> dict[str, float]:
+        return {stat: draw.choice([1.0, 1.1, 3.0] * 9 + [0, -2]) for stat in STATS}
+
+    players = frame(
+        f"season int, player_id string, position string, {stats}",
+        *[(2024, f"p{n:03}", draw.choice(["QB", None]), *stat_line()) for n in range(600)],
+        *[(2024, f"k{n:03}", "K", *[0.0] * 9) for n in range(50)],
+    )
+    rules = frame(
+        f"rule_set int, season int, weights struct<{stats}>",
+        *[(number, 2024, weights()) for number in range(rule_sets)],
+    )
+    wanted = rules.selectExpr("*", "stack(3, 'QB', 8, 'K', 3, NULL, 5) AS (position, depth)")
+    everyone = wanted.join(players.withColumnRenamed("position", "plays"), "season").select(
+        "*", season_points(points_under("weights")).alias("pts")
+    )
+    rank = "row_number() OVER (PARTITION BY rule_set, position ORDER BY pts DESC, player_id)"
+    ranked = everyone.where("position <=> plays").selectExpr("*", f"{rank} AS pool_rank")
+    columns = ("rule_set", "position", "pool_rank", "player_id")
+    expected = rows_of(ranked.where("pool_rank <= depth"), *columns)
+    assert rows_of(shortlists(wanted, players), *columns) == expected
