@@ -54,6 +54,11 @@ def members(value: str) -> str:
     return f"try_cast({value} AS map<string, variant>)"
 
 
+def keys_of(value: str) -> str:
+    """The keys of an object."""
+    return f"map_keys(try_cast({value} AS map<string, {_ANY_OBJECT}>))"
+
+
 def elements(value: str) -> str:
     """An array as an array of variants."""
     return f"try_cast({value} AS array<variant>)"

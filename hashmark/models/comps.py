@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.sql import literal
 from hashmark.operators.identity import attach_position
 from hashmark.operators.joins import lookup
 from hashmark.operators.picking import top_per_group
@@ -33,7 +34,8 @@ _COMP_SCHEMA = (
 
 def stat_profiles(weekly: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per player-season at a starting position, the points per game from each of the nine stats."""
-    parts = [f"avg(coalesce({stat}, 0)) * {weight}D + 0D" for stat, weight in HALF_PPR.items()]
+    # Adding zero turns -0.0 into 0.0, so that equal profiles look alike.
+    parts = [f"avg(coalesce({stat}, 0)) * {literal(w)} + 0D" for stat, w in HALF_PPR.items()]
     seasons = weekly.where("player_id IS NOT NULL").groupBy(*SEASON)
     profiles = seasons.agg(F.expr(f"array({', '.join(parts)}) AS profile"))
     return restrict(attach_position(profiles, crosswalk), position=STARTING_POSITIONS)
@@ -65,6 +67,7 @@ def _nearest_in_cell(queries: pd.DataFrame, cell: pd.DataFrame, *, count: int) -
 
 
 def _search(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    # New aliases keep the two sides apart when both derive from the same table.
     cells = points.selectExpr(*[f"{name} AS {name}" for name in ("cell", *SEASON, "profile")])
     both = queries.groupBy("cell").cogroup(cells.groupBy("cell"))
     return both.applyInPandas(partial(_nearest_in_cell, count=count), _COMP_SCHEMA)

@@ -24,7 +24,7 @@ MAX_STEPS = 1000
 PAIRS_PER_TASK = 2_000_000
 
 GROUP = ["season", "position"]
-PLAYER, CLUB = [*GROUP, "player_id"], [*GROUP, "opponent_team"]
+PLAYER, CLUB = ["player_id", *GROUP], ["opponent_team", *GROUP]
 
 
 def adjusted_ratings(

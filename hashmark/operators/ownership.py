@@ -20,7 +20,7 @@ _LEAGUE_WEEK = ("league_id", "season", "week")
 
 
 def _union(ids: Column) -> Column:
-    """Aggregate arrays into their distinct elements. Only for rows that came in one payload."""
+    """Aggregate arrays into their distinct elements. Only for the rows of one league."""
     return F.array_distinct(F.flatten(F.collect_list(ids)))
 
 

@@ -2,7 +2,8 @@
 WITH priced AS (
     SELECT *, vor / nullif(adp, 0) AS value_vs_adp
     FROM draftable_players
-    LEFT JOIN (SELECT season, player_id, adp FROM ingest_adp WHERE source = 'grouped' AND teams = 12)
+    LEFT JOIN (SELECT season, player_id, adp FROM ingest_adp WHERE source = 'grouped'
+        AND teams = 12)
     USING (season, player_id)
 )
 SELECT season,

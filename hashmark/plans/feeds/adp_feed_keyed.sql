@@ -9,7 +9,8 @@ WITH payloads AS (
                 THEN e ->> '$.adp' END AS quoted
     FROM payloads,
          unnest(CASE WHEN json_type(doc, '$.players') = 'OBJECT'
-                     THEN json_extract(doc, '$.players.*') ELSE json_extract(doc, '$.overall[*]') END)
+                     THEN json_extract(doc, '$.players.*')
+                         ELSE json_extract(doc, '$.overall[*]') END)
              WITH ORDINALITY AS records(e, entry_no)
 )
 SELECT * EXCLUDE (quoted), TRY_CAST(regexp_extract(quoted, '^[-+.0-9eE]+$') AS DOUBLE) AS adp

@@ -5,7 +5,8 @@ WITH files AS (
 ), shaped AS (
     SELECT file_id, season, CASE
         WHEN name LIKE '%.ndjson'
-            THEN [TRY_CAST(l AS JSON) FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '\S')]
+            THEN [TRY_CAST(l AS JSON) FOR l IN string_split(text, chr(10))
+                IF regexp_matches(l, '\S')]
         WHEN name NOT LIKE '%.json' THEN NULL
         WHEN json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]')
         WHEN json_type(doc, ['$.full_name', '$.position', '$.adp']) = ['OBJECT', 'OBJECT', 'OBJECT']

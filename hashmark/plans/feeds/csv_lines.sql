@@ -4,7 +4,8 @@ WITH documents AS (
     SELECT DISTINCT 'feed' AS origin, seq AS id, payload AS text, ['Player', 'Pos', 'ADP'] AS wanted
     FROM adp_payloads WHERE source = 'csv' AND contains(content_type, 'text/csv')
     UNION ALL
-    SELECT 'file', file_id, regexp_replace(content, '^\x{FEFF}', ''), ['full_name', 'position', 'adp']
+    SELECT 'file', file_id, regexp_replace(content, '^\x{FEFF}', ''),
+        ['full_name', 'position', 'adp']
     FROM adp_files WHERE lower(file_name) LIKE '%.csv'
 ), split AS (
     SELECT origin, id, wanted, (line_no - 1)::INT AS entry_no,

@@ -4,7 +4,8 @@ SELECT seq, newest, league_id, week::TINYINT AS week, entry_no::INT AS entry_no,
        TRY_CAST(regexp_extract(e ->> '$.roster_id', '^-?\d+(\.0*)?$') AS INT) AS roster_id,
        TRY_CAST(regexp_extract(e ->> '$.matchup_id', '^-?\d+(\.0*)?$') AS INT) AS matchup_id,
        TRY_CAST(regexp_extract(e ->> '$.points', '^[-+.0-9eE]+$') AS DOUBLE) AS points,
-       TRY_CAST(regexp_extract(e ->> '$.custom_points', '^[-+.0-9eE]+$') AS DOUBLE) AS custom_points,
+       TRY_CAST(regexp_extract(e ->> '$.custom_points', '^[-+.0-9eE]+$') AS DOUBLE)
+           AS custom_points,
        CASE WHEN json_type(e, '$.starters') = 'ARRAY'
             THEN [if(json_type(id) IN ('VARCHAR', 'UBIGINT', 'BIGINT'), id ->> '$', NULL)
                   FOR id IN json_extract(e, '$.starters[*]')] END AS starters,

@@ -4,7 +4,8 @@ WITH starting AS (
     FROM projected_and_actual JOIN default_lineup USING (position)
 ), fits AS (
     SELECT position, count(*) AS pairs, count(DISTINCT projected_pts) >= 2 AS fitted,
-           regr_slope(actual_pts, projected_pts) AS b, regr_intercept(actual_pts, projected_pts) AS a
+           regr_slope(actual_pts, projected_pts) AS b,
+               regr_intercept(actual_pts, projected_pts) AS a
     FROM starting WHERE NOT latest AND actual_pts IS NOT NULL
     GROUP BY position
 )

@@ -1,5 +1,6 @@
 -- uses: season_vor, ingest_adp
-SELECT season, player_id, position, vor, mean AS adp, spread AS adp_stdev, vor / mean AS value_vs_adp
+SELECT season, player_id, position, vor, mean AS adp, spread AS adp_stdev,
+       vor / mean AS value_vs_adp
 FROM season_vor
 LEFT JOIN (
     SELECT season, player_id, avg(adp) AS mean, stddev_samp(adp) AS spread

@@ -4,7 +4,8 @@ WITH lost AS (
     EXCEPT SELECT season, full_name FROM build_crosswalk
 ), folded AS (
     SELECT full_name,
-           replace(regexp_replace(regexp_replace(lower(strip_accents(full_name)), '[^a-z ]', '', 'g'),
+           replace(regexp_replace(regexp_replace(lower(strip_accents(full_name)),
+               '[^a-z ]', '', 'g'),
                                   '(^| )(jr|sr|ii|iii|iv) *$', ''), ' ', '') AS letters
     FROM (SELECT full_name FROM lost UNION SELECT full_name FROM build_crosswalk)
     WHERE letters != ''

@@ -7,4 +7,5 @@ SELECT seq, newest, season, week, page, entry_no::INT AS entry_no, e,
        coalesce(TRY_CAST(regexp_extract(e ->> '$.fantasyPointsDefault.PPR', '^[-+.0-9eE]+$')
                          AS DOUBLE), 0) AS fantasy_pts,
        CASE WHEN json_type(e, '$.longName') = 'VARCHAR' THEN e ->> '$.longName' END AS full_name
-FROM accepted_projections, unnest(json_extract(players, '$.*')) WITH ORDINALITY AS members(e, entry_no)
+FROM accepted_projections,
+    unnest(json_extract(players, '$.*')) WITH ORDINALITY AS members(e, entry_no)

@@ -20,10 +20,13 @@ RUNTIME_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops repeat their plans, which have more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets its own class loader and compiles those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,10 +42,15 @@ def count_leaves(entries: DataFrame, by: Sequence[str], skip: Collection[str] =
     ``path`` is the list of keys that leads to the value. Arrays are not entered, nor are the
     top-level members named in ``skip``.
     """
-    members = entries.selectExpr(*by, f"explode({json_text.members('entry')}) AS (key, value)")
+    skipped = f"array({', '.join(map(literal, skip))})"
     if skip:
-        members = members.where(f"key NOT IN ({', '.join(map(literal, skip))})")
-    values = members.selectExpr(*by, "array(key) AS path", "value")
+        # Most entries have no other members, and listing keys is far cheaper than copying values.
+        entries = entries.where(f"size(array_except({json_text.keys_of('entry')}, {skipped})) > 0")
+    values = (
+        entries.selectExpr(*by, f"explode({json_text.members('entry')}) AS (key, value)")
+        .where(f"NOT array_contains({skipped}, key)")
+        .selectExpr(*by, "array(key) AS path", "value")
+    )
     passes = []
     while True:
         for _ in range(LEVELS_PER_PASS - 1):

@@ -159,11 +159,11 @@ class Store:
         """
         self._finish_interrupted(table)
         touched = self.partitions_of(table, rows)
-        if not self.exists(table):
-            self._save(table, rows, "overwrite")
-        elif touched:
+        if self.existing(table, touched):
             versions = union_all([self.read_partitions(table, touched), rows])
             self._stage_and_publish(table, latest_per_key(versions, key), may_empty=[])
+        elif touched:
+            self._save(table, rows, "overwrite")
         return touched
 
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
