@@ -3,6 +3,9 @@
 Names are cut into five pieces. Two edits can damage at most two of them, so the other three
 survive unchanged, and names are joined on what survives. That finds every pair within two edits
 while comparing only names that already share most of their letters.
+
+Where many names share three pieces, as with a long and common surname, those names are joined on a
+dearer but much finer key instead: what is left after deleting any two letters.
 """
 
 from itertools import combinations, product
@@ -19,6 +22,10 @@ from hashmark.scratch import materialize
 MAX_EDITS = 2
 PIECES = 5
 
+# The most roster names that one market name is compared with per shared set of pieces.
+BUCKET_SIZE = 200
+
+_BUCKET = ["signature", "season"]
 _DAMAGE_SCHEMA = "i int, j int, shift int, growth int"
 
 
@@ -51,21 +58,44 @@ def _signatures(names: DataFrame, name: str, changes: tuple[int, ...]) -> DataFr
     )
 
 
-def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs of one season's ``folded`` and ``known`` names within two ``edits``."""
-    probes = _signatures(wanted, "folded", (-1, 0, 1))
-    originals = _signatures(known, "known", (0,))
-    # Both sides are many times larger than the planner estimates, so neither may be broadcast.
+def _deletions(names: DataFrame, name: str) -> DataFrame:
+    """Per name, a hash of everything that deleting up to two letters can leave of it."""
+
+    def without(text: str, place: str) -> str:
+        return f"overlay({text}, '', {place}, 1)"
+
+    # The place after the last letter deletes nothing.
     return (
-        probes.join(originals.hint("merge"), ["signature", "season"])
-        .selectExpr(
-            "season", "folded", "known", f"levenshtein(folded, known, {MAX_EDITS}) AS edits"
-        )
-        .where("edits >= 0")
-        .distinct()
+        names.selectExpr("*", f"explode(sequence(1, length({name}) + 1)) AS later")
+        .selectExpr("*", f"{without(name, 'later')} AS shorter")
+        .selectExpr("*", "explode(sequence(1, later)) AS earlier")
+        .selectExpr("season", name, f"xxhash64({without('shorter', 'earlier')}) AS signature")
     )
 
 
+def _confirmed(probes: DataFrame, originals: DataFrame) -> DataFrame:
+    # Both sides are many times larger than the planner estimates, so neither may be broadcast.
+    alike = probes.join(originals.hint("merge"), _BUCKET)
+    edits = f"levenshtein(folded, known, {MAX_EDITS}) AS edits"
+    return alike.selectExpr("season", "folded", "known", edits).where("edits >= 0")
+
+
+def close_names(wanted: DataFrame, known: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """All pairs of one season's ``folded`` and ``known`` names within two ``edits``."""
+    probes, originals = _signatures(wanted, "folded", (-1, 0, 1)), _signatures(known, "known", (0,))
+    crowded = materialize(originals.groupBy(*_BUCKET).count().where(f"count > {bucket_size}"))
+    if crowded.isEmpty():
+        return _confirmed(probes, originals).distinct()
+
+    def finer(signed: DataFrame, name: str) -> DataFrame:
+        names = lookup(signed, crowded, _BUCKET, "left_semi").select("season", name)
+        return _deletions(names.distinct(), name)
+
+    elsewhere = _confirmed(probes, lookup(originals, crowded, _BUCKET, "left_anti"))
+    in_crowds = _confirmed(finer(probes, "folded"), finer(originals, "known"))
+    return elsewhere.union(in_crowds).distinct()
+
+
 def recover_names(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """For each market name that matches no roster name exactly, the closest player, if any.
 

@@ -14,7 +14,6 @@ from hashmark.rules import STARTING_POSITIONS, STATS
 from hashmark.scratch import materialize
 
 WAIVER_TARGETS = 3
-TOP_PAIRS = 100
 
 _LEAGUE_WEEK = ("league_id", "season", "week")
 
@@ -181,47 +180,3 @@ def waiver_targets(
         "player_id",
         "projected_pts",
     )
-
-
-def starter_pairs(rosters: DataFrame, count: int = TOP_PAIRS) -> DataFrame:
-    """Per season, the ``count`` pairs of players most often started together, counted exactly.
-
-    A pair is never started more often than either player. The pairs among the most-started
-    players set a bar, and only players started at least that often are paired at all.
-    """
-    starts = materialize(
-        rosters.select(
-            "season", "league_id", "week", "entry_no", player_set("starters").alias("starters")
-        )
-    ).selectExpr("* EXCEPT (starters)", "explode(starters) AS player_id")
-    players = materialize(starts.groupBy("season", "player_id").count())
-    stars = top_per_group(players, ["season"], [F.desc("count"), "player_id"], count, "place")
-    among_stars = _top_pairs(starts, stars, count)
-    # At most one row per season.
-    bars = among_stars.where(f"pair_rank = {count}").select("season", "lineups")
-    contenders = players.join(F.broadcast(bars), "season", "left").where(
-        "count >= coalesce(lineups, 0)"
-    )
-    return _top_pairs(starts, materialize(contenders), count)
-
-
-def _top_pairs(starts: DataFrame, players: DataFrame, count: int) -> DataFrame:
-    """The commonest pairs among ``players``. Line-ups that are alike are paired only once."""
-    cores = (
-        lookup(starts, players.select("season", "player_id"), ["season", "player_id"], "left_semi")
-        .groupBy("season", "league_id", "week", "entry_no")
-        .agg(F.expr("sort_array(collect_list(player_id)) AS core"))
-        .where("size(core) >= 2")
-        .groupBy("season", "core")
-        .count()
-    )
-    pairs = (
-        cores.selectExpr("*", "posexplode(core) AS (index, player_a)")
-        .selectExpr("*", "explode(slice(core, index + 2, size(core))) AS player_b")
-        .groupBy("season", "player_a", "player_b")
-        .agg(F.expr("sum(count) AS lineups"))
-    )
-    order = [F.desc("lineups"), "player_a", "player_b"]
-    return top_per_group(pairs, ["season"], order, count, "pair_rank").select(
-        "season", "pair_rank", "player_a", "player_b", "lineups"
-    )

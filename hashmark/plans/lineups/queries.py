@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.operators import lineups, ownership
+from hashmark.operators import lineups, ownership, pairs
 from hashmark.plans.datasets import Datasets
 from hashmark.scratch import materialize
 
@@ -60,4 +60,4 @@ def approx_player_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def approx_starter_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each season's hundred pairs of players most often started together."""
-    return ownership.starter_pairs(Datasets(spark, landing_dir).rosters)
+    return pairs.starter_pairs(Datasets(spark, landing_dir).rosters)

@@ -1,6 +1,8 @@
 """The operators that keep a key with a large share of the rows from landing in one task."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +13,7 @@ from hashmark.operators.history import team_history
 from hashmark.operators.joins import lookup
 from hashmark.operators.market import round_returns
 from hashmark.operators.ordering import SLICE, look_around, number_rows, rank_rows, slice_groups
+from hashmark.operators.pairs import starter_pairs
 from hashmark.operators.picking import first_per_key, latest_per_key, top_per_group
 from hashmark.operators.scoring import reduce_seasons
 from tests.support.frames import final_plan, rows_of, settings, values_by
@@ -126,6 +129,21 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         assert "skew=true" in final_plan(lookup(facts, dimension, ["key"]))
 
 
+def test_starter_pairs_are_exact_with_overlong_lists(frame):
+    draw, ids = random.Random(2), [f"p{n:03}" for n in range(300)]
+    lists = [draw.sample(ids[:12], 4) for _ in range(80)]
+    lists += [[*draw.sample(ids[:290], 120), ids[-1], ids[-2]] for _ in range(14)] + [ids]
+    rosters = frame(
+        "league_id string, week int, entry_no int, season int, starters array<string>",
+        *[("A", 1, number, 2024, starters) for number, starters in enumerate(lists)],
+    )
+    counts = Counter(pair for starters in lists for pair in combinations(sorted(starters), 2))
+    best = sorted(counts, key=lambda pair: (-counts[pair], pair))[:8]
+    assert (ids[-2], ids[-1]) in best
+    expected = [(2024, rank, *pair, counts[pair]) for rank, pair in enumerate(best, 1)]
+    assert rows_of(starter_pairs(rosters, count=8)) == expected
+
+
 def test_components_follow_long_chains_and_hubs(frame):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(120)]
     star = [("hub", f"s{n}") for n in range(200)]

@@ -52,7 +52,8 @@ def test_excluding_positions_keeps_players_without_one(frame):
     assert rows_of(exclude_positions(players)) == [("K",), ("QB",), (None,)]
 
 
-def test_close_names_finds_exactly_the_pairs_within_two_edits(frame):
+@pytest.mark.parametrize("bucket_size", [1000, 2, 0], ids=["pieces", "both keys", "deletions"])
+def test_close_names_finds_exactly_the_pairs_within_two_edits(frame, bucket_size):
     draw = random.Random(5)
 
     def misspelt(name: str) -> str:
@@ -66,4 +67,5 @@ def test_close_names_finds_exactly_the_pairs_within_two_edits(frame):
     typos = {misspelt(name) for name in sorted(originals) * 6} - {""}
     wanted = frame("season int, folded string", *[(1, name) for name in typos])
     every_pair = wanted.join(known, "season").withColumn("edits", F.levenshtein("folded", "known"))
-    assert rows_of(close_names(wanted, known)) == rows_of(every_pair.where("edits <= 2"))
+    found = close_names(wanted, known, bucket_size)
+    assert rows_of(found) == rows_of(every_pair.where("edits <= 2"))
