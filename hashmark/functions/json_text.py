@@ -5,7 +5,6 @@ null for a value that is absent, null or of another type.
 """
 
 from hashmark.functions import sql
-from hashmark.functions.sql import let, literal
 
 # Only an object casts to this, and the cast copies none of its members.
 _ANY_OBJECT = "struct<_: boolean>"
@@ -20,7 +19,7 @@ def _whole(text: str, result: str) -> str:
     """
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
-    return let("sealed", sealed, f"CASE WHEN {intact} THEN {result} END")
+    return sql.let("sealed", sealed, f"CASE WHEN {intact} THEN {result} END")
 
 
 def parse(text: str) -> str:
@@ -41,12 +40,8 @@ def holds_object_list(text: str) -> str:
 
 
 def member(value: str, *keys: str) -> str:
-    """The variant found by following ``keys`` into nested objects."""
-    if all(key.isascii() and key.isidentifier() for key in keys):
-        return f"try_variant_get({value}, '$.{'.'.join(keys)}')"
-    for key in keys:
-        value = f"{members(value)}[{literal(key)}]"
-    return value
+    """The variant found by following ``keys``, which must be plain words, into nested objects."""
+    return f"try_variant_get({value}, '$.{'.'.join(keys)}')"
 
 
 def members(value: str) -> str:

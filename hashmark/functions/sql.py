@@ -1,17 +1,20 @@
 """Building blocks for SQL expression text."""
 
+import re
+
 DECIMAL_PATTERN = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 def quote(name: str) -> str:
-    """A column name, safe to place in SQL whatever characters it has."""
+    """A column name as a SQL identifier, also if it has spaces, dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(value: str | int | float) -> str:
     """A Python value as a SQL literal. Floats become doubles, not decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An unescaped brace would let Spark substitute ${...} before it parses the text.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     return f"double('{value}')" if isinstance(value, float) else str(int(value))
 
 

@@ -1,5 +1,6 @@
 """Batch jobs that read a landing folder and keep tables in a store.
 
-Wherever a job takes ``seasons``, ``weeks`` or ``league_ids``, None means all of them. Each job
-returns its result as read back from the store, and each can be run again without doubling rows.
+Wherever a job takes ``seasons``, ``weeks`` or ``league_ids``, None means all of them; for box
+scores and matchups, all weeks of the regular season. A job that stores a table returns it as read
+back, and every job can be run again without doubling rows.
 """

@@ -1,7 +1,7 @@
 """The boards that managers use on draft day and during the season."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -57,9 +57,10 @@ def weekly_board(
     seasons: Collection[int] | None = None,
     weeks: Collection[int] | None = None,
     teams: int = DEFAULT_TEAMS,
+    rules: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Refresh the stored projections and make each week's full start/sit board from them."""
-    projections = ingest.ingest_projections(landing, store, seasons, weeks)
+    projections = ingest.ingest_projections(landing, store, seasons, weeks, rules)
     return boards.start_sit_view(boards.weekly_boards(projections, teams))
 
 
@@ -70,9 +71,10 @@ def weekly_top(
     weeks: Collection[int] | None = None,
     teams: int = DEFAULT_TEAMS,
     length: int = BOARD_LENGTH,
+    rules: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Refresh the stored projections and list each week's best players, with unrounded figures."""
-    projections = ingest.ingest_projections(landing, store, seasons, weeks)
+    projections = ingest.ingest_projections(landing, store, seasons, weeks, rules)
     return boards.short_view(boards.weekly_boards(projections, teams, length))
 
 

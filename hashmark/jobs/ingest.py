@@ -4,20 +4,21 @@ Rejected payloads go to the quarantine table. With ``strict`` a job raises ``Rej
 instead, before it has written anything.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from hashmark.jobs.quarantine import admit, set_aside
 from hashmark.operators.identity import attach_host_ids, build_crosswalk
 from hashmark.operators.market import MARKET, match_players
+from hashmark.operators.scoring import score_weekly
 from hashmark.operators.shaping import restrict
-from hashmark.rules import DEFAULT_TEAMS, REGULAR_WEEKS
+from hashmark.rules import DEFAULT_TEAMS, weeks_or_regular
 from hashmark.sources import leagues, tables
 from hashmark.sources.adp_feeds import ADP_FEED, DEFAULT_SOURCE, in_market, market_entries
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.landing import Landing
-from hashmark.sources.projections import PROJECTION_FEED, projection_entries
+from hashmark.sources.projections import PROJECTION_FEED, projection_entries, with_stat_columns
 from hashmark.sources.rosters import canonical_listings
 from hashmark.sources.stats import current_lines
 from hashmark.sources.store import Store
@@ -32,9 +33,10 @@ def ingest_weekly_stats(
     landing: Landing,
     store: Store,
     seasons: Collection[int] | None = None,
-    weeks: Collection[int] = REGULAR_WEEKS,
+    weeks: Collection[int] | None = None,
 ) -> DataFrame:
     """Store the newest version of every box score, with canonical stat names and host ids."""
+    weeks = weeks_or_regular(weeks)
     lines = current_lines(landing.stats(seasons), weeks)
     store.write(tables.ACTUAL_WEEKLY, attach_host_ids(lines, load_crosswalk(landing, seasons)))
     return store.read(tables.ACTUAL_WEEKLY, season=seasons, week=weeks)
@@ -76,14 +78,21 @@ def ingest_projections(
     store: Store,
     seasons: Collection[int] | None = None,
     weeks: Collection[int] | None = None,
+    rules: Mapping[str, float] | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Store each player's projected points from the newest accepted version of every page."""
+    """Store each player's projected points from the newest accepted version of every page.
+
+    The points are the feed's full-PPR figure, or with ``rules`` the projected stats scored anew.
+    """
     payloads = landing.documents(PROJECTION_FEED.table, season=seasons, week=weeks)
     pages = admit(store, PROJECTION_FEED, payloads, strict=strict)
-    loaded = store.partitions_of(tables.PROJECTION_WEEKLY, pages)
-    store.rewrite(tables.PROJECTION_WEEKLY, projection_entries(pages).drop("stats"), loaded)
-    return store.read(tables.PROJECTION_WEEKLY, season=seasons, week=weeks)
+    entries = projection_entries(pages)
+    if rules is not None:
+        entries = score_weekly(with_stat_columns(entries), rules)
+    table = tables.PROJECTION_WEEKLY
+    store.rewrite(table, entries.selectExpr(*table.types), store.partitions_of(table, pages))
+    return store.read(table, season=seasons, week=weeks)
 
 
 def ingest_player_directory(landing: Landing, store: Store, strict: bool = False) -> DataFrame:
@@ -119,7 +128,7 @@ def ingest_rosters_weekly(
     landing: Landing,
     store: Store,
     league_ids: Collection[str] | None = None,
-    weeks: Collection[int] = REGULAR_WEEKS,
+    weeks: Collection[int] | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Store every team's weekly score, starters and roster under its league's season.
@@ -127,6 +136,7 @@ def ingest_rosters_weekly(
     Payloads of a league without a known season wait in ``unplaced_matchups`` until a later run
     finds the league. League-weeks that are not loaded keep their rows.
     """
+    weeks = weeks_or_regular(weeks)
     feed, league_feed = leagues.MATCHUP_FEED, leagues.LEAGUE_FEED
     payloads = landing.documents(feed.table, league_id=league_ids, week=weeks)
     settings = league_feed.screen(landing.documents(league_feed.table, league_id=league_ids))

@@ -33,7 +33,7 @@ def sync_leagues(
     store: Store,
     league_ids: Collection[str] | None = None,
     seasons: Collection[int] | None = None,
-    weeks: Collection[int] = REGULAR_WEEKS,
+    weeks: Collection[int] | None = None,
 ) -> DataFrame:
     """Load leagues, teams, weekly rosters and the seasons' stats, skipping what is finished."""
 
@@ -122,5 +122,5 @@ def reconcile_stages(store: Store, seasons: Collection[int] | None = None) -> Da
         store.read(table, season=seasons).groupBy("season").agg(*map(F.expr, aggregates))
         for table, aggregates in figures.items()
     )
-    side_by_side = weekly.join(totals, "season", "left").join(values, "season", "left").fillna(0)
-    return side_by_side.selectExpr("* EXCEPT (points)", "points")
+    together = weekly.join(totals, "season", "left").join(values, "season", "left").fillna(0)
+    return together.selectExpr("* EXCEPT (points)", "points")

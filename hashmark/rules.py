@@ -1,5 +1,6 @@
 """The league rules that apply wherever a caller or a league gives none."""
 
+from collections.abc import Collection
 from types import MappingProxyType
 
 # Half-PPR scoring: points per unit of each scored stat.
@@ -31,3 +32,8 @@ UNDRAFTED_POSITIONS = ("DB", "DL", "LB", "P")
 
 # The tier of everyone who is not above replacement level.
 UNRANKED_TIER = 99
+
+
+def weeks_or_regular(weeks: Collection[int] | None) -> Collection[int]:
+    """The given weeks, or the regular season for None. An empty list stays empty."""
+    return REGULAR_WEEKS if weeks is None else weeks

@@ -22,6 +22,7 @@ def read_adp_files(spark: SparkSession, path: str, season: int) -> DataFrame:
     contents = texts.selectExpr("_metadata.file_path AS location", "value AS content")
     # A scan skips files of zero length. Starting from the listing lets them be reported as empty.
     listed = spark.createDataFrame([(name,) for name in texts.inputFiles()], "location string")
+    # The listing and the scan spell a file's address with different prefixes and escapes.
     same_file = F.expr(r"url_decode(replace(regexp_replace(location, '^[^/]*/+', ''), '+', '%2B'))")
     return (
         listed.select(same_file.alias("file"))

@@ -50,6 +50,7 @@ def _lineup() -> str:
 
 
 def _league() -> str:
+    """SQL for a league's settings, null without an id, a four-digit season and scoring settings."""
     league_id = json_text.identifier(_setting("league_id"))
     season, scoring = f"string({_setting('season')})", _setting("scoring_settings")
     # Adding zero turns a weight of -0.0 into 0.0, so that equal rule sets look alike.
@@ -106,7 +107,7 @@ def with_season(payloads: DataFrame, leagues: DataFrame, weeks: Collection[int])
     """Add the league's ``season``, null if unknown, to matchup payloads of the given weeks.
 
     The leagues are repeated for each week. Payloads that were just shuffled by league and week,
-    and are a hundred times larger, can then stay where they are.
+    and are far larger, can then stay where they are.
     """
     week = F.explode(F.lit(sorted(set(weeks))).cast(f"array<{dict(payloads.dtypes)['week']}>"))
     seasons = leagues.select("league_id", "season", week.alias("week"))

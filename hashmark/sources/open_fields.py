@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions import json_text
-from hashmark.functions.sql import literal, quote
+from hashmark.functions.sql import literal
 from hashmark.operators.shaping import union_all
 from hashmark.scratch import materialize
 
@@ -82,6 +82,16 @@ def open_paths(entries: DataFrame, declared: Collection[Path]) -> list[Path]:
     return [tuple(row.path) for row in commonest if tuple(row.path) not in declared][:limit]
 
 
+def _text_at(path: Path) -> Column:
+    """The value at a path of ``entry``. Keys come from the feed, and so never go into SQL text."""
+    if all(key.isascii() and key.isidentifier() for key in path):
+        return F.try_variant_get("entry", ".".join(["$", *path]), "string")
+    value = F.col("entry")
+    for key in path:
+        value = F.try_element_at(value.try_cast("map<string, variant>"), F.lit(key))
+    return value.cast("string")
+
+
 def with_open_fields(rows: DataFrame, paths: Sequence[Path]) -> DataFrame:
     """Replace the variant ``entry`` by one column for each of ``paths``, from ``open_paths``.
 
@@ -91,14 +101,14 @@ def with_open_fields(rows: DataFrame, paths: Sequence[Path]) -> DataFrame:
     """
     taken = {name.lower() for name in (*rows.columns, WHOLE_ENTRY)}
     spellings: dict[str, str] = {}
-    readers: dict[str, list[str]] = {}
+    readers: dict[str, list[Column]] = {}
     for path in sorted(paths[:MAX_OPEN_COLUMNS]):
         name = "_".join(path)
         if not name or name.lower() in taken:
             name = f"feed_{name}"
         name = spellings.setdefault(name.lower(), name)
-        readers.setdefault(name, []).append(f"string({json_text.member('entry', *path)})")
-    columns = [f"coalesce({', '.join(found)}) AS {quote(name)}" for name, found in readers.items()]
+        readers.setdefault(name, []).append(_text_at(path))
+    columns = [F.coalesce(*found).alias(name) for name, found in readers.items()]
     if len(readers) < len(paths):
-        columns.append(f"to_json(entry) AS {WHOLE_ENTRY}")
-    return rows.selectExpr("* EXCEPT (entry)", *columns)
+        columns.append(F.to_json("entry").alias(WHOLE_ENTRY))
+    return rows.select("*", *columns).drop("entry")

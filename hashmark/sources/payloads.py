@@ -39,7 +39,7 @@ class Feed:
     reasons: tuple[tuple[str, str], ...] = (("empty", IS_EMPTY), ("bad_json", IS_BAD_JSON))
 
     def screen(self, payloads: DataFrame) -> DataFrame:
-        """Judge every delivery. This needs no shuffle and also works on a stream."""
+        """Check every delivery. This needs no shuffle and also works on a stream."""
         cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in self.reasons)
         return evaluate_once(payloads, "content", self.content).selectExpr(
             "seq",

@@ -10,7 +10,7 @@ from hashmark.functions.ids import id_as_text, normalize_id
 from hashmark.functions.sql import finite
 from hashmark.operators.picking import latest_per_key
 from hashmark.operators.shaping import first_present, require_columns, restrict
-from hashmark.rules import REGULAR_WEEKS
+from hashmark.rules import weeks_or_regular
 from hashmark.sources.layouts import read_declared
 
 # The names the id column has had, in order of preference.
@@ -85,7 +85,7 @@ def line_versions(
     raw: DataFrame, weeks: Collection[int] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """All canonical versions of the lines in the given weeks, by default the regular season."""
-    return canonical_lines(restrict(raw, week=REGULAR_WEEKS if weeks is None else weeks), keep)
+    return canonical_lines(restrict(raw, week=weeks_or_regular(weeks)), keep)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

@@ -1,54 +1,18 @@
 """Runs the ready-made queries on three landing folders: realistic, messy and empty."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
-import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
-from hashmark.plans import statements
-from hashmark.plans.catalog import all_queries
-from tests.support.compare import connect
 from tests.support.landed import land
 from tests.support.messy import land_mess
-
-QUERIES = all_queries()
-STATEMENTS = statements.load(statements.FOLDER)
+from tests.support.runs import Run
 
 # On small data a query mostly waits for its own short stages, so several run side by side.
 QUERIES_AT_ONCE = 5
 
 
-class Run:
-    """The results of the queries and of the DuckDB statements on one landing folder."""
-
-    def __init__(self, spark: SparkSession, kind: str, folder: str, pool: ThreadPoolExecutor):
-        self.kind, self.folder = kind, folder
-        self._spark, self._pool = spark, pool
-        self._results: dict[str, Future] = {}
-
-    def start(self, query: str) -> Future:
-        if query not in self._results:
-            self._results[query] = self._pool.submit(
-                lambda: QUERIES[query](self._spark, self.folder).toArrow()
-            )
-        return self._results[query]
-
-    def result(self, query: str) -> pa.Table:
-        rows = self.start(query).result()
-        assert rows.num_rows or self.kind == "empty", "a comparison of no rows proves nothing"
-        return rows
-
-    def stated(self, statement: str) -> pa.Table:
-        return connect(self.folder).sql(statements.expand(statement, STATEMENTS)).to_arrow_table()
-
-    def frames(self, query: str, statement: str) -> tuple[pd.DataFrame, pd.DataFrame]:
-        """A query's result and the statement that gives its input, for a brute-force check."""
-        return self.result(query).to_pandas(), self.stated(statement).to_pandas()
-
-
 @pytest.fixture(scope="package", params=["realistic", "messy", "empty"])
 def run(request, spark, data_dir, tmp_path_factory) -> Iterator[Run]:
     if request.param == "realistic":

@@ -2,8 +2,8 @@ import json
 
 import pytest
 
-from tests.queries.conftest import QUERIES, STATEMENTS
 from tests.support.compare import assert_same_table
+from tests.support.runs import QUERIES, STATEMENTS
 
 
 @pytest.mark.parametrize("query", [name for name in QUERIES if name in STATEMENTS])

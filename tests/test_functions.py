@@ -94,8 +94,8 @@ def test_only_plain_finite_numbers_are_numbers(expect):
     expect(sql.whole_number("x"), {"12": 12, "-3.0": -3, "1.5": None, "99999999999": None})
 
 
-def test_literals_survive_quotes_and_backslashes(apply):
-    assert apply(sql.literal("it's \\n"), [""]) == ["it's \\n"]
+def test_literals_survive_quotes_backslashes_and_variables(apply):
+    assert apply(sql.literal("it's \\n ${env:HOME}"), [""]) == ["it's \\n ${env:HOME}"]
 
 
 def test_json_is_valid_only_as_a_whole(expect):

@@ -9,6 +9,7 @@ from hashmark import MissingDataError, RejectedInputError, Store
 from hashmark.jobs import boards, ingest, seasons, sync, user_files
 from hashmark.jobs.quarantine import quarantine_all
 from hashmark.jobs.team_history import merge_snapshots
+from hashmark.operators.lineups import lineup_points
 from hashmark.sources import tables
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED
 from tests.support.frames import rows_of, values_by
@@ -104,6 +105,12 @@ def test_refreshing_a_weekly_board_replaces_that_week_only(landing, store):
     assert rows_of(store.read(tables.PROJECTION_WEEKLY), "week") == [(1,), (1,)]
 
 
+def test_a_weekly_board_can_be_scored_under_own_rules(landing, store):
+    land(landing.root, projection_payloads=[response(1, projection_page({"7": 9, "8": 4}))])
+    board = boards.weekly_board(landing, store, rules={"rush_yds": 0.2})
+    assert rows_of(board, "player_id", "pts", "vor_f") == [("7", 18, 10), ("8", 8, 0)]
+
+
 def test_reloading_a_league_replaces_its_rows_and_keeps_the_others(landing, store):
     land(
         landing.root,
@@ -130,6 +137,16 @@ def test_reloading_a_league_replaces_its_rows_and_keeps_the_others(landing, stor
     assert rosters == [(2023, 3, None), (2023, 4, None), (2024, 5, "x")]
 
 
+def test_any_field_name_survives_storing_and_reloading(landing, store):
+    fields = {"a.b": "1", "it's `x`": "2", "${env:HOME}": "3", "x y,(z)": "4"}
+    users = [response(1, [fields], league_id="A"), response(2, [{}], league_id="B")]
+    land(landing.root, league_user_payloads=users)
+    for league_id in "AB":
+        ingest.ingest_league_teams(landing, store, [league_id])
+    stored = store.read_in_full(tables.TEAM, league_id=["A"]).first().asDict()
+    assert fields.items() <= stored.items()
+
+
 def test_matchups_wait_until_their_league_is_known(landing, store):
     land(landing.root, matchup_payloads=[scores(1, "A", 1, 2)])
     assert ingest.ingest_rosters_weekly(landing, store).isEmpty()
@@ -156,6 +173,18 @@ def test_a_restarted_sync_loads_only_the_missing_tables(two_seasons, store, monk
     assert finished and files_of(store, tables.LEAGUE) == finished
 
 
+def test_line_ups_can_be_scored_from_the_synced_tables(two_seasons, store):
+    team = {"roster_id": 1, "points": 31, "starters": ["h1"], "players": ["h2"], "position": "x"}
+    land(
+        two_seasons.root,
+        league_payloads=[league(1, "A")],
+        matchup_payloads=[response(1, [team], league_id="A")],
+    )
+    sync.sync_leagues(two_seasons, store)
+    stored = map(store.read, (tables.ROSTER_WEEKLY, tables.LEAGUE, tables.ACTUAL_WEEKLY))
+    assert rows_of(lineup_points(*stored), "starter_pts", "bench_pts", "gap") == [(30, 10, 1)]
+
+
 def test_a_resumed_rebuild_does_only_unfinished_work(two_seasons, store):
     stopped = sync.rebuild_history(two_seasons, store, max_steps=3)
     assert rows_of(stopped, "season", "total_rows", "vor_rows") == [(2023, 2, 0), (2024, 0, 0)]

@@ -1,12 +1,16 @@
 """The paths that models take on groups too large for one task, and what they may not learn from."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import permutations, product
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from hashmark.models import draft_plan, elo, schedule
 from hashmark.models.comps import player_comps
 from hashmark.models.draft_plan import draft_plans
 from hashmark.models.forecasts import forecast_weekly_points, predict_top_finish
@@ -32,6 +36,14 @@ def draw():
     return random.Random(11)
 
 
+def test_task_functions_load_without_this_package(tmp_path):
+    shipped = cloudpickle.dumps(
+        [elo._rate_league, draft_plan._plan_format, schedule._solve_in_task]
+    )
+    load = "import pickle, sys; sys.modules['hashmark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_ratings_are_the_same_when_solved_across_the_cluster(frame, draw):
     rows = [
         (2024, "QB", f"p{n % 9}", f"c{draw.randrange(3)}", draw.uniform(0, 30)) for n in range(60)
