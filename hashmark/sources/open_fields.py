@@ -82,14 +82,13 @@ def open_paths(entries: DataFrame, declared: Collection[Path]) -> list[Path]:
     return [tuple(row.path) for row in commonest if tuple(row.path) not in declared][:limit]
 
 
-def _text_at(path: Path) -> Column:
-    """The value at a path of ``entry``. Keys come from the feed, and so never go into SQL text."""
+def text_at(variant: Column, path: Path) -> Column:
+    """The value at a path, as text. Keys come from the feed, and so never go into SQL text."""
     if all(key.isascii() and key.isidentifier() for key in path):
-        return F.try_variant_get("entry", ".".join(["$", *path]), "string")
-    value = F.col("entry")
+        return F.try_variant_get(variant, ".".join(["$", *path]), "string")
     for key in path:
-        value = F.try_element_at(value.try_cast("map<string, variant>"), F.lit(key))
-    return value.cast("string")
+        variant = F.try_element_at(variant.try_cast("map<string, variant>"), F.lit(key))
+    return variant.cast("string")
 
 
 def with_open_fields(rows: DataFrame, paths: Sequence[Path]) -> DataFrame:
@@ -107,7 +106,7 @@ def with_open_fields(rows: DataFrame, paths: Sequence[Path]) -> DataFrame:
         if not name or name.lower() in taken:
             name = f"feed_{name}"
         name = spellings.setdefault(name.lower(), name)
-        readers.setdefault(name, []).append(_text_at(path))
+        readers.setdefault(name, []).append(text_at(F.col("entry"), path))
     columns = [F.coalesce(*found).alias(name) for name, found in readers.items()]
     if len(readers) < len(paths):
         columns.append(F.to_json("entry").alias(WHOLE_ENTRY))

@@ -13,6 +13,7 @@ from hashmark.functions import csv_text, json_text, sql
 from hashmark.functions.ids import normalize_id, player_set
 from hashmark.functions.names import fold_name, joined_name
 from hashmark.functions.points import round_tenths, value_vs_adp
+from hashmark.sources.open_fields import text_at
 
 
 @pytest.fixture
@@ -138,8 +139,8 @@ def test_typed_reads_give_null_for_other_types(expect, read, cases):
 
 
 def test_members_are_found_under_any_key(expect):
-    found = json_text.member("parse_json(x)", "a.b", "it's")
-    expect(f"string({found})", {'{"a.b": {"it\'s": 1}}': "1", '{"a": {"b": {"it\'s": 1}}}': None})
+    found = text_at(F.parse_json("x"), ("a.b", "it's"))
+    expect(found, {'{"a.b": {"it\'s": 1}}': "1", '{"a": {"b": {"it\'s": 1}}}': None})
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
