@@ -15,6 +15,7 @@ from hashmark.operators.joins import lookup
 from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.matchups import MATCHUP, games
 from hashmark.operators.ordering import rank_rows
+from hashmark.operators.scoring import PLAYER_WEEK
 from hashmark.operators.shaping import restrict
 from hashmark.rules import HALF_PPR, STARTING_POSITIONS
 from hashmark.scratch import materialize
@@ -69,7 +70,7 @@ def forecast_weekly_points(positioned: DataFrame) -> DataFrame:
     workload = weighted_points({stat: HALF_PPR[stat] for stat in WORKLOAD_STATS})
     played = materialize(
         restrict(positioned, position=STARTING_POSITIONS)
-        .groupBy("season", "week", "player_id", "position")
+        .groupBy(*PLAYER_WEEK, "position")
         .agg(F.expr(f"round(sum(fantasy_pts), {DECIMALS}) AS pts"), F.sum(workload).alias("work"))
     )
     latest = _latest_season(played)
@@ -189,7 +190,7 @@ def predict_matchup_winners(rosters: DataFrame, projected: DataFrame) -> DataFra
     )
     margin = "coalesce(sum(if(place < on_side_a, projected_pts, -projected_pts)), 0)"
     margins = materialize(
-        lookup(starters, projected, ["season", "week", "player_id"])
+        lookup(starters, projected, PLAYER_WEEK)
         .groupBy(*MATCHUP, "season", "roster_a", "roster_b", "a_won")
         .agg(F.expr(f"round({margin}, {DECIMALS}) AS margin"))
     )

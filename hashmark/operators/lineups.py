@@ -12,11 +12,10 @@ from hashmark.functions.ids import EMPTY_SLOT, player_set
 from hashmark.functions.points import DECIMALS, points_under, settled
 from hashmark.operators.identity import attach_position
 from hashmark.operators.joins import lookup
-from hashmark.operators.scoring import weekly_stat_sums
+from hashmark.operators.scoring import PLAYER_WEEK, weekly_stat_sums
 
 LEAGUE_WEEK = ("league_id", "week")
 ENTRY = (*LEAGUE_WEEK, "entry_no")
-PLAYER_WEEK = ("season", "week", "player_id")
 
 
 def lineup_slots(rosters: DataFrame, crosswalk: DataFrame) -> DataFrame:

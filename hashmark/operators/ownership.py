@@ -8,7 +8,7 @@ from hashmark.functions.points import points_under, settled
 from hashmark.operators.joins import lookup
 from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.picking import top_per_group
-from hashmark.operators.scoring import weekly_stat_sums
+from hashmark.operators.scoring import PLAYER_WEEK, weekly_stat_sums
 from hashmark.operators.shaping import restrict
 from hashmark.rules import STARTING_POSITIONS, STATS
 from hashmark.scratch import materialize
@@ -41,7 +41,7 @@ def player_ownership(rosters: DataFrame) -> DataFrame:
         "posexplode(array_append(array_union(started, rostered), NULL)) AS (place, player_id)",
     )
     counts = materialize(
-        listed.groupBy("season", "week", "player_id").agg(
+        listed.groupBy(*PLAYER_WEEK).agg(
             F.expr("count(*) AS leagues_rostered"),
             F.expr("count_if(place < starting) AS leagues_started"),
         )
@@ -125,7 +125,7 @@ def move_returns(moves: DataFrame, leagues: DataFrame, weekly: DataFrame) -> Dat
     )
     ruled = moves.join(leagues.select("league_id", "season", "weights"), "league_id")
     return (
-        lookup(ruled, remaining, ["season", "week", "player_id"])
+        lookup(ruled, remaining, PLAYER_WEEK)
         .withColumn("pts_after", settled(points_under("weights")))
         .selectExpr(
             *moves.columns,
@@ -165,7 +165,7 @@ def waiver_targets(
     ]
     free = f"slice(array_except(sequence(1, size(taken) + {count}), taken), 1, {count})"
     wanted = (
-        lookup(held, ranked, ["season", "week", "player_id"])
+        lookup(held, ranked, PLAYER_WEEK)
         .groupBy(*_LEAGUE_WEEK)
         .agg(*taken)
         .unpivot(list(_LEAGUE_WEEK), list(STARTING_POSITIONS), "position", "taken")

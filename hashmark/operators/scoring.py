@@ -19,6 +19,7 @@ from hashmark.scratch import materialize
 log = logging.getLogger(__name__)
 
 PLAYER_SEASON = ("season", "player_id")
+PLAYER_WEEK = ("season", "week", "player_id")
 WEEK_ORDER = ("week", "seq")
 
 # A reducer's name, or a function that builds a Spark aggregate from a column.
@@ -168,13 +169,13 @@ def season_stat_sums(weekly: DataFrame) -> DataFrame:
 
 def weekly_stat_sums(weekly: DataFrame) -> DataFrame:
     """One box score per season, week and player: stat ids that share a host id add up."""
-    by_week = weekly.where("player_id IS NOT NULL").groupBy("season", "week", "player_id")
+    by_week = weekly.where("player_id IS NOT NULL").groupBy(*PLAYER_WEEK)
     return by_week.agg(*[F.expr(f"sum({stat}) AS {stat}") for stat in STATS])
 
 
 def weekly_points(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One ``fantasy_pts`` per season, week and player: stat ids that share a host id add up."""
-    by_week = scored.where("player_id IS NOT NULL").groupBy("season", "week", "player_id", *keep)
+    by_week = scored.where("player_id IS NOT NULL").groupBy(*PLAYER_WEEK, *keep)
     return by_week.agg(settled(F.sum("fantasy_pts")).alias("fantasy_pts"))
 
 

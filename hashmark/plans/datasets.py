@@ -30,6 +30,7 @@ class Datasets:
         return Store.scratch(self.landing.spark)
 
     def screened(self, feed: Feed, **wanted: Collection | None) -> DataFrame:
+        """A feed's wanted deliveries, each with its content or its reason for rejection."""
         return feed.screen(self.landing.documents(feed.table, **wanted))
 
     def accepted(self, feed: Feed) -> DataFrame:
@@ -71,11 +72,13 @@ class Datasets:
 
     @cached_property
     def scored(self) -> DataFrame:
+        """The current regular-season box scores by host id, with half-PPR points."""
         hosted = identity.attach_host_ids(self.lines_with(), self.crosswalk)
         return hosted.select(*WEEKLY_COLUMNS, settled("fantasy_pts").alias("fantasy_pts"))
 
     @cached_property
     def weekly(self) -> DataFrame:
+        """What the stored ``actual_weekly`` table would hold."""
         return self.scored.drop("fantasy_pts")
 
     @cached_property
@@ -85,6 +88,7 @@ class Datasets:
         return identity.attach_host_ids(summed, self.crosswalk)
 
     def positioned(self, rows: DataFrame) -> DataFrame:
+        """Rows by season and host id, with the player's position added."""
         return identity.attach_position(rows, self.crosswalk)
 
     @cached_property

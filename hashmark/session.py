@@ -10,6 +10,7 @@ RUNTIME_SETTINGS = {
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting whenever one side's partitions measure at most this.
+    # Hash tables do not spill, so set it to 0 on executors with under 1 GB per core.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The feeds compress well and parse slowly, so even small inputs are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
