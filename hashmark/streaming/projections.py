@@ -68,7 +68,8 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
     """
     crosswalk = materialize(load_crosswalk(inbox.landing))
     club_rosters = CLUB_ROSTER_FEED.screen(inbox.landing.documents(CLUB_ROSTER_FEED.table))
-    directory = materialize(player_directory(club_listings(CLUB_ROSTER_FEED.accepted(club_rosters))))
+    listings = club_listings(CLUB_ROSTER_FEED.accepted(club_rosters))
+    directory = materialize(player_directory(listings))
     lines = inbox.stream("weekly_stats").selectExpr("struct(*) AS line")
     payloads = inbox.stream(PROJECTION_FEED.table).selectExpr("struct(*) AS page")
 
