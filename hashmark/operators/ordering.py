@@ -59,7 +59,13 @@ def number_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add ``name``, the row's place in its group from 1. ``order`` must leave no ties."""
-    sliced = slice_groups(rows, by, order)
+    return number_slices(slice_groups(rows, by, order), by, order, name)
+
+
+def number_slices(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """``number_rows`` for a stored table that has been cut into slices already."""
     place = F.row_number().over(_within(sliced, by).orderBy(*order)).cast("bigint")
     numbered = _add_other_slices(sliced.withColumn(name, place), sliced, by, {name: ("sum", "1")})
     return numbered.drop(SLICE)
