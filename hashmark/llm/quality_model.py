@@ -38,9 +38,9 @@ LABELLERS = {
     "stutter": (JUNK, "n_stutters > 0.2 * n_words"),
     "repeated_lines": (JUNK, "n_dup_lines > 0.4 * n_lines"),
     "run_on": (JUNK, "n_words > 100 * (n_sentences + 1)"),
-    "prose": (GOOD, "n_plain_words > 0.85 * n_words AND n_sentences > 0 AND n_stutters < 0.1 * n_words"),
-    "varied": (GOOD, "n_words >= 50 AND n_repeat_words < 0.2 * n_words AND n_symbols < 0.02 * n_words"),
-    "tidy": (GOOD, "n_sentences >= greatest(n_lines, 2) AND n_symbols + n_repeat_words = 0"),
+    "prose": (GOOD, "n_plain_words - n_stutters > 0.85 * n_words AND n_sentences > 0"),
+    "varied": (GOOD, "n_words >= 50 AND n_plain_words - n_repeat_words > 0.7 * n_words"),
+    "tidy": (GOOD, "n_sentences > n_lines AND n_symbols + n_capital_words + n_repeat_words = 0"),
 }
 
 _WORD_KINDS = {
