@@ -49,17 +49,14 @@ def per_text(function: Callable[[pa.Array], dict], ddl: str) -> Callable[[Column
 
 
 def map_portions(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], dict],
-    ddl: str,
-    size: int = PORTION_BYTES,
+    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], ddl: str
 ) -> DataFrame:
     """Turn each portion of rows with a ``text`` into any number of rows, without a shuffle."""
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in portions(batch["text"], size):
+            for run in portions(batch["text"]):
                 yield pa.record_batch(function(batch[run]), schema)
 
     return rows.mapInArrow(apply, ddl)

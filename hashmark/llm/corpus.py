@@ -23,9 +23,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is joined the same way at every size."""
+    return rows.hint("merge")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not in ``rejected``, with their columns in their order."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
+    ids = never_broadcast(rejected.select(F.col("doc_id").alias("rejected_id")))
     return identified(docs).join(ids, F.col("doc_id") == ids["rejected_id"], "left_anti")
 
 

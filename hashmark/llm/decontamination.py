@@ -16,17 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import map_portions, shards_needed
-from hashmark.llm.corpus import settle, texts_of, whole_text, without
+from hashmark.llm.batches import map_portions, per_text, shards_needed
+from hashmark.llm.corpus import identified, settle, texts_of, whole_text
 from hashmark.llm.suffix_array import NO_WORD, TEXT_END, Matches, search_suffixes, sort_suffixes
 from hashmark.llm.words import ALPHANUMERIC, Words, offsets, ranges, split_words
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
 # About how much benchmark text is broadcast at a time. Each block is one pass over the corpus.
 BLOCK_BYTES = 16 << 20
 
-_LEAK = "struct<start long, end long, item_id string>"
+_REPORT = """
+    n_words long, longest_match long, leaks array<struct<start long, end long, item_id string>>
+"""
 _COVERED_WORDS = """
     aggregate(
         leaks,
@@ -91,13 +92,8 @@ def find_contamination(
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
-    found = _search_shards(
-        docs,
-        benchmark,
-        partial(_leaks_of_documents, width),
-        f"doc_id long, n_words long, longest_match long, leaks array<{_LEAK}>",
-        block_bytes,
-    )
+    report = partial(_leaks_of_documents, width)
+    found = _search_shards(docs, benchmark, report, f"doc_id long, {_REPORT}", block_bytes)
     merged = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.max("longest_match").alias("longest_match"),
@@ -111,10 +107,20 @@ def find_contamination(
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The documents that ``find_contamination`` finds clean, with all their columns."""
-    report = find_contamination(docs, benchmark, **options)
-    return without(docs, settle(report.where("contaminated").select("doc_id")))
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    width: int = WINDOW_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds no leak, with all their columns. No shuffle."""
+    kept = identified(docs)
+    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
+        report = per_text(partial(_leaks_of_texts, width, items), _REPORT)(whole_text())
+        # A table between the passes keeps a task from holding several blocks at once.
+        kept = (settle(kept) if number else kept).where(F.size(report["leaks"]) == 0)
+    return kept
 
 
 def longest_matches(
@@ -144,19 +150,28 @@ def _search_shards(
     ddl: str,
     block_bytes: int,
 ) -> DataFrame:
+    passes = (
+        map_portions(texts_of(docs), partial(report, items), ddl)
+        for items in _item_blocks(benchmark, block_bytes)
+    )
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     blocks = shards_needed(items, block_bytes)
-    passes = []
     for number in range(blocks):
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
         block = items.where(in_block).distinct().toArrow()
-        spelled = _Items(block["item_id"].combine_chunks(), split_words(block["text"], ALPHANUMERIC))
-        passes.append(map_portions(texts_of(docs), partial(report, spelled), ddl, SHARD_BYTES))
-    return reduce(DataFrame.unionByName, passes)
+        yield _Items(block["item_id"].combine_chunks(), split_words(block["text"], ALPHANUMERIC))
 
 
 def _leaks_of_documents(width: int, items: _Items, shard: pa.RecordBatch) -> dict:
-    search = _Search(shard["text"], items)
+    return {"doc_id": shard["doc_id"], **_leaks_of_texts(width, items, shard["text"])}
+
+
+def _leaks_of_texts(width: int, items: _Items, texts: pa.Array) -> dict:
+    search = _Search(texts, items)
     longest = np.zeros(len(search.order), np.int64)
     windows = [np.empty((0, 4), np.int64)]
     for length, suffixes, lows, highs in search.matches():
@@ -173,10 +188,9 @@ def _leaks_of_documents(width: int, items: _Items, shard: pa.RecordBatch) -> dic
         [starts, starts + lengths, items.ids.take(item)], ["start", "end", "item_id"]
     )
     return {
-        "doc_id": shard["doc_id"],
         "n_words": search.n_words,
         "longest_match": np.maximum.reduceat(longest, search.text_starts[:-1]),
-        "leaks": pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(shard) + 1)), leaks),
+        "leaks": pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), leaks),
     }
 
 
