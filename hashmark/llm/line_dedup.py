@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.alignment import patience_diff
 from hashmark.llm.batches import map_groups
-from hashmark.llm.corpus import identified, settle, texts_of, whole_text
+from hashmark.llm.corpus import identified, never_broadcast, settle, texts_of, whole_text
 from hashmark.operators.joins import lookup
 
 RARE_LINE_COUNT = 20
@@ -32,8 +32,8 @@ def deduplicate_lines(
     group of copies thus makes one pair per copy, however large it is.
 
     Each pair is aligned by patience diff. An aligned block goes if it has ``min_block_chars``
-    characters or is the whole document, so a stray heading that two texts share stays. Documents are
-    judged on the input, not on what is left of it.
+    characters or is the whole document, so a stray heading that two texts share stays. Documents
+    are judged on the input, not on what is left of it.
 
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``n_lines``,
     ``n_removed_lines``, and the ``removed`` blocks, with their first and last line from 0 and the
@@ -58,7 +58,8 @@ def drop_copied_lines(
 ) -> DataFrame:
     """The documents after ``deduplicate_lines``, with all their columns.
 
-    A document of which nothing is left goes. One that loses nothing is unchanged, even if it is null.
+    A document of which nothing is left goes. One that loses nothing is unchanged, even if it is
+    null.
     """
     joined, cuts = _with_cuts(identified(docs), rare_count, min_block_chars)
     kept = joined.where(~cuts["whole"].eqNullSafe(True))
@@ -80,7 +81,7 @@ def _with_cuts(docs: DataFrame, rare_count: int, min_chars: int) -> tuple[DataFr
         f"doc_id long, digest long, gone array<boolean>, n_removed long, whole boolean,"
         f" blocks array<{_BLOCK}>",
     )
-    table = settle(found).select(F.struct("*").alias("cuts"))
+    table = never_broadcast(settle(found).select(F.struct("*").alias("cuts")))
     cuts = table["cuts"]
     same_text = (F.col("doc_id") == cuts["doc_id"]) & (F.xxhash64(whole_text()) == cuts["digest"])
     return docs.join(table, same_text, "left"), cuts
@@ -102,13 +103,9 @@ def _outlines(texts: DataFrame) -> DataFrame:
             F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), number.alias("number")
         ),
     )
-    return texts.select(
-        "doc_id",
-        F.xxhash64("text").alias("digest"),
-        F.filter(described, lambda line: line["chars"] > 0).alias("lines"),
-    ).selectExpr(
-        "doc_id", "digest", "lines.hash AS hashes", "lines.chars AS chars", "lines.number AS numbers"
-    )
+    lined = texts.withColumn("lines", F.filter(described, lambda line: line["chars"] > 0))
+    lists = ["lines.hash AS hashes", "lines.chars AS chars", "lines.number AS numbers"]
+    return lined.selectExpr("doc_id", "xxhash64(text) AS digest", *lists)
 
 
 def _with_first_holder(rows: DataFrame) -> DataFrame:
