@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.alignment import longest_common_subsequence
 from hashmark.llm.batches import map_groups, per_text
-from hashmark.llm.corpus import settle, whole_text
+from hashmark.llm.corpus import never_broadcast, settle, whole_text
 from hashmark.llm.page_lines import FURNITURE, PROSE, page_lines
 from hashmark.operators.ordering import SLICE, number_slices
 
@@ -17,7 +17,7 @@ from hashmark.operators.ordering import SLICE, number_slices
 NEIGHBOURS = 2
 # A host is aligned in runs of so many pages, so a huge host is spread like any other.
 PAGES_PER_RUN = 128
-# A neighbour with this share of a page's possible content is a copy and says nothing of the template.
+# A neighbour with this share of a page's possible content is taken for a copy of it.
 COPY_PERCENT = 90
 
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]+)(?::\d*)?([^?#]*)"
@@ -27,10 +27,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Strip the template from ``(page_id, url, html)`` pages.
 
     Within its host, each page is paired with the page whose path is nearest. Their text lines are
-    aligned by longest common subsequence, and the shared lines are deleted. The markup then corrects
-    what no neighbour can show: paragraphs of a declared article stay even if the neighbour quotes
-    them, and declared menus, adverts and comments go even if they differ on every page. Only line
-    hashes travel to the alignment.
+    aligned by longest common subsequence, and the shared lines are deleted. The markup then
+    corrects what no neighbour can show: paragraphs of a declared article stay even if the neighbour
+    quotes them, and declared menus, adverts and comments go even if they differ on every page. Only
+    line hashes travel to the alignment.
 
     Returns a row per input row: ``page_id``, ``url``, the kept ``lines``, ``text`` with those lines
     joined by a space, ``n_lines`` before and ``n_shared_lines``, those deleted as shared.
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         f"transform(lines, line -> line.role = {PROSE}) AS protected",
     )
     shared = map_groups(
-        outlines.join(_runs(pages), "page_id"),
+        outlines.join(never_broadcast(_runs(pages)), "page_id"),
         ["host", "run"],
         ["place", "digest"],
         _shared_lines,
@@ -65,7 +65,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     content = f"transform(lines, line -> if(line.role = {FURNITURE}, NULL, line.text)) AS content"
     return (
         parsed.selectExpr("page_id", "url", "digest", content)
-        .join(settle(shared), ["page_id", "digest"], "left")
+        .join(never_broadcast(settle(shared)), ["page_id", "digest"], "left")
         .selectExpr(
             "page_id",
             "url",
@@ -96,7 +96,7 @@ def _runs(pages: DataFrame) -> DataFrame:
     )
     order = ["path", "page_id"]
     sliced = addresses.repartitionByRange("host", *order).withColumn(SLICE, F.spark_partition_id())
-    reached = ", ".join(f"(place + {step}) DIV {PAGES_PER_RUN}" for step in (-NEIGHBOURS, NEIGHBOURS))
+    reached = ", ".join(f"(place {sign} {NEIGHBOURS}) DIV {PAGES_PER_RUN}" for sign in "-+")
     numbered = number_slices(settle(sliced), ["host"], order, "place")
     return numbered.selectExpr("*", f"explode(sequence({reached})) AS run")
 
@@ -127,7 +127,8 @@ def _difference(page: dict, neighbours: list[dict]) -> set[int]:
     """
 
     def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(page["place"] - other["place"])
+        in_common = commonprefix([page["path"], other["path"]])
+        return -len(in_common), abs(page["place"] - other["place"])
 
     total = least = sum(page["weights"])
     shared = []
