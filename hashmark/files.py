@@ -1,24 +1,32 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
+import re
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 class Extent(NamedTuple):
-    """How much lies under a path, and when the path itself last changed."""
+    """How much lies under a path, and when it last changed if it is a file."""
 
     files: int
     size: int
     modified: int
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -36,25 +44,44 @@ class Files:
     def extent(self, path: str) -> Extent:
         location = self._path(path)
         summary = self._system.getContentSummary(location)
-        modified = self._system.getFileStatus(location).getModificationTime()
+        status = self._system.getFileStatus(location)
+        modified = status.getModificationTime() if status.isFile() else 0
         return Extent(summary.getFileCount(), summary.getLength(), modified)
 
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if it is missing."""
         if not self.exists(path):
             return None
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def last_bytes(self, path: str, count: int) -> bytes:
+        """The end of a file."""
+        location = self._path(path)
+        with closing(self._system.open(location)) as stream:
+            stream.seek(max(self._system.getFileStatus(location).getLen() - count, 0))
+            return bytes(stream.readAllBytes())
+
+    def first_line(self, path: str) -> str | None:
+        """The first line of a text file that is not empty, unpacking the file if need be."""
+        location, io = self._path(path), self._jvm.java.io
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._settings).getCodec(location), self._system.open(location)
+        text = io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(io.BufferedReader(text)) as reader:
+            return next(filter(None, iter(reader.readLine, None)), None)
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path), True)
-        try:
+        with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file to a path that is free, making that path's folders."""
+        place = self._path(target)
+        if not self._system.exists(place.getParent()):
+            self._system.mkdirs(place.getParent())
+        if not self._system.rename(self._path(source), place):
+            raise OSError(f"Could not move {source} to {target}")
 
     def remove(self, path: str) -> None:
         """Delete a working folder. Only for folders the caller made itself in this run."""

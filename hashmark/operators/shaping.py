@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
 from hashmark.errors import SchemaError
 from hashmark.functions.ids import id_as_text
@@ -36,6 +36,31 @@ def conform_types(rows: DataFrame, types: Mapping[str, str] = CANONICAL_TYPES) -
     return rows.withColumns(casts) if casts else rows
 
 
+def wider_fields(known: Sequence[StructField], more: Iterable[StructField]) -> list[StructField]:
+    """The known columns and then the new ones, each in a type that holds the values of both."""
+    fields = {field.name: field for field in known}
+    for field in more:
+        earlier = fields.get(field.name, field)
+        kind = earlier.dataType
+        if kind.simpleString() != field.dataType.simpleString():
+            numbers = isinstance(kind, NumericType) and isinstance(field.dataType, NumericType)
+            kind = DoubleType() if numbers else StringType()
+        fields[field.name] = StructField(field.name, kind, True, earlier.metadata)
+    return list(fields.values())
+
+
+def widen_columns(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Cast the columns to the types from ``wider_fields``. A list becomes its JSON text."""
+    wanted = {field.name: field.dataType.simpleString() for field in fields}
+    columns = []
+    for name, kind in rows.dtypes:
+        column = F.col(quote(name))
+        if wanted.get(name, kind) != kind:
+            column = (F.to_json(column) if "<" in kind else column.cast(wanted[name])).alias(name)
+        columns.append(column)
+    return rows.select(*columns)
+
+
 def first_present(rows: DataFrame, names: Sequence[str]) -> str | None:
     """The first of ``names`` that is a column, case included."""
     return next((name for name in names if name in rows.columns), None)

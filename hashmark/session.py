@@ -4,9 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
+# What the library needs for right results, in any session.
+REQUIRED_SETTINGS = {
     # JSON allows an object to repeat a key; without this such a payload counts as invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Tuning for the sessions that ``build_session`` starts. A caller's own session never gets it.
+STARTUP_SETTINGS = {
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting whenever one side's partitions measure at most this.
@@ -17,9 +22,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM only interprets a generated method longer than this, so a split plan is faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
-STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
@@ -44,8 +46,8 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings the jobs rely on, keeping any value the caller has chosen."""
-    for key, value in RUNTIME_SETTINGS.items():
+    """Apply the settings that results depend on, keeping any value the caller has chosen."""
+    for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -65,11 +65,11 @@ class Landing:
         return rows
 
     def stats(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """Raw weekly box scores, in whichever layout they were landed."""
+        """All versions of the weekly box scores, whichever layouts they were landed in."""
         return restrict(read_stats(self.spark, self.path("weekly_stats")), season=seasons)
 
     def rosters(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """Raw season rosters, in whichever layout they were landed."""
+        """All roster listings, whichever layouts they were landed in."""
         return restrict(read_rosters(self.spark, self.path("season_rosters")), season=seasons)
 
     def scoring_formats(self) -> Mapping[str, Mapping[str, float]]:

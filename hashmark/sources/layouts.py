@@ -1,34 +1,79 @@
-"""Reading file sets whose format and columns have changed over the years."""
+"""Reading folders whose files have changed format and columns over the years."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.errors import SchemaError
+from hashmark.errors import MissingDataError, SchemaError
+from hashmark.files import Files, escape_glob
 from hashmark.functions.sql import quote
-from hashmark.operators.shaping import conform_types
+from hashmark.operators.shaping import conform_types, union_all
 
 # An unquoted empty field is null whatever nullValue says. Moving nullValue off the empty string
 # keeps a quoted empty field as empty text.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0"}
 
+# Looking at a file is mostly waiting for its store.
+FILES_AT_ONCE = 32
 
-def read_declared(
-    spark: SparkSession, path: str, types: Mapping[str, str], file_format: str = "parquet"
+_PARQUET_MARK = b"PAR1"
+
+
+def read_layouts(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    conform: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Those of the declared columns that a Parquet or CSV file set has, in their declared types.
+    """A file or folder of Parquet and CSV files in any mix of layouts, as one table.
 
-    Handing Spark the full schema would turn a column that the files lack into nulls. Leaving it
-    out lets the caller choose another column, fill in a default or fail.
+    Files are grouped by their Parquet schema or CSV header, whatever their names. Each group is
+    read with those of the declared columns that it has, in their declared types, and handed to
+    ``conform``. One schema for all would turn a column that a file lacks into nulls; this way
+    ``conform`` can choose another column, fill in a default or fail.
     """
-    if file_format not in ("parquet", "csv"):
-        raise ValueError(f"Unknown file format {file_format!r}; use 'parquet' or 'csv'")
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    files = spark.read.load(path, format=file_format, **options)
-    present = [name for name in files.columns if name in types]
-    if not present:
-        raise SchemaError(f"No id column or other known column in {path}; found {files.columns}")
-    if file_format == "csv":
-        return files.select(*[F.col(quote(name)).try_cast(types[name]) for name in present])
-    return conform_types(files.drop(*set(files.columns) - set(present)), types)
+    parts, groups = [], _group_by_layout(spark, path)
+    for (file_format, _), files in groups.items():
+        options = CSV_OPTIONS if file_format == "csv" else {}
+        reader = spark.read.format(file_format).options(**options)
+        if len(groups) == 1:
+            rows = reader.load(path)
+        else:
+            rows = reader.load([escape_glob(file) for file in files], basePath=path)
+        present = [name for name in rows.columns if name in types]
+        if file_format == "csv":
+            rows = rows.select(*[F.col(quote(name)).try_cast(types[name]) for name in present])
+        try:
+            parts.append(conform(conform_types(rows.select(*present), types)))
+        except SchemaError as error:
+            raise SchemaError(f"{files[0]}: {error}") from None
+    return union_all(parts)
+
+
+def _group_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, str], list[str]]:
+    """The files by format and columns. Of each, only the footer or the first line is read."""
+    files = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+    system, groups = Files(spark, path), {}
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for file, layout in zip(files, pool.map(lambda file: _layout(system, file), files)):
+            if layout:
+                groups.setdefault(layout, []).append(file)
+    if not groups:
+        raise MissingDataError(f"No files have landed in {path}")
+    return groups
+
+
+def _layout(system: Files, file: str) -> tuple[str, str] | None:
+    """A file's format and columns, None for one that is empty."""
+    ending = system.last_bytes(file, 8)
+    if ending.endswith(_PARQUET_MARK):
+        footer = system.last_bytes(file, int.from_bytes(ending[:4], "little") + 8)
+        schema = pq.read_schema(pa.BufferReader(_PARQUET_MARK + footer))
+        return "parquet", str(sorted((field.name, str(field.type)) for field in schema))
+    header = system.first_line(file)
+    return ("csv", header) if header else None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.errors import SchemaError
 from hashmark.functions.names import joined_name
 from hashmark.operators.shaping import conform_types, first_present, require_columns
-from hashmark.sources.layouts import read_declared
+from hashmark.sources.layouts import read_layouts
 
 # The names the id and name columns have had, in order of preference.
 ID_COLUMNS = ("player_id", "gsis_id", "gsis_it_id", "gameday_id")
@@ -17,14 +17,13 @@ NAME_PARTS = ("first_name", "last_name")
 COLUMN_TYPES = {
     "seq": "bigint",
     "season": "int",
-    "years_exp": "int",
     **dict.fromkeys([*ID_COLUMNS, *NAME_COLUMNS, *NAME_PARTS, "sleeper_id", "position"], "string"),
 }
 
 
-def read_rosters(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A set of raw roster files of one layout."""
-    return read_declared(spark, path, COLUMN_TYPES, file_format)
+def read_rosters(spark: SparkSession, path: str) -> DataFrame:
+    """Raw roster files of any mix of layouts, each as its own ``canonical_listings``."""
+    return read_layouts(spark, path, COLUMN_TYPES, canonical_listings)
 
 
 def canonical_listings(raw: DataFrame) -> DataFrame:

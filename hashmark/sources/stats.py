@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hashmark.errors import SchemaError
 from hashmark.functions.ids import id_as_text, normalize_id
-from hashmark.functions.sql import finite
+from hashmark.functions.sql import finite, quote
 from hashmark.operators.picking import latest_per_key
 from hashmark.operators.shaping import first_present, require_columns, restrict
 from hashmark.rules import weeks_or_regular
-from hashmark.sources.layouts import read_declared
+from hashmark.sources.layouts import read_layouts
 
 # The names the id column has had, in order of preference.
 ID_COLUMNS = ("gsis_id", "gsis_it_id", "player_id")
@@ -51,9 +51,25 @@ COLUMN_TYPES = {
 LINE_KEY = ("season", "week", "line_id")
 
 
-def read_stats(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A set of raw weekly stat files of one layout."""
-    return read_declared(spark, path, COLUMN_TYPES, file_format)
+def read_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Raw weekly stat files of any mix of layouts, with ``gsis_id`` as written and the nine stats.
+
+    Each file's id and stat columns are chosen by what that file has.
+    """
+    return read_layouts(spark, path, COLUMN_TYPES, _common_layout)
+
+
+def _common_layout(raw: DataFrame) -> DataFrame:
+    """The id and the stats under their own names. A stat that the layout lacks is 0."""
+    id_name = id_column(raw)
+    require_columns(raw, ["seq", "season", "week"], "weekly stats")
+    spellings = {*ID_COLUMNS, *FEED_NAMES, *FEED_NAMES.values()}
+    stats = [
+        f"{first_present(raw, (stat, feed_name)) or '0D'} AS {stat}"
+        for stat, feed_name in FEED_NAMES.items()
+    ]
+    others = [quote(name) for name in raw.columns if name not in spellings]
+    return raw.selectExpr(*others, f"{id_name} AS gsis_id", *stats)
 
 
 def id_column(raw: DataFrame) -> str:
@@ -69,14 +85,11 @@ def canonical_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     A stat that the layout lacks is 0. In a column that is there, NaN and infinities become null.
     """
-    id_name = id_column(raw)
-    require_columns(raw, ["seq", "season", "week", *keep], "weekly stats")
-    stats = []
-    for stat, feed_name in FEED_NAMES.items():
-        source = first_present(raw, (stat, feed_name))
-        stats.append(f"{finite(f'double({source})') if source else '0D'} AS {stat}")
-    gsis_id = normalize_id(id_as_text(F.col(id_name), raw.schema[id_name].dataType))
-    return raw.withColumn("gsis_id", gsis_id).selectExpr(
+    named = _common_layout(raw)
+    require_columns(named, keep, "weekly stats")
+    stats = [f"{finite(f'double({stat})')} AS {stat}" for stat in FEED_NAMES]
+    gsis_id = normalize_id(id_as_text(F.col("gsis_id"), named.schema["gsis_id"].dataType))
+    return named.withColumn("gsis_id", gsis_id).selectExpr(
         "seq", "gsis_id", "smallint(season) AS season", "tinyint(week) AS week", *stats, *keep
     )
 
