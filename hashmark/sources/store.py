@@ -2,22 +2,26 @@
 
 Every way of writing here can be repeated without doubling rows, except a plain append. A table
 must have one writer at a time.
+
+A merge costs what its batch costs. It reads only the partitions and key ranges that the batch
+names, rewrites only the files that hold a row it replaces, and writes each row once.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hashmark.files import Files
 from hashmark.functions.sql import literal
 from hashmark.operators.joins import join_null_safe, lookup
-from hashmark.operators.picking import latest_per_key
 from hashmark.operators.shaping import (
     CANONICAL_TYPES,
     conform_types,
@@ -25,21 +29,38 @@ from hashmark.operators.shaping import (
     restrict,
     small_table,
     union_all,
+    widen_columns,
+    wider_fields,
 )
-from hashmark.scratch import collect_small, materialize, scratch_path, write_out
+from hashmark.scratch import collect_small, materialize, scratch_path
+from hashmark.sources.swaps import Swaps
 
 # The values of a table's partition columns, in their declared order.
 Partition = tuple
 
+# The most rows that have to be written again because one of them changes.
+ROWS_PER_FILE = 1_000_000
+# A batch's keys are described to the scan by at most this many ranges.
+KEY_RANGES = 32
+# More file names than this would not fit the driver, for Spark's own listing either.
+MAX_FILES = 10_000_000
+
+_FILE = "_stored_in"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. An ``extensible`` one may have further columns, differing by file."""
+    """A stored table.
+
+    An ``extensible`` one takes on the further columns of the rows it is given. Within a partition,
+    files hold ranges of ``cluster_by``, so that a merge on that column can skip most of them.
+    """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     extensible: bool = False
+    cluster_by: str | None = None
 
     def renamed(self, name: str) -> "Table":
         """Another table of the same layout."""
@@ -72,29 +93,29 @@ class Store:
         names = self.files.children(self.path(table))
         return any(not name.startswith(("_", ".")) for name in names)
 
+    def extra_columns(self, table: Table) -> list[StructField]:
+        """The undeclared columns that an extensible table has taken on."""
+        recorded = self.files.read_text(self._columns_file(table)) if table.extensible else None
+        return StructType.fromJson(json.loads(recorded)).fields if recorded else []
+
     def read(self, table: Table, **wanted: Collection | None) -> DataFrame:
         """The declared columns of the wanted rows, as in ``read(VOR, season=[2024])``.
 
         Only the partitions needed are scanned. A table that was never written reads as empty.
         """
-        if not self.exists(table):
-            return self._empty(table)
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        return restrict(rows, **wanted).selectExpr(*table.types)
+        return self.read_in_full(replace(table, extensible=False), **wanted)
 
     def read_in_full(self, table: Table, **wanted: Collection | None) -> DataFrame:
         """Like ``read``, followed by the undeclared columns of an extensible table."""
-        if not (table.extensible and self.exists(table)):
-            return self.read(table, **wanted)
-        rows = restrict(self.spark.read.parquet(self.path(table), mergeSchema=True), **wanted)
-        others = f"* EXCEPT ({', '.join(table.types)})"
-        return conform_types(rows, table.types).selectExpr(*table.types, others)
+        return restrict(self._scan(table), **wanted).drop(_FILE)
 
     def read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
         """The listed partitions in full."""
-        names = ", ".join(literal("/".join(map(str, partition))) for partition in partitions)
-        name = f"concat_ws({', '.join([literal('/'), *table.partition_by])})"
-        return self.read_in_full(table).where(f"{name} IN ({names})" if partitions else "false")
+        return self.read_in_full(table).where(_in_partitions(table.partition_by, partitions))
+
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns, null equalling null."""
+        return self._matching(table, keys).drop(_FILE)
 
     def seasons(self, table: Table, among: Collection[int] | None = None) -> list[int]:
         """The seasons that have rows in the table, in ascending order."""
@@ -111,28 +132,36 @@ class Store:
         """Those of the partitions that have been written to."""
         return sorted(p for p in partitions if self.files.exists(self._folder(table, p)))
 
+    def recover(self, table: Table) -> None:
+        """Complete a merge that was cut short. Every write does this first."""
+        self._swaps(table).finish()
+
     def write(self, table: Table, rows: DataFrame, *, append: bool = False) -> str:
         """Replace the partitions that receive rows, or add to them. Returns the table's path."""
-        self._finish_interrupted(table)
-        self._save(table, rows, "append" if append else "overwrite")
+        self._save(table, self._admit(table, rows), "append" if append else "overwrite")
         return self.path(table)
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make the listed partitions hold exactly ``rows``, emptying those that get none."""
-        self._finish_interrupted(table)
+        if not partitions:
+            return
         existing = self.existing(table, partitions)
-        if partitions:
-            self._publish(table, materialize(rows) if existing else rows, may_empty=existing)
+        rows = materialize(rows) if existing else rows
+        self.write(table, rows)
+        if table.partition_by and existing:
+            for partition in set(existing) - set(self.partitions_of(table, rows)):
+                blank = small_table(self.spark, [], table.schema).drop(*table.partition_by)
+                blank.write.parquet(self._folder(table, partition), mode="overwrite")
 
     def insert_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
         """Append the rows whose key is not stored yet. Returns the partitions ``rows`` fall in.
 
         ``rows`` is read more than once, here and in the merges below.
         """
-        touched = self.partitions_of(table, rows)
+        rows = self._admit(table, rows)
+        stored, touched = self._near(table, rows.select(*{*key, *table.partition_by}))
         if touched:
-            stored = self.read_partitions(table, touched).select(*key)
-            self.write(table, rows.join(stored, list(key), "left_anti"), append=True)
+            self._save(table, rows.join(stored.select(*key), list(key), "left_anti"), "append")
         return touched
 
     def extend_groups(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -140,105 +169,188 @@ class Store:
 
         This keeps a log from which the results for the groups that a batch mentions are redone.
         """
-        stored = self.read_partitions(table, self._scope_of(table, rows))
-        earlier = lookup(stored, rows.select(*by).distinct(), by, "left_semi")
+        rows = self._admit(table, rows)
         flagged = [
-            earlier.selectExpr("*", "false AS is_new"),
+            self.read_matching(table, rows.select(*by)).selectExpr("*", "false AS is_new"),
             rows.selectExpr("*", "true AS is_new"),
         ]
         groups = materialize(
             union_all(flagged).groupBy(*table.types).agg(F.expr("every(is_new) AS is_new"))
         )
-        self.write(table, groups.where("is_new").drop("is_new"), append=True)
+        self._save(table, groups.where("is_new").drop("is_new"), "append")
         return groups.drop("is_new")
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
         """Merge rows by key, the highest ``seq`` winning. Returns the partitions ``rows`` fall in.
 
-        The key must include the partition columns, and ``rows`` must hold each key once.
+        The key must include the partition columns, and ``rows`` must hold each key once. Rows that
+        are no newer than the stored ones cause no write.
         """
-        self._finish_interrupted(table)
-        touched = self.partitions_of(table, rows)
+        rows = self._admit(table, rows)
+        stored, touched = self._near(table, rows.select(*key))
         if self.existing(table, touched):
-            versions = union_all([self.read_partitions(table, touched), rows])
-            self._stage_and_publish(table, latest_per_key(versions, key), may_empty=[])
+            versions = stored.select(*key, F.col("seq").alias("_stored_seq"), _FILE)
+            compared = rows.join(versions, list(key), "left")
+            newer = materialize(compared.where("(seq <= _stored_seq) IS NOT TRUE"))
+            if files := self._files_of(newer):
+                self._exchange(table, newer.select(*rows.columns), newer.select(*key), files)
         elif touched:
-            self._save(table, rows, "overwrite")
+            self._save(table, rows, "append")
         return touched
 
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``, keeping all others."""
-        self._finish_interrupted(table)
+        rows = self._admit(table, rows)
+        files = self._files_of(self._matching(table, keys)) if self.exists(table) else set()
+        self._exchange(table, rows, keys, files)
+
+    def compact(self, table: Table) -> None:
+        """Merge the small files that appends have left, in every partition that has several."""
+        self.recover(table)
+        sizes = self._scan(table).groupBy(*table.partition_by, _FILE).count()
+        small = sizes.where(f"2 * count < {ROWS_PER_FILE}").select(_FILE)
+        folders: dict[str, list[str]] = {}
+        for file in self._files_of(small):
+            folders.setdefault(file.rpartition("/")[0], []).append(file)
+        if files := [file for found in folders.values() if len(found) > 1 for file in found]:
+            self._swap(table, self.read_in_full(table, **{_FILE: files}), files)
+
+    def _scan(self, table: Table) -> DataFrame:
+        """All columns in their declared order, and the file that each row is stored in."""
+        schema = StructType([*StructType.fromDDL(table.schema), *self.extra_columns(table)])
         if not self.exists(table):
-            self._save(table, rows, "overwrite")
-            return
-        keys = keys.distinct()
-        if set(table.partition_by) <= set(keys.columns):
-            touched = self._scope_of(table, keys)
-        else:
-            outgoing = join_null_safe(self.read(table), keys, keys.columns, "left_semi")
-            touched = self._scope_of(table, union_all([outgoing, rows]))
-        if touched:
-            stored = self.read_partitions(table, touched)
-            kept = join_null_safe(stored, keys, keys.columns, "left_anti")
-            self._stage_and_publish(table, union_all([kept, rows]), may_empty=touched)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls, F.lit("").alias(_FILE)).limit(0)
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        others = f"* EXCEPT ({', '.join(table.types)})"
+        return rows.selectExpr(*table.types, others, f"_metadata.file_path AS {_FILE}")
 
-    def _empty(self, table: Table) -> DataFrame:
-        return small_table(self.spark, [], table.schema).limit(0)
+    def _near(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """A scan of just the partitions and key ranges that ``keys`` name, and those partitions.
 
-    def _scope_of(self, table: Table, rows: DataFrame) -> list[Partition]:
-        """Like ``partitions_of``, without running a job for a table that is one partition."""
-        return self.partitions_of(table, rows) if table.partition_by else [()]
+        The keys are dealt into groups, and each group is described by its least and greatest key.
+        So a few keys are looked up one by one, and very many become one wide range.
+        """
+        levels = [name for name in table.partition_by if name in keys.columns]
+        key = F.col(table.cluster_by) if table.cluster_by in keys.columns else F.lit(0)
+        groups = keys.groupBy(F.pmod(F.hash(key), F.lit(KEY_RANGES))).agg(
+            F.collect_set(F.struct(*levels)).alias("partitions"),
+            F.min(key).alias("low"),
+            F.max(key).alias("high"),
+        )
+        found = groups.collect()
+        partitions = sorted({tuple(partition) for row in found for partition in row.partitions})
+        ranges = [(row.low, row.high) for row in found if row.low is not None]
+        wanted = F.expr(_in_partitions(levels, partitions)) & _in_ranges(key, ranges)
+        return self._scan(table).where(wanted), partitions
 
-    def _folder(self, table: Table, partition: Partition) -> str:
-        names = [f"{column}={value}" for column, value in zip(table.partition_by, partition)]
-        return "/".join([self.path(table), *names])
+    def _matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        if not self.exists(table):
+            return self._scan(table)
+        stored, _ = self._near(table, keys)
+        return lookup(stored, keys.distinct(), keys.columns, "left_semi", null_safe=True)
 
-    def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _files_of(self, rows: DataFrame) -> set[str | None]:
+        files = rows.select(_FILE).distinct()
+        return {file for (file,) in collect_small(files, "files", MAX_FILES)}
+
+    def _exchange(
+        self, table: Table, rows: DataFrame, keys: DataFrame, files: set[str | None]
+    ) -> None:
+        """Add ``rows``, and drop the rows that match ``keys`` from the files that hold them."""
+        if outgoing := sorted(files - {None}):
+            neighbours = self.read_in_full(table, **{_FILE: outgoing})
+            kept = join_null_safe(neighbours, keys.distinct(), keys.columns, "left_anti")
+            self._swap(table, union_all([kept, rows]), outgoing)
+        else:
+            self._save(table, rows, "append")
+
+    def _admit(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Get the table ready for the rows, and the rows into the table's types.
+
+        A new column is only recorded. One that needs a wider type has the table rewritten, since
+        Parquet files of one table must agree; that can happen twice in a column's life.
+        """
         require_columns(rows, table.partition_by, f"rows for table {table.name}")
-        typed = conform_types(rows, {**CANONICAL_TYPES, **table.types})
+        self.recover(table)
+        if not table.extensible:
+            return conform_types(rows, CANONICAL_TYPES | table.types)
+        rows, known = conform_types(rows, table.types), self.extra_columns(table)
+        needed = wider_fields(known, [f for f in rows.schema if f.name not in table.types])
+        if needed[: len(known)] != known and self.exists(table):
+            stored = self.read_in_full(table)
+            self._swap(table, widen_columns(stored, needed), stored.inputFiles(), needed)
+        elif needed != known:
+            self._swap(table, None, [], needed)
+        return widen_columns(rows, needed)
+
+    def _swap(
+        self,
+        table: Table,
+        rows: DataFrame | None,
+        outgoing: Sequence[str],
+        columns: list[StructField] | None = None,
+    ) -> None:
+        """In one commit, exchange files for new ones with ``rows``, and record the ``columns``."""
+
+        def under(root: str, file: str) -> str:
+            return "/".join([root, *unquote(file).split("/")[-1 - len(table.partition_by) :]])
+
+        swaps, home = self._swaps(table), self.path(table)
+        folder = swaps.new_folder()
+        old, new = [under(home, file) for file in outgoing], []
+        if rows is not None:
+            self._save(table, rows, "append", staged := f"{folder}/new")
+            written = self.spark.read.schema(table.schema).parquet(staged).inputFiles()
+            new += [(under(staged, file), under(home, file)) for file in written]
+        if columns is not None:
+            record = self._columns_file(table)
+            self.files.write_text(f"{folder}/columns.json", StructType(columns).json())
+            old += [record] if self.files.exists(record) else []
+            new.append((f"{folder}/columns.json", record))
+        swaps.commit(folder, old, new)
+
+    def _save(self, table: Table, rows: DataFrame, mode: str, path: str | None = None) -> None:
         options = {
             "compression": "snappy",
             "partitionOverwriteMode": "dynamic",
+            "maxRecordsPerFile": ROWS_PER_FILE,
             # Without an attempt id of its own, a write also commits what a killed one left behind.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = typed.hint("rebalance", *table.partition_by).write.options(**options)
-        writer.parquet(self.path(table), mode=mode, partitionBy=list(table.partition_by))
-
-    def _publish(self, table: Table, rows: DataFrame, may_empty: Collection[Partition]) -> None:
-        self._save(table, rows, "overwrite")
-        if table.partition_by and may_empty:
-            for partition in set(may_empty) - set(self.partitions_of(table, rows)):
-                blank = self._empty(table).drop(*table.partition_by)
-                blank.write.parquet(self._folder(table, partition), mode="overwrite")
+        # Either way a small partition gets one file, and a large one is split over many tasks.
+        if table.cluster_by:
+            order = [*table.partition_by, table.cluster_by]
+            others = [name for name, kind in table.types.items() if "<" not in kind]
+            rows = rows.repartitionByRange(*order, F.hash(*others)).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance", *table.partition_by)
+        writer = rows.write.options(**options)
+        writer.parquet(path or self.path(table), mode=mode, partitionBy=list(table.partition_by))
 
-    def _stage_and_publish(
-        self, table: Table, rows: DataFrame, may_empty: Sequence[Partition]
-    ) -> None:
-        """Overwrite partitions with rows that were computed from those same partitions.
+    def _swaps(self, table: Table) -> Swaps:
+        return Swaps(self.files, f"{self.root}/_merges/{table.name}")
 
-        Replacing a partition is not atomic, and a stop halfway would lose the only copy of the
-        rows that were to stay. They are staged first, so that the next writer can finish the job.
-        """
-        staging = f"{self._staging_root(table)}/{uuid.uuid4().hex}"
-        self.files.write_text(f"{staging}/partitions.json", json.dumps(may_empty))
-        staged = write_out(rows, f"{staging}/rows")
-        self.files.write_text(f"{staging}/ready", "")
-        self._publish(table, staged, may_empty)
-        self.files.remove(f"{staging}/ready")
-        self.files.remove(staging)
-
-    def _finish_interrupted(self, table: Table) -> None:
-        for name in self.files.children(self._staging_root(table)):
-            staging = f"{self._staging_root(table)}/{name}"
-            marks = self.files.children(staging)
-            if "ready" in marks and "published" not in marks:
-                may_empty = json.loads(self.files.read_text(f"{staging}/partitions.json"))
-                staged = self.spark.read.parquet(f"{staging}/rows")
-                self._publish(table, staged, [tuple(partition) for partition in may_empty])
-                self.files.write_text(f"{staging}/published", "")
-
-    def _staging_root(self, table: Table) -> str:
-        return f"{self.root}/_staging/{table.name}"
+    def _columns_file(self, table: Table) -> str:
+        return f"{self.root}/_columns/{table.name}.json"
+
+    def _folder(self, table: Table, partition: Partition) -> str:
+        names = [f"{column}={value}" for column, value in zip(table.partition_by, partition)]
+        return "/".join([self.path(table), *names])
+
+
+def _in_partitions(levels: Sequence[str], partitions: Collection[Partition]) -> str:
+    names = ", ".join(literal("/".join(map(str, partition))) for partition in partitions)
+    name = f"concat_ws({', '.join([literal('/'), *levels])})"
+    return f"{name} IN ({names})" if partitions else "false"
+
+
+def _in_ranges(key: Column, ranges: list[tuple]) -> Column:
+    """Whether the key is null or in one of the ranges, in a form that reaches the Parquet scan."""
+    merged: list[list] = []
+    for low, high in sorted(ranges):
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return reduce(or_, (key.between(low, high) for low, high in merged), key.isNull())

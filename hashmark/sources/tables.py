@@ -36,12 +36,14 @@ LEAGUE = Table(
     f"seq bigint, weights struct<{_STAT_COLUMNS}>, teams int, lineup map<string, int>, "
     "previous_league_id string",
     _SEASON,
+    cluster_by="league_id",
 )
 TEAM = Table(
     "team",
     "league_id string, entry_no int, team_id string, owner string, avatar string, "
     "is_owner boolean, is_bot boolean, metadata_team_name string, metadata_mascot_kind string",
     extensible=True,
+    cluster_by="league_id",
 )
 ROSTER_WEEKLY = Table(
     "roster_weekly",
@@ -50,6 +52,7 @@ ROSTER_WEEKLY = Table(
     "players array<string>",
     _WEEK,
     extensible=True,
+    cluster_by="league_id",
 )
 QUARANTINE = Table(
     "quarantine",
@@ -70,11 +73,16 @@ VOR = Table(
     "replacement_pts double, vor double, tier int",
     _SEASON,
 )
-SIGHTINGS = Table("player_sightings", "player_id string, seq bigint, team string, pos string")
+SIGHTINGS = Table(
+    "player_sightings",
+    "player_id string, seq bigint, team string, pos string",
+    cluster_by="player_id",
+)
 TEAM_HISTORY = Table(
     "player_team_history",
     "player_id string, version_no int, team string, pos string, from_seq bigint, to_seq bigint, "
     "sightings int",
+    cluster_by="player_id",
 )
 
 # Maintained by the streaming jobs.
@@ -84,6 +92,7 @@ SCORED_WEEKLY = Table(
     "seq bigint, gsis_id string, season smallint, week tinyint, player_id string, "
     "fantasy_pts double, line_id string",
     _WEEK,
+    cluster_by="line_id",
 )
 LEADERBOARD_LINES = SCORED_WEEKLY.renamed("season_leaderboard_lines")
 COMPARED_LINES = SCORED_WEEKLY.renamed("projection_vs_actual_lines")
@@ -92,6 +101,7 @@ LEADERBOARD = Table(
     "season smallint, player_id string, position string, games int, fantasy_pts_season float, "
     "position_rank bigint",
     _SEASON,
+    cluster_by="player_id",
 )
 _PAGE = "season smallint, week tinyint, page bigint, seq bigint"
 _ENTRY = "entry_no int, player_id string, position string"
@@ -101,9 +111,13 @@ BOARD_PAGES = Table(
     _WEEK,
 )
 COMPARED_PAGES = Table(
-    "projection_vs_actual_pages",
-    f"{_PAGE}, entries array<struct<{_ENTRY}, feed_pts double, projected_pts double>>",
+    "projection_vs_actual_pages", f"{_PAGE}, player_ids array<string>", _WEEK, cluster_by="page"
+)
+COMPARED_ENTRIES = Table(
+    "projection_vs_actual_entries",
+    f"{_PAGE}, {_ENTRY}, projected_pts double",
     _WEEK,
+    cluster_by="player_id",
 )
 WEEKLY_BOARD = Table(
     "weekly_board",
@@ -116,37 +130,44 @@ PROJECTION_VS_ACTUAL = Table(
     "season smallint, week tinyint, player_id string, position string, projected_pts double, "
     "actual_pts double, surprise double",
     _WEEK,
+    cluster_by="player_id",
 )
 MATCHUP_UPDATES = Table(
     "matchup_updates",
     "league_id string, week tinyint, matchup_id int, seq bigint, leader int, high_score double, "
     "low_score double",
     ("week",),
+    cluster_by="league_id",
 )
 SCOREBOARD = Table(
     "scoreboard",
     "league_id string, week tinyint, matchup_id int, updates bigint, last_seq bigint, leader int, "
     "high_score double, low_score double, lead_changes bigint",
     ("week",),
+    cluster_by="league_id",
 )
 ADP_QUOTES = Table(
     "adp_quotes",
     "season smallint, source string, teams int, full_name string, seq bigint, adp double",
     _MARKET,
+    cluster_by="full_name",
 )
 ADP_ALERTS = Table(
     "adp_alerts",
     "season smallint, source string, teams int, full_name string, seq bigint, "
     "previous_adp double, adp double, shift double",
     _MARKET,
+    cluster_by="full_name",
 )
 FEED_RECEIPTS = Table(
     "feed_health_receipts",
-    "feed string, day date, seq bigint, failed boolean, count bigint, batch_no bigint",
-    ("batch_no",),
+    "feed string, day date, seq bigint, failed boolean, count bigint, batch_no bigint, year int",
+    ("year",),
+    cluster_by="day",
 )
 FEED_HEALTH = Table(
     "feed_health",
     "feed string, day date, deliveries bigint, payloads bigint, rejected bigint, "
     "last_seq bigint, alarm boolean",
+    cluster_by="day",
 )

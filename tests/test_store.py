@@ -1,4 +1,3 @@
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hashmark import SchemaError, Store, Table
+from hashmark.files import Files
 from hashmark.scratch import collect_small, scratch_path, shared_folder
-from tests.support.frames import final_plan, rows_of
+from hashmark.sources import store as store_module
+from tests.support.frames import final_plan, rows_of, settings
 
 COLUMNS = "season smallint, week tinyint, player_id string, seq bigint"
 LINES = Table("lines", COLUMNS, partition_by=("season", "week"))
@@ -100,18 +101,77 @@ def test_rewriting_empties_the_listed_partitions_that_get_no_rows(store, lines):
     assert rows_of(store.read(LINES), "player_id") == [("c",), ("d",)]
 
 
-def test_a_merge_stopped_while_swapping_a_partition_loses_nothing(store, lines, monkeypatch):
-    def stop_after_deleting(self, table, rows, mode):
-        shutil.rmtree(f"{self.path(table)}/season=2024")
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
+def test_a_merge_stopped_while_swapping_files_loses_nothing(store, lines, monkeypatch, moves_done):
+    move, moves = Files.move, iter(range(moves_done))
 
-    store.write(LINES, lines((2024, 1, "old", 1)))
+    def stop_at_some_point(*arguments):
+        if next(moves, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    store.write(LINES, lines((2024, 1, "old", 1), (2024, 1, "a", 2), (2024, 2, "a", 3)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Store, "_save", stop_after_deleting)
-        store.upsert(LINES, lines((2024, 1, "new", 2)), KEY)
-    store.upsert(LINES, lines((2024, 1, "new", 2)), KEY)
-    store.upsert(LINES, lines((2024, 1, "newer", 3)), KEY)
-    assert rows_of(store.read(LINES), "seq") == [(1,), (2,), (3,)]
+        patch.setattr(Files, "move", stop_at_some_point)
+        store.upsert(LINES, lines((2024, 1, "a", 4), (2024, 2, "a", 5)), KEY)
+    store.upsert(LINES, lines((2024, 1, "newer", 6)), KEY)
+    assert rows_of(store.read(LINES), "seq") == [(1,), (4,), (5,), (6,)]
+
+
+@pytest.fixture
+def clustered(store, lines, monkeypatch) -> Table:
+    """A week of 2,000 players in files of 100."""
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", 100)
+    table = Table("clustered", COLUMNS, ("season", "week"), cluster_by="player_id")
+    store.write(table, lines(*[(2024, 1, f"p{n * 7 % 2000:04}", 1) for n in range(2000)]))
+    return table
+
+
+def rows_by_file(folder: str) -> dict[str, int]:
+    return {file.name: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*")}
+
+
+@pytest.mark.parametrize("merge", ["upsert", "replace"])
+def test_one_changed_row_rewrites_one_file_once(store, lines, clustered, monkeypatch, merge):
+    before, save, saves = rows_by_file(store.path(clustered)), Store._save, []
+    monkeypatch.setattr(Store, "_save", lambda *arguments: saves.append(save(*arguments)))
+    row = lines((2024, 1, "p1234", 2))
+    getattr(store, merge)(clustered, row, KEY if merge == "upsert" else row.select(*KEY))
+    after = rows_by_file(store.path(clustered))
+    assert len(before.keys() - after.keys()) == len(saves) == 1
+    assert [rows for file, rows in after.items() if file not in before] == [100]
+    assert rows_of(store.read(clustered), "count(*)", "sum(seq)") == [(2000, 2001)]
+
+
+def test_stale_rows_write_nothing_and_new_rows_rewrite_nothing(store, lines, clustered):
+    before = rows_by_file(store.root)
+    store.upsert(clustered, lines((2024, 1, "p1234", 1)), KEY)
+    assert rows_by_file(store.root) == before
+    store.upsert(clustered, lines((2024, 1, "p1234 new", 1)), KEY)
+    assert [rows for file, rows in rows_by_file(store.root).items() if file not in before] == [1]
+
+
+def test_a_few_keys_reach_the_scan(spark, store, frame, clustered):
+    found = store.read_matching(clustered, frame("player_id string", ("p0001",), ("p1999",)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "LessThanOrEqual(player_id,p0001)" in final_plan(found)
+    assert rows_of(found, "player_id") == [("p0001",), ("p1999",)]
+
+
+def test_compaction_merges_small_files_and_leaves_full_ones(store, lines, clustered):
+    full = rows_by_file(store.path(clustered))
+    for name in "abc":
+        store.upsert(clustered, lines((2024, 1, name, 1)), KEY)
+    store.compact(clustered)
+    after = rows_by_file(store.path(clustered))
+    assert full.items() <= after.items() and sorted(after.values()) == [3, *full.values()]
+
+
+def test_a_store_may_lie_in_a_folder_with_odd_characters(spark, tmp_path, lines):
+    store = Store(spark, tmp_path / "my store+1%20é")
+    for seq in (1, 2):
+        store.upsert(LINES, lines((2024, 1, "a", seq)), KEY)
+    assert rows_of(store.read(LINES), "seq") == [(2,)]
 
 
 def test_working_data_goes_to_the_folder_the_session_names(spark):
