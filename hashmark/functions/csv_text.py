@@ -7,10 +7,15 @@ from hashmark.functions.sql import let, literal
 # A field and its closing comma: double-quoted with doubled quotes inside, or bare.
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# A record: fields up to the first line end that is outside quotes. A quote that no field end
+# follows opens nothing, so a stray one cannot swallow the records after it.
+_QUOTED_OR_BARE = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+RECORD_PATTERN = rf"({_QUOTED_OR_BARE}(?:,{_QUOTED_OR_BARE})*+)(?:\r?\n|\z)"
+
 
 def lines(document: str) -> str:
-    """The non-empty lines of a document with LF or CRLF line ends."""
-    return rf"array_remove(split({document}, r'\r?\n'), '')"
+    """The non-empty records of a document. They end in LF or CRLF, which quoted fields may hold."""
+    return f"array_remove(regexp_extract_all({document}, r'{RECORD_PATTERN}'), '')"
 
 
 def raw_fields(line: str) -> str:
@@ -25,17 +30,19 @@ def unquote(field: str) -> str:
         WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
 
 
-def places(header: str, names: Sequence[str]) -> str:
-    """Where each name stands in a header line, from 0, or null if any of them is missing."""
+def places(header: str, names: Sequence[str], optional: Sequence[str] = ()) -> str:
+    """Where each name stands in a header line, from 0, or null if one that must is missing."""
     titles = f"transform({raw_fields(header)}, title -> {unquote('title')})"
-    wanted = f"array({', '.join(map(literal, names))})"
+    wanted = f"array({', '.join(map(literal, [*names, *optional]))})"
     found = let("titles", titles, f"transform({wanted}, w -> int(array_position(titles, w)) - 1)")
-    return let("found", found, "CASE WHEN array_min(found) >= 0 THEN found END")
+    complete = f"array_min(slice(found, 1, {len(names)})) >= 0"
+    return let("found", found, f"CASE WHEN {complete} THEN found END")
 
 
-def records(document: str, names: Sequence[str]) -> str:
-    """Per data line an array of the named fields, or null if the header lacks one of them."""
+def records(document: str, names: Sequence[str], optional: Sequence[str] = ()) -> str:
+    """Per record the named and optional fields, or null if the header lacks a named one."""
     data = f"transform(slice(lines, 2, size(lines)), line -> {raw_fields('line')})"
     picked = f"transform(places, place -> {unquote('get(fields, place)')})"
     body = f"CASE WHEN places IS NOT NULL THEN transform({data}, fields -> {picked}) END"
-    return let("lines", lines(document), let("places", places("get(lines, 0)", names), body))
+    located = places("get(lines, 0)", names, optional)
+    return let("lines", lines(document), let("places", located, body))

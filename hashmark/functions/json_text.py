@@ -9,34 +9,87 @@ from hashmark.functions import sql
 # Only an object casts to this, and the cast copies none of its members.
 _ANY_OBJECT = "struct<_: boolean>"
 
+# Standard JSON only, with strings and numbers of any length.
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
-def _whole(text: str, result: str) -> str:
-    """``result``, an expression over the variant ``sealed``, if the whole text is valid JSON.
+# The parser refuses longer keys and has no option for that, so they are read under their SHA-256.
+LONGEST_KEY = 50_000
+_HAS_LONG_STRING = rf'(?<!\\)"(?:[^"\\]|\\.){{{LONGEST_KEY // 2}}}+'
+_STRING_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:[ \t\r\n]*+:)?|[^"]++'
+
+
+def _from_json(text: str, schema: str) -> str:
+    options = ", ".join(f"'{name}', '{value}'" for name, value in PARSER_OPTIONS.items())
+    return f"from_json({text}, '{schema}', map({options}))"
+
+
+def _with_short_keys(text: str) -> str:
+    key = _from_json("concat('[', left(piece, length(piece) - 1), ']')", "array<string>")
+    too_long = f"octet_length(encode(key, 'UTF-16BE')) > {2 * LONGEST_KEY}"
+    digest = sql.let("key", f"get({key}, 0)", f"CASE WHEN {too_long} THEN sha2(key, 256) END")
+    piece = f"""CASE WHEN octet_length(piece) > {LONGEST_KEY} AND piece LIKE '"%:'
+        THEN coalesce('"' || {digest} || '":', piece) ELSE piece END"""
+    pieces = f"transform(regexp_extract_all({text}, r'{_STRING_OR_OTHER}', 0), piece -> {piece})"
+    suspect = f"octet_length({text}) > {LONGEST_KEY} AND {text} RLIKE r'{_HAS_LONG_STRING}'"
+    return f"if({suspect}, array_join({pieces}, ''), {text})"
+
+
+def read(text: str, schema: str) -> str:
+    """JSON text as a value of ``schema``. Unlike a variant, a map keeps its members' order."""
+    return _from_json(_with_short_keys(text), schema)
+
+
+def parse(text: str) -> str:
+    """The text as a variant, or null unless the whole text is valid JSON.
 
     Spark stops after the first complete value and ignores what follows. The text is therefore
     parsed inside a list that ends with its own hash; that hash is the second element only if the
     text was exactly one value.
     """
-    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
-    return sql.let("sealed", sealed, f"CASE WHEN {intact} THEN {result} END")
-
-
-def parse(text: str) -> str:
-    """The text as a variant, or null unless the whole text is valid JSON."""
-    return _whole(text, "variant_get(sealed, '$[0]')")
+    listed = f"concat('[', {_with_short_keys(text)}, ',', xxhash64({text}), ']')"
+    intact = f"try_cast(get(sealed, 1) AS bigint) = xxhash64({text})"
+    value = f"CASE WHEN {intact} THEN sealed[0] END"
+    return sql.let("sealed", _from_json(listed, "array<variant>"), value)
 
 
 def holds_object(text: str, *keys: str) -> str:
-    """True if the text is valid JSON with an object at ``keys``; otherwise false or null."""
-    path = ".".join(["$[0]", *keys])
-    return _whole(text, f"try_variant_get(sealed, '{path}', '{_ANY_OBJECT}') IS NOT NULL")
+    """True if the text is valid JSON with an object at ``keys``; otherwise false."""
+    path = ".".join(["$", *keys])
+    return f"(try_variant_get({parse(text)}, '{path}', '{_ANY_OBJECT}') IS NOT NULL)"
 
 
 def holds_object_list(text: str) -> str:
     """True if the text is a valid JSON array of nothing but objects; otherwise false or null."""
-    items = f"try_variant_get(sealed, '$[0]', 'array<{_ANY_OBJECT}>')"
-    return _whole(text, f"forall({items}, item -> item IS NOT NULL)")
+    return f"forall(try_cast({parse(text)} AS array<{_ANY_OBJECT}>), item -> item IS NOT NULL)"
+
+
+def leaves(text: str) -> str:
+    """The values at any depth of an object's text, in their order. Arrays are not entered.
+
+    Each is a struct of its ``path`` of keys linked by dots, its ``json_type`` and its ``text``.
+    The object must come from ``read``. Each step opens one level, until no object is left.
+    """
+    members = f"""zip_with(
+        map_entries({_from_json("node.text", "map<string, string>")}),
+        map_values({_from_json("node.text", "map<string, variant>")}),
+        (spelled, typed) -> named_struct(
+            'path', concat_ws('.', node.path, spelled.key),
+            'json_type', {json_type("typed")},
+            'text', spelled.value))"""
+    opened = f"""flatten(transform(level.nodes,
+        node -> if(node.json_type = 'object', {members}, array(node))))"""
+    deeper = "named_struct('nodes', nodes, 'open', array_contains(nodes.json_type, 'object'))"
+    root = f"named_struct('path', string(NULL), 'json_type', 'object', 'text', {text})"
+    return f"""aggregate(
+        sequence(1, regexp_count({text}, '[{{]')),
+        named_struct('nodes', array({root}), 'open', true),
+        (level, step) -> if(level.open, {sql.let("nodes", opened, deeper)}, level),
+        level -> level.nodes)"""
 
 
 def member(value: str, *keys: str) -> str:
@@ -49,11 +102,6 @@ def members(value: str) -> str:
     return f"try_cast({value} AS map<string, variant>)"
 
 
-def keys_of(value: str) -> str:
-    """The keys of an object."""
-    return f"map_keys(try_cast({value} AS map<string, {_ANY_OBJECT}>))"
-
-
 def elements(value: str) -> str:
     """An array as an array of variants."""
     return f"try_cast({value} AS array<variant>)"

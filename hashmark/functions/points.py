@@ -13,8 +13,8 @@ from hashmark.rules import STATS
 DECIMALS = 6
 
 
-def _stat(name: str) -> str:
-    return f"coalesce(nanvl(double({quote(name)}), 0D), 0D)"
+def _stat(*path: str) -> str:
+    return f"coalesce(nanvl(double({'.'.join(map(quote, path))}), 0D), 0D)"
 
 
 def weighted_points(rules: Mapping[str, float]) -> Column:
@@ -28,6 +28,11 @@ def points_under(weights: str) -> Column:
     return F.expr(" + ".join(f"{_stat(name)} * {weights}.{name}" for name in STATS))
 
 
+def points_in(stats: str, weights: str) -> str:
+    """SQL for ``points_under`` with the stats in a struct as well."""
+    return " + ".join(f"{_stat(stats, name)} * {weights}.{name}" for name in STATS)
+
+
 def settled(points: Column | str) -> Column:
     """Points without the noise of floating-point summation."""
     return F.round(points, DECIMALS)

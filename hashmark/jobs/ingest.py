@@ -19,14 +19,13 @@ from hashmark.sources.adp_feeds import ADP_FEED, DEFAULT_SOURCE, in_market, mark
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.landing import Landing
 from hashmark.sources.projections import PROJECTION_FEED, projection_entries, with_stat_columns
-from hashmark.sources.rosters import canonical_listings
 from hashmark.sources.stats import current_lines
 from hashmark.sources.store import Store
 
 
 def load_crosswalk(landing: Landing, seasons: Collection[int] | None = None) -> DataFrame:
     """Map statistics ids to host ids, with name and position, from the landed rosters."""
-    return build_crosswalk(canonical_listings(landing.rosters(seasons)))
+    return build_crosswalk(landing.rosters(seasons))
 
 
 def ingest_weekly_stats(
@@ -120,7 +119,9 @@ def ingest_league_teams(
     """Store each league's users with all their fields, keeping the leagues that are not loaded."""
     payloads = landing.documents(leagues.USER_FEED.table, league_id=league_ids)
     lists = admit(store, leagues.USER_FEED, payloads, strict=strict)
-    store.replace(tables.TEAM, leagues.league_teams(lists), keys=lists.select("league_id"))
+    store.recover(tables.TEAM)
+    rows = leagues.league_teams(lists, store.extra_columns(tables.TEAM))
+    store.replace(tables.TEAM, rows, keys=lists.select("league_id"))
     return store.read_in_full(tables.TEAM, league_id=league_ids)
 
 
@@ -149,6 +150,7 @@ def ingest_rosters_weekly(
         "league_id", "week", "seq", "content AS payload", "'unknown_season' AS reason"
     )
     store.replace(tables.UNPLACED_MATCHUPS, unplaced, keys=dated.select(*feed.request))
-    rows = leagues.matchup_teams_in_full(placed)
+    store.recover(tables.ROSTER_WEEKLY)
+    rows = leagues.matchup_teams_in_full(placed, store.extra_columns(tables.ROSTER_WEEKLY))
     store.replace(tables.ROSTER_WEEKLY, rows, keys=placed.select(*feed.request))
     return store.read_in_full(tables.ROSTER_WEEKLY, league_id=league_ids, week=weeks)

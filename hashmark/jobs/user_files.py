@@ -12,7 +12,7 @@ from hashmark.errors import RejectedInputError
 from hashmark.jobs.ingest import load_crosswalk
 from hashmark.jobs.seasons import available_seasons
 from hashmark.operators.boards import draft_boards
-from hashmark.operators.market import match_players
+from hashmark.operators.market import list_namesakes, match_players
 from hashmark.scratch import collect_small, materialize
 from hashmark.sources import adp_files
 from hashmark.sources.landing import Landing
@@ -37,6 +37,18 @@ def screen_and_report(files: DataFrame) -> DataFrame:
     return screened
 
 
+def import_files(landing: Landing, files: DataFrame) -> DataFrame:
+    """Every record of the usable ADP files, with its note and the ids that go by its name."""
+    entries = adp_files.file_entries(screen_and_report(files))
+    records = entries.select("file_id", "entry_no", "season", *adp_files.FIELDS, "note")
+    return list_namesakes(records, load_crosswalk(landing))
+
+
+def import_path(landing: Landing, path: str, season: int) -> DataFrame:
+    """Match the records of the ADP file at a path, or of all files in a folder, to player ids."""
+    return import_files(landing, adp_files.read_adp_files(landing.spark, path, season))
+
+
 def _boards_of_screened(landing: Landing, store: Store, screened: DataFrame) -> DataFrame:
     usable = screened.where("size(content) > 0")
     wanted = [season for (season,) in store.partitions_of(VOR, usable)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.points import DECIMALS, value_vs_adp
 from hashmark.functions.sql import quote
-from hashmark.operators.joins import join_null_safe
+from hashmark.operators.joins import join_null_safe, lookup
 from hashmark.operators.medians import median_and_distinct
 from hashmark.operators.ordering import has_large_group, look_around, rank_rows, slice_groups
 from hashmark.operators.shaping import require_columns
@@ -32,6 +32,16 @@ def match_players(
     return entries.selectExpr("*", position).join(players, keys).drop("_position")
 
 
+def list_namesakes(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Add ``player_ids``: the season's players of exactly that name, sorted, possibly none."""
+    name = ["full_name", "season"]
+    ids = crosswalk.where("full_name IS NOT NULL").groupBy(*name).agg(F.collect_set("sleeper_id"))
+    named = lookup(entries, ids.toDF(*name, "player_ids"), name)
+    return named.selectExpr(
+        *entries.columns, "sort_array(coalesce(player_ids, array())) AS player_ids"
+    )
+
+
 def find_adp_columns(names: list[str]) -> tuple[str | None, str | None]:
     """The ADP column and its deviation column among a table's names, None where there is none."""
     like_adp = [name for name in names if "adp" in name.lower() and name.lower() != "adp_stdev"]

@@ -8,4 +8,5 @@ SELECT seq, newest, season, week, page, entry_no::INT AS entry_no, e,
                          AS DOUBLE), 0) AS fantasy_pts,
        CASE WHEN json_type(e, '$.longName') = 'VARCHAR' THEN e ->> '$.longName' END AS full_name
 FROM accepted_projections,
-    unnest(json_extract(players, '$.*')) WITH ORDINALITY AS members(e, entry_no)
+    unnest(list_filter(json_extract(players, '$.*'), lambda m: json_type(m) = 'OBJECT'))
+    WITH ORDINALITY AS members(e, entry_no)

@@ -8,6 +8,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.functions import csv_text, json_text
 from hashmark.functions.sql import decimal_number, let
@@ -29,20 +30,21 @@ GROUPED_FIELDS = (
 )
 
 
-def entry(full_name: str, position: str, adp: str) -> str:
+def entry(full_name: str, position: str, adp: str, note: str | None = None) -> str:
     """SQL for one market entry. Its ADP is still text, since feeds also send 'N/A' there."""
-    return f"named_struct('full_name', {full_name}, 'position', {position}, 'adp', {adp})"
+    noted = f", 'note', {note}" if note else ""
+    return f"named_struct('full_name', {full_name}, 'position', {position}, 'adp', {adp}{noted})"
 
 
 def csv_entries(document: str, fields: Sequence[str]) -> str:
-    """SQL for the entries of a CSV document, null if its header lacks one of the three fields."""
-    made = entry("record[0]", "record[1]", "record[2]")
-    return f"transform({csv_text.records(document, fields)}, record -> {made})"
+    """SQL for a CSV document's entries, null if its header lacks one of the first three fields."""
+    made = entry(*(f"record[{place}]" for place in range(len(fields))))
+    return f"transform({csv_text.records(document, fields[:3], fields[3:])}, record -> {made})"
 
 
 def json_entries(records: str, fields: Sequence[Sequence[str]]) -> str:
     """SQL for the entries in an array of variants, each field from its first non-null alias."""
-    readers = (json_text.text, json_text.text, json_text.numeral)
+    readers = (json_text.text, json_text.text, json_text.numeral, json_text.text)
     values = [
         f"coalesce({', '.join(read(json_text.member('record', alias)) for alias in aliases)})"
         for read, aliases in zip(readers, fields)
@@ -57,13 +59,13 @@ def _if_complete(entries: str) -> str:
     return let("entries", entries, f"CASE WHEN {complete} THEN entries END")
 
 
-# A variant sorts an object's members by key. from_json keeps their order in the text.
+# A variant sorts an object's members by key. A map keeps their order in the text.
 _KEYED_RECORDS = let(
     "lists",
-    "from_json(payload, 'players map<string, variant>, overall array<variant>')",
+    json_text.read("payload", "players map<string, variant>, overall array<variant>"),
     "coalesce(map_values(lists.players), lists.overall)",
 )
-_GROUPS = "map_values(from_json(payload, 'map<string, variant>'))"
+_GROUPS = f"map_values({json_text.read('payload', 'map<string, variant>')})"
 _GROUPED_RECORDS = let(
     "doc",
     json_text.parse("payload"),
@@ -106,10 +108,5 @@ def in_market(rows: DataFrame, source: str | None, teams: int | None) -> DataFra
 def market_entries(accepted: DataFrame) -> DataFrame:
     """One row per entry of accepted payloads or files, with the ADP as a number or null."""
     keep = [name for name in accepted.columns if name != "content"]
-    return numbered_entries(accepted, keep).selectExpr(
-        *keep,
-        "entry_no",
-        "entry.full_name",
-        "entry.position",
-        f"{decimal_number('entry.adp')} AS adp",
-    )
+    entries = numbered_entries(accepted, keep).select(*keep, "entry_no", "entry.*")
+    return entries.withColumn("adp", F.expr(decimal_number("adp")))

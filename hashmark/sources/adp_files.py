@@ -13,7 +13,9 @@ EXTENSIONS = ("csv", "json", "ndjson")
 FIELDS = ("full_name", "position", "adp")
 BYTE_ORDER_MARK = chr(0xFEFF)
 
-_ALIASES = [(name,) for name in FIELDS]
+# An entry may also have a free-text note.
+_ALL_FIELDS = (*FIELDS, "note")
+_ALIASES = [(name,) for name in _ALL_FIELDS]
 
 
 def read_adp_files(spark: SparkSession, path: str, season: int) -> DataFrame:
@@ -45,12 +47,15 @@ def _record_entries(values: str) -> str:
 
 def _column_oriented_entries(text: str) -> str:
     """Entries of an object that maps each field to ``{row label: value}``, in text order."""
-    schema = ", ".join(f"{name} map<string, variant>" for name in FIELDS)
-    named = "map_zip_with(cols.full_name, cols.position, (label, n, p) -> array(n, p))"
-    rows = f"map_zip_with({named}, cols.adp, (label, known, a) -> array(known[0], known[1], a))"
-    made = entry(json_text.text("r[0]"), json_text.text("r[1]"), json_text.numeral("r[2]"))
+    schema = ", ".join(f"{name} map<string, variant>" for name in _ALL_FIELDS)
+    rows = "transform_values(cols.full_name, (label, value) -> array(value))"
+    for place, column in enumerate(["cols.position", "cols.adp", "coalesce(cols.note, map())"], 1):
+        earlier = ", ".join(f"known[{at}]" for at in range(place))
+        rows = f"map_zip_with({rows}, {column}, (label, known, value) -> array({earlier}, value))"
+    readers = (json_text.text, json_text.text, json_text.numeral, json_text.text)
+    made = entry(*(read(f"r[{place}]") for place, read in enumerate(readers)))
     body = f"transform(filter(map_values({rows}), r -> r[0] IS NOT NULL), r -> {made})"
-    return let("cols", f"from_json({text}, '{schema}')", body)
+    return let("cols", json_text.read(text, schema), body)
 
 
 def screen_files(files: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def screen_files(files: DataFrame) -> DataFrame:
     docs = f"transform({pieces}, piece -> {json_text.parse('piece')})"
     content = f"""CASE
         WHEN coalesce(text, '') = '' THEN NULL
-        WHEN extension = 'csv' THEN {csv_entries("text", FIELDS)}
+        WHEN extension = 'csv' THEN {csv_entries("text", _ALL_FIELDS)}
         WHEN extension = 'ndjson' THEN {_record_entries("docs")}
         WHEN {json_text.is_object("get(docs, 0)")} THEN {_column_oriented_entries("text")}
         ELSE {_record_entries(json_text.elements("get(docs, 0)"))}

@@ -4,12 +4,13 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from hashmark.functions import json_text
 from hashmark.functions.sql import decimal_number, last_wins_map, let, whole_number
 from hashmark.operators.picking import latest_per_key
 from hashmark.rules import DEFAULT_STARTERS, DEFAULT_TEAMS, STATS
-from hashmark.sources.open_fields import open_paths, with_open_fields
+from hashmark.sources.open_fields import with_open_fields
 from hashmark.sources.payloads import Feed, numbered_entries, payload_if
 
 HOST = "sleeper"
@@ -41,7 +42,8 @@ def _setting(*keys: str) -> str:
 
 def _lineup() -> str:
     """SQL for the map of upper-case position to starters, the default one if none is given."""
-    slots = "map_entries(from_json(payload, 'rostersettings map<string, variant>').rostersettings)"
+    settings = json_text.read("payload", "rostersettings map<string, variant>")
+    slots = f"map_entries({settings}.rostersettings)"
     counted = f"""transform({slots}, slot ->
         named_struct('key', upper(slot.key), 'value', {json_text.whole_number("slot.value")}))"""
     given = last_wins_map(f"filter({counted}, slot -> slot.value IS NOT NULL)")
@@ -76,7 +78,7 @@ def _league() -> str:
 
 
 _LIST_OF_OBJECTS = payload_if(json_text.holds_object_list("payload"))
-_LISTED_OBJECTS = json_text.elements("parse_json(content)")
+_LISTED_OBJECTS = json_text.read("content", "array<string>")
 
 LEAGUE_FEED = Feed("league_payloads", ("league_id",), _league())
 USER_FEED = Feed("league_user_payloads", ("league_id",), _LIST_OF_OBJECTS)
@@ -89,18 +91,20 @@ def current_leagues(accepted: DataFrame) -> DataFrame:
 
 
 def listed_objects(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per element of accepted user or matchup payloads, as the variant ``entry``."""
+    """One row per element of accepted user or matchup payloads, as the JSON text ``entry``."""
     return numbered_entries(payloads, keep, _LISTED_OBJECTS)
 
 
-def league_teams(user_lists: DataFrame) -> DataFrame:
+def league_teams(user_lists: DataFrame, known: Sequence[StructField] = ()) -> DataFrame:
     """One row per user of accepted payloads, with the declared columns and all other fields."""
     columns = [
-        f"{read(json_text.member('entry', *path))} AS {name}"
+        f"{read(json_text.member('person', *path))} AS {name}"
         for name, (read, path) in USER_FIELDS.items()
     ]
-    users = listed_objects(user_lists, ["league_id"]).selectExpr("*", *columns)
-    return with_open_fields(users, open_paths(users, {path for _, path in USER_FIELDS.values()}))
+    entries = listed_objects(user_lists, ["league_id"])
+    parsed = entries.withColumn("person", F.expr(json_text.parse("entry")))
+    users = parsed.selectExpr("* EXCEPT (person)", *columns)
+    return with_open_fields(users, {".".join(path) for _, path in USER_FIELDS.values()}, known)
 
 
 def with_season(payloads: DataFrame, leagues: DataFrame, weeks: Collection[int]) -> DataFrame:
@@ -118,7 +122,7 @@ def _typed_teams(lists: Sequence[str]) -> str:
     """SQL for a matchup payload's entries. This is the largest feed, and variants are slower."""
     members = [f"{name} string" for name in MATCHUP_NUMBERS]
     members += [f"{name} array<string>" for name in lists]
-    return f"from_json(content, 'array<struct<{', '.join(members)}>>')"
+    return json_text.read("content", f"array<struct<{', '.join(members)}>>")
 
 
 def _team_columns(team: str, lists: Sequence[str]) -> list[str]:
@@ -136,12 +140,11 @@ def matchup_teams(
     return teams.selectExpr(*keep, "entry_no", *_team_columns("entry", lists))
 
 
-def matchup_teams_in_full(dated: DataFrame) -> DataFrame:
+def matchup_teams_in_full(dated: DataFrame, known: Sequence[StructField] = ()) -> DataFrame:
     """Like ``matchup_teams``, with a column for every other field as well."""
     keep = ["league_id", "season", "week"]
     both = f"zip_with({_typed_teams(MATCHUP_LISTS)}, {_LISTED_OBJECTS}, (t, w) -> (t, w))"
     teams = numbered_entries(dated, keep, both).selectExpr(
         *keep, "entry_no", *_team_columns("entry.t", MATCHUP_LISTS), "entry.w AS entry"
     )
-    declared = {(name,) for name in (*MATCHUP_NUMBERS, *MATCHUP_LISTS)}
-    return with_open_fields(teams, open_paths(listed_objects(dated, []), declared))
+    return with_open_fields(teams, {*MATCHUP_NUMBERS, *MATCHUP_LISTS}, known)

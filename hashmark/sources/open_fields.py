@@ -1,113 +1,112 @@
-"""Fields that nobody declared: finding out which ones a feed carries, and keeping them."""
+"""Fields that nobody declared: finding out which ones a feed carries, and keeping them.
 
-from collections.abc import Collection, Sequence
+A field's *path* is the keys that lead to it through nested objects, linked by dots.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from hashmark.functions import json_text
-from hashmark.functions.sql import literal
-from hashmark.operators.shaping import union_all
-from hashmark.scratch import materialize
-
-# The keys that lead to a value within an entry.
-Path = tuple[str, ...]
-
-# Levels of nesting opened in one pass over the data. Deeper objects take further passes.
-LEVELS_PER_PASS = 3
-
-# A feed that uses ids as keys has countless fields. Only the commonest get columns of their own.
-MAX_OPEN_COLUMNS = 200
-WHOLE_ENTRY = "entry_json"
+from hashmark.functions.sql import last_wins_map, let, literal, quote
+from hashmark.scratch import collect_small, materialize
 
+# The key under which an open column's metadata has the path it holds.
+PATH = "path"
 
-def _open_one_level(values: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Replace each object by its members. Other values pass through, empty objects vanish."""
-    opened = values.selectExpr(
-        *keep,
-        "path",
-        f"CASE WHEN NOT {json_text.is_object('value')} THEN value END AS leaf",
-        f"explode_outer({json_text.members('value')}) AS (key, member)",
-    )
-    return opened.selectExpr(
-        *keep,
-        "if(key IS NULL, path, array_append(path, key)) AS path",
-        "coalesce(member, leaf) AS value",
-    ).where("value IS NOT NULL")
+# The narrowest column type that holds a field as it is written.
+_COLUMN_TYPE = r"""CASE field.json_type
+    WHEN 'number' THEN if(
+        field.text RLIKE r'^-?[0-9]+\z' AND try_cast(field.text AS bigint) IS NOT NULL,
+        'bigint', 'double')
+    ELSE field.json_type END"""
 
 
-def count_leaves(entries: DataFrame, by: Sequence[str], skip: Collection[str] = ()) -> DataFrame:
-    """Count the values at any depth of the variant ``entry``, per ``by``, path and JSON type.
+def field_census(entries: DataFrame) -> DataFrame:
+    """Per feed, path and JSON type: the entries and payloads that have it, and the first.
 
-    ``path`` is the list of keys that leads to the value. Arrays are not entered, nor are the
-    top-level members named in ``skip``.
+    ``entry`` is the text of an object. One that has a path twice counts once.
     """
-    skipped = f"array({', '.join(map(literal, skip))})"
-    if skip:
-        # Most entries have no other members, and listing keys is far cheaper than copying values.
-        entries = entries.where(f"size(array_except({json_text.keys_of('entry')}, {skipped})) > 0")
-    values = (
-        entries.selectExpr(*by, f"explode({json_text.members('entry')}) AS (key, value)")
-        .where(f"NOT array_contains({skipped}, key)")
-        .selectExpr(*by, "array(key) AS path", "value")
+    kinds = f"transform({json_text.leaves('entry')}, field -> (field.path, field.json_type))"
+    found = entries.selectExpr(
+        "feed", "seq", f"inline(array_distinct({kinds})) AS (path, json_type)"
     )
-    passes = []
-    while True:
-        for _ in range(LEVELS_PER_PASS - 1):
-            values = _open_one_level(values, by)
-        typed = values.withColumn("json_type", F.expr(json_text.json_type("value")))
-        counts = materialize(typed.groupBy(*by, "path", "json_type").count())
-        passes.append(counts.where("json_type != 'object'"))
-        if counts.where("json_type = 'object'").isEmpty():
-            return union_all(passes)
-        values = materialize(values.where(json_text.is_object("value")))
-
-
-def field_census(entries: DataFrame) -> DataFrame:
-    """Per feed, dotted path and JSON type: the entries and payloads that have it, and the first."""
-    per_payload = count_leaves(entries, ["feed", "seq"])
-    return per_payload.groupBy("feed", F.array_join("path", ".").alias("path"), "json_type").agg(
-        F.expr("sum(count) AS entries"),
+    return found.groupBy("feed", "path", "json_type").agg(
+        F.expr("count(*) AS entries"),
         F.expr("count(DISTINCT seq) AS payloads"),
         F.expr("min(seq) AS first_seq"),
     )
 
 
-def open_paths(entries: DataFrame, declared: Collection[Path]) -> list[Path]:
-    """The commonest undeclared paths in ``entry``: those that get columns, and one more if any."""
-    limit = MAX_OPEN_COLUMNS + 1
-    counts = count_leaves(entries, [], skip=[path[0] for path in declared if len(path) == 1])
-    by_path = counts.groupBy("path").agg(F.expr("sum(count) AS entries"))
-    commonest = by_path.orderBy(F.desc("entries"), "path").take(limit + len(declared))
-    return [tuple(row.path) for row in commonest if tuple(row.path) not in declared][:limit]
-
-
-def text_at(variant: Column, path: Path) -> Column:
-    """The value at a path, as text. Keys come from the feed, and so never go into SQL text."""
-    if all(key.isascii() and key.isidentifier() for key in path):
-        return F.try_variant_get(variant, ".".join(["$", *path]), "string")
-    for key in path:
-        variant = F.try_element_at(variant.try_cast("map<string, variant>"), F.lit(key))
-    return variant.cast("string")
+def with_open_fields(
+    rows: DataFrame, declared: Collection[str], known: Sequence[StructField] = ()
+) -> DataFrame:
+    """Replace the object text ``entry`` by a typed column for every undeclared path with a value.
 
+    A column is boolean, bigint, double or a list of texts if all its values are written so, and
+    text otherwise. Of an entry's values with one path the last counts. A path keeps the name that
+    it has among the ``known`` columns of earlier loads, so one load never displaces another's.
+    """
+    valued = materialize(rows.selectExpr("* EXCEPT (entry)", f"{_open_values(declared)} AS entry"))
+    kinds = valued.selectExpr("explode(entry)").groupBy("key").agg(F.collect_set("value.kind"))
+    names = {field.metadata.get(PATH): field.name for field in known}
+    taken = {name.lower() for name in (*valued.drop("entry").columns, *names.values())}
+    columns = []
+    for path, found in sorted(collect_small(kinds, "undeclared fields")):
+        name = names.get(path) or next(name for name in _names(path) if name.lower() not in taken)
+        taken.add(name.lower())
+        # Paths come from the feed, and so never go into SQL text.
+        text = F.try_element_at("entry", F.lit(path))["text"]
+        columns.append(_typed(text, set(found)).alias(name, metadata={PATH: path}))
+    return valued.select(*valued.drop("entry").columns, *columns)
+
+
+def describe_open_fields(stored: DataFrame, columns: Sequence[StructField], by: str) -> DataFrame:
+    """Per ``by`` and open column with a value: its type, the rows ``filled`` and their ``total``.
+
+    That is the sum of numbers, the count of trues or the count of list elements, and null for text.
+    """
+    described = []
+    for field in columns:
+        value, kind = F.col(quote(field.name)), field.dataType.simpleString().partition("<")[0]
+        amount = {"string": F.lit(None), "array": F.size(value)}.get(kind, value).cast("double")
+        path = F.lit(field.metadata[PATH])
+        described.append(F.struct(path, F.lit(kind), value.isNotNull(), amount))
+    layout = "array<struct<path string, stored_type string, filled boolean, amount double>>"
+    values = stored.select(by, F.inline(F.array(*described).cast(layout))).where("filled")
+    return values.groupBy(by, "path", "stored_type").agg(
+        F.expr("count(*) AS filled"), F.expr("sum(amount) AS total")
+    )
 
-def with_open_fields(rows: DataFrame, paths: Sequence[Path]) -> DataFrame:
-    """Replace the variant ``entry`` by one column for each of ``paths``, from ``open_paths``.
 
-    Nested names are linked by underscores, and a name that is taken gets the prefix ``feed_``. The
-    columns are text, so that a change of type in the feed cannot break the stored table. If some
-    field gets no column of its own, the whole entry is kept as JSON as well.
-    """
-    taken = {name.lower() for name in (*rows.columns, WHOLE_ENTRY)}
-    spellings: dict[str, str] = {}
-    readers: dict[str, list[Column]] = {}
-    for path in sorted(paths[:MAX_OPEN_COLUMNS]):
-        name = "_".join(path)
-        if not name or name.lower() in taken:
-            name = f"feed_{name}"
-        name = spellings.setdefault(name.lower(), name)
-        readers.setdefault(name, []).append(text_at(F.col("entry"), path))
-    columns = [F.coalesce(*found).alias(name) for name, found in readers.items()]
-    if len(readers) < len(paths):
-        columns.append(F.to_json("entry").alias(WHOLE_ENTRY))
-    return rows.select("*", *columns).drop("entry")
+def _open_values(declared: Collection[str]) -> str:
+    """SQL for the map from each undeclared path of ``entry`` to its text and column type."""
+    listed = f"array({', '.join(map(literal, sorted(declared)))})"
+    fields = f"""filter({json_text.leaves("entry")},
+        field -> field.json_type != 'null' AND NOT array_contains({listed}, field.path))"""
+    pairs = f"""transform({fields}, field -> named_struct(
+        'key', field.path, 'value', named_struct('text', field.text, 'kind', {_COLUMN_TYPE})))"""
+    # Most entries are flat and have declared members only, which is cheap to see.
+    keys = f"map_keys({json_text.read('entry', 'map<string, string>')})"
+    plain = f"instr(substr(entry, 2), '{{') = 0 AND size(array_except({keys}, {listed})) = 0"
+    return f"CASE WHEN NOT ({plain}) THEN {let('found', pairs, last_wins_map('found'))} END"
+
+
+def _names(path: str) -> Iterator[str]:
+    """Column names for a path, best first. Spark and the store reserve leading underscores."""
+    name = path.replace(".", "_")
+    if name and not name.startswith("_"):
+        yield name
+    yield f"feed_{name}"
+    yield from (f"feed_{name}_{number}" for number in count(2))
+
+
+def _typed(text: Column, kinds: set[str]) -> Column:
+    if kinds == {"array"}:
+        return F.from_json(text, "array<string>", json_text.PARSER_OPTIONS)
+    if kinds == {"bigint", "double"}:
+        return text.try_cast("double")
+    return text.try_cast(kinds.pop()) if len(kinds) == 1 else text

@@ -43,18 +43,18 @@ _PLAYER_TYPE = (
 
 
 def _players(page: str) -> str:
-    """SQL for the players of a page, in text order.
+    """SQL for the players of a page, in text order. Members that are no objects are left out.
 
-    One member that is no object spoils a typed read of the whole page, which is then read again
-    member by member.
+    Such a member spoils a typed read of the whole page, which is then read again member by member.
     """
 
     def read_as(kind: str) -> str:
         schema = "{} struct<{} map<string, {}>>".format(*_PLAYERS_AT, kind)
-        return f"map_values(from_json({page}, '{schema}').{'.'.join(_PLAYERS_AT)})"
+        return f"map_values({json_text.read(page, schema)}.{'.'.join(_PLAYERS_AT)})"
 
-    one_by_one = f"transform({read_as('string')}, text -> from_json(text, '{_PLAYER_TYPE}'))"
-    return f"coalesce({read_as(_PLAYER_TYPE)}, {one_by_one})"
+    player = f"if({json_text.is_object('value')}, {json_text.read('text', _PLAYER_TYPE)}, NULL)"
+    one_by_one = f"zip_with({read_as('string')}, {read_as('variant')}, (text, value) -> {player})"
+    return f"array_compact(coalesce({read_as(_PLAYER_TYPE)}, {one_by_one}))"
 
 
 def projection_entries(

@@ -13,7 +13,6 @@ from hashmark.functions import csv_text, json_text, sql
 from hashmark.functions.ids import normalize_id, player_set
 from hashmark.functions.names import fold_name, joined_name
 from hashmark.functions.points import round_tenths, value_vs_adp
-from hashmark.sources.open_fields import text_at
 
 
 @pytest.fixture
@@ -138,20 +137,26 @@ def test_typed_reads_give_null_for_other_types(expect, read, cases):
     expect(read("parse_json(x)"), cases)
 
 
-def test_members_are_found_under_any_key(expect):
-    found = text_at(F.parse_json("x"), ("a.b", "it's"))
-    expect(found, {'{"a.b": {"it\'s": 1}}': "1", '{"a": {"b": {"it\'s": 1}}}': None})
+def test_members_are_found_in_order_under_any_key_and_at_any_depth(expect):
+    text = '{"z": {"it\'s": {"": {"d": {"e": 1}}}, "none": {}}, "a.b": "{}", "c": [{}], "n": null}'
+    leaves = [("z.it's..d.e", "number", "1"), ("a.b", "string", "{}"), ("c", "array", "[{}]")]
+    expect(json_text.leaves("x"), {text: [*leaves, ("n", "null", None)], "{}": []})
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
 def test_csv_fields_survive_a_round_trip(apply, quoting):
-    records = list(product(["", " a ", "a,b", '"', 'say "hi", ok', "雷"], repeat=3))
+    records = list(product(["", " a ", "a,b", '"', 'say "hi", ok', "雷", "a\n\nb,\r\n"], repeat=3))
     document = io.StringIO()
     csv.writer(document, quoting=quoting).writerows([("c", "other", "a"), *records])
     expected = [[a or None, c or None] for c, _, a in records]
     assert apply(csv_text.records("x", ["a", "c"]), [document.getvalue()]) == [expected]
 
 
+def test_a_stray_quote_does_not_swallow_the_next_records(expect):
+    cases = {'a,b\n5" tall,1\n"open,2\n"x",3': [['5" tall', "1"], ['"open', "2"], ["x", "3"]]}
+    expect(csv_text.records("x", ["a", "b"]), cases)
+
+
 def test_csv_needs_its_header_and_skips_empty_lines(expect):
     cases = {"\n\na,b\r\n\r\n1\n": [["1", None]], "a,b": [], "a,B\n1,2": None, "": None, None: None}
     expect(csv_text.records("x", ["a", "b"]), cases)

@@ -1,13 +1,18 @@
 """Layouts, files and undeclared fields. The broken payloads and files are made up for the tests."""
 
+import gzip
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from hashmark import SchemaError
-from hashmark.sources import open_fields
+from hashmark import Landing, SchemaError
+from hashmark.jobs.sync import backfill_history
+from hashmark.session import REQUIRED_SETTINGS, STARTUP_SETTINGS
 from hashmark.sources.adp_feeds import ADP_FEED, market_entries
 from hashmark.sources.adp_files import file_entries, file_rejects, read_adp_files, screen_files
-from hashmark.sources.leagues import USER_FEED, league_teams
-from hashmark.sources.projections import PROJECTION_FEED, projected_stat_rows
+from hashmark.sources.leagues import LEAGUE_FEED, USER_FEED, current_leagues, league_teams
+from hashmark.sources.projections import PROJECTION_FEED, projected_stat_rows, projection_entries
 from hashmark.sources.rosters import canonical_listings, read_rosters
 from hashmark.sources.stats import canonical_lines, current_lines, read_stats
 from tests.support.frames import rows_of, values_by
@@ -35,7 +40,7 @@ def test_csv_stats_keep_white_space_and_tell_empty_from_null(spark, tmp_path):
     (tmp_path / "old.csv").write_text(
         "\n".join(["seq,season,week,gsis_it_id,rushing_yards", *rows])
     )
-    lines = canonical_lines(read_stats(spark, str(tmp_path / "old.csv"), "csv"))
+    lines = canonical_lines(read_stats(spark, str(tmp_path / "old.csv")))
     expected = [(1, "01", 7), (2, "", None), (3, None, None), (4, "a\nb", None)]
     assert rows_of(lines, "seq", "gsis_id", "rush_yds") == expected
 
@@ -52,6 +57,46 @@ def test_files_without_an_id_column_fail_clearly(spark, frame, tmp_path, read, c
         conform(read(spark, path))
 
 
+@pytest.mark.parametrize("names", ["abc", "cba"])
+def test_a_history_of_mixed_layouts_loads_in_any_file_order(spark, store, tmp_path, names):
+    def write(table: str, name: str, **row) -> None:
+        (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"{table}.parquet" / f"[{name}]")
+
+    first, second, third = names
+    week = {"season": 2023, "week": 1}
+    write("weekly_stats", first, seq=1, **week, player_id="00-1", rushing_yards=100)
+    week = {"season": 2024, "week": 1, "player_id": "x"}
+    write("weekly_stats", second, seq=3, **week, gsis_id=1, rush_yds=100.0, fumbles_lost=2)
+    older = b"gsis_it_id,seq,season,week,receptions\n1,2,2024,1,90\n1,4,2024,2,4\n"
+    (tmp_path / "weekly_stats.parquet" / f"{third}.gz").write_bytes(gzip.compress(older))
+    player = {"sleeper_id": "h1", "position": "RB", "first_name": "Ana", "last_name": "Marsh"}
+    write("season_rosters", first, seq=1, season=2023, gsis_id="1", **player)
+    write(
+        "season_rosters", second, seq=2, season=2024, player_id="1", player_name="A. M.", **player
+    )
+
+    for _ in range(2):
+        values = backfill_history(Landing(spark, tmp_path), store)
+        assert rows_of(values, "season", "full_name", "fantasy_pts_season") == [
+            (2023, "Ana Marsh", 10),
+            (2024, "A. M.", 8),
+        ]
+    write("weekly_stats", "nameless", seq=5, season=2024, week=3)
+    with pytest.raises(SchemaError, match="nameless.*no id column"):
+        Landing(spark, tmp_path).stats()
+
+
+def test_opening_a_landing_folder_changes_no_tuning(spark, tmp_path):
+    own = spark.newSession()
+    for key in STARTUP_SETTINGS:
+        if own.conf.isModifiable(key):
+            own.conf.unset(key)
+    before = own.conf.getAll
+    Landing(own, tmp_path)
+    assert own.conf.getAll == before | REQUIRED_SETTINGS
+
+
 @pytest.mark.parametrize("weeks, expected", [(None, [(1,), (18,)]), ([19], [(19,)]), ([], [])])
 def test_the_regular_season_is_loaded_unless_weeks_are_given(landing, weeks, expected):
     land(landing.root, weekly_stats=[line(week, "1", 0, week=week) for week in (0, 1, 18, 19)])
@@ -119,6 +164,13 @@ def test_projected_stats_are_prefixed_and_the_later_spelling_wins(landing):
     assert stats == {"pass_passyds": 250.5, "pass_new": None, "fumbles_lost": 0}
 
 
+@pytest.mark.parametrize("other", [None, 7, "", '{"playerID": "text"}', [{}]])
+def test_projection_members_that_are_no_objects_are_absent(landing, other):
+    page = response(1, {"body": {"playerProjections": {"a": other, "b": {}, "c": {"playerID": 3}}}})
+    entries = projection_entries(PROJECTION_FEED.newest(screened(landing, PROJECTION_FEED, page)))
+    assert rows_of(entries, "entry_no", "player_id") == [(1, None), (2, "3")]
+
+
 def test_adp_files_in_a_folder_give_equal_rows_in_every_form(spark, tmp_path):
     record = '{"full_name": "Zoë", "position": "QB", "adp": "1.5"}'
     columns = '{"adp": {"7": 1.5, "8": 2}, "position": {"7": "QB"}, "full_name": {"7": "Zoë"}}'
@@ -135,7 +187,7 @@ def test_adp_files_in_a_folder_give_equal_rows_in_every_form(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
     table = screen_files(read_adp_files(spark, str(tmp_path), 2024))
-    assert rows_of(file_entries(table).drop("file_id")) == [(2024, 1, "Zoë", "QB", 1.5)] * 4
+    assert rows_of(file_entries(table).drop("file_id")) == [(2024, 1, "Zoë", "QB", 1.5, None)] * 4
     assert values_by(file_rejects(table), "file_name", "reason") == {
         "cut.ndjson": "bad_json",
         "header.csv": "bad_shape",
@@ -157,15 +209,21 @@ def test_undeclared_user_fields_become_columns_at_any_depth(landing):
         "entry_no": 1,
         "team_id": "1",
         "feed_league_id": "other",
-        "metadata_mascot_a_b_c_d": "true",
-        "metadata_mascot_level": "3",
+        "metadata_mascot_a_b_c_d": True,
+        "metadata_mascot_level": 3,
         "metadata_my key": "x",
-        "tags": "[1]",
+        "tags": ["1"],
     }
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(landing, monkeypatch):
-    monkeypatch.setattr(open_fields, "MAX_OPEN_COLUMNS", 1)
-    team = teams_of(landing, {"common": 1, "rare": 2}, {"common": 3})
-    assert team["common"] == "1" and "rare" not in team
-    assert team["entry_json"] == '{"common":1,"rare":2}'
+def test_valid_payloads_are_accepted_whatever_the_size_of_their_parts(landing):
+    extras = [f'"charter": "{"x" * 21_000_000}"', f'"n": {"9" * 1100}', f'"{"k" * 60_000}": 1']
+    settings = '"season": 2024, "scoring_settings": {}, "rostersettings": {"qb": 2}'
+    payloads = [
+        response(n, f'{{{extra}, "league_id": {n}, {settings}}}', league_id="L")
+        for n, extra in enumerate([*extras, f"{extras[2]},"])
+    ]
+    table = screened(landing, LEAGUE_FEED, *payloads)
+    assert values_by(table, "seq", "reason") == {0: None, 1: None, 2: None, 3: "bad_json"}
+    lineups = values_by(current_leagues(LEAGUE_FEED.accepted(table)), "league_id", "lineup")
+    assert lineups == dict.fromkeys("012", {"QB": 2})
