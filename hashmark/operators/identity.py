@@ -22,6 +22,14 @@ def build_crosswalk(listings: DataFrame) -> DataFrame:
     return first_per_key(complete, ["season", "gsis_id"])
 
 
+def host_ids(crosswalk: DataFrame) -> DataFrame:
+    """Per season and normalised statistics id, as ``line_id``, the host's ``player_id``."""
+    spellings = crosswalk.select(
+        "season", normalize_id("gsis_id").alias("line_id"), F.expr("sleeper_id AS player_id"), "seq"
+    )
+    return first_per_key(spellings, ["line_id", "season"]).drop("seq")
+
+
 def attach_host_ids(
     lines: DataFrame, crosswalk: DataFrame, *, with_position: bool = False
 ) -> DataFrame:
@@ -29,12 +37,8 @@ def attach_host_ids(
 
     ``with_position`` adds what ``attach_position`` would, without shuffling the lines again.
     """
-    spellings = crosswalk.select(
-        "season", normalize_id("gsis_id").alias("line_id"), F.expr("sleeper_id AS player_id"), "seq"
-    )
-    keys = ["line_id", "season"]
-    ids = first_per_key(spellings, keys).drop("seq")
-    return lines.join(attach_position(ids, crosswalk) if with_position else ids, keys, "left")
+    ids = attach_position(host_ids(crosswalk), crosswalk) if with_position else host_ids(crosswalk)
+    return lines.join(ids, ["line_id", "season"], "left")
 
 
 def host_players(crosswalk: DataFrame) -> DataFrame:

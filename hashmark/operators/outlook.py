@@ -30,18 +30,23 @@ def score_projections(projections: DataFrame, rules: Mapping[str, float] = HALF_
     )
 
 
-def by_host_id(projections: DataFrame, directory: DataFrame) -> DataFrame:
-    """Key projections by host id instead of the feed's, so that they can meet actuals and rosters.
-
-    Players without a host id in the directory are dropped. Of several entries for one player and
-    week, the first on the lowest page wins.
-    """
+def with_host_ids(projections: DataFrame, directory: DataFrame) -> DataFrame:
+    """Put the host's id in place of the feed's, dropping the players who have none."""
     entries = projections.withColumnRenamed("player_id", "tank_id")
     ids = directory.where("sleeper_id IS NOT NULL").selectExpr("tank_id", "sleeper_id AS player_id")
-    hosted = lookup(entries, ids, ["tank_id"], "inner").drop("tank_id")
+    return lookup(entries, ids, ["tank_id"], "inner").drop("tank_id")
+
+
+def first_entries(hosted: DataFrame) -> DataFrame:
+    """Of several entries for one player and week, the first on the lowest page."""
     return first_per_key(hosted, PLAYER_WEEK, ["page", "entry_no"]).drop("page", "entry_no")
 
 
+def by_host_id(projections: DataFrame, directory: DataFrame) -> DataFrame:
+    """One projection per host id and week, so that they can meet actuals and rosters."""
+    return first_entries(with_host_ids(projections, directory))
+
+
 def rest_of_season(
     projected: DataFrame, starters: Mapping[str, int] = DEFAULT_STARTERS, teams: int = DEFAULT_TEAMS
 ) -> DataFrame:

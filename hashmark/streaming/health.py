@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.operators.shaping import union_all
+from hashmark.scratch import materialize
 from hashmark.sources.feeds import FEEDS
 from hashmark.sources.store import Store
 from hashmark.sources.tables import FEED_HEALTH, FEED_RECEIPTS
@@ -30,7 +31,7 @@ def maintain_feed_health(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``feed_health`` current for all six feeds.
 
     Redeliveries count here, so a repeated batch cannot be told by its rows. Each batch's receipts
-    are therefore filed under its number, and the days it covers are counted again from them.
+    are therefore filed under its number, and just the days it names are counted again from them.
     """
     deliveries = union_all(
         feed.screen(inbox.stream(feed.table)).selectExpr(
@@ -40,12 +41,9 @@ def maintain_feed_health(inbox: Inbox, store: Store) -> StreamingQuery:
     )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        receipts = batch.groupBy(*batch.columns).count()
-        store.write(FEED_RECEIPTS, receipts.selectExpr("*", f"{batch_no} AS batch_no"))
-        filed = store.read(FEED_RECEIPTS, batch_no=[batch_no])
-        first, last = filed.selectExpr("min(day)", "max(day)").first()
-        if first:
-            covered = store.read(FEED_RECEIPTS).where(F.col("day").between(first, last))
-            store.replace(FEED_HEALTH, daily_health(covered), keys=covered.select("day"))
-
-    return inbox.start(deliveries, store, FEED_HEALTH, handle)
+        counted = batch.groupBy(*batch.columns).count()
+        receipts = counted.selectExpr("*", f"{batch_no} AS batch_no", "year(day) AS year")
+        filed = store.extend_groups(FEED_RECEIPTS, materialize(receipts), ["year", "day", "feed"])
+        store.replace(FEED_HEALTH, daily_health(filed), keys=filed.select("day", "feed"))
+
+    return inbox.start(deliveries, store, [FEED_HEALTH, FEED_RECEIPTS], handle)

@@ -1,7 +1,7 @@
 """Landed tables as streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +10,12 @@ from hashmark.sources.landing import SCHEMAS, Landing
 from hashmark.sources.store import Store, Table
 from hashmark.sources.tables import QUARANTINE
 
+# Every batch adds small files to the tables it keeps. They are merged this often.
+BATCHES_PER_COMPACTION = 32
+
+# A replay has at least so many batches, and more if that keeps a batch under so many bytes.
 REPLAY_BATCHES = 3
+REPLAY_BATCH_BYTES = 256 * 1024**3
 REPLAY_FILE_BYTES = 32 * 1024 * 1024
 
 
@@ -33,21 +38,35 @@ class Inbox:
         return _read_stream(self.landing, table, self._files_per_batch)
 
     def start(
-        self, stream: DataFrame, store: Store, table: Table, handle: Callable[
-            [DataFrame, int], None
-        ]
+        self,
+        stream: DataFrame,
+        store: Store,
+        tables: Sequence[Table],
+        handle: Callable[[DataFrame, int], None],
     ) -> StreamingQuery:
-        """Pass each batch and its number to ``handle``, keeping the progress in the store."""
+        """Pass each batch and its number to ``handle``, which keeps ``tables`` current.
+
+        The stream's progress is kept in the store under the first table's name.
+        """
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            for table in tables:
+                store.recover(table)
+            handle(batch, number)
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in (*tables, quarantine_of(tables[0])):
+                    store.compact(table)
+
         return (
-            stream.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{store.root}/_streams/{table.name}")
+            stream.writeStream.foreachBatch(handle_and_tidy)
+            .option("checkpointLocation", f"{store.root}/_streams/{tables[0].name}")
             .trigger(**self._trigger)
             .start()
         )
 
 
 class Replay(Inbox):
-    """Everything that has landed so far, in a few batches, for filling a new store.
+    """Everything that has landed so far, in batches of bounded size, for filling a new store.
 
     A stream advances by whole files. A table that was compacted into too few of them is split
     again in order of arrival. The pieces are kept in the store, where a restart finds them.
@@ -60,15 +79,16 @@ class Replay(Inbox):
 
     def stream(self, table: str) -> DataFrame:
         source = self.landing
-        if _file_count(source, table) < self._batches:
+        batches = max(self._batches, math.ceil(source.extent(table).size / REPLAY_BATCH_BYTES))
+        if _file_count(source, table) < batches:
             source = self._pieces
             if not source.files.exists(f"{source.path(table)}/_SUCCESS"):
-                self._split(table)
-        return _read_stream(source, table, math.ceil(_file_count(source, table) / self._batches))
+                self._split(table, batches)
+        return _read_stream(source, table, math.ceil(_file_count(source, table) / batches))
 
-    def _split(self, table: str) -> None:
-        batch_bytes = self.landing.extent(table).size // self._batches
-        files = self._batches * (batch_bytes // REPLAY_FILE_BYTES + 1)
+    def _split(self, table: str, batches: int) -> None:
+        batch_bytes = self.landing.extent(table).size // batches
+        files = batches * (batch_bytes // REPLAY_FILE_BYTES + 1)
         in_order = self.landing.read(table).repartitionByRange(files, "landed_at", "seq")
         # Small row groups let several tasks share one file.
         writer = in_order.write.option("parquet.block.size", REPLAY_FILE_BYTES // 8)

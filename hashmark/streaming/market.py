@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.quarantine import admit
-from hashmark.operators.market import quotes, shift_alerts
+from hashmark.operators.market import SERIES, quotes, shift_alerts
 from hashmark.scratch import materialize
 from hashmark.sources.adp_feeds import ADP_FEED, market_entries
 from hashmark.sources.store import Store
@@ -16,14 +16,13 @@ def maintain_adp_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``adp_alerts`` at the quotes that moved by a round or more since the quote before.
 
     A late snapshot takes its place between stored quotes, which can add or withdraw alerts on
-    either side. A snapshot quotes its whole market, so the alerts of that market are redone.
+    either side. So the series that a batch quotes are gone through again, and no others.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
         accepted = admit(store, ADP_FEED, batch, quarantine_of(ADP_ALERTS), superseded=True)
         quoted = materialize(quotes(market_entries(accepted)))
-        if markets := store.insert_new(ADP_QUOTES, quoted, ["seq", "full_name"]):
-            alerts = shift_alerts(store.read_partitions(ADP_QUOTES, markets))
-            store.rewrite(ADP_ALERTS, alerts, markets)
+        series = store.extend_groups(ADP_QUOTES, quoted, SERIES)
+        store.replace(ADP_ALERTS, shift_alerts(series), keys=quoted.select(*SERIES))
 
-    return inbox.start(inbox.stream(ADP_FEED.table), store, ADP_ALERTS, handle)
+    return inbox.start(inbox.stream(ADP_FEED.table), store, [ADP_ALERTS, ADP_QUOTES], handle)

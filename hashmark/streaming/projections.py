@@ -1,95 +1,114 @@
 """Live projections: start/sit boards, and projections set against the points being scored."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.ingest import load_crosswalk
 from hashmark.jobs.quarantine import admit
+from hashmark.operators import outlook
 from hashmark.operators.boards import start_sit_view, weekly_boards
-from hashmark.operators.outlook import against_actuals, by_host_id, score_projections
-from hashmark.operators.scoring import weekly_points
+from hashmark.operators.scoring import PLAYER_WEEK, weekly_points
 from hashmark.operators.shaping import union_all
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
 from hashmark.scratch import materialize
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.projections import PROJECTION_FEED, projection_entries, with_stat_columns
-from hashmark.sources.store import Partition, Store, Table
+from hashmark.sources.stats import LINE_KEY
+from hashmark.sources.store import Store
 from hashmark.sources.tables import (
     BOARD_PAGES,
+    COMPARED_ENTRIES,
     COMPARED_LINES,
     COMPARED_PAGES,
     PROJECTION_VS_ACTUAL,
     WEEKLY_BOARD,
 )
 from hashmark.streaming.inbox import Inbox, quarantine_of
-from hashmark.streaming.stats import merge_scored_lines
+from hashmark.streaming.stats import scored_lines, stored_lines_of
 from hashmark.threads import side_by_side
 
 _PAGE = list(PROJECTION_FEED.request)
 
 
-def _merge_pages(
-    store: Store, table: Table, pages: DataFrame, entries: DataFrame
-) -> list[Partition]:
-    """Upsert parsed pages whole, so that a revision also removes the players it no longer lists."""
-    listed = entries.selectExpr(*_PAGE, f"struct(* EXCEPT ({', '.join(_PAGE)})) AS entry")
-    by_page = union_all([pages.drop("content"), listed]).groupBy(*_PAGE)
-    parsed = by_page.agg(F.expr("max(seq) AS seq"), F.expr("collect_list(entry) AS entries"))
-    return store.upsert(table, materialize(parsed), _PAGE)
-
-
-def _stored_entries(store: Store, table: Table, weeks: Collection[Partition]) -> DataFrame:
-    return store.read_partitions(table, weeks).selectExpr(*_PAGE, "inline(entries)")
+def _with_list(pages: DataFrame, items: DataFrame, name: str) -> DataFrame:
+    """Each page's ``seq`` and the sorted list of its ``item`` values, which may be empty."""
+    by_page = union_all([pages.drop("content"), items]).groupBy(*_PAGE)
+    listed = F.sort_array(F.collect_list("item")).alias(name)
+    return materialize(by_page.agg(F.expr("max(seq) AS seq"), listed))
 
 
 def maintain_weekly_boards(
     inbox: Inbox, store: Store, teams: int = DEFAULT_TEAMS
 ) -> StreamingQuery:
-    """Keep each week's best 150 in ``weekly_board``, redoing only the weeks a batch touches."""
+    """Keep each week's best 150 in ``weekly_board``, redoing only the weeks a batch touches.
+
+    Pages are stored whole, so that a revision also removes the players it no longer lists.
+    """
 
     def handle(batch: DataFrame, _: int) -> None:
         pages = admit(store, PROJECTION_FEED, batch, quarantine_of(WEEKLY_BOARD))
-        entries = projection_entries(pages).drop("stats")
-        if weeks := _merge_pages(store, BOARD_PAGES, pages, entries):
-            boards = weekly_boards(_stored_entries(store, BOARD_PAGES, weeks), teams, BOARD_LENGTH)
+        entry = f"struct(* EXCEPT ({', '.join(_PAGE)}, stats)) AS item"
+        parsed = _with_list(pages, projection_entries(pages).selectExpr(*_PAGE, entry), "entries")
+        if weeks := store.upsert(BOARD_PAGES, parsed, _PAGE):
+            current = store.read_partitions(BOARD_PAGES, weeks).select(*_PAGE, F.inline("entries"))
+            boards = weekly_boards(current, teams, BOARD_LENGTH)
             store.rewrite(WEEKLY_BOARD, start_sit_view(boards), weeks)
 
-    return inbox.start(inbox.stream(PROJECTION_FEED.table), store, WEEKLY_BOARD, handle)
+    payloads = inbox.stream(PROJECTION_FEED.table)
+    return inbox.start(payloads, store, [WEEKLY_BOARD, BOARD_PAGES], handle)
+
+
+def _current_projections(store: Store, player_weeks: DataFrame) -> DataFrame:
+    """What the newest version of each page projects for these players and weeks."""
+    entries = materialize(store.read_matching(COMPARED_ENTRIES, player_weeks))
+    versions = store.read_matching(COMPARED_PAGES, entries.select(*_PAGE))
+    newest = versions.groupBy(*_PAGE).agg(F.expr("max(seq) AS seq"))
+    return outlook.first_entries(entries.join(newest, [*_PAGE, "seq"], "left_semi").drop("seq"))
 
 
 def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``projection_vs_actual`` current from both streams, whichever side moves first.
 
     A stream-stream join can only add rows, while either side here revises and withdraws them. So
-    each side is upserted, and the weeks that a batch touches are joined again.
+    both sides are stored, and a batch has just its own player-weeks joined again: those of its
+    lines, and those that any version of its pages has listed.
     """
     crosswalk = materialize(load_crosswalk(inbox.landing))
     club_rosters = CLUB_ROSTER_FEED.screen(inbox.landing.documents(CLUB_ROSTER_FEED.table))
     listings = club_listings(CLUB_ROSTER_FEED.accepted(club_rosters))
     directory = materialize(player_directory(listings))
-    lines = inbox.stream("weekly_stats").selectExpr("struct(*) AS line")
-    payloads = inbox.stream(PROJECTION_FEED.table).selectExpr("struct(*) AS page")
 
-    def merge_lines(batch: DataFrame) -> list[Partition]:
-        new_lines = batch.where("line IS NOT NULL").select("line.*")
-        return merge_scored_lines(store, COMPARED_LINES, new_lines, crosswalk)
-
-    def merge_pages(batch: DataFrame) -> list[Partition]:
-        new_pages = batch.where("page IS NOT NULL").select("page.*")
-        pages = admit(store, PROJECTION_FEED, new_pages, quarantine_of(PROJECTION_VS_ACTUAL))
-        entries = score_projections(with_stat_columns(projection_entries(pages)))
-        return _merge_pages(store, COMPARED_PAGES, pages, entries)
+    def merge_lines(batch: DataFrame) -> DataFrame:
+        lines = scored_lines(batch.where("line IS NOT NULL").select("line.*"), crosswalk)
+        store.upsert(COMPARED_LINES, lines, LINE_KEY)
+        return lines.where("player_id IS NOT NULL").select(*PLAYER_WEEK)
+
+    def merge_pages(batch: DataFrame) -> DataFrame:
+        landed = batch.where("page IS NOT NULL").select("page.*")
+        pages = admit(store, PROJECTION_FEED, landed, quarantine_of(PROJECTION_VS_ACTUAL))
+        scored = outlook.score_projections(with_stat_columns(projection_entries(pages)))
+        hosted = outlook.with_host_ids(scored, directory).join(pages.drop("content"), _PAGE)
+        entries = materialize(hosted.select(*COMPARED_ENTRIES.types))
+        store.insert_new(COMPARED_ENTRIES, entries, ["player_id", "seq", "entry_no"])
+        listed = _with_list(pages, entries.selectExpr(*_PAGE, "player_id AS item"), "player_ids")
+        versions = store.extend_groups(COMPARED_PAGES, listed, _PAGE)
+        return versions.selectExpr("season", "week", "explode(player_ids) AS player_id")
 
     def handle(batch: DataFrame, _: int) -> None:
-        scored, revised = side_by_side(
-            store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch)
+        sides = side_by_side(store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch))
+        touched = materialize(union_all(sides).distinct())
+        projected, lines = side_by_side(
+            store.spark,
+            lambda: _current_projections(store, touched),
+            lambda: stored_lines_of(store, COMPARED_LINES, touched, crosswalk),
         )
-        if weeks := store.existing(COMPARED_PAGES, {*scored, *revised}):
-            projected = by_host_id(_stored_entries(store, COMPARED_PAGES, weeks), directory)
-            actual = weekly_points(store.read_partitions(COMPARED_LINES, weeks))
-            store.rewrite(PROJECTION_VS_ACTUAL, against_actuals(projected, actual), weeks)
-
-    return inbox.start(union_all([lines, payloads]), store, PROJECTION_VS_ACTUAL, handle)
+        compared = outlook.against_actuals(projected, weekly_points(lines))
+        store.replace(PROJECTION_VS_ACTUAL, compared, keys=touched)
+
+    streams = [
+        inbox.stream("weekly_stats").selectExpr("struct(*) AS line"),
+        inbox.stream(PROJECTION_FEED.table).selectExpr("struct(*) AS page"),
+    ]
+    kept = [PROJECTION_VS_ACTUAL, COMPARED_LINES, COMPARED_PAGES, COMPARED_ENTRIES]
+    return inbox.start(union_all(streams), store, kept, handle)

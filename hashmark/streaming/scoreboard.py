@@ -20,9 +20,10 @@ def maintain_scoreboard(inbox: Inbox, store: Store) -> StreamingQuery:
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        polls = admit(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD), superseded=True)
-        entries = matchup_teams(polls, keep=["league_id", "week", "seq"], lists=[])
+        accepted = admit(store, MATCHUP_FEED, batch, quarantine_of(SCOREBOARD), superseded=True)
+        entries = matchup_teams(accepted, keep=["league_id", "week", "seq"], lists=[])
         updates = store.extend_groups(MATCHUP_UPDATES, materialize(score_updates(entries)), MATCHUP)
         store.replace(SCOREBOARD, scoreboard(updates), keys=updates.select(*MATCHUP))
 
-    return inbox.start(inbox.stream(MATCHUP_FEED.table), store, SCOREBOARD, handle)
+    polls = inbox.stream(MATCHUP_FEED.table)
+    return inbox.start(polls, store, [SCOREBOARD, MATCHUP_UPDATES], handle)

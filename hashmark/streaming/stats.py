@@ -4,22 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.ingest import load_crosswalk
-from hashmark.operators.identity import attach_host_ids, attach_position
+from hashmark.operators.identity import attach_host_ids, attach_position, host_ids
+from hashmark.operators.joins import join_null_safe
 from hashmark.operators.scoring import score_weekly, season_totals
 from hashmark.operators.trends import leaderboard
 from hashmark.scratch import materialize
 from hashmark.sources.stats import LINE_KEY, line_versions, newest_versions
-from hashmark.sources.store import Partition, Store, Table
+from hashmark.sources.store import Store, Table
 from hashmark.sources.tables import LEADERBOARD, LEADERBOARD_LINES, SCORED_WEEKLY
 from hashmark.streaming.inbox import Inbox
 
+_PLAYER = ["player_id", "season"]
 
-def merge_scored_lines(
-    store: Store, table: Table, raw_lines: DataFrame, crosswalk: DataFrame
-) -> list[Partition]:
-    """Score a batch of lines and upsert them. Returns the season-weeks that the batch touches."""
-    scored = newest_versions(score_weekly(line_versions(raw_lines), drop_stats=True))
-    return store.upsert(table, materialize(attach_host_ids(scored, crosswalk)), LINE_KEY)
+
+def scored_lines(raw_lines: DataFrame, crosswalk: DataFrame, *, rounded: bool = True) -> DataFrame:
+    """The newest version of each of a batch's lines, with its points and host id, checkpointed."""
+    scored = score_weekly(line_versions(raw_lines), drop_stats=True, rounded=rounded)
+    return materialize(attach_host_ids(newest_versions(scored), crosswalk))
+
+
+def stored_lines_of(
+    store: Store, table: Table, players: DataFrame, crosswalk: DataFrame
+) -> DataFrame:
+    """The stored lines of some player-seasons or player-weeks, under all of each player's ids."""
+    return store.read_matching(table, players.join(host_ids(crosswalk), _PLAYER))
 
 
 def maintain_scored_weeks(inbox: Inbox, store: Store) -> StreamingQuery:
@@ -27,20 +35,32 @@ def maintain_scored_weeks(inbox: Inbox, store: Store) -> StreamingQuery:
     crosswalk = materialize(load_crosswalk(inbox.landing))
 
     def handle(batch: DataFrame, _: int) -> None:
-        merge_scored_lines(store, SCORED_WEEKLY, batch, crosswalk)
+        store.upsert(SCORED_WEEKLY, scored_lines(batch, crosswalk), LINE_KEY)
 
-    return inbox.start(inbox.stream("weekly_stats"), store, SCORED_WEEKLY, handle)
+    return inbox.start(inbox.stream("weekly_stats"), store, [SCORED_WEEKLY], handle)
 
 
 def maintain_leaderboard(inbox: Inbox, store: Store) -> StreamingQuery:
-    """Keep ``season_leaderboard`` current. A correction takes back the earlier version's points."""
+    """Keep ``season_leaderboard`` current. A correction takes back the earlier version's points.
+
+    Only a batch's own players are summed again, from unrounded points as in the batch job. The
+    ranks follow from the stored totals, and only the rows that change are written.
+    """
     crosswalk = materialize(load_crosswalk(inbox.landing))
 
     def handle(batch: DataFrame, _: int) -> None:
-        weeks = merge_scored_lines(store, LEADERBOARD_LINES, batch, crosswalk)
-        if seasons := sorted({season for season, _ in weeks}):
-            stored = store.read(LEADERBOARD_LINES, season=seasons)
-            totals = attach_position(season_totals(stored, games=("seq", "size")), crosswalk)
-            store.write(LEADERBOARD, leaderboard(totals))
+        lines = scored_lines(batch, crosswalk, rounded=False)
+        if not (weeks := store.upsert(LEADERBOARD_LINES, lines, LINE_KEY)):
+            return
+        players = lines.select(*_PLAYER).distinct()
+        own = stored_lines_of(store, LEADERBOARD_LINES, players, crosswalk)
+        totals = attach_position(season_totals(own, games=("seq", "size")), crosswalk)
+        before = store.read(LEADERBOARD, season={season for season, _ in weeks})
+        others = before.drop("position_rank").join(players, _PLAYER, "left_anti")
+        after = leaderboard(totals.unionByName(others))
+        changed = materialize(join_null_safe(after, before, before.columns, "left_anti"))
+        store.replace(LEADERBOARD, changed, keys=changed.select(*_PLAYER))
 
-    return inbox.start(inbox.stream("weekly_stats"), store, LEADERBOARD, handle)
+    return inbox.start(
+        inbox.stream("weekly_stats"), store, [LEADERBOARD, LEADERBOARD_LINES], handle
+    )

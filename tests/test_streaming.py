@@ -7,7 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hashmark import Landing, Store
+from hashmark.plans.datasets import Datasets
+from hashmark.sources import store as store_module
 from hashmark.sources import tables
+from hashmark.streaming import inbox
 from hashmark.streaming.health import maintain_feed_health
 from hashmark.streaming.inbox import Inbox, Replay, quarantine_of
 from hashmark.streaming.market import maintain_adp_alerts
@@ -72,13 +75,39 @@ def test_a_correction_takes_back_points_even_if_its_batch_failed_halfway(
 
     deliver(maintain_leaderboard, weekly_stats=[line(1, "1", 90), line(2, "2", 50)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "write", lose_the_disk)
+        patch.setattr(Store, "replace", lose_the_disk)
         deliver(maintain_leaderboard, weekly_stats=[line(3, "1", 10), line(4, "1", 20, week=2)])
     deliver(maintain_leaderboard)
     board = rows_of(store.read(tables.LEADERBOARD).drop("season", "position"))
     assert board == [("h1", 2, 3, 2), ("h2", 1, 5, 1)]
 
 
+def test_stream_totals_equal_batch_totals_on_fractional_yards(deliver, landing, store):
+    deliver(maintain_leaderboard, weekly_stats=[line(9, "2", 10), line(1, "1", 10 / 3)])
+    deliver(maintain_leaderboard, weekly_stats=[line(n, "1", 10 / 3, week=n) for n in (2, 3)])
+    board, columns = store.read(tables.LEADERBOARD), ["player_id", "fantasy_pts_season"]
+    assert rows_of(board, *columns, "position_rank") == [("h1", 1, 1), ("h2", 1, 1)]
+    assert rows_of(board, *columns) == rows_of(Datasets(store.spark, landing.root).totals, *columns)
+
+
+def test_a_poll_leaves_the_files_of_other_leagues_alone(deliver, store, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", 10)
+    deliver(maintain_scoreboard, matchup_payloads=[scores(n, f"L{n}", 1, 0) for n in range(100)])
+    before = set(store.read(tables.SCOREBOARD).inputFiles())
+    deliver(maintain_scoreboard, matchup_payloads=[scores(100, "L42", 1, 2)])
+    board = store.read(tables.SCOREBOARD)
+    assert len(before) == 10 and len(before - set(board.inputFiles())) == 1
+    assert rows_of(board, "count(*)", "sum(lead_changes)") == [(100, 1)]
+
+
+def test_a_long_running_stream_merges_its_small_files(deliver, store, monkeypatch):
+    monkeypatch.setattr(inbox, "BATCHES_PER_COMPACTION", 2)
+    for seq in (1, 2):
+        deliver(maintain_scored_weeks, weekly_stats=[line(seq, str(seq), 10)])
+    stored = store.read(tables.SCORED_WEEKLY)
+    assert len(stored.inputFiles()) == 1 and stored.count() == 2
+
+
 def test_a_revised_page_replaces_its_players_and_rejects_are_set_aside(deliver, store):
     first = [
         response(2, projection_page({"a": 9, "b": 1})),
