@@ -17,10 +17,11 @@ from hashmark.operators.valuation import Tiering
 from hashmark.plans.catalog import all_queries
 from hashmark.rules import BOARD_LENGTH
 from hashmark.session import build_session
+from hashmark.sources import tables
 from hashmark.sources.adp_feeds import SOURCES
 from hashmark.sources.landing import Landing
 from hashmark.sources.stats import read_stats
-from hashmark.sources.store import Store
+from hashmark.sources.store import Store, Table
 from hashmark.streaming import health, market, projections, scoreboard, stats
 from hashmark.streaming.inbox import Inbox
 
@@ -50,6 +51,12 @@ def _merge_stats(landing: Landing, store: Store, path: str) -> DataFrame:
     return seasons.merge_stat_lines(landing, store, read_stats(landing.spark, path))
 
 
+def _compact(store: Store) -> None:
+    """Merge the small files of every stored table. No job or stream may be writing meanwhile."""
+    for _, table in inspect.getmembers(tables, lambda member: isinstance(member, Table)):
+        store.compact(table)
+
+
 def _query(landing: Landing, query: str) -> DataFrame:
     """Run one of the ready-made queries over the whole landing folder."""
     return all_queries()[query](landing.spark, landing.root)
@@ -76,15 +83,18 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "season-totals": seasons.store_season_totals,
     "season-vor": seasons.store_season_values,
     "rebuild": sync.rebuild_history,
+    "backfill": sync.backfill_history,
     "merge-stats": _merge_stats,
     "team-history": team_history.load_team_history,
     "draft-board": boards.draft_board,
     "draft-board-from-file": user_files.draft_board_from_file,
     "draft-boards-from-files": user_files.draft_boards_from_landed_files,
+    "import-adp": user_files.import_path,
     "unusable-files": user_files.unusable_files,
     "weekly-board": boards.weekly_board,
     "weekly-top": boards.weekly_top,
     "season-board": boards.season_board,
+    "compact": _compact,
     "query": _query,
     "follow": _follow,
 }

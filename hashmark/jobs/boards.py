@@ -3,8 +3,6 @@
 import logging
 from collections.abc import Collection, Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from hashmark.errors import MissingDataError
@@ -13,7 +11,7 @@ from hashmark.jobs.seasons import available_seasons, value_stored_totals
 from hashmark.operators import boards
 from hashmark.operators.identity import attach_directory
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
-from hashmark.sources.adp_feeds import DEFAULT_SOURCE, in_market
+from hashmark.sources.adp_feeds import ADP_FEED, DEFAULT_SOURCE, in_market
 from hashmark.sources.landing import Landing
 from hashmark.sources.store import Store
 from hashmark.sources.tables import ADP, PLAYER_DIRECTORY, TOTALS, VOR
@@ -31,17 +29,17 @@ def draft_board(
     """Rank each season's best 150 from the stored values, against one market's draft positions.
 
     Stored ADP of that source and league size is used where there is any, and the feed is loaded
-    for the other seasons. If the feed fails too, the board has null ADP columns.
+    for the other seasons. If the feed has not landed or has no usable response, the board has null
+    ADP columns. Any other failure is raised.
     """
     stored = in_market(store.read(ADP, season=seasons), source, teams)
     found = available_seasons(store, VOR, seasons)
     unpriced = set(found) - {season for season, _ in store.partitions_of(ADP, stored)}
-    if unpriced:
-        try:
-            loaded = ingest.ingest_adp(landing, store, sorted(unpriced), source, teams)
-            unpriced -= {season for season, _ in store.partitions_of(ADP, loaded)}
-        except (PySparkException, Py4JJavaError) as failure:
-            log.warning("The %s feed could not be loaded: %.300s", source, failure)
+    if unpriced and landing.files.exists(landing.path(ADP_FEED.table)):
+        loaded = ingest.ingest_adp(landing, store, sorted(unpriced), source, teams)
+        unpriced -= {season for season, _ in store.partitions_of(ADP, loaded)}
+    elif unpriced:
+        log.warning("The %s feed could not be loaded: it has not landed", source)
     if unpriced:
         log.warning(
             "The %s feed gave no ADP for %s; those boards omit it", source, sorted(unpriced)

@@ -1,39 +1,40 @@
 """A record of finished steps, so that a restarted run does only what is left."""
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from hashmark.sources.landing import Landing
 from hashmark.sources.store import Store
 
 
+def stamp_of(**facts: object) -> str:
+    """A step's inputs and settings as one comparable text."""
+    return json.dumps(facts, sort_keys=True, default=sorted)
+
+
 class Progress:
     """The steps of one kind of run, as one small file per step in the store.
 
-    A step counts as finished only for the settings and landed inputs it ran with. Its file is
-    blanked before the step starts and filled in after its output is committed, so half-written
-    output is never taken as finished.
+    A step's file holds the stamp of what it ran with. It is blanked before the step starts and
+    filled in after its output is committed, so half-written output is never taken as finished.
     """
 
-    def __init__(
-        self, store: Store, run: str, landing: Landing, inputs: Collection[str], **settings: object
-    ):
+    def __init__(self, store: Store, run: str):
         self._files = store.files
         self._folder = f"{store.root}/_progress/{run}"
-        landed = {table: landing.extent(table) for table in inputs}
-        self._stamp = json.dumps(
-            {"landing": landing.root, "inputs": landed, **settings}, sort_keys=True, default=sorted
-        )
 
-    def is_finished(self, step: object) -> bool:
-        return self._files.read_text(f"{self._folder}/{step}") == self._stamp
+    def finished_with(self, step: object) -> str | None:
+        """The stamp with which the step last finished, if it did."""
+        return self._files.read_text(f"{self._folder}/{step}") or None
+
+    def reopen(self, step: object) -> None:
+        self._files.write_text(f"{self._folder}/{step}", "")
 
     @contextmanager
-    def working_on(self, *steps: object) -> Iterator[None]:
-        """Mark the steps as finished if the block ends without an error."""
-        for step in steps:
-            self._files.write_text(f"{self._folder}/{step}", "")
+    def working_on(self, stamps: Mapping[object, str]) -> Iterator[None]:
+        """Mark the steps as finished with their stamps if the block ends without an error."""
+        for step in stamps:
+            self.reopen(step)
         yield
-        for step in steps:
-            self._files.write_text(f"{self._folder}/{step}", self._stamp)
+        for step, stamp in stamps.items():
+            self._files.write_text(f"{self._folder}/{step}", stamp)

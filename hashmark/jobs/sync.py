@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Collection
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.jobs import ingest
-from hashmark.jobs.progress import Progress
+from hashmark.jobs.progress import Progress, stamp_of
 from hashmark.jobs.seasons import store_season_totals, store_season_values
+from hashmark.operators.identity import attach_names
 from hashmark.operators.shaping import restrict, union_all
 from hashmark.rules import DEFAULT_TEAMS, REGULAR_WEEKS
 from hashmark.scratch import collect_small
@@ -40,9 +42,10 @@ def sync_leagues(
     def step(
         table: Table, inputs: Collection[str], load: Callable, *scope: Collection | None
     ) -> None:
-        progress = Progress(store, "sync", landing, inputs, scope=scope)
-        if not (progress.is_finished(table.name) and store.exists(table)):
-            with progress.working_on(table.name):
+        progress, landed = Progress(store, "sync"), [landing.extent(name) for name in inputs]
+        stamp = stamp_of(landing=landing.root, inputs=landed, scope=scope)
+        if progress.finished_with(table.name) != stamp or not store.exists(table):
+            with progress.working_on({table.name: stamp}):
                 load(landing, store, *scope)
 
     # These three share the quarantine table, and so must take turns.
@@ -75,10 +78,13 @@ def partition_counts(store: Store) -> DataFrame:
     )
 
 
-def landed_seasons(landing: Landing, among: Collection[int] | None = None) -> list[int]:
-    """The seasons with any landed regular-season box score, in ascending order."""
-    found = restrict(landing.stats(among), week=REGULAR_WEEKS).select("season").distinct()
-    return sorted(row.season for row in collect_small(found, "seasons"))
+def _season_inputs(landing: Landing, among: Collection[int] | None) -> dict[int, str]:
+    """For each season with a regular-season box score, a stamp of its own landed rows."""
+    sources = [restrict(landing.stats(among), week=REGULAR_WEEKS), landing.rosters(among)]
+    summary = "struct(count(*), max(seq), bit_xor(xxhash64(* EXCEPT (season))))"
+    stats, rosters = (rows.groupBy("season").agg(F.expr(summary)) for rows in sources)
+    found = collect_small(stats.join(rosters, "season", "left"), "seasons")
+    return {season: stamp_of(inputs=inputs) for season, *inputs in sorted(found)}
 
 
 def rebuild_history(
@@ -90,27 +96,46 @@ def rebuild_history(
 ) -> DataFrame:
     """Rebuild weekly stats, totals and values from the raw stats, resuming where a run stopped.
 
-    A step is one stage of one season, and all open seasons of a stage run as one Spark job.
-    ``max_steps`` ends the run early, to fit a long rebuild into several maintenance windows.
+    A step is one stage of one season, and all open seasons of a stage run as one Spark job. A
+    season is loaded again only if its own rows have changed. ``max_steps`` ends the run early, to
+    fit a long rebuild into several maintenance windows. Such a run first completes the seasons
+    under way and only then takes up newly landed rows, so it gets through however often they land.
     """
-    landed = landed_seasons(landing, seasons)
+    inputs = _season_inputs(landing, seasons)
     stages = (
-        (ACTUAL_WEEKLY, {}, partial(ingest.ingest_weekly_stats, landing, store)),
-        (TOTALS, {}, partial(store_season_totals, store)),
-        (VOR, {"teams": teams}, partial(store_season_values, landing, store)),
+        (ACTUAL_WEEKLY, inputs, partial(ingest.ingest_weekly_stats, landing, store)),
+        (TOTALS, dict.fromkeys(inputs, stamp_of()), partial(store_season_totals, store)),
+        (
+            VOR,
+            dict.fromkeys(inputs, stamp_of(teams=teams)),
+            partial(store_season_values, landing, store, teams=teams),
+        ),
     )
-    steps_left = len(stages) * len(landed) if max_steps is None else max_steps
-    for table, settings, build in stages:
-        progress = Progress(store, f"rebuild/{table.name}", landing, STAT_INPUTS, **settings)
-        finished = set(filter(progress.is_finished, landed)) if store.exists(table) else set()
-        todo = [season for season in landed if season not in finished][:steps_left]
-        if todo:
-            with progress.working_on(*todo):
-                build(todo, **settings)
-            steps_left -= len(todo)
+    records = [Progress(store, f"rebuild/{table.name}") for table, _, _ in stages]
+    steps_left = len(stages) * len(inputs) if max_steps is None else max_steps
+    for reload_changed in (True,) if max_steps is None else (False, True):
+        for number, (table, stamps, build) in enumerate(stages):
+            progress = records[number]
+            done = {s: progress.finished_with(s) for s in inputs} if store.exists(table) else {}
+            if table == ACTUAL_WEEKLY and not reload_changed:
+                stamps = {season: done.get(season) or stamps[season] for season in inputs}
+            if todo := [s for s in inputs if done.get(s) != stamps[s]][:steps_left]:
+                for later, season in product(records[number + 1 :], todo):
+                    later.reopen(season)
+                with progress.working_on({season: stamps[season] for season in todo}):
+                    build(todo)
+                steps_left -= len(todo)
     return reconcile_stages(store, seasons)
 
 
+def backfill_history(landing: Landing, store: Store, teams: int = DEFAULT_TEAMS) -> DataFrame:
+    """Build every season from landed files of any layouts, and list the stored values by name."""
+    rebuild_history(landing, store, teams=teams)
+    named = attach_names(store.read(VOR), ingest.load_crosswalk(landing))
+    values = ["position", "fantasy_pts_season", "vor", "tier"]
+    return named.selectExpr("season", "player_id", "player_name AS full_name", *values)
+
+
 def reconcile_stages(store: Store, seasons: Collection[int] | None = None) -> DataFrame:
     """Per season, what the three stored stages hold. Totals and values should agree in rows."""
     figures = {

@@ -4,6 +4,8 @@ import shutil
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from hashmark import MissingDataError, RejectedInputError, Store
 from hashmark.jobs import boards, ingest, seasons, sync, user_files
@@ -131,7 +133,7 @@ def test_reloading_a_league_replaces_its_rows_and_keeps_the_others(landing, stor
     assert values_by(store.read(tables.LEAGUE), "league_id", "season") == {"A": 2024, "B": 2023}
     assert rows_of(store.read_in_full(tables.TEAM), "team_id", "new_field") == [
         ("1", None),
-        ("9", "1"),
+        ("9", 1),
     ]
     rosters = rows_of(store.read_in_full(tables.ROSTER_WEEKLY), "season", "points", "ruling_by")
     assert rosters == [(2023, 3, None), (2023, 4, None), (2024, 5, "x")]
@@ -144,7 +146,37 @@ def test_any_field_name_survives_storing_and_reloading(landing, store):
     for league_id in "AB":
         ingest.ingest_league_teams(landing, store, [league_id])
     stored = store.read_in_full(tables.TEAM, league_id=["A"]).first().asDict()
-    assert fields.items() <= stored.items()
+    assert {key.replace(".", "_"): value for key, value in fields.items()}.items() <= stored.items()
+
+
+def test_hundreds_of_fields_get_typed_columns_and_displace_none(landing, store):
+    wide = {"players_points": {str(n): n + 0.5 for n in range(500)}}
+    land(
+        landing.root,
+        league_payloads=[league(1, "A"), league(2, "B")],
+        matchup_payloads=[
+            response(1, [wide, wide], league_id="A"),
+            response(2, [{"ruling": {"by": "x"}}], league_id="B"),
+        ],
+    )
+    stored = ingest.ingest_rosters_weekly(landing, store)
+    assert {(f"players_points_{n}", "double") for n in range(500)} <= set(stored.dtypes)
+    assert rows_of(stored, "players_points_499", "ruling_by") == [(499.5, None)] * 2 + [(None, "x")]
+
+
+def test_later_loads_widen_columns_and_never_take_over_their_names(landing, store):
+    first = {"a_b": 1, "n": 1, "flag": True, "list": ["x"]}
+    second = {"a": {"b": 2}, "A_B": 3, "n": 2**63, "flag": "yes", "list": 1}
+    users = [response(1, [first], league_id="A"), response(2, [second], league_id="B")]
+    land(landing.root, league_user_payloads=users)
+    for league_id in "AB":
+        ingest.ingest_league_teams(landing, store, [league_id])
+    names = {field.metadata["path"]: field.name for field in store.extra_columns(tables.TEAM)}
+    columns = ["a_b", names["a.b"], names["A_B"], "n", "flag", "list"]
+    assert rows_of(store.read_in_full(tables.TEAM), *columns) == [
+        (1, None, None, 1.0, "true", '["x"]'),
+        (None, 2, 3, 2.0**63, "yes", "1"),
+    ]
 
 
 def test_matchups_wait_until_their_league_is_known(landing, store):
@@ -198,6 +230,19 @@ def test_a_resumed_rebuild_does_only_unfinished_work(two_seasons, store):
     assert files_of(store, tables.VOR) == values
 
 
+@pytest.mark.parametrize("max_steps", [1, 3])
+def test_a_rebuild_in_windows_finishes_while_new_lines_keep_landing(two_seasons, store, max_steps):
+    untouched = None
+    for window in range(6 // max_steps):
+        stages = rows_of(sync.rebuild_history(two_seasons, store, max_steps=max_steps), "vor_rows")
+        untouched = untouched or files_of(store, tables.ACTUAL_WEEKLY, "season=2023")
+        land(two_seasons.root, weekly_stats=[line(90000 + window, "00-2", 200)])
+    assert stages == [(2,), (2,)]
+    caught_up = sync.rebuild_history(two_seasons, store, max_steps=3)
+    assert rows_of(caught_up, "points") == [(40,), (50,)]
+    assert files_of(store, tables.ACTUAL_WEEKLY, "season=2023") == untouched
+
+
 def test_a_rebuild_redoes_half_written_output_and_changed_input(valued, store, monkeypatch):
     def stop_halfway(*_, **__):
         files_of(store, tables.VOR)[0].unlink()
@@ -257,6 +302,26 @@ def test_the_draft_board_survives_a_failed_feed(valued, store, caplog):
     assert "could not be loaded" in caplog.text
 
 
+def test_the_draft_board_does_not_hide_a_failed_write(valued, store):
+    land(valued.root, adp_payloads=[market(1, {"Player 1": 4})])
+    # A file in the place of the writer's working folder makes the write fail.
+    Path(store.path(tables.ADP)).mkdir()
+    Path(store.path(tables.ADP), "_temporary").touch()
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        boards.draft_board(valued, store, [2024])
+
+
+def test_a_spreadsheet_with_notes_of_several_lines_is_imported(two_seasons, tmp_path):
+    land(two_seasons.root, season_rosters=[listing(3, player_name="Player 1")])
+    sheet = 'full_name,note,position,adp\r\nPlayer 1,"ask\n\nx,QB,1\r\n",RB,2\r\nNobody,,RB,\r\n'
+    (tmp_path / "sheet.csv").write_bytes(sheet.encode())
+    records = user_files.import_path(two_seasons, str(tmp_path / "sheet.csv"), 2024)
+    assert rows_of(records, "entry_no", "adp", "note", "player_ids") == [
+        (1, 2, "ask\n\nx,QB,1\r\n", ["h1", "h3"]),
+        (2, None, None, []),
+    ]
+
+
 def test_the_draft_board_reports_missing_values(landing, store, caplog):
     assert boards.draft_board(landing, store, [2024]).isEmpty()
     assert "No vor rows for seasons [2024]" in caplog.text
