@@ -1,19 +1,25 @@
 """The picks that give each draft slot its most valuable starting line-up in a snake draft.
 
-The other managers are taken to follow the market: a player is there up to their consensus ADP and
-gone afterwards, and a player without one lasts to the end. A draft has one round per starter, and
-players are valued under the league's own rules. Of the players who last equally long only the best
-few can matter, so each format is planned exactly from a short list, inside a task, and leagues of
-one format share the plan.
+The other managers are taken to follow the market: a player is there up to their ``expected_pick``
+and gone afterwards. That is the consensus ADP or, for a player whom no market lists, the rank by
+value in a default league. A draft has one round per starter, at every position the league starts.
+
+Players are valued by that season's final points under the league's own rules. So a plan uses
+hindsight: it shows what the slot could have had.
+
+Of the players who last equally long only the best few can matter, so each format is planned exactly
+from a short list, inside a task, and leagues of one format share the plan.
 """
 
+from itertools import compress
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.points import DECIMALS
-from hashmark.operators.boards import exclude_positions
+from hashmark.functions.points import DECIMALS, season_points, weighted_points
+from hashmark.models.flows import richest_flow
 from hashmark.operators.league_values import (
     STARTING_SLOTS,
     for_each_league,
@@ -22,36 +28,44 @@ from hashmark.operators.league_values import (
     value_formats,
 )
 from hashmark.operators.market import consensus
+from hashmark.operators.picking import top_per_group
 from hashmark.operators.shortlists import shortlists
+from hashmark.operators.valuation import SEASON_TOTALS, value_over_replacement
+from hashmark.rules import HALF_PPR
 from hashmark.scratch import materialize
 
-_PLAYER_COLUMNS = ["format", "season", "player_id", "position", "adp", "fantasy_pts_season", "vor"]
+_PLAYER_COLUMNS = [
+    "format", "season", "player_id", "position", "adp", "expected_pick", "fantasy_pts_season", "vor"
+]
 _PLAN_SCHEMA = (
     "format binary, season smallint, draft_slot int, draft_round int, pick_no int, "
-    "player_id string, position string, adp double, fantasy_pts_season float, vor double, "
-    "lineup_vor double"
+    "player_id string, position string, adp double, expected_pick double, "
+    "fantasy_pts_season float, vor double, lineup_vor double"
 )
 
 
 def _best_picks(
     position: np.ndarray, value: np.ndarray, rounds_left: np.ndarray, quotas: list[int]
-) -> tuple[int, ...]:
-    """The players to take, in order. They come sorted by value and last ``rounds_left`` rounds."""
-    useful = set()
+) -> list[int]:
+    """The players to take, in order. They come sorted by value and last ``rounds_left`` rounds.
+
+    This is a flow from the line-up's openings to the rounds. A player carries one unit from their
+    position to the last round they are there for, from where it may move to any earlier round.
+    """
+    rounds, useful = range(sum(quotas)), set()
     for kind, quota in enumerate(quotas):
-        for draft_round in range(sum(quotas)):
+        for draft_round in rounds:
             useful.update(np.flatnonzero((position == kind) & (rounds_left > draft_round))[:quota])
-
-    # Whoever goes first is best taken first, so one sweep in that order finds every feasible plan.
-    plans = {(0,) * len(quotas): (0.0, ())}
-    for player in sorted(useful, key=lambda index: (rounds_left[index], index)):
-        kind, worth, lasts = int(position[player]), float(value[player]), int(rounds_left[player])
-        for filled, (total, taken) in list(plans.items()):
-            if filled[kind] < quotas[kind] and len(taken) < lasts:
-                grown = (*filled[:kind], filled[kind] + 1, *filled[kind + 1 :])
-                if grown not in plans or total + worth > plans[grown][0]:
-                    plans[grown] = (total + worth, (*taken, player))
-    return max(plans.values(), key=lambda plan: (len(plan[1]), plan[0]))[1]
+    # Whoever goes first is best taken first.
+    players = sorted(useful, key=lambda player: (rounds_left[player], player))
+    arcs = [
+        (f"at {position[p]}", int(rounds_left[p]) - 1, 1, round(value[p] * 10**DECIMALS))
+        for p in players
+    ]
+    arcs += [("line-up", f"at {kind}", quota, 0) for kind, quota in enumerate(quotas)]
+    arcs += [(draft_round, draft_round - 1, len(rounds), 0) for draft_round in rounds[1:]]
+    arcs += [(draft_round, "picked", 1, 0) for draft_round in rounds]
+    return list(compress(players, richest_flow(arcs, "line-up", "picked")))
 
 
 def _plan_format(players: pd.DataFrame) -> pd.DataFrame:
@@ -66,7 +80,7 @@ def _plan_format(players: pd.DataFrame) -> pd.DataFrame:
     for slot in range(1, teams + 1):
         pick_nos = rounds * teams + np.where(rounds % 2 == 0, slot, teams + 1 - slot)
         rounds_left = np.searchsorted(pick_nos, last_pick, side="right")
-        taken = list(_best_picks(position, value, rounds_left, quotas))
+        taken = _best_picks(position, value, rounds_left, quotas)
         chosen += taken
         picks += [
             (slot, turn + 1, pick_nos[turn], value[taken].sum()) for turn in range(len(taken))
@@ -76,10 +90,25 @@ def _plan_format(players: pd.DataFrame) -> pd.DataFrame:
 
 
 def _with_last_pick(players: DataFrame, adp: DataFrame, picks: int) -> DataFrame:
-    """Add the consensus ``adp`` and the ``last_pick`` at which the player is still there."""
-    prices = consensus(adp).selectExpr("season", "player_id", f"round(adp_mean, {DECIMALS}) AS adp")
-    priced = players.join(prices, ["player_id", "season"], "left")
-    return priced.withColumn("last_pick", F.expr(f"greatest(least(floor(adp), {picks}), 1)"))
+    """Add ``adp``, ``expected_pick`` and the ``last_pick`` at which the player is still there.
+
+    An unlisted player who ranks below the longest draft has no expected pick and is always there.
+    """
+    key = ["player_id", "season"]
+    prices = consensus(adp).selectExpr(*key, f"round(adp_mean, {DECIMALS}) AS adp")
+    scored = players.withColumn("fantasy_pts_season", season_points(weighted_points(HALF_PPR)))
+    valued = value_over_replacement(scored, SEASON_TOTALS)
+    order = [F.desc_nulls_last("vor"), F.desc("fantasy_pts_season"), "player_id"]
+    ranks = top_per_group(valued, ["season"], order, picks, "value_rank").select(*key, "value_rank")
+    return (
+        players.join(prices, key, "left")
+        .join(ranks, key, "left")
+        .selectExpr(
+            "* EXCEPT (value_rank)",
+            "coalesce(adp, value_rank) AS expected_pick",
+            f"greatest(least(floor(expected_pick), {picks}), 1) AS last_pick",
+        )
+    )
 
 
 def draft_plans(leagues: DataFrame, stat_sums: DataFrame, adp: DataFrame) -> DataFrame:
@@ -89,7 +118,7 @@ def draft_plans(leagues: DataFrame, stat_sums: DataFrame, adp: DataFrame) -> Dat
     """
     formats = league_formats(leagues.where("teams > 0"))
     picks = formats.selectExpr(f"greatest(max({STARTING_SLOTS}), 1)").first()[0]
-    players = materialize(_with_last_pick(exclude_positions(stat_sums), adp, picks))
+    players = materialize(_with_last_pick(stat_sums, adp, picks))
     positions = format_positions(formats, players).where("starters > 0")
     leaders = value_formats(positions, players).where("pool_rank = 1")
     levels = leaders.select("format", "position", "replacement_pts")

@@ -1,52 +1,129 @@
-"""Elo ratings of fantasy teams."""
+"""Elo ratings of fantasy teams, and the play-off chances that follow from them.
+
+Each week depends on the one before, but leagues do not depend on each other. A league has at most
+one payload's games per week, so it is gone through in one step inside a task.
+"""
+
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hashmark.functions.points import DECIMALS
+
 # The starting rating, the most a game can move it, and the gap that means ten-to-one odds.
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 SCALE = 400.0
 
-_COLUMNS = {
-    "league_id": "string",
-    "week": "tinyint",
-    "roster_id": "int",
-    "rating_before": "double",
-    "rating_after": "double",
-}
+# The last week before the play-offs, and how many teams reach them.
+LAST_QUALIFYING_WEEK = 14
+PLAYOFF_TEAMS = 6
 
+# With this many draws a chance has a standard error below 0.008.
+DRAWS = 4096
+_GAMES_AT_ONCE = 1 << 20
 
-def _rate_league(games: pa.Table) -> pa.Table:
-    roster_ids, sides = np.unique([games["roster_a"], games["roster_b"]], return_inverse=True)
-    sides, weeks, results = sides.reshape(2, -1), np.array(games["week"]), np.array(games["result"])
-    ratings = np.full(len(roster_ids), INITIAL_RATING)
-    history = []
-    for week in np.unique(weeks):
-        a, b = sides[:, weeks == week]
-        expected = 1 / (1 + 10 ** ((ratings[b] - ratings[a]) / SCALE))
-        gain = K_FACTOR * (results[weeks == week] - expected)
-        after = ratings + np.bincount(a, gain, len(ratings)) - np.bincount(b, gain, len(ratings))
-        teams = np.union1d(a, b)
-        history.append((np.full(len(teams), week), roster_ids[teams], ratings[teams], after[teams]))
-        ratings = after
-    columns = [np.concatenate(column) for column in zip(*history)]
-    return pa.table([pa.repeat(games["league_id"][0], len(columns[0])), *columns], list(_COLUMNS))
+_TEAM_WEEK = "league_id string, week tinyint, roster_id int"
+
+
+class _Season:
+    """One league's games between the teams ``a`` and ``b``, which index ``roster_ids``."""
+
+    def __init__(self, games: pa.Table):
+        games = games.sort_by([("week", "ascending"), ("matchup_id", "ascending")])
+        self.league_id, self.weeks = games["league_id"][0], np.array(games["week"])
+        rosters = [games["roster_a"], games["roster_b"]]
+        self.roster_ids, (self.a, self.b) = np.unique(rosters, return_inverse=True)
+        self.scores = np.array([games["score_a"], games["score_b"]])
+        self.results = (np.sign(self.scores[0] - self.scores[1]) + 1) / 2
+
+    def per_team(self, for_a: np.ndarray, for_b: np.ndarray) -> np.ndarray:
+        """Each team's sum of amounts that are given per game and side."""
+        teams = len(self.roster_ids)
+        return np.bincount(self.a, for_a, teams) + np.bincount(self.b, for_b, teams)
+
+    def chances(self, ratings: np.ndarray) -> np.ndarray:
+        """The expected result of side ``a`` in every game."""
+        return 1 / (1 + 10 ** ((ratings[self.b] - ratings[self.a]) / SCALE))
+
+    def rated_weeks(self) -> Iterator[tuple[np.integer, np.ndarray, np.ndarray]]:
+        """Each week with a game, and all ratings at its start and its end."""
+        ratings = np.full(len(self.roster_ids), INITIAL_RATING)
+        for week in np.unique(self.weeks):
+            gains = K_FACTOR * (self.results - self.chances(ratings)) * (self.weeks == week)
+            before, ratings = ratings, ratings + self.per_team(gains, -gains)
+            yield week, before, ratings
+
+    def rows(self, week: np.integer, **columns: np.ndarray) -> pa.Table:
+        teams = len(self.roster_ids)
+        keys = {"league_id": pa.repeat(self.league_id, teams), "week": np.full(teams, week)}
+        return pa.table({**keys, "roster_id": self.roster_ids, **columns})
 
 
 def power_ratings(played: DataFrame) -> DataFrame:
-    """Every team's rating at the start and end of each week in which it played.
+    """Every team's rating at the start and end of each week in which it played."""
+    return _per_league(played, _rate_league, "rating_before double, rating_after double")
 
-    Each week depends on the one before, but leagues do not depend on each other. A league has at
-    most one payload's games per week, so it is rated in one step inside a task.
+
+def playoff_odds(played: DataFrame) -> DataFrame:
+    """After each week with a game, every team's ``wins``, ``expected_wins`` and ``playoff_prob``.
+
+    The later games keep their pairings and are decided by the ratings at that week's end. The best
+    six qualify, by wins, then the points scored so far, then the lower roster id. The chance is
+    estimated from draws that are seeded by the league, so a rerun agrees.
     """
-    results = played.selectExpr(
-        "league_id",
-        "week",
-        "a.roster_id AS roster_a",
-        "b.roster_id AS roster_b",
-        "(signum(a.score - b.score) + 1) / 2 AS result",
-    )
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return results.groupBy("league_id").applyInArrow(_rate_league, schema)
+    qualifying = played.where(f"week <= {LAST_QUALIFYING_WEEK}")
+    columns = "wins double, expected_wins double, playoff_prob double"
+    return _per_league(qualifying, _league_odds, columns)
+
+
+def _per_league(played: DataFrame, function: Callable, columns: str) -> DataFrame:
+    sides = [
+        f"{side}.{field} AS {name}_{side}"
+        for side in "ab"
+        for field, name in (("roster_id", "roster"), ("score", "score"))
+    ]
+    games = played.selectExpr("league_id", "week", "matchup_id", *sides)
+    return games.groupBy("league_id").applyInArrow(function, f"{_TEAM_WEEK}, {columns}")
+
+
+def _rate_league(games: pa.Table) -> pa.Table:
+    season, weeks = _Season(games), []
+    for week, before, after in season.rated_weeks():
+        took_part = season.per_team(season.weeks == week, season.weeks == week) > 0
+        weeks.append(season.rows(week, rating_before=before, rating_after=after).filter(took_part))
+    return pa.concat_tables(weeks)
+
+
+def _league_odds(games: pa.Table) -> pa.Table:
+    season, weeks = _Season(games), []
+    random = np.random.default_rng(zlib.crc32(season.league_id.as_py().encode()))
+    for week, _, ratings in season.rated_weeks():
+        over, chances = season.weeks <= week, season.chances(ratings)
+        wins = season.per_team(season.results * over, (1 - season.results) * over)
+        expected = wins + season.per_team(chances * ~over, (1 - chances) * ~over)
+        points = season.per_team(*season.scores * over).round(DECIMALS)
+        # Less than half a win, and different for every team, so that it settles ties and no more.
+        edge = np.lexsort((-np.arange(len(wins)), points)).argsort() / (2 * len(wins))
+        to_play = season.a[~over], season.b[~over], chances[~over]
+        odds = _share_qualifying(wins + edge, *to_play, random)
+        weeks.append(season.rows(week, wins=wins, expected_wins=expected, playoff_prob=odds))
+    return pa.concat_tables(weeks)
+
+
+def _share_qualifying(
+    wins: np.ndarray, a: np.ndarray, b: np.ndarray, chances: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    teams, qualified = len(wins), np.zeros(len(wins))
+    at_once = max(1, _GAMES_AT_ONCE // (len(chances) + teams))
+    for done in range(0, DRAWS, at_once):
+        draws = min(at_once, DRAWS - done)
+        winners = np.where(random.random((draws, len(chances))) < chances, a, b)
+        cells = (winners + teams * np.arange(draws)[:, None]).ravel()
+        tables = wins + np.bincount(cells, minlength=draws * teams).reshape(draws, teams)
+        last_in = np.sort(tables)[:, -min(PLAYOFF_TEAMS, teams), None]
+        qualified += (tables >= last_in).sum(axis=0)
+    return qualified / DRAWS

@@ -1,18 +1,20 @@
 """Ratings of players and opposing clubs, fitted together so that each corrects for the other.
 
 Per season and position, points = mean + player effect + opponent effect, with a ridge penalty on
-the effects. Given the opponents' effects, each player's follows directly. What is left is a small,
-well-conditioned linear system over the clubs, which conjugate gradients solve in a few dozen steps.
+the effects. Given the opponents' effects, each player's follows directly. So the players are
+eliminated by an aggregate across the cluster, which leaves one coefficient for every two clubs that
+some player has faced. That system does not grow with the players, and a task solves it.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup
-from hashmark.operators.shaping import small_table, union_all
-from hashmark.scratch import LoopState, collect_small, materialize, write_out
+from hashmark.operators.shaping import union_all
+from hashmark.scratch import materialize
 
 PENALTY = 4.0
 
@@ -20,16 +22,11 @@ PENALTY = 4.0
 RESIDUAL_TOLERANCE = 1e-9
 MAX_STEPS = 1000
 
-# This many player-opponent pairs take about 100 MB. A larger group is solved across the cluster.
-PAIRS_PER_TASK = 2_000_000
-
 GROUP = ["season", "position"]
 PLAYER, CLUB = ["player_id", *GROUP], ["opponent_team", *GROUP]
 
 
-def adjusted_ratings(
-    games: DataFrame, penalty: float = PENALTY, pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
+def adjusted_ratings(games: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """One ``rating`` per season, position and player or opponent: the mean plus its effect."""
     pairs = materialize(
         games.groupBy(*PLAYER, "opponent_team").agg(
@@ -37,22 +34,14 @@ def adjusted_ratings(
         )
     )
     # At most one row per season and starting position.
-    groups = materialize(
-        pairs.groupBy(*GROUP).agg(
-            F.expr("sum(total) / sum(n) AS mean"), F.expr(f"count(*) > {pairs_per_task} AS large")
-        )
-    )
-    centred = pairs.join(F.broadcast(groups), GROUP).selectExpr("*", "total - n * mean AS excess")
+    means = materialize(pairs.groupBy(*GROUP).agg(F.expr("sum(total) / sum(n) AS mean")))
+    centred = pairs.join(F.broadcast(means), GROUP).selectExpr("*", "total - n * mean AS excess")
 
-    def solve(group: pa.Table) -> pa.Table:
-        return _solve_in_task(group, penalty)
+    def solve(system: pa.Table) -> pa.Table:
+        return _club_effects(system, penalty)
 
     schema = "season smallint, position string, opponent_team string, effect double"
-    small = centred.where("NOT large").select(*PLAYER, "opponent_team", "n", "excess")
-    effects = small.groupBy(*GROUP).applyInArrow(solve, schema)
-    if not groups.where("large").isEmpty():
-        effects = effects.unionByName(_solve_across_cluster(centred.where("large"), penalty))
-
+    effects = _club_system(centred, penalty).groupBy(*GROUP).applyInArrow(solve, schema)
     fitted = lookup(centred, materialize(effects), CLUB, "inner")
     ratings = {
         ("player", "player_id"): f"sum(excess - n * effect) / (sum(n) + {penalty})",
@@ -66,94 +55,48 @@ def adjusted_ratings(
     )
 
 
-def _numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """Each id's place among the distinct ids, and those ids."""
-    encoded = ids.combine_chunks().dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary
-
+def _club_system(centred: DataFrame, penalty: float) -> DataFrame:
+    """The upper triangle of the clubs' equations, with the right-hand side on the diagonal."""
+    players = centred.groupBy(*PLAYER).agg(
+        F.expr("collect_list(struct(opponent_team AS club, n, excess)) AS faced"),
+        F.expr(f"double(sum(n) + {penalty}) AS weight"),
+        F.expr("sum(excess) AS excess"),
+    )
+    return (
+        players.selectExpr("*", "explode(faced) AS a")
+        .selectExpr("*", "explode(faced) AS b")
+        .where("a.club <= b.club")
+        .groupBy(F.col("a.club").alias("club"), F.col("b.club").alias("other"), *GROUP)
+        .agg(
+            F.expr("sum(if(a.club = b.club, a.n, 0) - a.n * b.n / weight) AS coefficient"),
+            F.expr("sum(if(a.club = b.club, a.excess - a.n * excess / weight, 0)) AS target"),
+        )
+    )
 
-def _solve_in_task(pairs: pa.Table, penalty: float) -> pa.Table:
-    """The opponents' effects of one group."""
-    (player, _), (club, clubs) = _numbered(pairs["player_id"]), _numbered(pairs["opponent_team"])
-    n, excess = pairs["n"].to_numpy(), pairs["excess"].to_numpy()
-    player_weight, club_weight = np.bincount(player, n) + penalty, np.bincount(club, n) + penalty
 
-    def unexplained(amounts: np.ndarray) -> np.ndarray:
-        share = np.bincount(player, amounts) / player_weight
-        return np.bincount(club, amounts - n * share[player])
+def _club_effects(system: pa.Table, penalty: float) -> pa.Table:
+    """Solve one group's sparse system by preconditioned conjugate gradients."""
+    clubs = system["club"].unique()
+    rows, columns = (pc.index_in(system[name], clubs).to_numpy() for name in ("club", "other"))
+    coefficients = system["coefficient"].to_numpy()
+    diagonal = np.bincount(rows, coefficients * (rows == columns)) + penalty
+    couplings = coefficients * (rows != columns)
 
-    residual = unexplained(excess)
+    residual = np.bincount(rows, system["target"].to_numpy())
     effect, direction, previous = np.zeros(len(clubs)), np.zeros(len(clubs)), np.inf
     for _ in range(MAX_STEPS):
         if np.abs(residual).max() < RESIDUAL_TOLERANCE:
             break
-        size = residual @ (residual / club_weight)
-        direction = residual / club_weight + size / previous * direction
-        image = unexplained(n * direction[club]) + penalty * direction
+        size = residual @ (residual / diagonal)
+        direction = residual / diagonal + size / previous * direction
+        image = (
+            diagonal * direction
+            + np.bincount(rows, couplings * direction[columns])
+            + np.bincount(columns, couplings * direction[rows])
+        )
         length, previous = size / (direction @ image), size
         effect, residual = effect + length * direction, residual - length * image
     else:
         raise RuntimeError(f"Opponent effects did not converge in {MAX_STEPS} steps")
-    group = {name: pa.repeat(pairs[name][0], len(clubs)) for name in GROUP}
+    group = {name: pa.repeat(system[name][0], len(clubs)) for name in GROUP}
     return pa.table({**group, "opponent_team": clubs, "effect": effect})
-
-
-def _absorbed(pairs: DataFrame, amounts: DataFrame, penalty: float) -> DataFrame:
-    """Per club, the part of ``amount`` over its pairs that the players' effects would absorb."""
-    players = amounts.groupBy(*PLAYER).agg(F.expr(f"sum(amount) / (sum(n) + {penalty}) AS share"))
-    by_club = lookup(pairs, players, PLAYER, "inner").groupBy(*CLUB)
-    return by_club.agg(F.expr("sum(n * share) AS absorbed"))
-
-
-def _solve_across_cluster(centred: DataFrame, penalty: float) -> DataFrame:
-    """The same solution with the vectors as tables, and only step sizes leaving the executors.
-
-    The recurrences are those of Chronopoulos and Gear (1989), which need a single written table
-    and a single reduction per step.
-    """
-    pairs = write_out(centred.select(*PLAYER, "opponent_team", "n", "excess"))
-
-    def with_image(clubs: DataFrame) -> DataFrame:
-        scaled = clubs.selectExpr(*CLUB, "residual / weight AS scaled")
-        amounts = pairs.join(scaled, CLUB).selectExpr(*PLAYER, "n", "n * scaled AS amount")
-        return clubs.join(_absorbed(pairs, amounts, penalty), CLUB).selectExpr(
-            "* EXCEPT (absorbed)", "residual - absorbed AS image"
-        )
-
-    start = (
-        pairs.groupBy(*CLUB)
-        .agg(F.expr(f"double(sum(n) + {penalty}) AS weight"), F.expr("sum(excess) AS excess"))
-        .join(_absorbed(pairs, pairs.withColumnRenamed("excess", "amount"), penalty), CLUB)
-        .selectExpr(*CLUB, "weight", "excess - absorbed AS residual")
-        .selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image")
-    )
-    state = LoopState(with_image(materialize(start)))
-    earlier: dict[tuple, tuple[float, float]] = {}
-    for _ in range(MAX_STEPS):
-        sums = state.rows.groupBy(*GROUP).agg(
-            F.expr("sum(residual * residual / weight)"),
-            F.expr("sum(residual * image / weight)"),
-            F.expr(f"max(abs(residual)) < {RESIDUAL_TOLERANCE}"),
-        )
-        steps = []
-        for season, position, size, curvature, converged in collect_small(sums, "groups"):
-            if not converged:
-                last_size, last_length = earlier.get((season, position), (np.inf, 1.0))
-                turn = size / last_size
-                length = size / (curvature - turn * size / last_length)
-                earlier[season, position] = (size, length)
-                steps.append((season, position, turn, length))
-        if not steps:
-            return state.rows.select(*CLUB, "effect")
-        schema = "season smallint, position string, turn double, length double"
-        stepped = (
-            state.rows.join(small_table(pairs.sparkSession, steps, schema), GROUP, "left")
-            .fillna({"turn": 0.0, "length": 0.0})
-            .withColumn("direction", F.expr("residual / weight + turn * direction"))
-            .withColumn("direction_image", F.expr("image + turn * direction_image"))
-            .withColumn("effect", F.expr("effect + length * direction"))
-            .withColumn("residual", F.expr("residual - length * direction_image"))
-            .drop("turn", "length", "image")
-        )
-        state.advance(with_image(stepped))
-    raise RuntimeError(f"Opponent effects did not converge in {MAX_STEPS} steps")

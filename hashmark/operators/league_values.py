@@ -118,10 +118,10 @@ def auction_values(
     """What each player above replacement is worth in every league's auction draft.
 
     Every starting slot costs at least 1. The rest of the teams' budgets is shared out among these
-    players in proportion to their value.
+    players in proportion to their value, at every position that the league starts.
     """
-    formats, players = league_formats(leagues), exclude_positions(stat_sums)
-    valued = value_formats(format_positions(formats, players), players).where("vor > 0")
+    formats = league_formats(leagues)
+    valued = value_formats(format_positions(formats, stat_sums), stat_sums).where("vor > 0")
     shares = valued.selectExpr("*", "vor / sum(vor) OVER (PARTITION BY format) AS share")
     columns = ["season", "player_id", "position", "vor"]
     surplus = f"greatest(bigint(teams) * {budget} - {STARTING_SLOTS}, 0) AS surplus"

@@ -98,12 +98,12 @@ def in_projected_weeks(rows: DataFrame, projected: DataFrame) -> DataFrame:
     return rows.join(weeks, ["season", "week"], "left_semi")
 
 
-def start_sit_advice(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
-    """The changes that would turn each line-up into the best projected one."""
-    teams = in_projected_weeks(rosters, projected).join(
-        leagues.select("league_id", "lineup"), "league_id"
-    )
-    spots = lookup(roster_spots(teams), projected, PLAYER_WEEK)
+def _projected_spots(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
+    teams = in_projected_weeks(rosters, projected).join(leagues, "league_id")
+    return lookup(roster_spots(teams), projected, PLAYER_WEEK)
+
+
+def _changes(spots: DataFrame) -> DataFrame:
     return (
         _choose_best(spots, "projected_pts")
         .where("chosen != started")
@@ -111,3 +111,18 @@ def start_sit_advice(rosters: DataFrame, leagues: DataFrame, projected: DataFram
             *ENTRY, "player_id", "position", "projected_pts", "if(chosen, 'start', 'sit') AS advice"
         )
     )
+
+
+def start_sit_advice(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
+    """The changes that would turn each line-up into the best projected one."""
+    return _changes(_projected_spots(rosters, leagues.select("league_id", "lineup"), projected))
+
+
+def league_start_sit_advice(
+    rosters: DataFrame, leagues: DataFrame, projected_stats: DataFrame
+) -> DataFrame:
+    """The same advice with the projected stats scored under each league's own weights."""
+    rules = leagues.select("league_id", "lineup", "weights")
+    spots = _projected_spots(rosters, rules, projected_stats.selectExpr("*", "true AS projected"))
+    points = F.when(F.col("projected"), settled(points_under("weights")))
+    return _changes(spots.withColumn("projected_pts", points))

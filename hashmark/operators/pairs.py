@@ -4,12 +4,13 @@ A pair is never started more often than either of its players. The pairs among t
 players set a bar, and only players who are started at least that often are paired at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.ids import player_set
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, salted_join
 from hashmark.operators.picking import top_per_group
+from hashmark.operators.shaping import union_all
 from hashmark.scratch import materialize
 
 TOP_PAIRS = 100
@@ -51,14 +52,35 @@ def _clearing(players: DataFrame, bars: DataFrame) -> DataFrame:
     return players.join(F.broadcast(bars), "season", "left").where("count >= coalesce(bar, 0)")
 
 
+def _leading_pairs(listed: DataFrame, count: int) -> DataFrame:
+    """Lower bounds for each overlong list's most listed player, paired with the next ones."""
+    leading = top_per_group(listed, _LINEUP, [F.desc("count"), "player_id"], count + 1, "place")
+    first = F.min_by("player_id", "place").over(Window.partitionBy(*_LINEUP))
+    sides = ["least(first, player_id) AS player_a", "greatest(first, player_id) AS player_b"]
+    pairs = leading.withColumn("first", first).where("place > 1").selectExpr("season", *sides)
+    return pairs.groupBy(*_PAIR).agg(F.expr("count(*) AS lineups"))
+
+
 def _with_long_lists(pairs: DataFrame, listed: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add overlong lists to the counts. Only players who clear the bar in them make new pairs."""
-    new_pairs = _pair_counts(listed, _clearing(listed.groupBy(*_PLAYER).count(), bars))
+    """Add overlong lists to the counts.
+
+    They make a new pair only if both its players beat the bar in such lists alone, or reach it and
+    would win the tie. A single list therefore makes about as many pairs as it has players.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*_LINEUP, F.col("player_id").alias(name))
+
+    reaching = _clearing(listed, bars)
+    beating = reaching.where("bar IS NULL OR count > bar")
+    new_pairs = union_all(
+        salted_join(side(a, "player_a"), side(b, "player_b"), _LINEUP, "player_a")
+        for a, b in ((beating, beating), (reaching.where("player_id <= bar_player"), reaching))
+    ).where("player_a < player_b")
     candidates = pairs.select(*_PAIR).union(new_pairs.select(*_PAIR)).distinct()
-    as_a, as_b = (listed.withColumnRenamed("player_id", side) for side in ("player_a", "player_b"))
     credits = (
-        candidates.join(as_a, ["player_a", "season"])
-        .join(as_b, ["player_b", *_LINEUP])
+        candidates.join(side(listed, "player_a"), ["player_a", "season"])
+        .join(side(listed, "player_b"), ["player_b", *_LINEUP])
         .selectExpr(*_PAIR, "1L AS lineups")
     )
     return pairs.unionByName(credits).groupBy(*_PAIR).agg(F.expr("sum(lineups) AS lineups"))
@@ -73,11 +95,13 @@ def starter_pairs(rosters: DataFrame, count: int = TOP_PAIRS) -> DataFrame:
         return lineups.where(condition).selectExpr(*_LINEUP, "explode(starters) AS player_id")
 
     players = materialize(starts().groupBy(*_PLAYER).count())
+    overlong = starts(is_long)
+    listed = materialize(lookup(overlong, overlong.groupBy(*_PLAYER).count(), _PLAYER))
     stars = top_per_group(players, ["season"], [F.desc("count"), "player_id"], count, "place")
-    last_in = _commonest(_pair_counts(starts(), stars), count).where(f"pair_rank = {count}")
-    bars = materialize(last_in.selectExpr("season", "lineups AS bar"))
+    known = _pair_counts(starts(), stars).unionByName(_leading_pairs(listed, count))
+    sure = known.groupBy(*_PAIR).agg(F.expr("max(lineups) AS lineups"))
+    last_in = _commonest(sure, count).where(f"pair_rank = {count}")
+    bars = materialize(last_in.selectExpr("season", "lineups AS bar", "player_a AS bar_player"))
 
     pairs = _pair_counts(starts(f"NOT {is_long}"), _clearing(players, bars))
-    if not lineups.where(is_long).isEmpty():
-        pairs = _with_long_lists(pairs, starts(is_long), bars)
-    return _commonest(pairs, count)
+    return _commonest(_with_long_lists(pairs, listed, bars), count)

@@ -91,8 +91,9 @@ def shortlists(wanted: DataFrame, stat_sums: DataFrame, strata: tuple[str, ...]
     scored = (
         salted_join(rule_sets, contenders.select(*stat_sums.columns, "family"), family, "rule_set")
         .withColumn("fantasy_pts_season", season_points(points_under("weights")))
-        .drop("season", "family", "weights", "depth", *STATS)
+        .drop("season", "family", "weights", *STATS)
     )
-    best = best_at_position(scored, Basis(by=("rule_set", *strata)), max_depth)
+    ranked = best_at_position(scored, Basis(by=("rule_set", *strata)), max_depth)
+    best = ranked.where("pool_rank <= depth").drop("depth")
     listed = lookup(best, wanted.drop("weights"), ["rule_set", "position"], "inner", null_safe=True)
     return listed.where("pool_rank <= depth").drop("depth")

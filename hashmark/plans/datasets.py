@@ -10,7 +10,7 @@ from hashmark.operators import identity, market, matchups, outlook, scoring, tre
 from hashmark.operators.shaping import restrict
 from hashmark.rules import REGULAR_WEEKS, STATS
 from hashmark.scratch import materialize
-from hashmark.sources import adp_feeds, club_rosters, leagues, projections, rosters, stats
+from hashmark.sources import adp_feeds, club_rosters, leagues, projections, stats
 from hashmark.sources.landing import Landing
 from hashmark.sources.payloads import Feed
 from hashmark.sources.store import Store
@@ -41,7 +41,7 @@ class Datasets:
 
     @cached_property
     def listings(self) -> DataFrame:
-        return rosters.canonical_listings(self.landing.rosters())
+        return self.landing.rosters()
 
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -54,8 +54,7 @@ class Datasets:
     @cached_property
     def stat_ids(self) -> DataFrame:
         """Season and statistics id, as written, of every regular-season line."""
-        lines = restrict(self.raw_stats, week=REGULAR_WEEKS)
-        return lines.selectExpr("season", f"{stats.id_column(lines)} AS gsis_id")
+        return restrict(self.raw_stats, week=REGULAR_WEEKS).select("season", "gsis_id")
 
     def lines_with(self, *extra: str) -> DataFrame:
         """The current regular-season box scores with unrounded points and further raw columns.
@@ -150,13 +149,19 @@ class Datasets:
         """Projections under the default rules, by host id."""
         return outlook.by_host_id(outlook.score_projections(self.projected_stats), self.directory)
 
+    @cached_property
+    def projected_lines(self) -> DataFrame:
+        """Projected stats by host id, for scoring under any league's rules."""
+        unscored = self.projected_stats.drop("fantasy_pts", "full_name")
+        return outlook.by_host_id(unscored, self.directory)
+
     @cached_property
     def projected_and_actual(self) -> DataFrame:
         return outlook.against_actuals(self.projected, scoring.weekly_points(self.scored))
 
     @cached_property
     def leagues(self) -> DataFrame:
-        return leagues.current_leagues(self.accepted(leagues.LEAGUE_FEED))
+        return materialize(leagues.current_leagues(self.accepted(leagues.LEAGUE_FEED)))
 
     @cached_property
     def matchup_payloads(self) -> DataFrame:

@@ -5,4 +5,4 @@ SELECT league_id, season, player_id, position, vor,
 FROM league_values
 JOIN (SELECT league_id, sum(greatest(openings, 0)) AS lineup_size FROM league_lineups GROUP BY ALL)
 USING (league_id)
-WHERE vor > 0 AND position NOT IN ('DB', 'DL', 'LB', 'P')
+WHERE vor > 0

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import ingest, sync
 from hashmark.operators import history, league_values, matchups
+from hashmark.operators.shaping import union_all
 from hashmark.plans.datasets import Datasets
+from hashmark.sources.open_fields import describe_open_fields
 from hashmark.sources.tables import ROSTER_WEEKLY, TEAM
 
 
@@ -27,6 +29,18 @@ def ingest_rosters_weekly(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ingest.ingest_rosters_weekly(data.landing, data.store).select(*ROSTER_WEEKLY.types)
 
 
+def league_extra_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store users and matchups, and describe per league the undeclared fields as read back."""
+    data = Datasets(spark, landing_dir)
+    described = []
+    loads = {TEAM: ingest.ingest_league_teams, ROSTER_WEEKLY: ingest.ingest_rosters_weekly}
+    for table, load in loads.items():
+        stored = load(data.landing, data.store)
+        fields = describe_open_fields(stored, data.store.extra_columns(table), "league_id")
+        described.append(fields.selectExpr(f"'{table.name}' AS table_name", "*"))
+    return union_all(described)
+
+
 def league_sync(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sync leagues, teams, rosters and stats, and count what each stored partition holds."""
     data = Datasets(spark, landing_dir)

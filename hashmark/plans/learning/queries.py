@@ -18,6 +18,11 @@ def team_power_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
     return elo.power_ratings(Datasets(spark, landing_dir).games)
 
 
+def playoff_odds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """After every week, each team's chance of finishing among its league's best six."""
+    return elo.playoff_odds(Datasets(spark, landing_dir).games)
+
+
 def forecast_weekly_points(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Weekly forecasts learnt from past seasons, back-tested on the latest."""
     return forecasts.forecast_weekly_points(Datasets(spark, landing_dir).positioned_lines())

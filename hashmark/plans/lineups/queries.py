@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.models.trades import best_trades
 from hashmark.operators import lineups, ownership, pairs
+from hashmark.operators.league_values import league_formats
 from hashmark.plans.datasets import Datasets
 from hashmark.scratch import materialize
 
@@ -31,6 +33,19 @@ def start_sit_advice(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lineups.start_sit_advice(data.rosters, data.leagues, materialize(data.projected))
 
 
+def league_start_sit_advice(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Start/sit advice under each league's own rules. Leagues that score nothing are logged."""
+    data = Datasets(spark, landing_dir)
+    projected = materialize(data.projected_lines)
+    return lineups.league_start_sit_advice(data.rosters, league_formats(data.leagues), projected)
+
+
+def trade_finder(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each team's best one-for-one trade that helps both sides over the rest of the season."""
+    data = Datasets(spark, landing_dir)
+    return best_trades(data.rosters, data.leagues, data.projected_lines)
+
+
 def waiver_targets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The three best projected free agents per position in every league and week."""
     data = Datasets(spark, landing_dir)

@@ -159,8 +159,9 @@ def test_draft_plans_are_legal_snake_drafts_under_league_values(run, query):
     picks = plans.merge(values, on=["league_id", "player_id", "position"], suffixes=("", "_stated"))
     assert len(picks) == len(plans)
     assert list(picks.vor) == pytest.approx(list(picks.vor_stated))
-    assert not (picks.adp.clip(lower=1) < picks.pick_no).any()
-    startable = values[(values.openings > 0) & ~values.position.isin(["DB", "DL", "LB", "P"])]
+    assert picks.expected_pick[picks.adp.notna()].equals(picks.adp.dropna())
+    assert not (picks.expected_pick.clip(lower=1) < picks.pick_no).any()
+    startable = values[values.openings > 0]
     assert set(picks.league_id) == set(startable.league_id)
     for (_, slot), plan in picks.sort_values("draft_round").groupby(["league_id", "draft_slot"]):
         teams = plan.teams.iloc[0]
@@ -169,3 +170,15 @@ def test_draft_plans_are_legal_snake_drafts_under_league_values(run, query):
         assert plan.player_id.is_unique
         assert (plan.groupby("position").cumcount() < plan.openings).all()
         assert list(plan.lineup_vor) == pytest.approx([plan.vor.sum()] * len(plan))
+
+
+@about("trade_finder")
+def test_trades_are_the_best_of_all_swaps(run, query):
+    trades = run.start(query).result().to_pandas()
+    league_weeks = list(run.stated("rostered_worth").to_pandas().groupby(["league_id", "week"]))
+    assert len(trades) or run.kind != "realistic"
+    assert set(keys_of(trades, "league_id", "week")) <= {key for key, _ in league_weeks}
+    # The plain search takes a second for a few league-weeks, so they are taken at even steps.
+    for (league, week), spots in league_weeks[:: len(league_weeks) // 30 + 1]:
+        found = trades[(trades.league_id == league) & (trades.week == week)].itertuples(index=False)
+        assert {row.roster_id: row[3:] for row in found} == brute_force.best_trades(spots)

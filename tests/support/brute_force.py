@@ -1,5 +1,8 @@
 """Slow, plain versions of the fitted models, for checking the distributed ones."""
 
+from collections import Counter, defaultdict
+from itertools import permutations, product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -97,3 +100,47 @@ def check_comps(comps: pd.DataFrame, profiles: pd.DataFrame) -> None:
             assert np.allclose(rows.distance, nearest, rtol=0, atol=1e-7)
             assert np.allclose(rows.distance, distances[named], rtol=0, atol=1e-9)
     assert not found
+
+
+def playoff_chances(sides: list[tuple], week: int, ratings: dict) -> dict[int, np.ndarray]:
+    """Each team's expected wins and chance of the top six, over every outcome of the later games.
+
+    ``sides`` has week, matchup, team and score, the two sides of a game one after the other.
+    """
+    wins, points, open_games = Counter(), Counter(), []
+    for (played_in, _, a, score_a), (_, _, b, score_b) in zip(sides[::2], sides[1::2]):
+        if played_in <= week:
+            result = (np.sign(score_a - score_b) + 1) / 2
+            wins.update({a: result, b: 1 - result})
+            points.update({a: score_a, b: score_b})
+        else:
+            chance = 1 / (1 + 10 ** ((ratings[week, b] - ratings[week, a]) / 400))
+            open_games.append([(a, chance), (b, 1 - chance)])
+    totals = defaultdict(lambda: np.zeros(2))
+    for outcome in product(*open_games):
+        final = wins + Counter(winner for winner, _ in outcome)
+        chance = np.prod([chance for _, chance in outcome])
+        for place, team in enumerate(sorted(wins, key=lambda t: (-final[t], -points[t], t))):
+            totals[team] += chance * np.array([final[team], place < 6])
+    return totals
+
+
+def best_trades(spots: pd.DataFrame) -> dict[int, tuple]:
+    """Each team's best trade in one league-week, by rebuilding both line-ups for every swap."""
+    players = {spot.player_id: spot for spot in spots.fillna({"openings": 0}).itertuples()}
+    teams = {roster_id: set(own.player_id) for roster_id, own in spots.groupby("roster_id")}
+
+    def strength(held: set[str]) -> float:
+        total, started = 0.0, Counter()
+        for player in sorted((players[name] for name in held), key=lambda spot: -spot.worth):
+            started[player.position] += 1
+            total += player.worth * (started[player.position] <= player.openings)
+        return total
+
+    now, offers = {team: strength(held) for team, held in teams.items()}, defaultdict(list)
+    for us, them in permutations(teams, 2):
+        for give, get in product(teams[us] - teams[them], teams[them] - teams[us]):
+            if (gain := round(strength(teams[us] ^ {give, get}) - now[us], 6)) > 0:
+                if (partner_gain := round(strength(teams[them] ^ {give, get}) - now[them], 6)) > 0:
+                    offers[us].append((them, give, get, gain, partner_gain))
+    return {us: min(own, key=lambda o: (-o[3], -o[4], o[:3])) for us, own in offers.items()}

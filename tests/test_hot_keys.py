@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hashmark.operators import pairs
 from hashmark.operators.graphs import connected_components, trace_roots
 from hashmark.operators.history import team_history
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, salted_join
 from hashmark.operators.market import round_returns
 from hashmark.operators.ordering import SLICE, look_around, number_rows, rank_rows, slice_groups
 from hashmark.operators.pairs import starter_pairs
@@ -144,6 +145,24 @@ def test_starter_pairs_are_exact_with_overlong_lists(frame):
     assert rows_of(starter_pairs(rosters, count=8)) == expected
 
 
+def test_a_list_of_ten_thousand_starters_is_not_paired_up(frame, monkeypatch):
+    ids, joined = [f"p{n:05}" for n in range(10_000)], []
+
+    def counted(*arguments):
+        rows = salted_join(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(pairs, "salted_join", counted)
+    rosters = frame(
+        "league_id string, week int, entry_no int, season int, starters array<string>",
+        *[("A", 1, number, 2024, starters) for number, starters in enumerate([ids, ids[-2:]])],
+    )
+    expected = [(1, *ids[-2:], 2), *[(rank, ids[0], ids[rank - 1], 1) for rank in range(2, 101)]]
+    assert rows_of(starter_pairs(rosters).drop("season")) == expected
+    assert sum(joined) < 5 * len(ids)
+
+
 def test_components_follow_long_chains_and_hubs(frame):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(120)]
     star = [("hub", f"s{n}") for n in range(200)]

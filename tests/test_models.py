@@ -6,11 +6,12 @@ import sys
 from collections import Counter
 from itertools import permutations, product
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from hashmark.models import draft_plan, elo, schedule
+from hashmark.models import draft_plan, elo, schedule, trades
 from hashmark.models.comps import player_comps
 from hashmark.models.draft_plan import draft_plans
 from hashmark.models.forecasts import forecast_weekly_points, predict_top_finish
@@ -18,6 +19,7 @@ from hashmark.models.regression import fit_linear, fit_logistic
 from hashmark.models.schedule import adjusted_ratings
 from hashmark.models.tiers import natural_tiers
 from hashmark.models.value_curve import value_curve
+from hashmark.operators.matchups import games
 from hashmark.rules import STATS
 from tests.support import brute_force
 from tests.support.frames import rows_of
@@ -38,13 +40,13 @@ def draw():
 
 def test_task_functions_load_without_this_package(tmp_path):
     shipped = cloudpickle.dumps(
-        [elo._rate_league, draft_plan._plan_format, schedule._solve_in_task]
+        [elo._rate_league, draft_plan._plan_format, schedule._club_effects, trades._search_trades]
     )
     load = "import pickle, sys; sys.modules['hashmark'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
 
-def test_ratings_are_the_same_when_solved_across_the_cluster(frame, draw):
+def test_ratings_cope_with_repeated_games_and_unconnected_schedules(frame, draw):
     rows = [
         (2024, "QB", f"p{n % 9}", f"c{draw.randrange(3)}", draw.uniform(0, 30)) for n in range(60)
     ]
@@ -52,7 +54,7 @@ def test_ratings_are_the_same_when_solved_across_the_cluster(frame, draw):
     level = [(2023, "RB", f"p{n}", f"c{n % 2}", 5.0) for n in range(6)]
     keys = "season smallint, position string, player_id string, opponent_team string"
     games = frame(f"{keys}, fantasy_pts double", *rows, *apart, *level)
-    ratings = adjusted_ratings(games, pairs_per_task=3)
+    ratings = adjusted_ratings(games)
     brute_force.check_adjusted_ratings(ratings.toPandas(), games.toPandas())
 
 
@@ -149,3 +151,44 @@ def test_draft_plans_match_a_search_of_every_legal_sequence(frame, draw):
         planned = tuple(plans[plans.draft_slot == slot].sort_values("draft_round").player_id)
         assert planned in legal
         assert sum(map(points.get, planned)) == max(sum(map(points.get, other)) for other in legal)
+
+
+def test_players_without_an_adp_go_in_the_order_of_their_value(frame):
+    weights = dict.fromkeys(STATS, 1.0)
+    plans = draft_plans(
+        frame(LEAGUES, ("league", 2024, weights, 3, {"QB": 1})),
+        frame(STAT_SUMS, *[(2024, f"p{n}", "QB", 100.0 - n, *[0.0] * 8) for n in range(1, 6)]),
+        frame("season smallint, player_id string, adp double"),
+    )
+    assert rows_of(plans, "pick_no", "player_id") == [(1, "p1"), (2, "p2"), (3, "p3")]
+
+
+def test_a_line_up_of_many_positions_is_planned_in_full():
+    rng, quotas = np.random.default_rng(1), [4] * 12
+    position, value = np.repeat(np.arange(12), 60), np.tile(np.arange(60.0)[::-1], 12)
+    rounds_left = rng.integers(0, 49, len(position))
+    picks = draft_plan._best_picks(position, value, rounds_left, quotas)
+    assert np.bincount(position[picks]).tolist() == quotas
+    assert (rounds_left[picks] > np.arange(48)).all()
+
+
+def test_playoff_odds_match_the_sum_over_all_outcomes(frame, draw):
+    schedule = []
+    for week in (1, 2, 3, 4):
+        order = draw.sample(range(1, 9), 8)
+        schedule += [(week, n // 2, order[n], float(draw.randrange(3))) for n in range(8)]
+    entries = frame("week tinyint, matchup_id int, roster_id int, points double", *schedule)
+    played = games(entries.selectExpr("*", "'L' AS league_id", "NULL AS custom_points"), by=[])
+    ratings = {
+        (week, team): after for _, week, team, _, after in rows_of(elo.power_ratings(played))
+    }
+    odds = rows_of(elo.playoff_odds(played))
+    assert odds == rows_of(elo.playoff_odds(played.repartition(3)))
+
+    for week in (1, 2, 3, 4):
+        expected = brute_force.playoff_chances(schedule, week, ratings)
+        for _, _, team, _, expected_wins, chance in (row for row in odds if row[1] == week):
+            wins, true_chance = expected[team]
+            certain = round(true_chance, 9) in (0, 1)
+            assert expected_wins == pytest.approx(wins)
+            assert chance == pytest.approx(true_chance, abs=1e-9 if certain else 0.03)

@@ -41,14 +41,14 @@ def test_request_filters_reach_the_payload_scan(data):
 
 def test_a_payload_is_validated_once_and_superseded_ones_are_dropped_before_the_shuffle(data):
     plan = final_plan(MATCHUP_FEED.newest(data.screened(MATCHUP_FEED)))
-    assert plan.count("parseJson") == 1 and "partial_max_by(content" in plan
+    assert plan.count("from_json(ArrayType(VariantType") == 1 and "partial_max_by(content" in plan
 
 
 def test_payloads_are_shuffled_once_even_if_leagues_are_too_many_to_broadcast(data):
     with settings(data.landing.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(data.rosters)
-    # One shuffle picks the newest payloads, and two bring the leagues to them.
-    assert plan.count("Exchange hashpartitioning") == 3
+    # One shuffle picks the newest payloads, and one brings the leagues to them.
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize(
