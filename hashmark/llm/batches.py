@@ -105,4 +105,5 @@ def shards_needed(texts: DataFrame, shard_bytes: int) -> int:
 
 def deal_into_shards(texts: DataFrame, shards: int) -> DataFrame:
     """Add ``shard``, by a hash of the id, so that copies and hot sources spread evenly."""
-    return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition("shard")
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    return texts.withColumn("shard", shard).repartition("shard")

@@ -2,8 +2,8 @@
 
 A row per hash would shuffle several times the corpus. Instead the documents are dealt into shards,
 and each shard sends its distinct hashes, packed, to the buckets that count them. A bucket answers
-with counts alone, in the order it was asked. Since a shard names a hash once, a passage that a third
-of the corpus shares weighs no more than one entry per shard.
+with counts alone, in the order it was asked. Since a shard names a hash once, a passage that a
+third of the corpus shares weighs no more than one entry per shard.
 """
 
 import math

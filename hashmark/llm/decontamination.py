@@ -1,9 +1,9 @@
 """Finding benchmark text in a training corpus, by suffix arrays over the corpus.
 
-Every shard of the corpus is indexed where it is read, so no training text is shuffled. The benchmark
-is the small side: it visits the shards in blocks of bounded size, and each of its suffixes is searched
-in each shard. Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased,
-and are compared exactly, not by hash.
+Every shard of the corpus is indexed where it is read, so no training text is shuffled. The
+benchmark is the small side: it visits the shards in blocks of bounded size, and each of its
+suffixes is searched in each shard. Words are runs of digits, letters and non-ASCII characters, with
+A to Z lower-cased, and are compared exactly, not by hash.
 """
 
 from collections.abc import Callable, Iterator
@@ -59,7 +59,9 @@ class _Search:
         self._words = np.insert(words.ids.astype(np.int64) + 1, words.bounds[1:], TEXT_END)
         self.order = sort_suffixes(self._words, self.item_words.max(initial=0))
         known = pc.add(pc.index_in(items.words.vocabulary, words.vocabulary), 1).fill_null(NO_WORD)
-        self._patterns = np.insert(known.to_numpy()[items.words.ids], items.words.bounds[1:], NO_WORD)
+        self._patterns = np.insert(
+            known.to_numpy()[items.words.ids], items.words.bounds[1:], NO_WORD
+        )
 
     def matches(self) -> Iterator[Matches]:
         return search_suffixes(self._words, self.order, self._patterns)
@@ -81,10 +83,10 @@ def find_contamination(
 
     An item with fewer words must occur whole, and one without words matches nothing.
 
-    Returns a row per ``doc_id``: ``n_words``; the ``leaks`` as word intervals (from 0, end excluded)
-    with their ``item_id``; ``n_hit``, the words in any leak; the distinct ``item_ids`` sorted as
-    text; ``longest_match``, the most consecutive words shared with any item, even if that is less
-    than a window; and ``contaminated``.
+    Returns a row per ``doc_id``: ``n_words``; the ``leaks`` as word intervals (from 0, end
+    excluded) with their ``item_id``; ``n_hit``, the words in any leak; the distinct ``item_ids``
+    sorted as text; ``longest_match``, the most consecutive words shared with any item, even if that
+    is less than a window; and ``contaminated``.
 
     A null or empty text is clean. Repeated rows of either table count once, and rows that share an
     id are reported together. An item without an id contaminates, but is not listed. Documents
@@ -114,7 +116,7 @@ def decontaminate(
     width: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds no leak, with all their columns. No shuffle."""
+    """The rows in which ``find_contamination`` finds no leak, with all columns. No shuffle."""
     kept = identified(docs)
     for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
         report = per_text(partial(_leaks_of_texts, width, items), _REPORT)(whole_text())

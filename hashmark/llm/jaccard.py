@@ -1,7 +1,7 @@
 """An exact self-join on the Jaccard similarity of word shingles, and its connected groups.
 
-The join uses the two kinds of skipping of Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations
-in Exact Set Similarity Join" (2017):
+The join uses the two kinds of skipping of Wang, Qin, Lin, Zhang and Chang, "Leveraging Set
+Relations in Exact Set Similarity Join" (2017):
 
 1. Equal texts become one set. Shingles are counted over all sets and ordered rarest first. A set
    with too many shingles of its own can link to nothing and stops here, as most do.
@@ -44,7 +44,7 @@ SIMILARITY_PERCENT = 75
 SETS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 1 << 20
 
-# The sizes, and likewise the reaches, within a block of an index list differ by this factor at most.
+# Within a block of an index list, the sizes and the reaches differ by this factor at most.
 _INDEX_STEP = 1.1
 _SKETCH_SEEDS = scramble(np.arange(1, 17)) | np.uint64(1)
 
@@ -90,8 +90,8 @@ def similar_groups(
         "if(size = 0, doc_id, coalesce(component_id, set_id)) AS component_id",
     ]
     if count_links:
-        degrees = links.selectExpr("inline(degrees)").groupBy("set_id").agg(F.sum("links").alias("n"))
-        described = described.join(degrees, "set_id", "left")
+        degrees = links.selectExpr("inline(degrees)").groupBy("set_id")
+        described = described.join(degrees.agg(F.sum("links").alias("n")), "set_id", "left")
         columns.append("if(size = 0, 0, copies - 1 + coalesce(n, 0)) AS n_links")
     return lookup(copies, described, ["set_id"]).selectExpr(*columns)
 
@@ -105,7 +105,7 @@ def drop_near_duplicates(
 
 
 def _equal_texts(texts: DataFrame) -> DataFrame:
-    """Each id with ``set_id``, the lowest id that has its text, and how many ``copies`` there are."""
+    """Each id with ``set_id``, the lowest id that has its text, and the number of ``copies``."""
     digests = texts.groupBy("doc_id").agg(F.max("digest").alias("digest"))
     classes = digests.groupBy("digest").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
@@ -148,7 +148,7 @@ def _shingles(width: int, shard: pa.Table) -> Keys:
 
 
 def _order_rarest_first(threshold: Threshold, shingles: Keys, counts: np.ndarray) -> dict:
-    """Every set's size, and for sets that share enough, their shared tokens and a MinHash sketch."""
+    """Every set's size, and for sets that share enough, the shared tokens and their MinHash."""
     marks, sizes = shingles.context
     bounds = offsets(sizes)
     enough = (sizes > 0) & (sum_runs(counts > 1, bounds) >= threshold.least_overlap(sizes))
@@ -164,14 +164,16 @@ def _order_rarest_first(threshold: Threshold, shingles: Keys, counts: np.ndarray
 
 
 def _choose_pivots(sets: DataFrame) -> DataFrame:
-    """Give each set a ``pivot_id``: a typical set with the commonest sketch that half agrees with its own.
+    """Give each set a ``pivot_id``: a set with the commonest sketch that is half like its own.
 
     Edits change a few places of a sketch at random, so the sketch of the unedited text stays the
     commonest, and even a huge group of near copies settles on one pivot.
     """
     kinds = (
         sets.groupBy("sketch")
-        .agg(F.count("*").alias("n"), F.expr("max_by(set_id, (centrality, set_id))").alias("own_id"))
+        .agg(
+            F.count("*").alias("n"), F.expr("max_by(set_id, (centrality, set_id))").alias("own_id")
+        )
         .withColumn("nominee", F.struct("n", "own_id", "sketch"))
     )
     places = kinds.withColumn("value", F.explode("sketch"))
@@ -187,11 +189,12 @@ def _choose_pivots(sets: DataFrame) -> DataFrame:
     pivots = chosen.join(followed, "own_id", "left").selectExpr(
         "sketch", "if(followed, own_id, pivot_id) AS pivot_id"
     )
-    return lookup(sets.select("set_id", "size", "sketch"), pivots, ["sketch"], "inner").drop("sketch")
+    sketched = sets.select("set_id", "size", "sketch")
+    return lookup(sketched, pivots, ["sketch"], "inner").drop("sketch")
 
 
 def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The sets in blocks of bounded size. A ``family`` is a pivot's core, or its other followers."""
+    """The sets in bounded blocks. A ``family`` is a pivot's core, or its other followers."""
     followers = settle(_choose_pivots(sets))
     needed = f"ceil(greatest(count(*) / {SETS_PER_BLOCK}, sum(size) / {SHINGLES_PER_BLOCK}))"
     pivots = followers.groupBy("pivot_id").agg(F.expr(f"least({needed}, count(*))").alias("slices"))
@@ -286,7 +289,9 @@ def _components(blocks: DataFrame, links: DataFrame) -> DataFrame:
     nodes = members.selectExpr("set_id", "if(core, pivot_id, set_id) AS node")
     graph = connected_components(links.selectExpr("inline(edges)"))
     grouped = settle(
-        lookup(nodes, graph, ["node"]).selectExpr("set_id", "coalesce(component, node) AS component")
+        lookup(nodes, graph, ["node"]).selectExpr(
+            "set_id", "coalesce(component, node) AS component"
+        )
     )
     lowest = grouped.groupBy("component").agg(F.min("set_id").alias("component_id"))
     return lookup(grouped, lowest, ["component"], "inner").drop("component")

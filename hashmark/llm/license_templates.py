@@ -1,64 +1,70 @@
 """The wording by which common licences are recognised: their short notices and standard texts."""
 
 _WARRANTY_OF_MIT = """
-    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
-    NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
-    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
-    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
-    OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+    PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+    FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+    DEALINGS IN THE SOFTWARE."""
 
 _MIT = f"""
-    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-    associated documentation files (the "Software"), to deal in the Software without restriction,
-    including without limitation the rights to use, copy, modify, merge, publish, distribute,
-    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-    furnished to do so, subject to the following conditions: The above copyright notice and this
-    permission notice shall be included in all copies or substantial portions of the Software.
-    {_WARRANTY_OF_MIT}"""
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software
+    without restriction, including without limitation the rights to use, copy, modify, merge,
+    publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+    to whom the Software is furnished to do so, subject to the following conditions: The above
+    copyright notice and this permission notice shall be included in all copies or substantial
+    portions of the Software. {_WARRANTY_OF_MIT}"""
 
 _UNLICENSE = f"""
-    This is free and unencumbered software released into the public domain. Anyone is free to copy,
-    modify, publish, use, compile, sell, or distribute this software, either in source code form or as
-    a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
-    jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
-    and all copyright interest in the software to the public domain. {_WARRANTY_OF_MIT}"""
+    This is free and unencumbered software released into the public domain. Anyone is free to
+    copy, modify, publish, use, compile, sell, or distribute this software, either in source
+    code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+    means. In jurisdictions that recognize copyright laws, the author or authors of this
+    software dedicate any and all copyright interest in the software to the public domain.
+    {_WARRANTY_OF_MIT}"""
 
 _ISC = """
-    Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-    fee is hereby granted, provided that the above copyright notice and this permission notice appear
-    in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
-    REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or
+    without fee is hereby granted, provided that the above copyright notice and this permission
+    notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+    WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+    AND FITNESS."""
 
 _BSD = """
-    Redistribution and use in source and binary forms, with or without modification, are permitted
-    provided that the following conditions are met: Redistributions of source code must retain the
-    above copyright notice, this list of conditions and the following disclaimer. Redistributions in
-    binary form must reproduce the above copyright notice, this list of conditions and the following
-    disclaimer in the documentation and/or other materials provided with the distribution. {}
-    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
-    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
-    FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+    Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following
+    disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND
+    CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+    THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED."""
 
 _BSD_THIRD_CLAUSE = """
-    Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-    or promote products derived from this software without specific prior written permission."""
+    Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written
+    permission."""
 
 _APACHE_HEADER = """
-    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
-    in compliance with the License. You may obtain a copy of the License at
+    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+    except in compliance with the License. You may obtain a copy of the License at
     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
     writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
-    WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
-    language governing permissions and limitations under the License."""
+    WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+    specific language governing permissions and limitations under the License."""
 
 _MOZILLA_HEADER = """
-    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-    the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+    copy of the MPL was not distributed with this file, You can obtain one at
+    https://mozilla.org/MPL/2.0/."""
 
 _GNU_HEADER = """
-    This program is free software: you can redistribute it and/or modify it under the terms of the
-    {name} as published by the Free Software Foundation, either version {version} of the License, or
-    (at your option) any later version."""
+    This program is free software: you can redistribute it and/or modify it under the terms of
+    the {name} as published by the Free Software Foundation, either version {version} of the
+    License, or (at your option) any later version."""
 
 # SPDX id, name and version of the GNU licences.
 _GNU = (

@@ -12,7 +12,9 @@ from hashmark.operators.joins import lookup
 MIN_COSINE = 0.5
 
 # The customary names of a file that holds the licence of its directory.
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
+_LICENSE_FILE = (
+    r"(?i)(^|[/\\])((un)?licen[cs]e|copying|copyright)([-_][^/\\.]*(\.\d+)*)?(\.(txt|md|rst))?$"
+)
 # Lower-case words that make a line part of a licence notice.
 _CUES = (
     "licen",
@@ -36,15 +38,15 @@ def scan_licenses(
     """Give every ``(doc_id, path, text)`` file its own licence, or else its directory's.
 
     The notices of a file are its lines and paragraphs with licence words, wherever they stand; a
-    licence file also counts whole. Each is compared with the ``(licence, wording)`` templates by the
-    cosine of TF-IDF vectors of words and word pairs, as a join on the terms they share. The best
-    match from ``min_cosine`` on wins, except that an SPDX tag beats any wording, and any grant beats
-    "all rights reserved". A file without a match inherits from the nearest directory above it that
-    has a recognised licence file.
+    licence file also counts whole. Each is compared with the ``(licence, wording)`` templates by
+    the cosine of TF-IDF vectors of words and word pairs, as a join on the terms they share. The
+    best match from ``min_cosine`` on wins, except that an SPDX tag beats any wording, and any grant
+    beats "all rights reserved". A file without a match inherits from the nearest directory above it
+    that has a recognised licence file.
 
     Returns a row per distinct ``doc_id`` and ``path``, with ``license``, its ``cosine``, its
-    ``origin`` (``header``, ``license_file`` or ``inherited``), and ``license_doc_id``, the file that
-    states it. All four are null if there is no licence.
+    ``origin`` (``header``, ``license_file`` or ``inherited``), and ``license_doc_id``, the file
+    that states it. All four are null if there is no licence.
 
     A null or empty text can only inherit, and a null path only have its own licence. Ties go to the
     first licence by name and then the lowest id. Rows without an id and other columns are left out.
@@ -58,7 +60,9 @@ def scan_licenses(
         F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0))).alias("directory"),
     )
     files = files.withColumn("file", F.struct("doc_id", "path", "is_license_file", "directory"))
-    stated = settle(_stated_licenses(files, _template_index(files.sparkSession, templates), min_cosine))
+    stated = settle(
+        _stated_licenses(files, _template_index(files.sparkSession, templates), min_cosine)
+    )
 
     listed = files.select("file").distinct()
     inherited = _inherited_licenses(files.select("directory").distinct(), stated)
@@ -92,7 +96,7 @@ def _inverse_frequency(holders: Column, templates: Column) -> Column:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per term of the templates: its ``idf`` and its ``postings``, weights in unit-length vectors."""
+    """Per term of the templates: its ``idf`` and its ``postings`` of normalised weights."""
     listed = F.array(*(F.array(F.lit(name), F.lit(text.lower())) for name, text in templates))
     notices = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
     terms = _with_terms(
@@ -126,7 +130,7 @@ def _stated_licenses(files: DataFrame, index: DataFrame, min_cosine: float) -> D
         F.nullif(F.regexp_extract("text", _SPDX_TAG, 1), F.lit("")).alias("tag"),
         F.posexplode(F.array_union(F.filter(passages, _has_cue), whole)).alias("number", "notice"),
     )
-    # One shuffle of the notices serves all aggregates below. The index is as small as the templates.
+    # One shuffle of the notices serves all aggregates. The index is as small as the templates.
     keys = ["file", "tag", "number"]
     terms = _with_terms(notices.repartition("file"), keys).join(F.broadcast(index), "term", "left")
     # A term that no template has, such as a name, says nothing about which licence this is.

@@ -80,11 +80,11 @@ def clean_lines(
     """Remove the lines that fail a rule, then judge each document by what it lost. No shuffle.
 
     Returns a row per input row: ``doc_id`` and the remaining ``text``; of the input, ``n_words``,
-    their code points ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, the words
-    in five-word runs that occur twice; ``n_<rule>_lines``, which counts a line under the first rule
-    it fails; ``lost_chars``; and two verdicts. ``base_failed`` marks fewer than ``min_words`` words
-    or more than ``max_repeat_percent`` repeated ones. ``kept`` marks the others, unless they lost
-    more than ``max_loss_percent`` of their word characters.
+    their code points ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, the
+    words in five-word runs that occur twice; ``n_<rule>_lines``, which counts a line under the
+    first rule it fails; ``lost_chars``; and two verdicts. ``base_failed`` marks fewer than
+    ``min_words`` words or more than ``max_repeat_percent`` repeated ones. ``kept`` marks the
+    others, unless they lost more than ``max_loss_percent`` of their word characters.
 
     Blank lines fail no rule. A null or empty text counts zero throughout and is not kept. A value
     exactly at a limit passes. Repeated rows are judged alike. Rows without an id and other columns
@@ -115,7 +115,9 @@ def _clean(rules: dict[str, LineRule], texts: pa.Array) -> dict:
         failing = rule(lines) & has_words & ~removed
         counts[f"n_{name}_lines"] = lines.total(failing)
         removed |= failing
-    remaining = pa.ListArray.from_arrays(offsets(lines.total(~removed)), lines.texts.filter(~removed))
+    remaining = pa.ListArray.from_arrays(
+        offsets(lines.total(~removed)), lines.texts.filter(~removed)
+    )
     return {
         "text": pc.binary_join(remaining, pa.scalar("\n", texts.type)),
         **base_statistics(lines),

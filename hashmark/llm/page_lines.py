@@ -153,7 +153,7 @@ def _enter(outer: _Context, name: str, attributes: str) -> _Context:
     main = name == "main" or "role=main" in names
     named = name not in ("html", "body") and not names.isdisjoint(_FURNITURE_NAMES)
     declared = hidden or not main and (name in _FURNITURE or named)
-    # The main element is content even inside a wrapper, and so is the heading of an article's header.
+    # The main element is content even inside a wrapper, as is the heading in an article's header.
     inherited = outer.furniture and not (main or outer.article_header and name in _HEADINGS)
     own_header = (name == "header" or "header" in names) and outer.scope > 0 and not outer.furniture
     return _Context(

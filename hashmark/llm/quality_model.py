@@ -73,11 +73,13 @@ def fit_quality_model(
     documents, picked by a hash of the id. Shards of them are fitted in parallel and their weights
     averaged (Mann et al., 2009). A document on which all labellers abstain teaches nothing.
 
-    A null text votes as an empty one, and a repeated row votes twice. An empty table gives the prior
-    accuracies and a scorer that says one half to everything.
+    A null text votes as an empty one, and a repeated row votes twice. An empty table gives the
+    prior accuracies and a scorer that says one half to everything.
     """
     texts = texts_of(docs)
-    seen = collect_small(_with_votes(texts, labellers).groupBy("votes").count(), "patterns of votes")
+    seen = collect_small(
+        _with_votes(texts, labellers).groupBy("votes").count(), "patterns of votes"
+    )
     seen.sort()
     patterns = np.array([votes for votes, _ in seen]).reshape(-1, len(labellers))
     counts = np.array([count for _, count in seen])
@@ -107,8 +109,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
     """A row per input row: ``doc_id``, ``score`` from 0 to 1, and ``kept`` from ``threshold`` on.
 
-    No shuffle. A null text scores as an empty one, and repeated rows score alike. Rows without an id
-    and other columns are left out.
+    No shuffle. A null text scores as an empty one, and repeated rows score alike. Rows without an
+    id and other columns are left out.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     judge = per_text(partial(_score, weights), "score double")

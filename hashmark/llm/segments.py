@@ -14,7 +14,7 @@ class Segment(NamedTuple):
 
 
 class _Candidate(NamedTuple):
-    """A stretch, the running total on either side of it, and the last candidate that starts lower."""
+    """A stretch, the running totals around it, and the last candidate that starts lower."""
 
     start: int
     end: int

@@ -1,8 +1,8 @@
 """Similar sets stored as their differences from one pivot set, and compared in that form.
 
 Write a set as its pivot plus a signed difference, x = P + dx and y = Q + dy. Their overlap is then
-P.Q + dx.Q + P.dy + dx.dy: the pivots are intersected once, and each member's answers follow from the
-pivot's by looking at the few tokens in which it differs.
+P.Q + dx.Q + P.dy + dx.dy: the pivots are intersected once, and each member's answers follow from
+the pivot's by looking at the few tokens in which it differs.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ class Threshold(NamedTuple):
         return -(-self.percent * size // 100)
 
     def reach(self, size, remaining):
-        """The largest partner of a set that has ``remaining`` tokens from their first common one."""
+        """A set's largest partner if ``remaining`` tokens start at their first common one."""
         return remaining * (100 + self.percent) // self.percent - size
 
 
@@ -109,7 +109,7 @@ class _Members:
         self.owners = np.frombuffer(stored["owners"], np.int32)
         self.signs = np.where(_among(self.changed, self.pivot), -1, 1)
         # A core stands in the graph as its pivot alone.
-        self.nodes = np.full_like(self.set_ids, block["pivot_id"]) if block["core"] else self.set_ids
+        self.nodes = np.where(block["core"], block["pivot_id"], self.set_ids)
 
     def change_against(self, tokens: np.ndarray) -> np.ndarray:
         """How much more than the pivot each member shares with these sorted tokens."""
@@ -129,7 +129,7 @@ def _among(tokens: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def compare_blocks(threshold: Threshold, pairs: Iterator[dict]) -> Iterator[dict]:
-    """For each pair of blocks with links: enough edges to connect them, and each set's link count."""
+    """Per linked pair of blocks: enough edges to connect them, and each set's link count."""
     for pair in pairs:
         left, right = _Members(pair["left"]), _Members(pair["right"])
         linked = threshold.links(_overlaps(left, right), left.sizes[:, None], right.sizes)

@@ -20,7 +20,8 @@ from hashmark.llm.words import (
 WINDOW_WORDS = 35
 
 _RESULT = """
-    doc_id long, text string, n_words long, n_removed long, removed array<struct<start long, end long>>
+    doc_id long, text string, n_words long, n_removed long,
+    removed array<struct<start long, end long>>
 """
 
 
@@ -30,11 +31,12 @@ def remove_repeated_passages(
     """Cut every word that lies in a window of ``width`` words which also starts somewhere else.
 
     Words are separated by ASCII white space and compared as written. Every window gets two
-    Rabin-Karp hashes, one to route it and one to count it by. Repeated windows that overlap or touch
-    merge into maximal intervals. All occurrences go, the first too, also within one document.
+    Rabin-Karp hashes, one to route it and one to count it by. Repeated windows that overlap or
+    touch merge into maximal intervals. All occurrences go, the first too, also within one document.
 
     Returns a row per input row: ``doc_id``, the remaining ``text`` with its own spacing,
-    ``n_words`` and ``n_removed``, and the ``removed`` intervals as word numbers from 0, end excluded.
+    ``n_words`` and ``n_removed``, and the ``removed`` intervals as word numbers from 0, end
+    excluded.
 
     A null, empty or shorter text has no window and loses nothing. A repeated row repeats its
     windows like any other copy. Rows without an id and other columns are left out.

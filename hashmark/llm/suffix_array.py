@@ -46,7 +46,9 @@ def sort_suffixes(words: np.ndarray, depth: int) -> np.ndarray:
         known *= 2
 
 
-def search_suffixes(words: np.ndarray, order: np.ndarray, patterns: np.ndarray) -> Iterator[Matches]:
+def search_suffixes(
+    words: np.ndarray, order: np.ndarray, patterns: np.ndarray
+) -> Iterator[Matches]:
     """Binary-search every suffix of ``patterns``, a word deeper each time, until none matches."""
     suffixes = np.arange(len(patterns))
     lows, highs = np.zeros_like(suffixes), np.full_like(suffixes, len(order))

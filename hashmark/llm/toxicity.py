@@ -27,7 +27,7 @@ SIGNIFICANCE = 0.05
 # ten times likelier in toxic text.
 _MIN_LIKELIHOOD_RATIO = 10.83
 _MIN_LOG_ODDS = math.log(10)
-# The Dirichlet prior adds this many documents to each word, shared as the two classes share all words.
+# The Dirichlet prior adds this many documents to each word, split as the classes split all words.
 _PRIOR_DOCS = 1.0
 _FOLDS = 4
 _SHINGLE_WORDS = 5
@@ -84,12 +84,13 @@ def fit_toxicity(
     """Learn word log-odds from ``(doc_id, toxic)`` labels and calibrate their stretches.
 
     At most ``max_labels`` labelled documents are used, picked by a hash of the id, and the lexicon
-    holds the ``max_words`` most significant words. Of copies and near copies only one is learnt from,
-    or the ordinary words of one much-copied text would count as toxic. The calibration scores each
-    document under a lexicon that was learnt without it.
+    holds the ``max_words`` most significant words. Of copies and near copies only one is learnt
+    from, or the ordinary words of one much-copied text would count as toxic. The calibration scores
+    each document under a lexicon that was learnt without it.
 
     Null labels and labels without a document are ignored; of an id's labels the highest counts.
-    Without toxic examples the lexicon is empty and every text gets the same score, at most one half.
+    Without toxic examples the lexicon is empty and every text gets the same score, at most one
+    half.
     """
     examples = _examples(docs, labels, max_labels)
     *fold_lexicons, lexicon = _lexicons(examples, max_words)
@@ -112,8 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and every significant one of the ``passages``, as word numbers (from 0, end excluded) with its
     ``log_odds`` and how many like it are ``expected`` by chance.
 
-    A null or empty text has no surprise and the lowest score. Repeated rows score alike. Rows without
-    an id and other columns are left out.
+    A null or empty text has no surprise and the lowest score. Repeated rows score alike. Rows
+    without an id and other columns are left out.
     """
     judged = texts_of(docs).select("doc_id", _verdict(model).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
@@ -241,7 +242,7 @@ def _lexicon(table: DataFrame, totals: dict[str, int], fold: int, max_words: int
         .withColumn("log_odds", log_odds)
         .toArrow()
     )
-    toxic_rest, clean_rest = (1 - telling[name].to_numpy().sum() / total[name] for name in names[2:])
+    toxic_rest, clean_rest = (1 - np.sum(telling[name]) / total[name] for name in names[2:])
     otherwise = min(math.log(toxic_rest / clean_rest), 0.0)
     return Lexicon(telling["word"].combine_chunks(), telling["log_odds"].to_numpy(), otherwise)
 

@@ -56,9 +56,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray, alphabet: bytes = AS_WRITTEN)
     raw = texts.cast(pa.large_binary()).to_pylist()
     joined = b" ".join(raw).translate(alphabet)
     starts, ends = word_edges(joined)
-    spelled = pa.LargeStringArray.from_buffers(
-        len(starts), pa.py_buffer(offsets(ends - starts)), pa.py_buffer(joined.translate(None, b" "))
-    ).dictionary_encode()
+    buffers = map(pa.py_buffer, (offsets(ends - starts), joined.translate(None, b" ")))
+    spelled = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
     bounds = np.searchsorted(starts, offsets([len(text) + 1 for text in raw]))
     return Words(spelled.dictionary, spelled.indices.to_numpy(), bounds)
 

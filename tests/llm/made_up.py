@@ -6,7 +6,7 @@ import re
 SYLLABLES = "ba be bo da de do ka ke ko la le lo ma me mo na ne no ré ña".split()
 
 # Columns named like the operators' own results and working columns.
-CLASHING = "shard digest score kept n_words copies cuts lines rejected_id verdict toxic least".split()
+CLASHING = "shard digest score kept n_words copies cuts lines rejected_id toxic least".split()
 
 
 def prose(seed: object, words: int) -> str:

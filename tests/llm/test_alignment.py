@@ -19,7 +19,9 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
     def longest(i: int, j: int) -> int:
         if i == len(left) or j == len(right):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (left[i] == right[j]))
+        return max(
+            longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (left[i] == right[j])
+        )
 
     pairs = longest_common_subsequence(left, right)
     assert_aligned(left, right, pairs)

@@ -67,7 +67,7 @@ def test_exactly_the_threshold_links_and_the_lowest_id_stays(corpus):
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id != 7"))
 
 
-def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(corpus, small_blocks, monkeypatch):
+def test_a_huge_group_of_near_copies_needs_no_comparison(corpus, small_blocks, monkeypatch):
     rng, base, compared = random.Random(7), prose("popular", 300), []
     block_pairs = jaccard._block_pairs
 

@@ -57,7 +57,9 @@ def test_values_exactly_at_a_limit_pass(corpus):
         "20% repeated": f"{twice} {prose(1, 39)}",
         "more repeated": f"{twice} {prose(1, 38)}",
     }
-    verdicts = rows_of(clean_lines(corpus(enumerate(texts.values()))), "doc_id", "base_failed", "kept")
+    verdicts = rows_of(
+        clean_lines(corpus(enumerate(texts.values()))), "doc_id", "base_failed", "kept"
+    )
     assert {name: verdict[1:] for name, verdict in zip(texts, verdicts)} == {
         "ten words": (False, True),
         "nine words": (True, False),

@@ -38,7 +38,7 @@ def unmarked(site: str, *paragraphs: str) -> str:
         ('<body class="sidebar"><div class="has-sidebar shadow">text', ["text"]),
         ("<div>teaser</div><article><p>text</p></article><p>comment", ["text"]),
         ("<article><header><h1>Title</h1>by Nobody</header>text", ["Title", "text"]),
-        ('<article>text<div class="comments"><article><p>first!</article></div>end', ["text", "end"]),
+        ('<article>a<div class="comments"><article><p>first!</article></div>b', ["a", "b"]),
         ("<form><main><p>text</p></main>search</form>", ["text"]),
         ('<p>a <span hidden>b</span> c<p style="display: none">d', ["a", "c"]),
         ('<div><a href="/">Home</a> <a href=/x>News</a></div><p>See <a>this</a>.', ["See this."]),

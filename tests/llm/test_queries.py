@@ -32,7 +32,9 @@ def tables(folder) -> duckdb.DuckDBPyConnection:
 
 def agreement(verdicts: dict, labels: list[tuple], label: int) -> float:
     """The share of the documents with that label whose verdict is the same."""
-    return np.mean([verdicts[n] == label for n, given in labels if given == label and n in verdicts])
+    return np.mean(
+        [verdicts[n] == label for n, given in labels if given == label and n in verdicts]
+    )
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)

@@ -14,7 +14,9 @@ def kept_by_brute_force(texts: list[str], width: int) -> list[list[str]]:
     counts = Counter(window for own in windows for window in own)
     kept = []
     for words, own in zip(split, windows):
-        gone = {at + step for at, seen in enumerate(own) if counts[seen] > 1 for step in range(width)}
+        gone = {
+            at + step for at, seen in enumerate(own) if counts[seen] > 1 for step in range(width)
+        }
         kept.append([word for at, word in enumerate(words) if at not in gone])
     return kept
 

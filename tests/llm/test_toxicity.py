@@ -31,7 +31,9 @@ def labelled(ids: range) -> list[tuple]:
 def model(spark):
     rng, quoted = random.Random(1), f"harmless {insulting('quoted', 400)}"
     near_copies = [(5000 + n, edited(quoted, 1, rng), 1) for n in range(40)]
-    rows = frame_of(spark, "doc_id long, text string, toxic int", labelled(range(400)) + near_copies)
+    rows = frame_of(
+        spark, "doc_id long, text string, toxic int", labelled(range(400)) + near_copies
+    )
     return fit_toxicity(rows, rows.select("doc_id", "toxic"))
 
 

@@ -39,7 +39,9 @@ def test_each_alphabet_splits_like_its_regular_expression(texts):
 @given(st.lists(st.integers(0, 2**64 - 1), min_size=3, max_size=12))
 def test_rolling_hashes_are_the_polynomial_of_each_window(values):
     base, starts = MULTIPLIERS[0], np.arange(len(values) - 2)
-    direct = [(a * base**2 + b * base + c) % 2**64 for a, b, c in zip(values, values[1:], values[2:])]
+    direct = [
+        (a * base**2 + b * base + c) % 2**64 for a, b, c in zip(values, values[1:], values[2:])
+    ]
     rolled = rolling_hashes(np.array(values, np.uint64), starts, starts + 3)
     assert rolled.tolist() == scramble(np.array(direct, np.uint64)).tolist()
 
