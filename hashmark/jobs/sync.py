@@ -78,10 +78,10 @@ def partition_counts(store: Store) -> DataFrame:
     )
 
 
-def _season_inputs(landing: Landing, among: Collection[int] | None) -> dict[int, str]:
+def landed_seasons(landing: Landing, among: Collection[int] | None = None) -> dict[int, str]:
     """For each season with a regular-season box score, a stamp of its own landed rows."""
     sources = [restrict(landing.stats(among), week=REGULAR_WEEKS), landing.rosters(among)]
-    summary = "struct(count(*), max(seq), bit_xor(xxhash64(* EXCEPT (season))))"
+    summary = "struct(count(*), max(seq), bit_xor(xxhash64(seq)))"
     stats, rosters = (rows.groupBy("season").agg(F.expr(summary)) for rows in sources)
     found = collect_small(stats.join(rosters, "season", "left"), "seasons")
     return {season: stamp_of(inputs=inputs) for season, *inputs in sorted(found)}
@@ -101,7 +101,7 @@ def rebuild_history(
     fit a long rebuild into several maintenance windows. Such a run first completes the seasons
     under way and only then takes up newly landed rows, so it gets through however often they land.
     """
-    inputs = _season_inputs(landing, seasons)
+    inputs = landed_seasons(landing, seasons)
     stages = (
         (ACTUAL_WEEKLY, inputs, partial(ingest.ingest_weekly_stats, landing, store)),
         (TOTALS, dict.fromkeys(inputs, stamp_of()), partial(store_season_totals, store)),

@@ -104,6 +104,8 @@ class _Market:
         )
         self._bars = np.full((self.team.max() + 1, self._position.max() + 1), np.nan)
         self._bars[self.team, self._position] = spots["bar"].to_numpy()
+        # A position that the league does not start is closed even to a team with nobody there.
+        self._bars[:, np.isinf(self._bars).any(axis=0)] = np.inf
         self._holds = np.zeros((len(self._bars), self._player.max() + 1), bool)
         self._holds[self.team, self._player] = True
 

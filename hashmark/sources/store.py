@@ -9,6 +9,7 @@ names, rewrites only the files that hold a row it replaces, and writes each row
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -45,6 +46,7 @@ KEY_RANGES = 32
 # More file names than this would not fit the driver, for Spark's own listing either.
 MAX_FILES = 10_000_000
 
+# The column with the file that a row is stored in, as a path from the table's folder.
 _FILE = "_stored_in"
 
 
@@ -207,12 +209,12 @@ class Store:
     def compact(self, table: Table) -> None:
         """Merge the small files that appends have left, in every partition that has several."""
         self.recover(table)
-        sizes = self._scan(table).groupBy(*table.partition_by, _FILE).count()
-        small = sizes.where(f"2 * count < {ROWS_PER_FILE}").select(_FILE)
-        folders: dict[str, list[str]] = {}
-        for file in self._files_of(small):
-            folders.setdefault(file.rpartition("/")[0], []).append(file)
-        if files := [file for found in folders.values() if len(found) > 1 for file in found]:
+        stored = self._scan(table)
+        full = self._files_of(stored.groupBy(_FILE).count().where(f"2 * count >= {ROWS_PER_FILE}"))
+        small = defaultdict(list)
+        for file in set(_files_behind(table, stored)) - full:
+            small[file.rpartition("/")[0]].append(file)
+        if files := [file for found in small.values() if len(found) > 1 for file in found]:
             self._swap(table, self.read_in_full(table, **{_FILE: files}), files)
 
     def _scan(self, table: Table) -> DataFrame:
@@ -223,7 +225,9 @@ class Store:
             return self.spark.range(0).select(*nulls, F.lit("").alias(_FILE)).limit(0)
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         others = f"* EXCEPT ({', '.join(table.types)})"
-        return rows.selectExpr(*table.types, others, f"_metadata.file_path AS {_FILE}")
+        file = f"substring_index(_metadata.file_path, '/', {-1 - len(table.partition_by)})"
+        decoded = f"url_decode(replace({file}, '+', '%2B')) AS {_FILE}"
+        return rows.selectExpr(*table.types, others, decoded)
 
     def _near(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[Partition]]:
         """A scan of just the partitions and key ranges that ``keys`` name, and those partitions.
@@ -279,7 +283,7 @@ class Store:
         needed = wider_fields(known, [f for f in rows.schema if f.name not in table.types])
         if needed[: len(known)] != known and self.exists(table):
             stored = self.read_in_full(table)
-            self._swap(table, widen_columns(stored, needed), stored.inputFiles(), needed)
+            self._swap(table, widen_columns(stored, needed), _files_behind(table, stored), needed)
         elif needed != known:
             self._swap(table, None, [], needed)
         return widen_columns(rows, needed)
@@ -292,17 +296,13 @@ class Store:
         columns: list[StructField] | None = None,
     ) -> None:
         """In one commit, exchange files for new ones with ``rows``, and record the ``columns``."""
-
-        def under(root: str, file: str) -> str:
-            return "/".join([root, *unquote(file).split("/")[-1 - len(table.partition_by) :]])
-
         swaps, home = self._swaps(table), self.path(table)
         folder = swaps.new_folder()
-        old, new = [under(home, file) for file in outgoing], []
+        old, new = [f"{home}/{file}" for file in outgoing], []
         if rows is not None:
             self._save(table, rows, "append", staged := f"{folder}/new")
-            written = self.spark.read.schema(table.schema).parquet(staged).inputFiles()
-            new += [(under(staged, file), under(home, file)) for file in written]
+            written = _files_behind(table, self.spark.read.schema(table.schema).parquet(staged))
+            new += [(f"{staged}/{file}", f"{home}/{file}") for file in written]
         if columns is not None:
             record = self._columns_file(table)
             self.files.write_text(f"{folder}/columns.json", StructType(columns).json())
@@ -339,6 +339,12 @@ class Store:
         return "/".join([self.path(table), *names])
 
 
+def _files_behind(table: Table, scan: DataFrame) -> list[str]:
+    """The files that a scan reads, as paths from the table's folder."""
+    depth = len(table.partition_by) + 1
+    return [unquote("/".join(file.split("/")[-depth:])) for file in scan.inputFiles()]
+
+
 def _in_partitions(levels: Sequence[str], partitions: Collection[Partition]) -> str:
     names = ", ".join(literal("/".join(map(str, partition))) for partition in partitions)
     name = f"concat_ws({', '.join([literal('/'), *levels])})"
