@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns they were given. ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``.
+the last return the columns they were given. ``sf_dir`` holds the tables ``documents``, ``labels``
+and ``benchmark``.
 
 Null and empty texts pass every filter and are packed as the end token alone. Very long texts are
 processed whole. Among equal texts the lowest id stays, and rows that repeat an id share its fate.
