@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from hashmark.llm.batches import map_groups, map_rows
 from hashmark.llm.corpus import settle, texts_of, without
 from hashmark.llm.counting import Keys, with_corpus_counts
-from hashmark.llm.set_blocks import BLOCK_COLUMNS, Threshold, compare_blocks, encode_blocks
+from hashmark.llm.set_blocks import (
+    BLOCK_COLUMNS,
+    OUTCOME_COLUMNS,
+    Threshold,
+    compare_blocks,
+    encode_blocks,
+)
 from hashmark.llm.words import (
     LOWER_CASED,
     offsets,
@@ -36,6 +42,7 @@ from hashmark.llm.words import (
 )
 from hashmark.operators.graphs import connected_components
 from hashmark.operators.joins import lookup
+from hashmark.operators.shaping import union_all
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -75,13 +82,8 @@ def similar_groups(
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     copies = settle(_equal_texts(texts))
     sets = settle(_ordered_sets(texts, copies, width, threshold))
-    blocks = settle(_blocks(sets.where("centrality IS NOT NULL"), threshold))
-    compared = map_rows(
-        _block_pairs(blocks, count_links),
-        partial(compare_blocks, threshold),
-        "edges array<struct<a long, b long>>, degrees array<struct<set_id long, links long>>",
-    )
-    links = settle(compared)
+    blocks = _all_blocks(sets.where("centrality IS NOT NULL"), threshold)
+    links = _links(blocks, threshold, count_links)
 
     described = sets.select("set_id", "size").join(_components(blocks, links), "set_id", "left")
     columns = [
@@ -193,6 +195,23 @@ def _choose_pivots(sets: DataFrame) -> DataFrame:
     return lookup(sketched, pivots, ["sketch"], "inner").drop("sketch")
 
 
+def _all_blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Put every set into a block.
+
+    Followers of a popular pivot that turn out not to link to it may be near copies of another text.
+    They choose again among themselves, for as long as that settles a tenth of them.
+    """
+    parts, waiting, outside = [], sets.count(), F.expr("NOT core AND slices > 1")
+    while True:
+        blocks = settle(_blocks(sets, threshold))
+        outsiders = blocks.where(outside).selectExpr("explode(members.set_ids) AS set_id")
+        earlier, waiting = waiting, outsiders.count()
+        if not 0 < waiting <= 0.9 * earlier:
+            return union_all([*parts, blocks])
+        parts.append(blocks.where(~outside))
+        sets = sets.join(outsiders, "set_id", "left_semi")
+
+
 def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The sets in bounded blocks. A ``family`` is a pivot's core, or its other followers."""
     followers = settle(_choose_pivots(sets))
@@ -214,7 +233,7 @@ def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _each_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(slices) - 1))
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(slices) - 1)).alias("slice")
 
 
 def _meeting_families(blocks: DataFrame) -> DataFrame:
@@ -257,28 +276,57 @@ def _meeting_families(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(blocks: DataFrame, within_cores: bool) -> DataFrame:
-    """The ``left`` and ``right`` block of every comparison, spread by block and not by family."""
+def _links(blocks: DataFrame, threshold: Threshold, all_links: bool) -> DataFrame:
+    """Compare the families that meet: their first blocks, and then the rest if that can matter.
+
+    Short of ``all_links``, what is connected already is skipped: every core with itself, and two
+    cores whose first blocks have linked.
+    """
     alone = "size(members.set_ids) = 1 AND slices = 1"
     with_itself = (
-        blocks.where(f"has_indexed AND NOT ({alone}) AND (NOT core OR {within_cores})")
+        blocks.where(f"has_indexed AND NOT ({alone}) AND (NOT core OR {all_links})")
         .selectExpr("struct(family, slices) AS a", "struct(family, slices) AS b")
         .distinct()
     )
     pairs = settle(_meeting_families(blocks).union(with_itself))
 
+    def compare(families: DataFrame, wanted: str = "true") -> DataFrame:
+        chosen = _block_pairs(blocks, families).where(wanted)
+        return map_rows(chosen, partial(compare_blocks, threshold), OUTCOME_COLUMNS)
+
+    heads = [F.col(side).withField("slices", F.lit(1)).alias(side) for side in "ab"]
+    first = settle(compare(pairs.select(*heads, F.expr("bigint(NULL) AS pivots_margin"))))
+    unsettled = (
+        pairs.where("a.slices > 1 OR b.slices > 1")
+        .join(first, F.expr("array(a.family, b.family) = families"), "left")
+        .where(f"cores_link IS NOT TRUE OR {all_links}")
+        .select("a", "b", "pivots_margin")
+    )
+    rest = compare(unsettled, "left.slice + right.slice > 0").where("size(degrees) > 0")
+    return first.union(settle(rest))
+
+
+def _block_pairs(blocks: DataFrame, families: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` blocks that the margins allow, spread over tasks by block."""
+
     def side(name: str) -> DataFrame:
-        return blocks.select("family", "slice", F.struct("pivot_id", "core", "members").alias(name))
+        block = F.struct("family", "pivot_id", "core", "slice", "margin", "members")
+        return blocks.select("family", "slice", block.alias(name))
 
+    best = blocks.groupBy("family").agg(F.max("margin").alias("best_margin"))
     return (
-        pairs.select("b", "a.family", _each_slice("a.slices").alias("slice"))
+        families.join(best, F.expr("b.family = family"))
+        .select("b", "pivots_margin", "best_margin", "a.family", _each_slice("a.slices"))
         .join(side("left"), ["family", "slice"])
+        .where("(pivots_margin + left.margin + best_margin < 0) IS NOT TRUE")
         .selectExpr(
             "left",
+            "pivots_margin",
             "b.family",
             "explode(sequence(if(family = b.family, slice, 0), b.slices - 1)) AS slice",
         )
         .join(side("right"), ["family", "slice"])
+        .where("(pivots_margin + left.margin + right.margin < 0) IS NOT TRUE")
         .select("left", "right")
     )
 

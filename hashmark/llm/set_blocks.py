@@ -3,6 +3,10 @@
 Write a set as its pivot plus a signed difference, x = P + dx and y = Q + dy. Their overlap is then
 P.Q + dx.Q + P.dy + dx.dy: the pivots are intersected once, and each member's answers follow from
 the pivot's by looking at the few tokens in which it differs.
+
+Two sets share at most what their pivots share and what either adds. So no two members of two blocks
+link if the margin of the pivots' overlap and the blocks' best margins of additions sum to below
+zero.
 """
 
 from collections.abc import Iterator
@@ -14,11 +18,15 @@ import numpy as np
 _MATRIX_CELLS = 1 << 21
 
 BLOCK_COLUMNS = """
-    pivot_id long, core boolean, slice long, slices long, has_indexed boolean,
+    pivot_id long, core boolean, slice long, slices long, has_indexed boolean, margin long,
     members struct<set_ids array<long>, copies array<long>, sizes array<long>,
                    pivot binary, changed binary, owners binary>,
     prefix struct<token array<long>, size array<long>, reach array<long>>
 """
+OUTCOME_COLUMNS = """
+    families array<long>, pivots_margin long, cores_link boolean,
+    edges array<struct<a long, b long>>, degrees array<struct<set_id long, links long>>
+"""
 
 
 class Threshold(NamedTuple):
@@ -26,8 +34,12 @@ class Threshold(NamedTuple):
 
     percent: int
 
+    def margin(self, overlap, sizes):
+        """By how much an overlap is enough for two sets of this total size. Margins add up."""
+        return (100 + self.percent) * overlap - self.percent * sizes
+
     def links(self, overlap, size, other_size):
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return self.margin(overlap, size + other_size) >= 0
 
     def least_overlap(self, size):
         """What a set must share with any set it links to."""
@@ -65,6 +77,7 @@ def _tokens(packed: bytes) -> np.ndarray:
 def _block(threshold: Threshold, pivot: np.ndarray, rows: tuple, changes: tuple) -> dict:
     owners = np.repeat(np.arange(len(rows), dtype=np.int32), [len(each) for each in changes])
     prefix = _prefix_entries(threshold, rows)
+    added = (np.count_nonzero(~_among(changed, pivot)) for changed in changes)
     return {
         "members": {
             "set_ids": [row["set_id"] for row in rows],
@@ -75,6 +88,7 @@ def _block(threshold: Threshold, pivot: np.ndarray, rows: tuple, changes: tuple)
             "owners": owners.tobytes(),
         },
         "prefix": prefix,
+        "margin": max(threshold.margin(int(n), row["size"]) for n, row in zip(added, rows)),
         "has_indexed": bool((prefix["reach"] >= prefix["size"]).any()),
     }
 
@@ -129,33 +143,36 @@ def _among(tokens: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def compare_blocks(threshold: Threshold, pairs: Iterator[dict]) -> Iterator[dict]:
-    """Per linked pair of blocks: enough edges to connect them, and each set's link count."""
+    """Per pair of blocks: enough edges to connect what links, and each set's count of links."""
     for pair in pairs:
-        left, right = _Members(pair["left"]), _Members(pair["right"])
-        linked = threshold.links(_overlaps(left, right), left.sizes[:, None], right.sizes)
+        blocks = pair["left"], pair["right"]
+        left, right = map(_Members, blocks)
+        of_pivots = int(_among(left.pivot, right.pivot).sum())
+        linked = threshold.links(
+            of_pivots + _changes(left, right), left.sizes[:, None], right.sizes
+        )
         if left.set_ids[0] == right.set_ids[0]:
             linked = np.triu(linked, 1)
-        if linked.any():
-            set_ids = np.append(left.set_ids, right.set_ids)
-            counts = np.append(linked @ right.copies, left.copies @ linked)
-            yield {
-                "edges": _spanning_edges(linked, np.append(left.nodes, right.nodes)),
-                "degrees": list(zip(set_ids[counts > 0].tolist(), counts[counts > 0].tolist())),
-            }
-
-
-def _overlaps(left: _Members, right: _Members) -> np.ndarray:
-    overlaps = (
-        _among(left.pivot, right.pivot).sum()
-        + left.change_against(right.pivot)[:, None]
-        + right.change_against(left.pivot)
-    )
+        set_ids = np.append(left.set_ids, right.set_ids)
+        counts = np.append(linked @ right.copies, left.copies @ linked)
+        yield {
+            "families": [block["family"] for block in blocks],
+            "pivots_margin": threshold.margin(of_pivots, 0),
+            "cores_link": all(block["core"] for block in blocks) and bool(linked.any()),
+            "edges": _spanning_edges(linked, np.append(left.nodes, right.nodes)),
+            "degrees": list(zip(set_ids[counts > 0].tolist(), counts[counts > 0].tolist())),
+        }
+
+
+def _changes(left: _Members, right: _Members) -> np.ndarray:
+    """How much more than their pivots any two members share."""
+    changes = left.change_against(right.pivot)[:, None] + right.change_against(left.pivot)
     both_changed = np.intersect1d(left.changed, right.changed)
-    step = _MATRIX_CELLS // max(overlaps.shape)
+    step = _MATRIX_CELLS // max(changes.shape)
     for start in range(0, len(both_changed), step):
         tokens = both_changed[start : start + step]
-        overlaps += (left.change_matrix(tokens) @ right.change_matrix(tokens).T).astype(np.int64)
-    return overlaps
+        changes += (left.change_matrix(tokens) @ right.change_matrix(tokens).T).astype(np.int64)
+    return changes
 
 
 def _spanning_edges(linked: np.ndarray, nodes: np.ndarray) -> list[tuple[int, int]]:

@@ -67,8 +67,9 @@ def test_exactly_the_threshold_links_and_the_lowest_id_stays(corpus):
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id != 7"))
 
 
-def test_a_huge_group_of_near_copies_needs_no_comparison(corpus, small_blocks, monkeypatch):
-    rng, base, compared = random.Random(7), prose("popular", 300), []
+def test_huge_groups_of_near_copies_need_few_comparisons(corpus, small_blocks, monkeypatch):
+    rng, compared = random.Random(7), []
+    versions = [f"{prose('popular', 400)} {prose(ending, 100)}" for ending in (1, 2)]
     block_pairs = jaccard._block_pairs
 
     def counted(*arguments):
@@ -77,9 +78,9 @@ def test_a_huge_group_of_near_copies_needs_no_comparison(corpus, small_blocks, m
         return pairs
 
     monkeypatch.setattr(jaccard, "_block_pairs", counted)
-    groups = similar_groups(corpus((n, edited(base, 2, rng)) for n in range(1000)))
-    assert set(values_by(groups, "doc_id", "component_id").values()) == {0}
-    assert compared == [0]
+    groups = similar_groups(corpus((n, edited(versions[n % 2], 2, rng)) for n in range(1000)))
+    assert values_by(groups, "doc_id", "component_id") == {n: n % 2 for n in range(1000)}
+    assert sum(compared) < 10
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs, corpus):
