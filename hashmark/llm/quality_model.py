@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import deal_into_shards, per_text, portions, shards_needed
-from hashmark.llm.corpus import texts_of
+from hashmark.llm.corpus import settle, texts_of
 from hashmark.llm.hashed_linear import FEATURES, fit_weights, hashed_features, stack
 from hashmark.llm.label_model import LabelModel, fit_label_model, sigmoid
 from hashmark.llm.text_stats import (
@@ -86,7 +86,7 @@ def fit_quality_model(
     label_model = fit_label_model(patterns, counts)
 
     lot = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(max(int(counts.sum()), 1)))
-    sample = texts.where(lot < max_training_docs)
+    sample = settle(texts.where(lot < max_training_docs))
     shards = deal_into_shards(
         _with_votes(sample, labellers), shards_needed(sample, TRAINING_SHARD_BYTES)
     )
