@@ -34,7 +34,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return identified(docs).join(ids, F.col("doc_id") == ids["rejected_id"], "left_anti")
 
 
-def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
+def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that led to them.
 
     Later steps read the table, so a lost executor never sends them back past it.
@@ -43,6 +43,6 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return write_out(rows, path)
+        return write_out(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hashmark.llm.label_model import sigmoid
-from hashmark.llm.text_stats import in_repeated_window
+from hashmark.llm.text_stats import in_repeated_window, stutters
 from hashmark.llm.words import Words, offsets, scramble, split_words
 
 FEATURE_BITS = 18
@@ -47,8 +47,8 @@ def hashed_features(texts: pa.Array) -> Features:
     """
     words = split_words(texts)
     counts, owners = words.counts(), words.owners()
-    stutters = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
-    per_word = [words.hashes(), _shapes(words).hashes(), 2 * in_repeated_window(words) + stutters]
+    repetition = 2 * in_repeated_window(words) + stutters(words)
+    per_word = [words.hashes(), _shapes(words).hashes(), repetition]
 
     keys = [_keys(kind, owners, values) for kind, values in enumerate(per_word)]
     keys, times = np.unique(np.concatenate(keys), return_counts=True)

@@ -16,44 +16,22 @@ The choice of pivots is a guess that only saves work; no link depends on it.
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import map_groups, map_rows
-from hashmark.llm.corpus import settle, texts_of, without
-from hashmark.llm.counting import Keys, with_corpus_counts
-from hashmark.llm.set_blocks import (
-    BLOCK_COLUMNS,
-    OUTCOME_COLUMNS,
-    Threshold,
-    compare_blocks,
-    encode_blocks,
-)
-from hashmark.llm.words import (
-    LOWER_CASED,
-    offsets,
-    ranges,
-    rolling_hashes,
-    scramble,
-    split_words,
-    sum_runs,
-)
+from hashmark.llm.batches import map_rows
+from hashmark.llm.corpus import settle, without
+from hashmark.llm.set_blocks import OUTCOME_COLUMNS, Threshold, compare_blocks
+from hashmark.llm.set_families import each_slice, family_blocks
+from hashmark.llm.shingle_sets import shingle_sets
 from hashmark.operators.graphs import connected_components
 from hashmark.operators.joins import lookup
-from hashmark.operators.shaping import union_all
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-# A pivot's followers are cut into slices of about so many sets and shingles at most.
-SETS_PER_BLOCK = 512
-SHINGLES_PER_BLOCK = 1 << 20
-
 # Within a block of an index list, the sizes and the reaches differ by this factor at most.
 _INDEX_STEP = 1.1
-_SKETCH_SEEDS = scramble(np.arange(1, 17)) | np.uint64(1)
 
 
 def similar_groups(
@@ -79,10 +57,8 @@ def similar_groups(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100")
     threshold = Threshold(percent)
-    texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    copies = settle(_equal_texts(texts))
-    sets = settle(_ordered_sets(texts, copies, width, threshold))
-    blocks = _all_blocks(sets.where("centrality IS NOT NULL"), threshold)
+    copies, sets = shingle_sets(docs, width, threshold)
+    blocks = family_blocks(sets.where("centrality IS NOT NULL"), threshold)
     links = _links(blocks, threshold, count_links)
 
     described = sets.select("set_id", "size").join(_components(blocks, links), "set_id", "left")
@@ -106,136 +82,6 @@ def drop_near_duplicates(
     return without(docs, settle(groups.where("doc_id != component_id").select("doc_id")))
 
 
-def _equal_texts(texts: DataFrame) -> DataFrame:
-    """Each id with ``set_id``, the lowest id that has its text, and the number of ``copies``."""
-    digests = texts.groupBy("doc_id").agg(F.max("digest").alias("digest"))
-    classes = digests.groupBy("digest").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
-    )
-    return lookup(digests, classes, ["digest"], "inner")
-
-
-def _ordered_sets(
-    texts: DataFrame, copies: DataFrame, width: int, threshold: Threshold
-) -> DataFrame:
-    # These marks reach the same shard as the texts they name, which spares the texts a join.
-    marks = copies.where("doc_id = set_id").select("doc_id", "digest", "copies")
-    # Any common order of the tokens keeps the join exact, so the counts may be rough.
-    return with_corpus_counts(
-        texts.unionByName(marks, allowMissingColumns=True),
-        partial(_shingles, width),
-        partial(_order_rarest_first, threshold),
-        "set_id long, copies long, size long, tokens binary, sketch array<long>, centrality double",
-        sent_as=np.uint32,
-    )
-
-
-def _shingles(width: int, shard: pa.Table) -> Keys:
-    """The distinct shingles of each marked text."""
-    marks, texts = (shard.filter(shard[name].is_valid()) for name in ("copies", "text"))
-    row_of = {digest: row for row, digest in enumerate(texts["digest"].to_pylist())}
-    rows = np.array([row_of[digest] for digest in marks["digest"].to_pylist()], np.int64)
-    words = split_words(texts["text"].take(rows), LOWER_CASED)
-
-    spans = np.minimum(words.counts(), width)
-    per_text = np.where(spans > 0, words.counts() - spans + 1, 0)
-    starts, bounds = ranges(words.bounds[:-1], per_text), offsets(per_text)
-    hashes = rolling_hashes(words.hashes(), starts, starts + np.repeat(spans, per_text))
-    for start, end in zip(bounds, bounds[1:]):
-        hashes[start:end].sort()
-    distinct = hashes != np.roll(hashes, 1)
-    distinct[bounds[:-1][per_text > 0]] = True
-    hashes = hashes[distinct]
-    return Keys(hashes, hashes >> np.uint64(32), (marks, sum_runs(distinct, bounds)))
-
-
-def _order_rarest_first(threshold: Threshold, shingles: Keys, counts: np.ndarray) -> dict:
-    """Every set's size, and for sets that share enough, the shared tokens and their MinHash."""
-    marks, sizes = shingles.context
-    bounds = offsets(sizes)
-    enough = (sizes > 0) & (sum_runs(counts > 1, bounds) >= threshold.least_overlap(sizes))
-    found = {name: [None] * len(sizes) for name in ("tokens", "sketch", "centrality")}
-    for row in np.flatnonzero(enough):
-        own = slice(bounds[row], bounds[row + 1])
-        shared = counts[own] > 1
-        tokens = shingles.hashes[own][shared][np.argsort(counts[own][shared], kind="stable")]
-        found["tokens"][row] = tokens.tobytes()
-        found["sketch"][row] = [(tokens * seed).view(np.int64).min() for seed in _SKETCH_SEEDS]
-        found["centrality"][row] = np.log(counts[own]).mean()
-    return {"set_id": marks["doc_id"], "copies": marks["copies"], "size": sizes, **found}
-
-
-def _choose_pivots(sets: DataFrame) -> DataFrame:
-    """Give each set a ``pivot_id``: a set with the commonest sketch that is half like its own.
-
-    Edits change a few places of a sketch at random, so the sketch of the unedited text stays the
-    commonest, and even a huge group of near copies settles on one pivot.
-    """
-    kinds = (
-        sets.groupBy("sketch")
-        .agg(
-            F.count("*").alias("n"), F.expr("max_by(set_id, (centrality, set_id))").alias("own_id")
-        )
-        .withColumn("nominee", F.struct("n", "own_id", "sketch"))
-    )
-    places = kinds.withColumn("value", F.explode("sketch"))
-    leaders = places.groupBy("value").agg(F.max("nominee").alias("leader"))
-    agrees = "2 * size(array_intersect(sketch, leader.sketch)) >= size(sketch)"
-    chosen = settle(
-        lookup(places.drop("nominee"), leaders, ["value"], "inner")
-        .groupBy("sketch", "own_id")
-        .agg(F.expr(f"coalesce(max(if({agrees}, leader, NULL)).own_id, own_id)").alias("pivot_id"))
-    )
-    # A set that others follow must stay with them.
-    followed = chosen.selectExpr("pivot_id AS own_id", "true AS followed").distinct()
-    pivots = chosen.join(followed, "own_id", "left").selectExpr(
-        "sketch", "if(followed, own_id, pivot_id) AS pivot_id"
-    )
-    sketched = sets.select("set_id", "size", "sketch")
-    return lookup(sketched, pivots, ["sketch"], "inner").drop("sketch")
-
-
-def _all_blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Put every set into a block.
-
-    Followers of a popular pivot that turn out not to link to it may be near copies of another text.
-    They choose again among themselves, for as long as that settles a tenth of them.
-    """
-    parts, waiting, outside = [], sets.count(), F.expr("NOT core AND slices > 1")
-    while True:
-        blocks = settle(_blocks(sets, threshold))
-        outsiders = blocks.where(outside).selectExpr("explode(members.set_ids) AS set_id")
-        earlier, waiting = waiting, outsiders.count()
-        if not 0 < waiting <= 0.9 * earlier:
-            return union_all([*parts, blocks])
-        parts.append(blocks.where(~outside))
-        sets = sets.join(outsiders, "set_id", "left_semi")
-
-
-def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The sets in bounded blocks. A ``family`` is a pivot's core, or its other followers."""
-    followers = settle(_choose_pivots(sets))
-    needed = f"ceil(greatest(count(*) / {SETS_PER_BLOCK}, sum(size) / {SHINGLES_PER_BLOCK}))"
-    pivots = followers.groupBy("pivot_id").agg(F.expr(f"least({needed}, count(*))").alias("slices"))
-    routes = (
-        lookup(followers.where("set_id != pivot_id"), pivots, ["pivot_id"], "inner")
-        .selectExpr("set_id", "pivot_id", "slices", "pmod(xxhash64(set_id), slices) AS slice")
-        .union(pivots.select("pivot_id", "pivot_id", "slices", _each_slice("slices")))
-    )
-    blocks = map_groups(
-        lookup(routes, sets.select("set_id", "copies", "size", "tokens"), ["set_id"], "inner"),
-        ["pivot_id", "slice"],
-        [F.col("set_id") != F.col("pivot_id"), "set_id"],
-        partial(encode_blocks, threshold),
-        BLOCK_COLUMNS,
-    )
-    return blocks.withColumn("family", F.xxhash64("pivot_id", "core"))
-
-
-def _each_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(slices) - 1)).alias("slice")
-
-
 def _meeting_families(blocks: DataFrame) -> DataFrame:
     """The pairs of families that the prefix index cannot rule out.
 
@@ -316,7 +162,7 @@ def _block_pairs(blocks: DataFrame, families: DataFrame) -> DataFrame:
     best = blocks.groupBy("family").agg(F.max("margin").alias("best_margin"))
     return (
         families.join(best, F.expr("b.family = family"))
-        .select("b", "pivots_margin", "best_margin", "a.family", _each_slice("a.slices"))
+        .select("b", "pivots_margin", "best_margin", "a.family", each_slice("a.slices"))
         .join(side("left"), ["family", "slice"])
         .where("(pivots_margin + left.margin + best_margin < 0) IS NOT TRUE")
         .selectExpr(

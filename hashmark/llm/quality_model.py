@@ -20,6 +20,7 @@ from hashmark.llm.text_stats import (
     base_statistics,
     count_in_words,
     split_lines,
+    stutters,
 )
 from hashmark.scratch import collect_small
 
@@ -130,11 +131,10 @@ def _with_votes(texts: DataFrame, labellers: Mapping[str, tuple[int, str]]) -> D
 def _statistics(texts: pa.Array) -> dict:
     lines = split_lines(texts)
     words = lines.words_by_text()
-    stutters = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.owners(), prepend=-1) == 0)
     return {
         **base_statistics(lines),
         "n_lines": lines.total(lines.words.counts() > 0),
-        "n_stutters": words.total(stutters),
+        "n_stutters": words.total(stutters(words)),
         **{name: count_in_words(words, pattern) for name, pattern in _WORD_KINDS.items()},
     }
 

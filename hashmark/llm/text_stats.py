@@ -6,14 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hashmark.llm.words import (
-    Words,
-    covered,
-    rolling_hashes,
-    scramble,
-    split_words,
-    sum_runs,
-)
+from hashmark.llm.words import Words, covered, rolling_hashes, scramble, split_words, sum_runs
 
 REPEAT_WINDOW_WORDS = 5
 
@@ -77,6 +70,11 @@ def in_repeated_window(words: Words, width: int = REPEAT_WINDOW_WORDS) -> np.nda
     return covered(repeated, repeated + width, len(words.ids))
 
 
+def stutters(words: Words) -> np.ndarray:
+    """Which words equal the word before them in their text."""
+    return (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.owners(), prepend=-1) == 0)
+
+
 def base_statistics(lines: Lines) -> dict[str, np.ndarray]:
     words = lines.words_by_text()
     return {

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from hashmark.llm.batches import map_portions, per_text
 from hashmark.llm.corpus import identified, settle, texts_of, whole_text
 from hashmark.llm.label_model import sigmoid
 from hashmark.llm.segments import Segment, combined_surprise, maximal_segments
-from hashmark.llm.words import ALPHANUMERIC, Words, offsets, ranges, rolling_hashes, split_words
+from hashmark.llm.words import ALPHANUMERIC, Words, split_words
 
 MAX_LABELS = 50_000
 MAX_LEXICON_WORDS = 50_000
@@ -166,6 +167,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
         .limit(max_labels)
     )
     least = per_text(_least_shingle, "hash long")("text")["hash"]
+    # Both broadcasts have at most ``max_labels`` ids.
     labelled = settle(texts_of(docs).join(F.broadcast(chosen), "doc_id").withColumn("least", least))
     firsts = labelled.groupBy("least", "toxic").agg(F.min("doc_id").alias("doc_id"))
     return labelled.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi").select(
@@ -174,13 +176,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _least_shingle(texts: pa.Array) -> dict:
-    words = _words(texts)
-    spans = np.minimum(words.counts(), _SHINGLE_WORDS)
-    per_text = np.where(spans > 0, words.counts() - spans + 1, 0)
-    starts = ranges(words.bounds[:-1], per_text)
-    hashes = rolling_hashes(words.hashes(), starts, starts + np.repeat(spans, per_text))
-    least = np.zeros(len(spans), np.uint64)
-    least[spans > 0] = np.minimum.reduceat(hashes, offsets(per_text)[:-1][spans > 0])
+    hashes, bounds = _words(texts).shingles(_SHINGLE_WORDS)
+    least, filled = np.zeros(len(texts), np.uint64), np.diff(bounds) > 0
+    least[filled] = np.minimum.reduceat(hashes, bounds[:-1][filled])
     return {"hash": least.view(np.int64)}
 
 
@@ -258,7 +256,7 @@ def _score_unseen(lexicons: list[Lexicon], examples: pa.RecordBatch) -> dict:
     return found
 
 
-def _surprise_levels(rate: float, batches):
+def _surprise_levels(rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many examples of each label there are at each rounded ``log1p`` of the surprise."""
     seen = Counter(
         (round(math.log1p(_surprise(rate, row["n_words"], row["scores"])), 2), row["toxic"])

@@ -50,6 +50,14 @@ class Words(NamedTuple):
         """Every place where ``width`` consecutive words of one text begin."""
         return ranges(self.bounds[:-1], np.maximum(self.counts() - width + 1, 0))
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every window, a shorter text being one, and the bounds of each text's."""
+        spans = np.minimum(self.counts(), width)
+        counts = np.where(spans > 0, self.counts() - spans + 1, 0)
+        starts = ranges(self.bounds[:-1], counts)
+        ends = starts + np.repeat(spans, counts)
+        return rolling_hashes(self.hashes(), starts, ends), offsets(counts)
+
 
 def split_words(texts: pa.Array | pa.ChunkedArray, alphabet: bytes = AS_WRITTEN) -> Words:
     """Cut non-null texts into the longest runs of bytes that are no separators."""
