@@ -27,6 +27,8 @@ _FURNITURE_NAMES = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
+# A form, or an element with one of these names, may also be a wrapper around the whole page.
+_WRAPPER_NAMES = frozenset("ad ads comments sidebar widget".split())
 # With these words a class name describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAMES = frozenset("category has no tag with without".split())
 
@@ -60,6 +62,8 @@ class _Context(NamedTuple):
     prose: bool = False
     link: bool = False
     article_header: bool = False
+    # Whether all the furniture around the element could be wrappers.
+    wrapped: bool = True
 
 
 class _Run(NamedTuple):
@@ -109,6 +113,7 @@ class _Reader:
         self.runs = []
         self._open, self._depths = [_Context()], Counter()
         self._parts, self._context, self._link_chars = [], None, 0
+        self._has_title = False
 
     def text(self, raw: str) -> None:
         if raw:
@@ -131,6 +136,10 @@ class _Reader:
         block = self._open[-1].block
         if name not in _INLINE and block == "p" or name == block and name in _CLOSED_BY_SIBLING:
             self.close(block)
+        if name == "h1" and self._open[-1].wrapped and not self._has_title:
+            # What encloses the page's title is a wrapper, whatever it is called.
+            self._open = [context._replace(furniture=False) for context in self._open]
+            self._has_title = True
         inner = _enter(self._open[-1], name, attributes)
         if inner.furniture != self._open[-1].furniture:
             self.end_line()
@@ -155,6 +164,7 @@ def _enter(outer: _Context, name: str, attributes: str) -> _Context:
     declared = hidden or not main and (name in _FURNITURE or named)
     # The main element is content even inside a wrapper, as is the heading in an article's header.
     inherited = outer.furniture and not (main or outer.article_header and name in _HEADINGS)
+    wrapper = name not in _FURNITURE - {"form"} and names & _FURNITURE_NAMES <= _WRAPPER_NAMES
     own_header = (name == "header" or "header" in names) and outer.scope > 0 and not outer.furniture
     return _Context(
         name,
@@ -164,6 +174,7 @@ def _enter(outer: _Context, name: str, attributes: str) -> _Context:
         outer.prose or name in _PROSE,
         outer.link or name == "a",
         own_header or outer.article_header and not declared,
+        outer.wrapped and not hidden and (wrapper or not declared),
     )
 
 

@@ -39,6 +39,8 @@ def unmarked(site: str, *paragraphs: str) -> str:
         ("<div>teaser</div><article><p>text</p></article><p>comment", ["text"]),
         ("<article><header><h1>Title</h1>by Nobody</header>text", ["Title", "text"]),
         ('<article>a<div class="comments"><article><p>first!</article></div>b', ["a", "b"]),
+        ('<form><div id="sidebar-left"><h1>Title</h1>text<div class=ad>buy', ["Title", "text"]),
+        ('<div id=header><h1>Site</h1></div><h1>Title</h1><div class="ad"><h1>Buy', ["Title"]),
         ("<form><main><p>text</p></main>search</form>", ["text"]),
         ('<p>a <span hidden>b</span> c<p style="display: none">d', ["a", "c"]),
         ('<div><a href="/">Home</a> <a href=/x>News</a></div><p>See <a>this</a>.', ["See this."]),
