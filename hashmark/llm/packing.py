@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, groupby, pairwise
 from operator import attrgetter
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import arrow_schema, deal_into_shards, shards_needed
+from hashmark.llm.batches import ROWS_AT_A_TIME, arrow_schema, deal_into_shards, shards_needed
 from hashmark.llm.corpus import texts_of
 from hashmark.llm.tokenizing import encode, load_tokenizer
 
@@ -66,7 +65,7 @@ class Window:
             self.add(pool.pop(fitting - 1))
 
     def close(self, pool: list[Piece]) -> None:
-        """Fill to the brim, cutting the pool's shortest piece so that few documents are ever cut."""
+        """Fill to the brim. Cutting the shortest piece again and again spares the others."""
         self.fill(pool)
         if self.gap and pool:
             length, document, start = pool.pop(0)
@@ -94,26 +93,28 @@ def pack_documents(
     ``step_id`` and ``device`` that train on that sequence, and the ``token_ids`` as little-endian
     unsigned 32-bit numbers.
 
-    A null or empty text is the end token alone. A text longer than the longest tier is cut into full
-    windows and a rest. A repeated row is packed again. Rows without an id and other columns are left
-    out.
+    A null or empty text is the end token alone. A text longer than the longest tier is cut into
+    full windows and a rest. A repeated row is packed again. Rows without an id and other columns
+    are left out.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or devices < 1:
         raise ValueError("Packing needs positive tiers and at least one device")
     texts = texts_of(docs)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
     schema = arrow_schema(_PIECES)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        tokens = encode(load_tokenizer(definition.value), shard["text"])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [("doc_id", "ascending"), ("text", "ascending")]
+        shard = pa.Table.from_batches(batches).sort_by(order)
+        tokens = encode(*tokenizer.value, shard["text"])
         for row, ids in enumerate(tokens):
             tokens[row] = np.append(ids, end_id).astype("<u4")
         steps = balance_steps(plan_windows(list(map(len, tokens)), tiers), tiers[-1], devices)
         first_id = shard["shard"][0].as_py() << 32
         pieces = _piece_rows(steps, shard["doc_id"].to_pylist(), tokens, first_id)
-        return pa.Table.from_pylist(list(pieces), schema)
+        for some in batched(pieces, ROWS_AT_A_TIME):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
 
     shards = deal_into_shards(texts, shards_needed(texts, shard_bytes))
     return shards.groupBy("shard").applyInArrow(pack, _PIECES)
@@ -126,7 +127,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     keys = ["sequence_id", "tier", "step_id", "device"]
     return (
         pieces.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids"))).alias("pieces"))
+        .agg(F.expr("sort_array(collect_list(struct(offset, length, token_ids))) AS pieces"))
         .select(
             *keys,
             F.col("pieces.length").alias("piece_lengths"),
@@ -185,8 +186,8 @@ def balance_steps(
 ) -> Iterator[tuple[int, int, Window]]:
     """Give each window a step and a device, so that no device waits long for another.
 
-    A step takes windows of one tier with neighbouring attention costs. They are dealt to the devices
-    back and forth, which evens out what difference there is.
+    A step takes windows of one tier with neighbouring attention costs. They are dealt to the
+    devices back and forth, which evens out what difference there is.
     """
     ordered = sorted(windows, key=attrgetter("size", "attention_cost"), reverse=True)
     steps = (
@@ -219,6 +220,6 @@ def _piece_rows(
                 "tier": window.size,
                 "step_id": first_id + step,
                 "device": device,
-                "token_ids": tokens[document][start : start + length].view(np.uint8).data,
+                "token_ids": tokens[document][start : start + length].tobytes(),
             }
             offset += length

@@ -12,8 +12,10 @@ from hashmark.llm.words import offsets, split_words
 
 # Mixed spacing, case and punctuation, on which a tokenizer shows whether words affect each other.
 _PROBE = " It's 12 o'clock,\n\tÉtienne  said (twice) ... \r\nGo\x0bon\x0c! "
+# No word holds a line break, so as a token of its own it can part the words of one call.
+_WORD_END = "\n"
+_WORDS_PER_CALL = 50
 _TEXT_BYTES_PER_CALL = 256 << 10
-_WORDS_PER_CALL = 2_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,23 +23,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer from the text of its file, set never to cut or pad."""
-    tokenizer = Tokenizer.from_str(definition)
+def load_tokenizer(path: str) -> tuple[Tokenizer, bool]:
+    """A tokenizer for ``encode`` that never cuts or pads, and whether it goes word by word.
+
+    It does if it drops white space and looks at no more than a word at a time.
+    """
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    probes = [_PROBE, *_PROBE.split()]
+    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
+    if word_by_word := whole == [token for word in words for token in word]:
+        tokenizer.add_special_tokens([_WORD_END])
+    return tokenizer, word_by_word
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+def encode(
+    tokenizer: Tokenizer, word_by_word: bool, texts: pa.Array | pa.ChunkedArray
+) -> list[np.ndarray]:
     """The ids of each non-null text, without added special tokens.
 
-    If the tokenizer drops white space and looks at no more than a word at a time, each distinct word
-    is encoded once. That gives the same ids several times faster.
+    Word by word, each distinct word is encoded once, which gives the same ids several times faster.
     """
-    if not _encodes_word_by_word(tokenizer):
+    # A task has one core. The library would start a thread and a heap for each of the host's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if not word_by_word:
         calls = (texts[run].to_pylist() for run in portions(texts, _TEXT_BYTES_PER_CALL))
-        return [np.array(ids, np.uint32) for call in calls for ids in _ids(tokenizer, call)]
+        return [ids for call in calls for ids in _ids(tokenizer, call)]
 
     parts = [split_words(texts[run]) for run in portions(texts)]
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
@@ -50,17 +62,15 @@ def encode(tokenizer: Tokenizer, texts: pa.Array | pa.ChunkedArray) -> list[np.n
     return encoded
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    whole, *words = _ids(tokenizer, [_PROBE, *_PROBE.split()])
-    return whole == [token for word in words for token in word]
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    kind = pa.large_list(pa.uint32())
     calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-    encoded = [pa.array(_ids(tokenizer, list(call)), kind) for call in calls]
-    return pa.chunked_array(encoded, kind).combine_chunks()
+    encoded = (_ids(tokenizer, [_WORD_END.join([*call, ""])])[0] for call in calls)
+    ids = np.concatenate([np.empty(0, np.uint32), *encoded])
+    breaks = ids == tokenizer.token_to_id(_WORD_END)
+    ends = np.flatnonzero(breaks) - np.arange(len(words))
+    return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~breaks])

@@ -1,6 +1,5 @@
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,10 @@ def vocabulary() -> str:
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
-def tokenizer(request) -> Tokenizer:
-    return load_tokenizer(Path(tokenizer_file(request.param)).read_text("utf-8"))
+def tokenizers(request) -> tuple:
+    """One vocabulary as the library reads it, and as it is loaded for packing."""
+    path = tokenizer_file(request.param)
+    return Tokenizer.from_file(path), load_tokenizer(path)
 
 
 FRAGMENTS = [*"aΣİé \t\n\x0b\x1c\x85 '.,!12😀\x00", "'s", "'LL", "<|endoftext|>"]
@@ -39,9 +40,10 @@ FRAGMENTS = [*"aΣİé \t\n\x0b\x1c\x85 '.,!12😀\x00", "'s", "'LL", "<|endof
 
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
-def test_ids_equal_those_of_the_whole_text(tokenizer, texts):
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encode(tokenizer, pa.array(texts))] == expected
+def test_ids_equal_those_of_the_whole_text(tokenizers, texts):
+    plain, loaded = tokenizers
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encode(*loaded, pa.array(texts))] == expected
 
 
 @given(st.lists(st.integers(1, 300), max_size=40))
@@ -83,7 +85,9 @@ def test_pieces_give_back_every_document_whatever_the_partitioning(corpus, vocab
     rows = [(doc_id, prose(doc_id, doc_id % 70)) for doc_id in range(150)]
     options = {"end_id": END, "tiers": TIERS, "shard_bytes": 15_000}
     pieces = rows_of(pack_documents(corpus(rows), vocabulary, **options))
-    assert pieces == rows_of(pack_documents(corpus(rows[::-1]).repartition(5), vocabulary, **options))
+    assert pieces == rows_of(
+        pack_documents(corpus(rows[::-1]).repartition(5), vocabulary, **options)
+    )
 
     rebuilt = defaultdict(list)
     for doc_id, start, *_, token_ids in pieces:
@@ -109,7 +113,8 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs, vocabulary):
     del expected[None]
     filled = Counter()
     pieces = pack_documents(odd_docs, vocabulary, end_id=END)
-    for sequence, offset, doc_id, length in rows_of(pieces, "sequence_id", "offset", "doc_id", "length"):
+    in_order = rows_of(pieces, "sequence_id", "offset", "doc_id", "length")
+    for sequence, offset, doc_id, length in in_order:
         assert offset == filled[sequence] <= 4096 - length
         filled[sequence] += length
         packed[doc_id] += length
