@@ -43,7 +43,7 @@ Partition = tuple
 ROWS_PER_FILE = 1_000_000
 # A batch's keys are described to the scan by at most this many ranges.
 KEY_RANGES = 32
-# More file names than this would not fit the driver, for Spark's own listing either.
+# Spark could not list a table with more files than this either.
 MAX_FILES = 10_000_000
 
 # The column with the file that a row is stored in, as a path from the table's folder.
