@@ -5,11 +5,15 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hashmark.llm.batches import portions
 from hashmark.llm.words import offsets, split_words
 
+# A worker remembers the ids of this many words, about 40 MB. Further ones are encoded as they come.
+REMEMBERED_WORDS = 1_000_000
+
 # Mixed spacing, case and punctuation, on which a tokenizer shows whether words affect each other.
 _PROBE = " It's 12 o'clock,\n\tÉtienne  said (twice) ... \r\nGo\x0bon\x0c! "
 # No word holds a line break, so as a token of its own it can part the words of one call.
@@ -23,37 +27,39 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str) -> tuple[Tokenizer, bool]:
-    """A tokenizer for ``encode`` that never cuts or pads, and whether it goes word by word.
+def load_tokenizer(path: str) -> tuple[Tokenizer, dict | None]:
+    """A tokenizer for ``encode`` that never cuts or pads, and its empty memory of words.
 
-    It does if it drops white space and looks at no more than a word at a time.
+    Only a tokenizer that drops white space and looks at one word at a time has such a memory.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probes = [_PROBE, *_PROBE.split()]
     whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
-    if word_by_word := whole == [token for word in words for token in word]:
-        tokenizer.add_special_tokens([_WORD_END])
-    return tokenizer, word_by_word
+    if whole != [token for word in words for token in word]:
+        return tokenizer, None
+    tokenizer.add_special_tokens([_WORD_END])
+    no_words = pa.array([], pa.large_string())
+    return tokenizer, {"words": no_words, "ids": _encode_words(tokenizer, no_words)}
 
 
 def encode(
-    tokenizer: Tokenizer, word_by_word: bool, texts: pa.Array | pa.ChunkedArray
+    tokenizer: Tokenizer, memory: dict | None, texts: pa.Array | pa.ChunkedArray
 ) -> list[np.ndarray]:
     """The ids of each non-null text, without added special tokens.
 
-    Word by word, each distinct word is encoded once, which gives the same ids several times faster.
+    With a memory each distinct word is encoded once, which gives the same ids several times faster.
     """
     # A task has one core. The library would start a thread and a heap for each of the host's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if not word_by_word:
+    if memory is None:
         calls = (texts[run].to_pylist() for run in portions(texts, _TEXT_BYTES_PER_CALL))
         return [ids for call in calls for ids in _ids(tokenizer, call)]
 
     parts = [split_words(texts[run]) for run in portions(texts)]
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
-    ids_of_word = _encode_words(tokenizer, merged.dictionary)
+    ids_of_word = _recall_words(tokenizer, memory, merged.dictionary)
     encoded = []
     for part, first in zip(parts, offsets([len(part.vocabulary) for part in parts])):
         spelled = ids_of_word.take(merged.indices.to_numpy()[first + part.ids])
@@ -67,6 +73,17 @@ def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
     return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
+def _recall_words(tokenizer: Tokenizer, memory: dict, words: pa.Array) -> pa.LargeListArray:
+    """The ids of distinct words, encoding and remembering the new ones."""
+    places = pc.index_in(words, memory["words"]).fill_null(-1).to_numpy().copy()
+    new = words.filter(places < 0)
+    places[places < 0] = len(memory["words"]) + np.arange(len(new))
+    ids = pa.concat_arrays([memory["ids"], _encode_words(tokenizer, new)])
+    if len(ids) <= REMEMBERED_WORDS:
+        memory.update(words=pa.concat_arrays([memory["words"], new]), ids=ids)
+    return ids.take(places)
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
     calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
     encoded = (_ids(tokenizer, [_WORD_END.join([*call, ""])])[0] for call in calls)
