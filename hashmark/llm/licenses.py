@@ -130,9 +130,12 @@ def _stated_licenses(files: DataFrame, index: DataFrame, min_cosine: float) -> D
         F.nullif(F.regexp_extract("text", _SPDX_TAG, 1), F.lit("")).alias("tag"),
         F.posexplode(F.array_union(F.filter(passages, _has_cue), whole)).alias("number", "notice"),
     )
-    # One shuffle of the notices serves all aggregates. The index is as small as the templates.
+    # One shuffle serves all aggregates. Its tasks are fixed, since a notice grows into many terms.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["file", "tag", "number"]
-    terms = _with_terms(notices.repartition("file"), keys).join(F.broadcast(index), "term", "left")
+    counted = _with_terms(notices.repartition(tasks, "file"), keys)
+    # The index is as small as the templates.
+    terms = counted.join(F.broadcast(index), "term", "left")
     # A term that no template has, such as a name, says nothing about which licence this is.
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1.0))
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
