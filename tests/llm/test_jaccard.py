@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from hashmark.llm import jaccard
+from hashmark.llm import jaccard, set_families
 from hashmark.llm.jaccard import drop_near_duplicates, similar_groups
 from tests.llm.made_up import LONG_WORDS, ascii_lower, edited, prose, words_of
 from tests.support.frames import rows_of, values_by
@@ -40,7 +40,7 @@ def families(seed: int) -> list[tuple]:
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 4)
+    monkeypatch.setattr(set_families, "SETS_PER_BLOCK", 4)
 
 
 @pytest.mark.parametrize(("seed", "percent"), [(1, 75), (2, 50), (3, 100)])
