@@ -25,7 +25,7 @@ _CUES = (
     "redistribut",
     "creative commons",
 )
-_HOLDER_LINE = r"(?m)^\W*(copyright\s*(\(c\)|©|\d{4})|©|\(c\)\s*\d{4})[^\n.]*"
+_HOLDER_LINE = r"(?md)^[^\w\n]*(copyright\s*(\(c\)|©|\d{4})|©|\(c\)\s*\d{4})[^\n.]*"
 _SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+()-]+(?: (?:OR|AND|WITH) [\w.+()-]+)*+)"
 
 

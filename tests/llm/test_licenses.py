@@ -95,6 +95,8 @@ def test_odd_rows_and_an_empty_table(frame):
         (1, None, MIT),
         (2, None, None),
         (3, "", f"{prose('long', LONG_WORDS)}\n{APACHE}"),
+        (5, "ruled.txt", "-\n" * 200_000 + MIT),
+        (6, "e/COPYING", "-\n" * 200_000 + MIT),
         (None, "LICENSE", MIT),
         twice,
         twice,
@@ -104,5 +106,7 @@ def test_odd_rows_and_an_empty_table(frame):
         (2, None),
         (3, "Apache-2.0"),
         (4, "MIT"),
+        (5, "MIT"),
+        (6, "MIT"),
     ]
     assert rows_of(scan_licenses(frame(FILES))) == []
