@@ -1,8 +1,8 @@
 """Aligning two sequences of line hashes. An alignment is a rising list of index pairs."""
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +23,43 @@ def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[Pair]:
     return _align(left, right, lambda a, b: _unique_anchors(a, b) or _halve(a, b))
 
 
+def places_by_line(lines: Sequence[int]) -> dict[int, list[int]]:
+    """Where each line stands, in rising order."""
+    places = defaultdict(list)
+    for place, line in enumerate(lines):
+        places[line].append(place)
+    return dict(places)
+
+
+def common_blocks(left: Sequence[int], right: Sequence[int], wanted: list[int]) -> Iterator[range]:
+    """Runs of ``left`` that ``right`` has too, covering the ``wanted`` places of shared lines.
+
+    Each line that patience diff aligns grows into the longest common run around it. A diff keeps
+    the order of both sides and so passes over a block that was moved or repeated. What it leaves is
+    therefore aligned again, in halves, which takes a logarithmic number of passes.
+    """
+    places, covered, pending = places_by_line(right), set(), [wanted]
+    while pending:
+        ours = [i for i in pending.pop() if i not in covered]
+        theirs = sorted(j for line in {left[i] for i in ours} for j in places[line])
+        for i, j in patience_diff([left[i] for i in ours], [right[j] for j in theirs]):
+            if ours[i] not in covered:
+                block = _run_around(left, right, ours[i], theirs[j])
+                covered.update(block)
+                yield block
+        rest = [i for i in ours if i not in covered]
+        pending += filter(None, (rest[len(rest) // 2 :], rest[: len(rest) // 2]))
+
+
+def _run_around(left: Sequence[int], right: Sequence[int], i: int, j: int) -> range:
+    start, end, shift = i, i + 1, j - i
+    while start > max(0, -shift) and left[start - 1] == right[start - 1 + shift]:
+        start -= 1
+    while end < min(len(left), len(right) - shift) and left[end] == right[end + shift]:
+        end += 1
+    return range(start, end)
+
+
 def _align(
     left: Sequence[int], right: Sequence[int], split: Callable[[list, list], list[Pair]]
 ) -> list[Pair]:

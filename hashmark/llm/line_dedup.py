@@ -1,14 +1,13 @@
 """Deleting the blocks of lines that a document has taken over from an earlier one."""
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.llm.alignment import patience_diff
+from hashmark.llm.alignment import common_blocks, places_by_line
 from hashmark.llm.batches import map_groups
 from hashmark.llm.corpus import identified, never_broadcast, settle, texts_of, whole_text
 from hashmark.operators.joins import lookup
@@ -18,6 +17,7 @@ MIN_BLOCK_CHARS = 100
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _BLOCK = "struct<first_line int, last_line int, source_id long>"
+_STRETCH = ("doc_id", "digest", "stretch")
 
 
 def deduplicate_lines(
@@ -27,13 +27,15 @@ def deduplicate_lines(
 
     Earlier means a lower ``doc_id``. Lines are compared trimmed, and blank ones are skipped. A line
     that occurs at most ``rare_count`` times pairs a document with the first document that has it.
-    Commoner lines are not given up on: a stretch of them is paired through its rarest line, through
-    every line that is a block by itself, and, for a whole copy, through the document's own hash. A
-    group of copies thus makes one pair per copy, however large it is.
+    That leaves blocks of common lines, and of lines that first occurred apart. They are paired in
+    the same way through every shortest run of lines that makes a block, and a whole copy through
+    its own hash. So each copied block meets the first document that has it, and a group of copies
+    makes one pair per copy, however large it is.
 
-    Each pair is aligned by patience diff. An aligned block goes if it has ``min_block_chars``
-    characters or is the whole document, so a stray heading that two texts share stays. Documents
-    are judged on the input, not on what is left of it.
+    Each pair is aligned by patience diff, repeatedly if blocks were moved or repeated. An aligned
+    block goes if it has ``min_block_chars`` characters or is the whole document, so a stray heading
+    that two texts share stays. The alignment can miss a block only if the partner repeats every one
+    of its lines. Documents are judged on the input, not on what is left of it.
 
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``n_lines``,
     ``n_removed_lines``, and the ``removed`` blocks, with their first and last line from 0 and the
@@ -68,6 +70,8 @@ def drop_copied_lines(
 
 def _with_cuts(docs: DataFrame, rare_count: int, min_chars: int) -> tuple[DataFrame, Column]:
     """The documents joined to what they lose, and that column, which is null for most."""
+    if min_chars < 1:
+        raise ValueError("A block needs at least one character")
     outlines = settle(_outlines(texts_of(docs)))
     pairs = settle(_overlapping_pairs(outlines, rare_count, min_chars))
     later = outlines.join(pairs, "doc_id", "left_semi")
@@ -109,64 +113,102 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 
 def _with_first_holder(rows: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` an earlier document has, with the first such and the hash's count."""
+    """The rows whose ``hash`` recurs, with its count ``n`` and its first holder, ``source_id``."""
     holders = rows.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
-    return lookup(rows, holders.where("n > 1"), ["hash"], "inner").where("source_id < doc_id")
+    return lookup(rows, holders.where("n > 1"), ["hash"], "inner")
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_count: int, min_chars: int) -> DataFrame:
+    lines = settle(_recurring_lines(outlines, min_chars))
+    by_line = lines.where(f"n <= {rare_count:d} OR chars >= {min_chars:d}")
+    wholes = outlines.where("size(hashes) > 0").selectExpr("doc_id", "xxhash64(hashes) AS hash")
+    by_run = _with_first_holder(_shortest_blocks(lines, min_chars).union(wholes))
+    pair = ["doc_id", "source_id"]
+    return by_line.select(*pair).union(by_run.select(*pair)).where("source_id < doc_id").distinct()
+
+
+def _recurring_lines(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The lines of each ``stretch`` of recurring lines that is long enough to hold a block."""
     lines = outlines.selectExpr(
         "doc_id", "digest", "posexplode(arrays_zip(hashes, chars)) AS (place, line)"
     ).selectExpr("doc_id", "digest", "place", "line.hashes AS hash", "line.chars AS chars")
     in_text = Window.partitionBy("doc_id", "digest").orderBy("place")
-    stretch = Window.partitionBy("doc_id", "digest", "stretch")
-    seeds = (
+    return (
         _with_first_holder(lines)
-        .withColumn("stretch", F.col("place") - F.dense_rank().over(in_text))
-        .withColumn("stretch_chars", F.sum("chars").over(stretch))
-        .withColumn("rarest", F.min("n").over(stretch))
+        .repartition("doc_id", "digest")
+        .distinct()
+        .withColumn("stretch", F.col("place") - F.row_number().over(in_text))
+        .withColumn("end_char", F.sum("chars").over(in_text))
+        .withColumn("stretch_chars", F.sum("chars").over(Window.partitionBy(*_STRETCH)))
         .where(f"stretch_chars >= {min_chars:d}")
-        .where(f"n <= {rare_count:d} OR n = rarest OR chars >= {min_chars:d}")
+        .drop("place", "stretch_chars")
     )
-    wholes = outlines.where("size(hashes) > 0").selectExpr("doc_id", "xxhash64(hashes) AS hash")
-    pair = ["doc_id", "source_id"]
-    return seeds.select(*pair).union(_with_first_holder(wholes).select(*pair)).distinct()
+
+
+def _shortest_blocks(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The ``hash`` of the shortest block of several lines that starts, or ends, with each line.
+
+    Together with the lines that are blocks by themselves, these cover every longer block.
+    """
+    stretch = Window.partitionBy(*_STRETCH)
+    frames = (
+        stretch.orderBy(F.col("end_char") - F.col("chars")).rangeBetween(0, min_chars - 1),
+        stretch.orderBy("end_char").rangeBetween(1 - min_chars, 0),
+    )
+    hashes = (
+        F.when(
+            (F.sum("chars").over(frame) >= min_chars) & (F.col("chars") < min_chars),
+            F.xxhash64(F.collect_list("hash").over(frame)),
+        )
+        for frame in frames
+    )
+    blocks = lines.select("doc_id", F.array(*hashes).alias("hashes"))
+    return blocks.selectExpr("doc_id", "explode(array_compact(hashes)) AS hash")
 
 
 class _LaterText:
-    """A text indexed once, so that aligning it costs what its partner's length costs."""
+    """A text indexed once, so that aligning it costs what it shares with its partner."""
 
-    def __init__(self, outline: dict):
+    def __init__(self, outline: dict, min_chars: int):
         self.outline = outline
         self.blocks = []
         self.gone = [False] * (max(outline["numbers"], default=-1) + 1)
-        self._places = defaultdict(list)
-        for place, line in enumerate(outline["hashes"]):
-            self._places[line].append(place)
-
-    def cut(self, source: dict, min_chars: int) -> None:
-        hashes, chars, numbers = (self.outline[name] for name in ("hashes", "chars", "numbers"))
-        shared = sorted(at for line in set(source["hashes"]) for at in self._places.get(line, ()))
-        aligned = patience_diff([hashes[at] for at in shared], source["hashes"])
-        steps = ((shared[i] - k, j - k, shared[i]) for k, (i, j) in enumerate(aligned))
-        for _, block in groupby(steps, lambda step: step[:2]):
-            places = [place for *_, place in block]
-            first, last = numbers[places[0]], numbers[places[-1]]
-            large = len(places) == len(hashes) or sum(chars[at] for at in places) >= min_chars
-            if large and not all(self.gone[first : last + 1]):
+        self._min_chars = min_chars
+        self._places = places_by_line(outline["hashes"])
+
+    def cut(self, source: dict) -> None:
+        stretches = filter(self._worth_cutting, self._shared_stretches(source["hashes"]))
+        wanted = [at for stretch in stretches for at in stretch]
+        for block in common_blocks(self.outline["hashes"], source["hashes"], wanted):
+            if self._worth_cutting(block):
+                first, last = (self.outline["numbers"][at] for at in (block[0], block[-1]))
                 self.gone[first : last + 1] = [True] * (last + 1 - first)
                 self.blocks.append((first, last, source["source_id"]))
 
+    def _shared_stretches(self, theirs: list[int]) -> list[list[int]]:
+        """The places of the partner's lines, broken wherever two are no neighbours there too."""
+        ours, neighbours, stretches = self.outline["hashes"], set(pairwise(theirs)), []
+        for at in sorted(at for line in set(theirs) for at in self._places.get(line, ())):
+            if at == 0 or (ours[at - 1], ours[at]) not in neighbours:
+                stretches.append([])
+            stretches[-1].append(at)
+        return stretches
+
+    def _worth_cutting(self, places: Sequence[int]) -> bool:
+        chars, numbers = self.outline["chars"], self.outline["numbers"]
+        large = len(places) == len(chars) or sum(chars[at] for at in places) >= self._min_chars
+        return large and not all(self.gone[numbers[places[0]] : numbers[places[-1]] + 1])
+
 
 def _cut_document(min_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
     """``rows`` are the texts of one id and then their partners, earliest first."""
     texts = {}
     for row in rows:
         if row["source_id"] is None:
-            texts[row["digest"]] = _LaterText(row)
+            texts[row["digest"]] = _LaterText(row, min_chars)
         else:
             for text in texts.values():
-                text.cut(row, min_chars)
+                text.cut(row)
     for digest, text in texts.items():
         if text.blocks:
             yield {

@@ -3,7 +3,7 @@ from functools import cache
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hashmark.llm.alignment import longest_common_subsequence, patience_diff
+from hashmark.llm.alignment import common_blocks, longest_common_subsequence, patience_diff
 
 LINES = st.lists(st.integers(0, 5), max_size=25)
 
@@ -39,3 +39,16 @@ def test_patience_diff_prefers_a_unique_line_to_many_repeated_ones():
     left, right = [7, 0, 0, 0], [0, 0, 0, 7]
     assert patience_diff(left, right) == [(0, 3)]
     assert longest_common_subsequence(left, right) == [(1, 0), (2, 1), (3, 2)]
+
+
+@given(LINES, LINES)
+def test_common_blocks_are_runs_of_both_sides_and_cover_every_shared_line(left, right):
+    shared = [at for at, line in enumerate(left) if line in right]
+    blocks = list(common_blocks(left, right, shared))
+    assert all(bytes(left[block.start : block.stop]) in bytes(right) for block in blocks)
+    assert sorted({at for block in blocks for at in block}) == shared
+
+
+def test_a_long_text_in_reverse_is_aligned_line_by_line():
+    lines = list(range(20_000))
+    assert sorted(block.start for block in common_blocks(lines, lines[::-1], lines)) == lines

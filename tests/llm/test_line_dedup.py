@@ -1,4 +1,7 @@
 import random
+from itertools import combinations
+
+import pytest
 
 from hashmark.llm.line_dedup import deduplicate_lines, drop_copied_lines
 from tests.llm.made_up import ODD_IDS, prose
@@ -49,6 +52,35 @@ def test_with_lines_in_a_common_order_exactly_the_first_of_each_is_left(corpus):
     assert rows_of(deduplicate_lines(corpus(rows)), "doc_id", "text") == expected
 
 
+def test_moved_and_repeated_blocks_go_too(corpus):
+    rows = [(1, lines(*"abxcd")), (2, lines(*"cd1ab2cd"))]
+    assert rows_of(deduplicate_lines(corpus(rows)), "text", "removed") == sorted(
+        [(lines(*"abxcd"), []), (lines(*"12"), [(0, 1, 1), (3, 4, 1), (6, 7, 1)])]
+    )
+
+
+def test_a_block_of_lines_that_first_occurred_apart_is_traced_to_its_own_source(corpus):
+    rows = [(1, lines(*"axb")), (2, lines(*"yab")), (3, lines(*"abz")), (3, lines(*"abz"))]
+    cut = deduplicate_lines(corpus(rows)).where("n_removed_lines > 0")
+    assert rows_of(cut, "doc_id", "text", "removed") == [(3, lines("z"), [(0, 1, 2)])] * 2
+
+
+@pytest.mark.parametrize("rare_count", [1, 20])
+def test_exactly_the_blocks_of_earlier_documents_go(corpus, rare_count):
+    rng, seen, rows, expected = random.Random(7), set(), [], []
+    stock = [f"{seed} {prose(seed, rng.choice([1, 5, 9, 14, 30]))}" for seed in range(25)]
+    for doc_id in range(150):
+        own = [f"Title {doc_id}", *rng.sample(stock, rng.randint(1, 12))]
+        runs = (tuple(own[start:end]) for start, end in combinations(range(len(own) + 1), 2))
+        blocks = {run for run in runs if sum(map(len, run)) >= 100}
+        gone = {line for block in blocks & seen for line in block}
+        rows.append((doc_id, "\n".join(own)))
+        expected.append((doc_id, "\n".join(line for line in own if line not in gone)))
+        seen |= blocks
+    result = deduplicate_lines(corpus(rows), rare_count=rare_count)
+    assert rows_of(result, "doc_id", "text") == expected
+
+
 def test_whole_copies_are_dropped_however_short_and_other_columns_stay(corpus):
     docs = corpus([(0, "Hi\nthere"), (99, None), *((doc_id, "Hi\n") for doc_id in range(1, 50))])
     kept = drop_copied_lines(docs)
