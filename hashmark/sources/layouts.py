@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -24,6 +25,14 @@ FILES_AT_ONCE = 32
 _PARQUET_MARK = b"PAR1"
 
 
+class Layout(NamedTuple):
+    """A file's format, with the names and types of its Parquet columns or with its CSV header."""
+
+    file_format: str
+    columns: tuple[tuple[str, str], ...] = ()
+    header: str = ""
+
+
 def read_layouts(
     spark: SparkSession,
     path: str,
@@ -37,8 +46,10 @@ def read_layouts(
     ``conform``. One schema for all would turn a column that a file lacks into nulls; this way
     ``conform`` can choose another column, fill in a default or fail.
     """
-    parts, groups = [], _group_by_layout(spark, path)
-    for (file_format, _), files in groups.items():
+    parts, groups = [], group_by_layout(spark, path)
+    if not groups:
+        raise MissingDataError(f"No files have landed in {path}")
+    for (file_format, *_), files in groups.items():
         options = CSV_OPTIONS if file_format == "csv" else {}
         reader = spark.read.format(file_format).options(**options)
         if len(groups) == 1:
@@ -55,7 +66,7 @@ def read_layouts(
     return union_all(parts)
 
 
-def _group_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, str], list[str]]:
+def group_by_layout(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
     """The files by format and columns. Of each, only the footer or the first line is read."""
     files = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
     system, groups = Files(spark, path), {}
@@ -63,17 +74,15 @@ def _group_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, str], li
         for file, layout in zip(files, pool.map(lambda file: _layout(system, file), files)):
             if layout:
                 groups.setdefault(layout, []).append(file)
-    if not groups:
-        raise MissingDataError(f"No files have landed in {path}")
     return groups
 
 
-def _layout(system: Files, file: str) -> tuple[str, str] | None:
+def _layout(system: Files, file: str) -> Layout | None:
     """A file's format and columns, None for one that is empty."""
     ending = system.last_bytes(file, 8)
     if ending.endswith(_PARQUET_MARK):
         footer = system.last_bytes(file, int.from_bytes(ending[:4], "little") + 8)
         schema = pq.read_schema(pa.BufferReader(_PARQUET_MARK + footer))
-        return "parquet", str(sorted((field.name, str(field.type)) for field in schema))
+        return Layout("parquet", tuple(sorted((field.name, str(field.type)) for field in schema)))
     header = system.first_line(file)
-    return ("csv", header) if header else None
+    return Layout("csv", header=header) if header else None

@@ -11,7 +11,7 @@ from hashmark.functions.sql import finite, quote
 from hashmark.operators.picking import latest_per_key
 from hashmark.operators.shaping import first_present, require_columns, restrict
 from hashmark.rules import weeks_or_regular
-from hashmark.sources.layouts import read_layouts
+from hashmark.sources.layouts import group_by_layout, read_layouts
 
 # The names the id column has had, in order of preference.
 ID_COLUMNS = ("gsis_id", "gsis_it_id", "player_id")
@@ -59,6 +59,15 @@ def read_stats(spark: SparkSession, path: str) -> DataFrame:
     return read_layouts(spark, path, COLUMN_TYPES, _common_layout)
 
 
+def require_feed_layout(spark: SparkSession, path: str) -> None:
+    """Refuse files whose ids or stats would silently turn null under ``FEED_SCHEMA``."""
+    other_spellings = FEED_NAMES.keys() - FEED_NAMES.values()
+    for layout, files in group_by_layout(spark, path).items():
+        names = {name for name, _ in layout.columns}
+        if names & {*ID_COLUMNS, *other_spellings} != {"player_id"}:
+            raise SchemaError(f"{files[0]} is not in the live feed's layout; backfill reads it")
+
+
 def _common_layout(raw: DataFrame) -> DataFrame:
     """The id and the stats under their own names. A stat that the layout lacks is 0."""
     id_name = id_column(raw)

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.sources.landing import SCHEMAS, Landing
+from hashmark.sources.stats import require_feed_layout
 from hashmark.sources.store import Store, Table
 from hashmark.sources.tables import QUARANTINE
 
@@ -34,7 +36,15 @@ class Inbox:
         self._files_per_batch = files_per_batch
 
     def stream(self, table: str) -> DataFrame:
-        """A landed table as a stream under its declared schema."""
+        """A landed table as a stream under its declared schema.
+
+        Box scores that have already landed in another layout raise a ``SchemaError``.
+        """
+        if table == "weekly_stats":
+            require_feed_layout(self.landing.spark, self.landing.path(table))
+        return self._open(table)
+
+    def _open(self, table: str) -> DataFrame:
         return _read_stream(self.landing, table, self._files_per_batch)
 
     def start(
@@ -74,25 +84,34 @@ class Replay(Inbox):
 
     def __init__(self, landing: Landing, store: Store, batches: int = REPLAY_BATCHES):
         super().__init__(landing)
-        self._pieces = Landing(landing.spark, f"{store.root}/_replay")
+        self._root = f"{store.root}/_replay"
         self._batches = batches
 
-    def stream(self, table: str) -> DataFrame:
+    def _open(self, table: str) -> DataFrame:
         source = self.landing
         batches = max(self._batches, math.ceil(source.extent(table).size / REPLAY_BATCH_BYTES))
         if _file_count(source, table) < batches:
-            source = self._pieces
-            if not source.files.exists(f"{source.path(table)}/_SUCCESS"):
-                self._split(table, batches)
+            source = self._pieces(table, batches)
         return _read_stream(source, table, math.ceil(_file_count(source, table) / batches))
 
-    def _split(self, table: str, batches: int) -> None:
+    def _pieces(self, table: str, batches: int) -> Landing:
+        """The first complete split of the table. One that was cut short is left where it lies."""
+        for attempt in count():
+            root = f"{self._root}-{attempt}" if attempt else self._root
+            pieces = Landing(self.landing.spark, root)
+            path = pieces.path(table)
+            if not pieces.files.exists(path):
+                self._split(table, batches, path)
+                return pieces
+            if pieces.files.exists(f"{path}/_SUCCESS"):
+                return pieces
+
+    def _split(self, table: str, batches: int, path: str) -> None:
         batch_bytes = self.landing.extent(table).size // batches
         files = batches * (batch_bytes // REPLAY_FILE_BYTES + 1)
         in_order = self.landing.read(table).repartitionByRange(files, "landed_at", "seq")
         # Small row groups let several tasks share one file.
-        writer = in_order.write.option("parquet.block.size", REPLAY_FILE_BYTES // 8)
-        writer.parquet(self._pieces.path(table), mode="overwrite")
+        in_order.write.option("parquet.block.size", REPLAY_FILE_BYTES // 8).parquet(path)
 
 
 def _file_count(landing: Landing, table: str) -> int:

@@ -3,10 +3,13 @@
 All payloads, including the broken ones, are made up for the tests.
 """
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hashmark import Landing, Store
+from hashmark.errors import SchemaError
 from hashmark.plans.datasets import Datasets
 from hashmark.sources import store as store_module
 from hashmark.sources import tables
@@ -52,6 +55,24 @@ def test_a_replay_splits_one_file_into_batches_and_resumes_after_a_stop(
     assert rows_of(store.read(tables.SCORED_WEEKLY), "seq") == [(seq,) for seq in range(10, 30)]
 
 
+def test_a_replay_neither_reads_nor_deletes_a_split_that_was_cut_short(landing, store):
+    land(landing.root, weekly_stats=[line(1, "1", 10)])
+    leftover = f"{store.root}/_replay/weekly_stats.parquet/part-0.parquet"
+    store.files.write_text(leftover, "made up for the test")
+    maintain_scored_weeks(Replay(landing, store), store).awaitTermination()
+    assert rows_of(store.read(tables.SCORED_WEEKLY), "seq") == [(1,)]
+    assert store.files.exists(leftover)
+
+
+@pytest.mark.parametrize("columns", [{"gsis_id": ["1"]}, {"player_id": ["1"], "rush_yds": [9.0]}])
+def test_a_stream_names_a_file_whose_ids_or_stats_it_would_lose(landing, store, columns):
+    older = pa.table({"seq": [1], "season": [2020], "week": [1], **columns})
+    pq.write_table(older, f"{landing.path('weekly_stats')}/older.parquet")
+    for source in (Inbox(landing), Replay(landing, store)):
+        with pytest.raises(SchemaError, match="older.parquet"):
+            source.stream("weekly_stats")
+
+
 def test_a_table_that_is_a_single_file_can_be_followed(spark, data_dir, store):
     maintain_adp_alerts(Inbox(Landing(spark, data_dir / "sf0.001")), store).awaitTermination()
     assert not store.read(tables.ADP_ALERTS).isEmpty()
