@@ -1,6 +1,7 @@
 """The main text of web pages, found by deleting what a page shares with its nearest neighbour."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -11,26 +12,34 @@ from hashmark.llm.alignment import longest_common_subsequence
 from hashmark.llm.batches import map_groups, per_text
 from hashmark.llm.corpus import never_broadcast, settle, whole_text
 from hashmark.llm.page_lines import FURNITURE, PROSE, page_lines
-from hashmark.operators.ordering import SLICE, number_slices
+from hashmark.operators.joins import lookup
+from hashmark.operators.ordering import SLICE, look_around, number_slices
 
-# A page's partner is one of so many pages on either side of it in the order of paths.
-NEIGHBOURS = 2
 # A host is aligned in runs of so many pages, so a huge host is spread like any other.
 PAGES_PER_RUN = 128
 # A neighbour with this share of a page's possible content is taken for a copy of it.
 COPY_PERCENT = 90
 
+# The gap between two adjacent pages: they are versions of one page, near copies under two paths,
+# one is contained in the other, or they differ. From _CONTAINED on, it ends a group of copies.
+_VERSIONS, _ALIKE, _CONTAINED, _DIFFERENT = range(4)
+
+_PAGE = ["page_id", "digest"]
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]+)(?::\d*)?([^?#]*)"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Strip the template from ``(page_id, url, html)`` pages.
 
-    Within its host, each page is paired with the page whose path is nearest. Their text lines are
-    aligned by longest common subsequence, and the shared lines are deleted. The markup then
-    corrects what no neighbour can show: paragraphs of a declared article stay even if the neighbour
-    quotes them, and declared menus, adverts and comments go even if they differ on every page. Only
-    line hashes travel to the alignment.
+    Within its host, copies and near copies that follow each other in the order of paths count as
+    one page, however many they are. Each is paired with the nearest page outside that group. Their
+    text lines are aligned by longest common subsequence, and the shared lines are deleted. The
+    markup then corrects what no neighbour can show: paragraphs of a declared article stay even if
+    the neighbour quotes them, and declared menus, adverts and comments go even if they differ on
+    every page. Only line hashes travel to the alignment.
+
+    A host whose pages are all nearly alike is read as short notes in a heavy template. There, only
+    pages with the same path or the same content count as copies.
 
     Returns a row per input row: ``page_id``, ``url``, the kept ``lines``, ``text`` with those lines
     joined by a space, ``n_lines`` before and ``n_shared_lines``, those deleted as shared.
@@ -48,17 +57,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.xxhash64("html").alias("digest"),
         read(whole_text("html"))["lines"].alias("lines"),
     )
-    outlines = parsed.selectExpr(
-        "page_id",
-        "digest",
-        "transform(lines, line -> xxhash64(line.text)) AS hashes",
-        f"transform(lines, line -> if(line.role = {FURNITURE}, 0, length(line.text))) AS weights",
-        f"transform(lines, line -> line.role = {PROSE}) AS protected",
-    )
+    outlines = settle(_outlines(parsed))
+    others = outlines.selectExpr("page_id AS other_id", "digest AS other_digest", "path", "hashes")
+    candidates = lookup(
+        _candidates(settle(_gaps(outlines))),
+        never_broadcast(others),
+        ["other_id", "other_digest"],
+        "inner",
+    ).drop("other_id", "other_digest")
     shared = map_groups(
-        outlines.join(never_broadcast(_runs(pages)), "page_id"),
-        ["host", "run"],
-        ["place", "digest"],
+        outlines.drop("host", "path").unionByName(candidates, allowMissingColumns=True),
+        _PAGE,
+        [F.asc_nulls_first("rank")],
         _shared_lines,
         "page_id long, digest long, shared array<boolean>, n_shared_lines int",
     )
@@ -82,41 +92,101 @@ def _read_pages(pages: pa.Array) -> dict:
     return {"lines": [page_lines(html) for html in pages.to_pylist()]}
 
 
-def _runs(pages: DataFrame) -> DataFrame:
-    """Each page's ``place`` in its host's order of paths, once for every ``run`` that needs it."""
-    address = F.struct(
+def _outlines(parsed: DataFrame) -> DataFrame:
+    """Each distinct page that has a host and some text, as its address and its lines' hashes."""
+    outline = F.struct(
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
+        F.expr("transform(lines, line -> xxhash64(line.text))").alias("hashes"),
+        F.expr(
+            f"transform(lines, line -> if(line.role = {FURNITURE}, 0, length(line.text)))"
+        ).alias("weights"),
+        F.expr(f"transform(lines, line -> line.role = {PROSE})").alias("protected"),
+    )
+    return (
+        parsed.select(*_PAGE, outline.alias("outline"))
+        .groupBy(*_PAGE)
+        .agg(F.max("outline").alias("outline"))
+        .select(*_PAGE, "outline.*")
+        .where("host != '' AND size(hashes) > 0")
     )
-    addresses = (
-        pages.groupBy(F.col("page_id").cast("long").alias("page_id"))
-        .agg(F.max(address).alias("address"))
-        .select("page_id", "address.*")
-        .where("host != ''")
+
+
+def _gaps(outlines: DataFrame) -> DataFrame:
+    """Each page's ``place`` in its host's order of paths, and the gaps before and after it."""
+    order = ["path", *_PAGE]
+    addresses = outlines.select("host", *order).repartitionByRange("host", *order)
+    sliced = settle(addresses.withColumn(SLICE, F.spark_partition_id()))
+    numbered = number_slices(sliced.withColumn("slice", F.col(SLICE)), ["host"], order, "place")
+    reached = ", ".join(f"(place {sign} 1) DIV {PAGES_PER_RUN}" for sign in "-+")
+    runs = numbered.selectExpr(*_PAGE, "slice", "place", f"explode(sequence({reached})) AS run")
+    return map_groups(
+        outlines.drop("protected").join(never_broadcast(runs), _PAGE),
+        ["host", "run"],
+        ["place"],
+        _gaps_in_run,
+        "page_id long, digest long, host string, path string, slice int, place long,"
+        " gap_before int, gap_after int",
+    ).withColumnRenamed("slice", SLICE)
+
+
+def _gaps_in_run(rows: Iterator[dict]) -> Iterator[dict]:
+    """``rows`` are the pages of one run and the page on either side of it."""
+    pages = list(rows)
+    gaps = [_DIFFERENT, *(_gap(*pair) for pair in pairwise(pages)), _DIFFERENT]
+    for page, (before, after) in zip(pages, pairwise(gaps), strict=True):
+        if page["place"] // PAGES_PER_RUN == page["run"]:
+            yield page | {"gap_before": before, "gap_after": after}
+
+
+def _gap(left: dict, right: dict) -> int:
+    if left["page_id"] == right["page_id"]:
+        return _VERSIONS
+    pairs = longest_common_subsequence(left["hashes"], right["hashes"])
+    weights = [
+        (sum(page["weights"][pair[side]] for pair in pairs), sum(page["weights"]))
+        for side, page in enumerate((left, right))
+    ]
+    copied = [100 * common >= COPY_PERCENT * total for common, total in weights]
+    if not all(copied):
+        return _CONTAINED if any(copied) else _DIFFERENT
+    equal = all(common == total for common, total in weights)
+    return _VERSIONS if equal or left["path"] == right["path"] else _ALIKE
+
+
+def _candidates(gaps: DataFrame) -> DataFrame:
+    """Each page's possible partners: on either side, the first page beyond each kind of gap.
+
+    All members of a group get the same ones, and measure their nearness from the group's first
+    path, its ``origin``. Gaps inside a group count only if the host has no page outside it.
+    """
+    kinds = (_ALIKE, _CONTAINED, _DIFFERENT)
+    page = "struct(place, page_id AS other_id, digest AS other_digest)"
+    first_path = f"if(gap_before >= {_CONTAINED}, path, NULL)"
+    before = {f"before_{gap}": ("max", f"if(gap_after >= {gap}, {page}, NULL)") for gap in kinds}
+    after = {f"after_{gap}": ("min", f"if(gap_before >= {gap}, {page}, NULL)") for gap in kinds}
+    seen = look_around(
+        gaps, ["host"], "place", before=before | {"origin": ("max", first_path)}, after=after
     )
-    order = ["path", "page_id"]
-    sliced = addresses.repartitionByRange("host", *order).withColumn(SLICE, F.spark_partition_id())
-    reached = ", ".join(f"(place {sign} {NEIGHBOURS}) DIV {PAGES_PER_RUN}" for sign in "-+")
-    numbered = number_slices(settle(sliced), ["host"], order, "place")
-    return numbered.selectExpr("*", f"explode(sequence({reached})) AS run")
+    inside, outside, beyond = (f"before_{gap}, after_{gap}" for gap in kinds)
+    others = f"if(coalesce({outside}) IS NULL, array({inside}), array({outside}, {beyond}))"
+    return seen.selectExpr(
+        *_PAGE,
+        f"coalesce({first_path}, origin) AS origin",
+        f"posexplode(array_distinct(array_compact({others}))) AS (rank, other)",
+    ).select(*_PAGE, "origin", "rank", "other.other_id", "other.other_digest")
 
 
 def _shared_lines(rows: Iterator[dict]) -> Iterator[dict]:
-    """For each page of one run, which lines its partner has too."""
-    versions = {}
-    for row in rows:
-        versions.setdefault(row["place"], {})[row["digest"]] = row
-    for place, own in versions.items():
-        around = (versions.get(at) for at in range(place - NEIGHBOURS, place + NEIGHBOURS + 1))
-        neighbours = [next(iter(other.values())) for other in around if other and other is not own]
-        for page in own.values():
-            if place // PAGES_PER_RUN == page["run"] and (gone := _difference(page, neighbours)):
-                yield {
-                    "page_id": page["page_id"],
-                    "digest": page["digest"],
-                    "shared": [at in gone for at in range(len(page["hashes"]))],
-                    "n_shared_lines": len(gone),
-                }
+    """Which lines a page's partner has too. ``rows`` are the page and then its candidates."""
+    page, *neighbours = rows
+    if gone := _difference(page, neighbours):
+        yield {
+            "page_id": page["page_id"],
+            "digest": page["digest"],
+            "shared": [at in gone for at in range(len(page["hashes"]))],
+            "n_shared_lines": len(gone),
+        }
 
 
 def _difference(page: dict, neighbours: list[dict]) -> set[int]:
@@ -127,8 +197,7 @@ def _difference(page: dict, neighbours: list[dict]) -> set[int]:
     """
 
     def distance(other: dict) -> tuple[int, int]:
-        in_common = commonprefix([page["path"], other["path"]])
-        return -len(in_common), abs(page["place"] - other["place"])
+        return -len(commonprefix([other["origin"], other["path"]])), other["rank"]
 
     total = least = sum(page["weights"])
     shared = []

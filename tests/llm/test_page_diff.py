@@ -88,6 +88,40 @@ def test_copies_and_near_copies_are_passed_over(extract):
     assert texts == {1: story, 2: f"{story} Printed", 3: "Short"}
 
 
+@pytest.mark.parametrize("address", ["story?utm={}", "story/{:03}"])
+def test_hundreds_of_copies_and_near_copies_lose_just_the_template(spark, extract, address):
+    story = prose("story", 100)
+    own = {n: [story] if n < 200 else [story, f"Seen on day {n}"] for n in range(400)}
+    rows = [(n, f"http://a.example/{address.format(n)}", unmarked("A", *own[n])) for n in own]
+    own[400] = [prose("talk", 40)]
+    rows.append((400, "http://a.example/talk", unmarked("A", *own[400])))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        texts = extract(*rows)
+    assert len(texts) == len(own)
+    assert sum(texts[n] != " ".join(own[n]) for n in own) == 0
+
+
+def test_copies_reach_past_longer_versions_and_failed_fetches(extract):
+    story = prose("story", 100)
+    fetches = [
+        html
+        for n in range(10)
+        for html in (unmarked("A", story), None, unmarked("A", story, prose(n, 60)))
+    ]
+    rows = [(n, "http://a.example/story", html) for n, html in enumerate(fetches)]
+    texts = extract(*rows, (30, "http://a.example/talk", unmarked("A", prose("talk", 40))))
+    assert {texts[n] for n in range(0, 30, 3)} == {story}
+
+
+def test_a_host_of_alike_pages_keeps_a_recrawled_story_but_not_a_heavy_template(extract):
+    long, notes = prose("long", 200), {n: prose(n, 5) for n in range(6, 12)}
+    texts = extract(
+        *((n, f"http://a.example/?utm={n}", f"<div>{long}</div>Day {n}") for n in range(6)),
+        *((n, f"http://b.example/{n}", f"<div>{long}</div>{notes[n]}") for n in notes),
+    )
+    assert texts == {n: f"{long} Day {n}" for n in range(6)} | notes
+
+
 def test_an_articles_paragraphs_stay_even_if_shared_but_its_widgets_go(extract):
     page = "<article><h1>{}</h1><p>A saying.</p><div>Tell your friends</div></article>"
     texts = extract(*((n, f"http://a.example/{n}", page.format(f"Title {n}")) for n in (1, 2)))
