@@ -32,10 +32,11 @@ def deduplicate_lines(
     its own hash. So each copied block meets the first document that has it, and a group of copies
     makes one pair per copy, however large it is.
 
-    Each pair is aligned by patience diff, repeatedly if blocks were moved or repeated. An aligned
-    block goes if it has ``min_block_chars`` characters or is the whole document, so a stray heading
-    that two texts share stays. The alignment can miss a block only if the partner repeats every one
-    of its lines. Documents are judged on the input, not on what is left of it.
+    Each pair is aligned by patience diff, repeatedly if blocks were moved or repeated. A partner is
+    a source if it is the first to share some line within a block that has ``min_block_chars``
+    characters or is the whole document. All blocks aligned with a source go, however short, while a
+    stray heading that two unrelated texts share stays. The alignment can miss a source only if it
+    repeats every line of that block. Documents are judged on the input, not on what is left of it.
 
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``n_lines``,
     ``n_removed_lines``, and the ``removed`` blocks, with their first and last line from 0 and the
@@ -173,17 +174,28 @@ class _LaterText:
         self.outline = outline
         self.blocks = []
         self.gone = [False] * (max(outline["numbers"], default=-1) + 1)
+        self._traced = set()
         self._min_chars = min_chars
         self._places = places_by_line(outline["hashes"])
 
     def cut(self, source: dict) -> None:
-        stretches = filter(self._worth_cutting, self._shared_stretches(source["hashes"]))
-        wanted = [at for stretch in stretches for at in stretch]
-        for block in common_blocks(self.outline["hashes"], source["hashes"], wanted):
-            if self._worth_cutting(block):
-                first, last = (self.outline["numbers"][at] for at in (block[0], block[-1]))
-                self.gone[first : last + 1] = [True] * (last + 1 - first)
-                self.blocks.append((first, last, source["source_id"]))
+        """Delete all that the partner has too, if a large block shows it to be a source."""
+        align = partial(common_blocks, self.outline["hashes"], source["hashes"])
+        stretches, traced_before = self._shared_stretches(source["hashes"]), len(self._traced)
+        wanted = [at for stretch in filter(self._shows_source, stretches) for at in stretch]
+        for block in filter(self._shows_source, align(wanted)):
+            self._traced.update(block)
+            self._delete(block, source["source_id"])
+        if len(self._traced) > traced_before:
+            numbers = self.outline["numbers"]
+            rest = [at for stretch in stretches for at in stretch if not self.gone[numbers[at]]]
+            for block in align(rest):
+                self._delete(block, source["source_id"])
+
+    def _delete(self, block: range, source_id: int) -> None:
+        first, last = (self.outline["numbers"][at] for at in (block[0], block[-1]))
+        self.gone[first : last + 1] = [True] * (last + 1 - first)
+        self.blocks.append((first, last, source_id))
 
     def _shared_stretches(self, theirs: list[int]) -> list[list[int]]:
         """The places of the partner's lines, broken wherever two are no neighbours there too."""
@@ -194,10 +206,11 @@ class _LaterText:
             stretches[-1].append(at)
         return stretches
 
-    def _worth_cutting(self, places: Sequence[int]) -> bool:
-        chars, numbers = self.outline["chars"], self.outline["numbers"]
+    def _shows_source(self, places: Sequence[int]) -> bool:
+        """Whether these lines make a large block, one that earlier large blocks do not cover."""
+        chars = self.outline["chars"]
         large = len(places) == len(chars) or sum(chars[at] for at in places) >= self._min_chars
-        return large and not all(self.gone[numbers[places[0]] : numbers[places[-1]] + 1])
+        return large and not self._traced.issuperset(places)
 
 
 def _cut_document(min_chars: int, rows: Iterator[dict]) -> Iterator[dict]:

@@ -20,10 +20,21 @@ def test_blocks_go_from_the_later_document_only(corpus):
     assert rows_of(result) == [
         (1, first, 5, 0, []),
         (2, second, 3, 0, []),
-        (3, lines("own", *"1e2"), 9, 5, [(1, 3, 1), (7, 8, 2)]),
+        (3, lines("own", *"12"), 9, 6, [(1, 3, 1), (5, 5, 1), (7, 8, 2)]),
     ]
 
 
+def test_a_near_copy_loses_the_short_blocks_between_its_edits(corpus):
+    docs = corpus([(1, lines(*"abcdefg")), (2, lines(*"a1cd2f3")), (3, lines(*"a4f"))])
+    expected = [(1, lines(*"abcdefg")), (2, lines(*"123")), (3, lines(*"a4f"))]
+    assert rows_of(drop_copied_lines(docs), "doc_id", "text") == expected
+
+
+def test_short_blocks_of_one_source_do_not_hide_the_next_source(corpus):
+    docs = corpus([(1, lines(*"abxcyd")), (2, lines(*"cdze")), (3, lines(*"ab1cd2e"))])
+    assert values_by(deduplicate_lines(docs), "doc_id", "text")[3] == lines(*"12")
+
+
 def test_lines_that_are_neighbours_in_only_one_document_are_no_block(corpus):
     result = deduplicate_lines(corpus([(1, lines(*"axb")), (2, lines(*"abc"))]))
     assert values_by(result, "doc_id", "n_removed_lines") == {1: 0, 2: 0}
@@ -67,16 +78,18 @@ def test_a_block_of_lines_that_first_occurred_apart_is_traced_to_its_own_source(
 
 @pytest.mark.parametrize("rare_count", [1, 20])
 def test_exactly_the_blocks_of_earlier_documents_go(corpus, rare_count):
-    rng, seen, rows, expected = random.Random(7), set(), [], []
+    rng, holders, rows, expected = random.Random(7), {}, [], []
     stock = [f"{seed} {prose(seed, rng.choice([1, 5, 9, 14, 30]))}" for seed in range(25)]
     for doc_id in range(150):
         own = [f"Title {doc_id}", *rng.sample(stock, rng.randint(1, 12))]
         runs = (tuple(own[start:end]) for start, end in combinations(range(len(own) + 1), 2))
         blocks = {run for run in runs if sum(map(len, run)) >= 100}
-        gone = {line for block in blocks & seen for line in block}
+        copied = sorted(blocks & holders.keys(), key=holders.get, reverse=True)
+        sources = {line: holders[block] for block in copied for line in block}
+        gone = {line for source in sources.values() for line in rows[source][1].split("\n")}
         rows.append((doc_id, "\n".join(own)))
         expected.append((doc_id, "\n".join(line for line in own if line not in gone)))
-        seen |= blocks
+        holders = dict.fromkeys(blocks, doc_id) | holders
     result = deduplicate_lines(corpus(rows), rare_count=rare_count)
     assert rows_of(result, "doc_id", "text") == expected
 
