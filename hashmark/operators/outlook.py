@@ -34,7 +34,9 @@ def with_host_ids(projections: DataFrame, directory: DataFrame) -> DataFrame:
     """Put the host's id in place of the feed's, dropping the players who have none."""
     entries = projections.withColumnRenamed("player_id", "tank_id")
     ids = directory.where("sleeper_id IS NOT NULL").selectExpr("tank_id", "sleeper_id AS player_id")
-    return lookup(entries, ids, ["tank_id"], "inner").drop("tank_id")
+    # Both sides are unpacked from compressed payloads and are many times larger than the planner
+    # estimates, so neither may be broadcast.
+    return lookup(entries.hint("merge"), ids, ["tank_id"], "inner").drop("tank_id")
 
 
 def first_entries(hosted: DataFrame) -> DataFrame:

@@ -111,11 +111,12 @@ def with_season(payloads: DataFrame, leagues: DataFrame, weeks: Collection[int])
     """Add the league's ``season``, null if unknown, to matchup payloads of the given weeks.
 
     The leagues are repeated for each week. Payloads that were just shuffled by league and week,
-    and are far larger, can then stay where they are.
+    and are far larger, can then stay where they are. The planner does not count the repeats, and
+    left to itself would broadcast millions of them.
     """
     week = F.explode(F.lit(sorted(set(weeks))).cast(f"array<{dict(payloads.dtypes)['week']}>"))
     seasons = leagues.select("league_id", "season", week.alias("week"))
-    return payloads.join(seasons, ["league_id", "week"], "left")
+    return payloads.join(seasons.hint("merge"), ["league_id", "week"], "left")
 
 
 def _typed_teams(lists: Sequence[str]) -> str:
