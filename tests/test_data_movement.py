@@ -48,6 +48,7 @@ def plans_of(spark, landing, monkeypatch):
     "name",
     [
         "league_start_sit_advice",
+        "predict_matchup_winner",
     ],
 )
 def test_projections_meet_the_directory_without_passing_through_the_driver(plans_of, name):
