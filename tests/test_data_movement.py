@@ -50,6 +50,7 @@ def plans_of(spark, landing, monkeypatch):
         "league_start_sit_advice",
         "predict_matchup_winner",
         "projection_accuracy",
+        "trade_finder",
     ],
 )
 def test_projections_meet_the_directory_without_passing_through_the_driver(plans_of, name):
