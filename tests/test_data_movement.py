@@ -51,6 +51,7 @@ def plans_of(spark, landing, monkeypatch):
         "predict_matchup_winner",
         "projection_accuracy",
         "trade_finder",
+        "waiver_targets",
     ],
 )
 def test_projections_meet_the_directory_without_passing_through_the_driver(plans_of, name):
