@@ -52,6 +52,7 @@ def plans_of(spark, landing, monkeypatch):
         "projection_accuracy",
         "trade_finder",
         "waiver_targets",
+        "projections_rescored",
     ],
 )
 def test_projections_meet_the_directory_without_passing_through_the_driver(plans_of, name):
