@@ -53,6 +53,7 @@ def plans_of(spark, landing, monkeypatch):
         "trade_finder",
         "waiver_targets",
         "projections_rescored",
+        "rest_of_season_board",
     ],
 )
 def test_projections_meet_the_directory_without_passing_through_the_driver(plans_of, name):
