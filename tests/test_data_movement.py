@@ -54,6 +54,7 @@ def plans_of(spark, landing, monkeypatch):
         "waiver_targets",
         "projections_rescored",
         "rest_of_season_board",
+        "start_sit_advice",
     ],
 )
 def test_projections_meet_the_directory_without_passing_through_the_driver(plans_of, name):
