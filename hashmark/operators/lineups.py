@@ -1,22 +1,27 @@
 """Weekly line-ups: what they scored, what they could have scored, and what to change.
 
 ``rosters`` has one row per team and week, and ``leagues`` one per league with its ``weights`` and
-``lineup``. All rows of a league-week come from one payload, which bounds every window and list
+``lineup``. All rows of a league come from one payload a week, which bounds every window and list
 here. Star players are on a roster in every league, so lookups by player go through ``lookup``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.ids import EMPTY_SLOT, player_set
-from hashmark.functions.points import DECIMALS, points_under, settled
-from hashmark.operators.identity import attach_position
+from hashmark.functions.points import DECIMALS, points_in, points_under, settled
+from hashmark.operators.identity import attach_position, host_players
 from hashmark.operators.joins import lookup
 from hashmark.operators.scoring import PLAYER_WEEK, weekly_stat_sums
+from hashmark.rules import STATS
 
 LEAGUE_WEEK = ("league_id", "week")
 ENTRY = (*LEAGUE_WEEK, "entry_no")
 
+_PLAYER = ["player_id", "season"]
+
 
 def lineup_slots(rosters: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row per listed starter, with a ``slot`` such as RB2 if the position is known."""
@@ -43,12 +48,35 @@ def roster_spots(rosters: DataFrame) -> DataFrame:
     )
 
 
-def _scored_spots(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Roster spots with ``pts`` under the league's weights; ``played`` is null without stats."""
-    stats = weekly_stat_sums(weekly).selectExpr("*", "true AS played")
-    rules = leagues.select("league_id", "weights", "lineup")
-    spots = roster_spots(rosters.join(rules, "league_id"))
-    return lookup(spots, stats, PLAYER_WEEK).withColumn("pts", settled(points_under("weights")))
+def _box_scores(weekly: DataFrame) -> DataFrame:
+    """One row per player and season, with ``games``: the nine stats by week."""
+    games = F.collect_list(F.struct("week", F.struct(*STATS)))
+    weeks = weekly_stat_sums(weekly.where("week IS NOT NULL").repartition(*_PLAYER))
+    return weeks.groupBy(*_PLAYER).agg(F.map_from_entries(games).alias("games"))
+
+
+def _scored_spots(
+    rosters: DataFrame, leagues: DataFrame, players: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Roster spots with ``pts`` under the league's weights; ``played`` is false without stats.
+
+    ``players`` has the rows of ``_box_scores``. All of a league's spots for one player travel as
+    one row, so its ids and rules are shuffled once per player instead of once per spot.
+    """
+    spot = ["week", "entry_no", "roster_id", "started", *keep]
+    held = (
+        roster_spots(rosters.repartition("league_id"))
+        .groupBy(*_PLAYER, "league_id")
+        .agg(F.collect_list(F.struct(*spot)).alias("spots"))
+        .join(leagues.select("league_id", "weights", "lineup"), "league_id")
+    )
+    with_games = "transform(spots, spot -> struct(spot, try_element_at(games, spot.week)))"
+    return (
+        lookup(held, players, _PLAYER)
+        .selectExpr("* EXCEPT (spots, games)", f"inline({with_games}) AS (spot, game)")
+        .withColumn("pts", settled(F.expr(points_in("game", "weights"))))
+        .selectExpr("* EXCEPT (spot, game, weights)", "spot.*", "game IS NOT NULL AS played")
+    )
 
 
 def _total(condition: str, name: str) -> Column:
@@ -58,11 +86,12 @@ def _total(condition: str, name: str) -> Column:
 def lineup_points(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) -> DataFrame:
     """Score each line-up and bench from actual stats. ``gap`` is what the host counted on top."""
     reported = rosters.withColumn("reported_pts", F.coalesce("custom_points", "points"))
-    teams = _scored_spots(reported, leagues, weekly).groupBy(*ENTRY, "roster_id")
+    spots = _scored_spots(reported, leagues, _box_scores(weekly), keep=["reported_pts"])
+    teams = spots.repartition("league_id").groupBy(*ENTRY, "roster_id")
     return teams.agg(
         _total("started", "starter_pts"),
         _total("NOT started", "bench_pts"),
-        F.expr("int(count_if(started AND played IS NULL)) AS idle_starters"),
+        F.expr("int(count_if(started AND NOT played)) AS idle_starters"),
         F.expr("max(reported_pts) AS reported_pts"),
     ).withColumn("gap", settled(F.expr("reported_pts - starter_pts")))
 
@@ -70,9 +99,10 @@ def lineup_points(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) ->
 def _choose_best(spots: DataFrame, points: str) -> DataFrame:
     """Flag as ``chosen`` each position's best players, as many as the league starts there."""
     best_first = Window.partitionBy(*ENTRY, "position").orderBy(F.desc(points), "player_id")
+    # Shuffled by league alone, a player's weeks stay side by side and compress well.
     return (
         spots.withColumn("openings", F.expr("coalesce(lineup[position], 0)"))
-        .repartition(*LEAGUE_WEEK)
+        .repartition("league_id")
         .withColumn("chosen", F.row_number().over(best_first) <= F.col("openings"))
     )
 
@@ -81,7 +111,8 @@ def best_ball_lineups(
     rosters: DataFrame, leagues: DataFrame, weekly: DataFrame, crosswalk: DataFrame
 ) -> DataFrame:
     """Each team's best legal line-up in hindsight, and how far the real one fell short of it."""
-    spots = attach_position(_scored_spots(rosters, leagues, weekly), crosswalk)
+    positions = host_players(crosswalk).drop("player_name")
+    spots = _scored_spots(rosters, leagues, _box_scores(weekly).join(positions, _PLAYER, "full"))
     teams = _choose_best(spots, "pts").groupBy(*ENTRY, "roster_id")
     missed = f"round(best_pts - starter_pts, {DECIMALS}) AS missed_pts"
     return teams.agg(

@@ -65,3 +65,11 @@ def test_projections_meet_the_directory_without_passing_through_the_driver(plans
 def test_the_weeks_of_all_leagues_do_not_pass_through_the_driver(plans_of):
     plans = plans_of("league_start_sit_advice", {"spark.sql.autoBroadcastJoinThreshold": "10m"})
     assert set(re.findall(r"(\w+Join) \[league_id#\d+, week", plans)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("name", ["best_ball_lineups", "lineup_points"])
+def test_league_rules_are_not_shuffled_with_every_roster_spot(plans_of, name):
+    plans = plans_of(name, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plans)
+    with_rules = [rows for rows in shuffled if re.search(r"weights#\d+[,\]]", rows)]
+    assert with_rules and not any("started#" in rows for rows in with_rules)
