@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from hashmark.files import Files
 from hashmark.functions.sql import literal
-from hashmark.operators.joins import join_null_safe, lookup
+from hashmark.operators.joins import finest_first, join_null_safe
 from hashmark.operators.shaping import (
     CANONICAL_TYPES,
     conform_types,
@@ -119,6 +119,11 @@ class Store:
         """The rows that equal a row of ``keys`` in its columns, null equalling null."""
         return self._matching(table, keys).drop(_FILE)
 
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows in the partitions and key ranges that ``keys`` name, for joining with them."""
+        stored, _ = self._near(table, keys)
+        return stored.drop(_FILE)
+
     def seasons(self, table: Table, among: Collection[int] | None = None) -> list[int]:
         """The seasons that have rows in the table, in ascending order."""
         stored = self.read(table, season=among).select("season").distinct()
@@ -252,7 +257,7 @@ class Store:
         if not self.exists(table):
             return self._scan(table)
         stored, _ = self._near(table, keys)
-        return lookup(stored, keys.distinct(), keys.columns, "left_semi", null_safe=True)
+        return join_null_safe(stored, keys.distinct(), finest_first(keys.columns), "left_semi")
 
     def _files_of(self, rows: DataFrame) -> set[str | None]:
         files = rows.select(_FILE).distinct()
@@ -264,7 +269,8 @@ class Store:
         """Add ``rows``, and drop the rows that match ``keys`` from the files that hold them."""
         if outgoing := sorted(files - {None}):
             neighbours = self.read_in_full(table, **{_FILE: outgoing})
-            kept = join_null_safe(neighbours, keys.distinct(), keys.columns, "left_anti")
+            by = finest_first(keys.columns)
+            kept = join_null_safe(neighbours, keys.distinct(), by, "left_anti")
             self._swap(table, union_all([kept, rows]), outgoing)
         else:
             self._save(table, rows, "append")

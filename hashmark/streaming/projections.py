@@ -14,7 +14,6 @@ from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
 from hashmark.scratch import materialize
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
 from hashmark.sources.projections import PROJECTION_FEED, projection_entries, with_stat_columns
-from hashmark.sources.stats import LINE_KEY
 from hashmark.sources.store import Store
 from hashmark.sources.tables import (
     BOARD_PAGES,
@@ -59,12 +58,11 @@ def maintain_weekly_boards(
     return inbox.start(payloads, store, [WEEKLY_BOARD, BOARD_PAGES], handle)
 
 
-def _current_projections(store: Store, player_weeks: DataFrame) -> DataFrame:
-    """What the newest version of each page projects for these players and weeks."""
-    entries = materialize(store.read_matching(COMPARED_ENTRIES, player_weeks))
+def _current_projections(store: Store, entries: DataFrame) -> DataFrame:
+    """What the newest version of each page projects, given all entries of some player-weeks."""
     versions = store.read_matching(COMPARED_PAGES, entries.select(*_PAGE))
     newest = versions.groupBy(*_PAGE).agg(F.expr("max(seq) AS seq"))
-    return outlook.first_entries(entries.join(newest, [*_PAGE, "seq"], "left_semi").drop("seq"))
+    return outlook.first_entries(entries.join(newest, ["seq", *_PAGE], "left_semi").drop("seq"))
 
 
 def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
@@ -72,7 +70,8 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
 
     A stream-stream join can only add rows, while either side here revises and withdraws them. So
     both sides are stored, and a batch has just its own player-weeks joined again: those of its
-    lines, and those that any version of its pages has listed.
+    lines, and those that any version of its pages has listed. One that no page has ever listed
+    has no row to add or withdraw, and goes no further than being stored.
     """
     crosswalk = materialize(load_crosswalk(inbox.landing))
     club_rosters = CLUB_ROSTER_FEED.screen(inbox.landing.documents(CLUB_ROSTER_FEED.table))
@@ -81,7 +80,7 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
 
     def merge_lines(batch: DataFrame) -> DataFrame:
         lines = scored_lines(batch.where("line IS NOT NULL").select("line.*"), crosswalk)
-        store.upsert(COMPARED_LINES, lines, LINE_KEY)
+        store.write(COMPARED_LINES, lines, append=True)
         return lines.where("player_id IS NOT NULL").select(*PLAYER_WEEK)
 
     def merge_pages(batch: DataFrame) -> DataFrame:
@@ -97,10 +96,11 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
 
     def handle(batch: DataFrame, _: int) -> None:
         sides = side_by_side(store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch))
-        touched = materialize(union_all(sides).distinct())
+        entries = materialize(store.read_matching(COMPARED_ENTRIES, union_all(sides)))
+        touched = entries.select(*PLAYER_WEEK).distinct()
         projected, lines = side_by_side(
             store.spark,
-            lambda: _current_projections(store, touched),
+            lambda: _current_projections(store, entries),
             lambda: stored_lines_of(store, COMPARED_LINES, touched, crosswalk),
         )
         compared = outlook.against_actuals(projected, weekly_points(lines))

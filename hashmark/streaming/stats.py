@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.jobs.ingest import load_crosswalk
 from hashmark.operators.identity import attach_host_ids, attach_position, host_ids
-from hashmark.operators.joins import join_null_safe
+from hashmark.operators.joins import finest_first, join_null_safe
+from hashmark.operators.picking import latest_per_key
 from hashmark.operators.scoring import score_weekly, season_totals
 from hashmark.operators.trends import leaderboard
 from hashmark.scratch import materialize
@@ -26,8 +27,15 @@ def scored_lines(raw_lines: DataFrame, crosswalk: DataFrame, *, rounded: bool =
 def stored_lines_of(
     store: Store, table: Table, players: DataFrame, crosswalk: DataFrame
 ) -> DataFrame:
-    """The stored lines of some player-seasons or player-weeks, under all of each player's ids."""
-    return store.read_matching(table, players.join(host_ids(crosswalk), _PLAYER))
+    """The current lines of some player-seasons or player-weeks, under all of each player's ids.
+
+    ``table`` may hold a line in several versions and copies, of which the highest ``seq`` counts.
+    So a batch only appends to it, and neither a correction nor a retry rewrites any file.
+    """
+    ids = materialize(players.join(host_ids(crosswalk).hint("merge"), _PLAYER))
+    stored = store.read_near(table, ids).select(*LINE_KEY, "seq", "fantasy_pts")
+    shared = finest_first([name for name in LINE_KEY if name in ids.columns])
+    return latest_per_key(stored.join(ids.hint("merge"), shared), [*LINE_KEY, "player_id"])
 
 
 def maintain_scored_weeks(inbox: Inbox, store: Store) -> StreamingQuery:

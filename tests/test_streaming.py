@@ -170,6 +170,24 @@ def test_either_side_of_a_comparison_may_come_first_or_be_withdrawn(deliver, sto
     assert compared == [(1, "h1", 4), (2, "h1", -2)]
 
 
+def test_a_corrected_line_waits_for_its_projection_without_rewriting_stored_lines(deliver, store):
+    roster = [{"playerID": "f1", "sleeperBotID": "h1"}]
+    deliver(
+        maintain_projection_vs_actual,
+        team_roster_payloads=[response(1, {"body": {"roster": roster}}, team="AAA")],
+        weekly_stats=[line(1, "1", 100), line(2, "1", 30, week=2)],
+    )
+    before = set(store.read(tables.COMPARED_LINES).inputFiles())
+    deliver(
+        maintain_projection_vs_actual,
+        weekly_stats=[line(3, "1", 80), line(2, "1", 30, week=2)],
+        projection_payloads=[response(n, projection_page({"f1": 6}), week=n) for n in (1, 2)],
+    )
+    assert before < set(store.read(tables.COMPARED_LINES).inputFiles())
+    compared = rows_of(store.read(tables.PROJECTION_VS_ACTUAL), "week", "player_id", "actual_pts")
+    assert compared == [(1, "h1", 8), (2, "h1", 3)]
+
+
 def test_a_late_poll_adds_lead_changes_but_not_the_latest_score(deliver, store):
     polls = [scores(1, "A", 5, 0), scores(3, "A", 7, 7), scores(4, "A", 9, 8), scores(5, "B", 1, 1)]
     deliver(maintain_scoreboard, matchup_payloads=polls)
