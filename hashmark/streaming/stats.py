@@ -58,15 +58,17 @@ def maintain_leaderboard(inbox: Inbox, store: Store) -> StreamingQuery:
 
     def handle(batch: DataFrame, _: int) -> None:
         lines = scored_lines(batch, crosswalk, rounded=False)
-        if not (weeks := store.upsert(LEADERBOARD_LINES, lines, LINE_KEY)):
+        players = materialize(lines.select(*_PLAYER).distinct())
+        if not (seasons := store.partitions_of(LEADERBOARD, players)):
             return
-        players = lines.select(*_PLAYER).distinct()
+        store.write(LEADERBOARD_LINES, lines, append=True)
         own = stored_lines_of(store, LEADERBOARD_LINES, players, crosswalk)
         totals = attach_position(season_totals(own, games=("seq", "size")), crosswalk)
-        before = store.read(LEADERBOARD, season={season for season, _ in weeks})
+        before = store.read(LEADERBOARD, season={season for (season,) in seasons})
         others = before.drop("position_rank").join(players, _PLAYER, "left_anti")
         after = leaderboard(totals.unionByName(others))
-        changed = materialize(join_null_safe(after, before, before.columns, "left_anti"))
+        columns = finest_first(before.columns)
+        changed = materialize(join_null_safe(after, before, columns, "left_anti"))
         store.replace(LEADERBOARD, changed, keys=changed.select(*_PLAYER))
 
     return inbox.start(

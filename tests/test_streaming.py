@@ -103,6 +103,15 @@ def test_a_correction_takes_back_points_even_if_its_batch_failed_halfway(
     assert board == [("h1", 2, 3, 2), ("h2", 1, 5, 1)]
 
 
+def test_totals_follow_the_newest_versions_without_rewriting_stored_lines(deliver, store):
+    deliver(maintain_leaderboard, weekly_stats=[line(2, "1", 90), line(3, "2", 50)])
+    before = set(store.read(tables.LEADERBOARD_LINES).inputFiles())
+    deliver(maintain_leaderboard, weekly_stats=[line(4, "1", 10), line(1, "2", 70)])
+    assert before < set(store.read(tables.LEADERBOARD_LINES).inputFiles())
+    board = rows_of(store.read(tables.LEADERBOARD).drop("season", "position"))
+    assert board == [("h1", 1, 1, 2), ("h2", 1, 5, 1)]
+
+
 def test_stream_totals_equal_batch_totals_on_fractional_yards(deliver, landing, store):
     deliver(maintain_leaderboard, weekly_stats=[line(9, "2", 10), line(1, "1", 10 / 3)])
     deliver(maintain_leaderboard, weekly_stats=[line(n, "1", 10 / 3, week=n) for n in (2, 3)])
