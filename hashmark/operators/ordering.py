@@ -4,11 +4,12 @@ A plain window sorts each group in one task, so it is used only after checking t
 small. Otherwise the sorted table is cut into slices of about equal size, whatever the groups.
 Windows run inside a slice, and a group that spans slices gets the summary of its other slices
 joined on. Only one group can cross each cut, so these summaries have fewer rows than there are
-shuffle partitions and are safe to broadcast.
+slices and are safe to broadcast.
 
 The input is read more than once, so it should be a stored or checkpointed table.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +23,8 @@ SLICE = "_slice"
 
 # The largest group that is left to a plain window.
 ROWS_PER_WINDOW = 50_000
+# About the most rows in one slice, and so in one task.
+ROWS_PER_SLICE = 250_000
 
 # An aggregate function ("sum", "min" or "max") and the SQL expression it is applied to.
 Aggregate = tuple[str, str]
@@ -42,13 +45,15 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
     """If any group is large, tag each row with its slice of the table sorted by group and order.
 
     The cuts come from a sample, so the result is checkpointed: every reader, and every retry
-    after a lost executor, then sees the same ones.
+    after a lost executor, then sees the same ones. Slices are sized by rows and get a task each:
+    Spark would size tasks by compressed bytes, of which a large group's similar rows have few.
     """
     if not has_large_group(rows, by):
         return rows
-    return materialize(
-        rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
-    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(partitions, math.ceil(rows.count() / ROWS_PER_SLICE))
+    cut = rows.repartitionByRange(slices, *by, *order).withColumn(SLICE, F.spark_partition_id())
+    return materialize(cut).repartitionById(slices, SLICE)
 
 
 def _within(sliced: DataFrame, by: Sequence[str]) -> WindowSpec:

@@ -14,6 +14,9 @@ from hashmark.scratch import materialize
 
 PREVIEW_ROWS = 10
 
+# A line's versions are dealt into this many shares, one for each bit of a bigint.
+VERSION_SHARES = 64
+
 # Each kind of roster conflict: a subject that should have only one value per season, and the value.
 CONFLICT_KINDS = {
     "split_player": ("gsis_id", "sleeper_id"),
@@ -105,6 +108,27 @@ def roster_conflicts(listings: DataFrame) -> DataFrame:
     )
 
 
+def _revised(lines: DataFrame, line: list[str]) -> DataFrame:
+    """All rows of the lines that have several versions.
+
+    The join is by line and share, which spreads a line that is re-sent all the time over many
+    tasks. Each line is listed only for the shares that it has rows in.
+    """
+    dealt = lines.withColumn("share", F.expr(f"pmod(hash(seq), {VERSION_SHARES})"))
+    revised = (
+        dealt.groupBy(*line)
+        .agg(
+            F.expr("min(seq) < max(seq) AS revised"),
+            F.expr("bit_or(shiftleft(1L, share)) AS shares"),
+        )
+        .where("revised")
+        .withColumn("share", F.expr(f"explode(sequence(0, {VERSION_SHARES - 1}))"))
+        .where("bit_get(shares, share) = 1")
+    )
+    keys = [*line, "share"]
+    return lookup(dealt, revised.select(*keys), keys, "left_semi").drop("share")
+
+
 def revision_audit(lines: DataFrame) -> DataFrame:
     """For each player-week sent in several versions: what changed, and what arrived out of order.
 
@@ -112,10 +136,8 @@ def revision_audit(lines: DataFrame) -> DataFrame:
     before it. Most lines have one version and are dropped before anything is sorted.
     """
     line = ["gsis_id", "season", "week"]
-    known = lines.where("gsis_id IS NOT NULL")
-    revised = known.groupBy(*line).agg(F.expr("min(seq) < max(seq) AS revised")).where("revised")
     versions = materialize(
-        lookup(known, revised.drop("revised"), line, "left_semi")
+        _revised(lines.where("gsis_id IS NOT NULL"), line)
         .distinct()
         .withColumn("pts", weighted_points(HALF_PPR))
         .selectExpr(*line, "seq", "landed_at", "pts", f"struct({', '.join(STATS)}) AS stats")

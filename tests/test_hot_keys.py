@@ -1,6 +1,7 @@
 """The operators that keep a key with a large share of the rows from landing in one task."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hashmark.operators import pairs
+from hashmark.operators import ordering, pairs, quality
 from hashmark.operators.graphs import connected_components, trace_roots
 from hashmark.operators.history import team_history
 from hashmark.operators.joins import lookup, salted_join
@@ -17,6 +18,7 @@ from hashmark.operators.ordering import SLICE, look_around, number_rows, rank_ro
 from hashmark.operators.pairs import starter_pairs
 from hashmark.operators.picking import first_per_key, latest_per_key, top_per_group
 from hashmark.operators.scoring import reduce_seasons
+from hashmark.rules import STATS
 from tests.support.frames import final_plan, rows_of, settings, values_by
 
 
@@ -43,6 +45,36 @@ def test_a_large_group_is_cut_into_slices_of_like_size(skewed, many_slices):
     assert len(sizes) == 8 and max(sizes.values()) < 100
 
 
+def test_more_rows_make_more_slices_and_each_has_a_window_task_of_its_own(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 2)
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 25)
+    sliced = slice_groups(skewed, ["key"], ["seq"])
+    seen = look_around(sliced, ["key"], "seq", before={"highest": ("max", "value")})
+    sizes = Counter(task for task, _ in rows_of(seen, "spark_partition_id()", "highest"))
+    assert len(sizes) == 20 and max(sizes.values()) < 50
+
+
+def test_the_versions_of_one_line_are_joined_in_many_tasks(spark, monkeypatch):
+    def planned(rows):
+        plans.append(final_plan(rows))
+        return rows
+
+    versions = spark.range(300).selectExpr(
+        "id AS seq",
+        "if(id < 200, 'tracked', string(id)) AS gsis_id",
+        "2024S AS season",
+        "1Y AS week",
+        "timestamp_seconds(id) AS landed_at",
+        *[f"double(id DIV 2) AS {stat}" for stat in STATS],
+    )
+    plans = []
+    monkeypatch.setattr(quality, "materialize", planned)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        audit = rows_of(quality.revision_audit(versions), "gsis_id", "versions", "changes")
+    assert audit == [("tracked", 200, 99)]
+    assert re.search(r"Join \[gsis_id[^]]*share.*LeftSemi", plans[0])
+
+
 def test_small_groups_are_left_to_plain_windows(skewed):
     assert slice_groups(skewed, ["key"], ["seq"]) is skewed
 
