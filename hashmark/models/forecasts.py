@@ -11,7 +11,7 @@ from hashmark.functions.ids import player_set
 from hashmark.functions.points import DECIMALS, weighted_points
 from hashmark.functions.sql import literal
 from hashmark.models.regression import fit_linear, fit_logistic, linear_term, probability
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.matchups import MATCHUP, games
 from hashmark.operators.ordering import rank_rows
@@ -190,7 +190,7 @@ def predict_matchup_winners(rosters: DataFrame, projected: DataFrame) -> DataFra
     )
     margin = "coalesce(sum(if(place < on_side_a, projected_pts, -projected_pts)), 0)"
     margins = materialize(
-        lookup(starters, projected, PLAYER_WEEK)
+        lookup(starters, shuffled(projected), PLAYER_WEEK)
         .groupBy(*MATCHUP, "season", "roster_a", "roster_b", "a_won")
         .agg(F.expr(f"round({margin}, {DECIMALS}) AS margin"))
     )

@@ -18,6 +18,16 @@ def finest_first(keys: Sequence[str]) -> list[str]:
     return sorted(keys, key=COARSE_KEYS.__contains__)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the input, so that neither side of its next join is broadcast.
+
+    The planner goes by the compressed files that a table comes from, and does not count the rows
+    that are unpacked from them. It takes millions of projections for a few megabytes, also after a
+    checkpoint, and would gather them all in the driver.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -73,3 +73,19 @@ def test_league_rules_are_not_shuffled_with_every_roster_spot(plans_of, name):
     shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plans)
     with_rules = [rows for rows in shuffled if re.search(r"weights#\d+[,\]]", rows)]
     assert with_rules and not any("started#" in rows for rows in with_rules)
+
+
+# Every join is broadcast that the planner believes to be small, and none for what it measures.
+ESTIMATES_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "1p",
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
+def joins_on(plans: str, key: str) -> set[str]:
+    return set(re.findall(rf"(\w+Join) \[[^\]]*\b{key}#", plans))
+
+
+def test_starters_meet_their_projections_on_the_executors(plans_of):
+    plans = plans_of("predict_matchup_winner", ESTIMATES_ONLY)
+    assert joins_on(plans, "player_id") == {"SortMergeJoin"}
