@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.ids import normalize_id
 from hashmark.operators.graphs import connected_components
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.picking import first_per_key
 
 # Shown in place of a name that the player directory does not have.
@@ -38,7 +38,7 @@ def attach_host_ids(
     ``with_position`` adds what ``attach_position`` would, without shuffling the lines again.
     """
     ids = attach_position(host_ids(crosswalk), crosswalk) if with_position else host_ids(crosswalk)
-    return lines.join(ids, ["line_id", "season"], "left")
+    return shuffled(lines).join(ids, ["line_id", "season"], "left")
 
 
 def host_players(crosswalk: DataFrame) -> DataFrame:

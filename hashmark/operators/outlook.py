@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.points import settled
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.picking import first_per_key
 from hashmark.operators.scoring import PLAYER_WEEK, score_weekly
 from hashmark.operators.shaping import restrict
@@ -74,7 +74,7 @@ def rest_of_season(
 def against_actuals(projected: DataFrame, actual_points: DataFrame) -> DataFrame:
     """Each projection with the points then scored and the ``surprise``, both null until then."""
     actuals = actual_points.selectExpr(*PLAYER_WEEK, "fantasy_pts AS actual_pts")
-    compared = projected.drop("feed_pts").join(actuals, list(PLAYER_WEEK), "left")
+    compared = projected.drop("feed_pts").join(shuffled(actuals), list(PLAYER_WEEK), "left")
     return compared.withColumn("surprise", settled(F.expr("actual_pts - projected_pts")))
 
 

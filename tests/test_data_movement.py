@@ -89,3 +89,9 @@ def joins_on(plans: str, key: str) -> set[str]:
 def test_starters_meet_their_projections_on_the_executors(plans_of):
     plans = plans_of("predict_matchup_winner", ESTIMATES_ONLY)
     assert joins_on(plans, "player_id") == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("name", ["projection_accuracy", "calibrate_projections"])
+def test_box_scores_meet_ids_and_projections_on_the_executors(plans_of, name):
+    plans = plans_of(name, ESTIMATES_ONLY)
+    assert joins_on(plans, "line_id") == joins_on(plans, "player_id") == {"SortMergeJoin"}
