@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.ids import player_set
 from hashmark.functions.points import DECIMALS, points_in
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.picking import first_per_key
 from hashmark.rules import STATS
 
@@ -50,7 +50,7 @@ def _rostered_worth(rosters: DataFrame, leagues: DataFrame, projected: DataFrame
     points = f"round({points_in('game', 'weights')}, {DECIMALS})"
     scored = f"transform(games, game -> struct(game.week, game.position, {points} AS pts))"
     return (
-        lookup(held, outlooks, ["player_id", "season"], "inner")
+        lookup(held, shuffled(outlooks), ["player_id", "season"], "inner")
         .selectExpr("league_id", "player_id", "lineup", "spots", f"{scored} AS scored")
         .selectExpr("* EXCEPT (spots)", "inline(spots)")
         .selectExpr("*", "filter(scored, game -> game.week > week) AS later")

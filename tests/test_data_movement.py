@@ -95,3 +95,7 @@ def test_starters_meet_their_projections_on_the_executors(plans_of):
 def test_box_scores_meet_ids_and_projections_on_the_executors(plans_of, name):
     plans = plans_of(name, ESTIMATES_ONLY)
     assert joins_on(plans, "line_id") == joins_on(plans, "player_id") == {"SortMergeJoin"}
+
+
+def test_traded_players_meet_their_outlooks_on_the_executors(plans_of):
+    assert joins_on(plans_of("trade_finder", ESTIMATES_ONLY), "player_id") == {"SortMergeJoin"}
