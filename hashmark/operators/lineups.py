@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.ids import EMPTY_SLOT, player_set
 from hashmark.functions.points import DECIMALS, points_in, points_under, settled
 from hashmark.operators.identity import attach_position, host_players
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.scoring import PLAYER_WEEK, weekly_stat_sums
 from hashmark.rules import STATS
 
@@ -55,27 +55,42 @@ def _box_scores(weekly: DataFrame) -> DataFrame:
     return weeks.groupBy(*_PLAYER).agg(F.map_from_entries(games).alias("games"))
 
 
-def _scored_spots(
+def _spots_with_games(
     rosters: DataFrame, leagues: DataFrame, players: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Roster spots with ``pts`` under the league's weights; ``played`` is false without stats.
+    """Roster spots with their league's columns and the player's ``game`` of that week, if any.
 
-    ``players`` has the rows of ``_box_scores``. All of a league's spots for one player travel as
-    one row, so its ids and rules are shuffled once per player instead of once per spot.
+    ``players`` has a row per player and season, with ``games`` by week. All of a league's spots for
+    one player travel as one row, so its ids and rules are shuffled once per player instead of once
+    per spot.
     """
-    spot = ["week", "entry_no", "roster_id", "started", *keep]
+    spot = ["week", "entry_no", "started", *keep]
     held = (
         roster_spots(rosters.repartition("league_id"))
         .groupBy(*_PLAYER, "league_id")
         .agg(F.collect_list(F.struct(*spot)).alias("spots"))
-        .join(leagues.select("league_id", "weights", "lineup"), "league_id")
+        .join(leagues, "league_id")
     )
     with_games = "transform(spots, spot -> struct(spot, try_element_at(games, spot.week)))"
     return (
         lookup(held, players, _PLAYER)
         .selectExpr("* EXCEPT (spots, games)", f"inline({with_games}) AS (spot, game)")
+        .selectExpr("* EXCEPT (spot)", "spot.*")
+    )
+
+
+def _scored_spots(
+    rosters: DataFrame, leagues: DataFrame, players: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Roster spots with ``pts`` under the league's weights; ``played`` is false without stats.
+
+    ``players`` has the rows of ``_box_scores``.
+    """
+    rules = leagues.select("league_id", "weights", "lineup")
+    return (
+        _spots_with_games(rosters, rules, players, ["roster_id", *keep])
         .withColumn("pts", settled(F.expr(points_in("game", "weights"))))
-        .selectExpr("* EXCEPT (spot, game, weights)", "spot.*", "game IS NOT NULL AS played")
+        .selectExpr("* EXCEPT (game, weights)", "game IS NOT NULL AS played")
     )
 
 
@@ -130,8 +145,12 @@ def in_projected_weeks(rows: DataFrame, projected: DataFrame) -> DataFrame:
 
 
 def _projected_spots(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
-    teams = in_projected_weeks(rosters, projected).join(leagues, "league_id")
-    return lookup(roster_spots(teams), projected, PLAYER_WEEK)
+    """Roster spots with the columns of ``projected``, which has one row per player and week."""
+    games = F.collect_list(F.struct("week", F.struct(*projected.drop(*PLAYER_WEEK).columns)))
+    seasons = projected.where("week IS NOT NULL").groupBy(*_PLAYER)
+    players = shuffled(seasons.agg(F.map_from_entries(games).alias("games")))
+    spots = _spots_with_games(in_projected_weeks(rosters, projected), leagues, players)
+    return spots.selectExpr("* EXCEPT (game)", "game.*")
 
 
 def _changes(spots: DataFrame) -> DataFrame:

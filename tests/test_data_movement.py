@@ -99,3 +99,8 @@ def test_box_scores_meet_ids_and_projections_on_the_executors(plans_of, name):
 
 def test_traded_players_meet_their_outlooks_on_the_executors(plans_of):
     assert joins_on(plans_of("trade_finder", ESTIMATES_ONLY), "player_id") == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("name", ["start_sit_advice", "league_start_sit_advice"])
+def test_roster_spots_meet_their_projections_on_the_executors(plans_of, name):
+    assert joins_on(plans_of(name, ESTIMATES_ONLY), "player_id") == {"SortMergeJoin"}
