@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.ids import player_set
 from hashmark.functions.points import points_under, settled
-from hashmark.operators.joins import lookup
+from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.picking import top_per_group
 from hashmark.operators.scoring import PLAYER_WEEK, weekly_stat_sums
@@ -15,6 +15,9 @@ from hashmark.scratch import materialize
 
 WAIVER_TARGETS = 3
 
+# Up to this many ranked projections are sent to every task. More are joined by a shuffle.
+BROADCAST_RANKS = 200_000
+
 _LEAGUE_WEEK = ("league_id", "season", "week")
 
 
@@ -158,6 +161,8 @@ def waiver_targets(
             "place",
         )
     )
+    # A single league with a very long roster makes the ranking as large as all projections.
+    ranked = F.broadcast(ranked) if ranked.count() <= BROADCAST_RANKS else shuffled(ranked)
     held = league_weeks.selectExpr(*_LEAGUE_WEEK, "explode_outer(rostered) AS player_id")
     taken = [
         F.expr(f"collect_list(if(position = '{position}', place, NULL)) AS {position}")

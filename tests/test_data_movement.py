@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from hashmark.operators.ownership import waiver_targets
 from hashmark.plans.catalog import all_queries
-from tests.support.frames import final_plan, settings
+from tests.support.frames import final_plan, rows_of, settings
 from tests.support.landed import land, league, line, listing, projection_page, response
 
 
@@ -104,3 +105,25 @@ def test_traded_players_meet_their_outlooks_on_the_executors(plans_of):
 @pytest.mark.parametrize("name", ["start_sit_advice", "league_start_sit_advice"])
 def test_roster_spots_meet_their_projections_on_the_executors(plans_of, name):
     assert joins_on(plans_of(name, ESTIMATES_ONLY), "player_id") == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(("held", "join"), [(20, "BroadcastHashJoin"), (12_000, "SortMergeJoin")])
+def test_a_ranking_of_free_agents_is_broadcast_only_while_it_is_short(spark, frame, held, join):
+    rosters = frame(
+        "league_id string, season int, week int, starters array<string>, players array<string>",
+        ("A", 2024, 1, [], [f"p{n}" for n in range(held)]),
+    )
+    projected = spark.range(12_010).selectExpr(
+        "2024 AS season",
+        "explode(sequence(1, 18)) AS week",
+        "concat('p', id) AS player_id",
+        "'QB' AS position",
+        "double(-id) AS projected_pts",
+    )
+    with settings(spark, ESTIMATES_ONLY):
+        targets = waiver_targets(rosters, projected)
+        plan = final_plan(targets)
+    assert joins_on(plan, "player_id") == joins_on(plan, "place") == {join}
+    assert rows_of(targets, "target_rank", "player_id") == [
+        (n + 1, f"p{held + n}") for n in range(3)
+    ]
