@@ -1,6 +1,8 @@
 """Ways of handing rows to Python in portions of bounded size."""
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
@@ -25,6 +27,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    Arrow and the C library each keep their own freed pages, and Spark reuses its Python workers. A
+    worker would otherwise hold the peaks of both for the rest of the application.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def portions(texts: pa.Array | pa.ChunkedArray, size: int = PORTION_BYTES) -> list[slice]:
     """Runs of whole texts that exceed ``size`` bytes by less than their last text."""
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES

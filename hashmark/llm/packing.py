@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import ROWS_AT_A_TIME, arrow_schema, deal_into_shards, shards_needed
+from hashmark.llm.batches import (
+    ROWS_AT_A_TIME,
+    arrow_schema,
+    deal_into_shards,
+    release_memory,
+    shards_needed,
+)
 from hashmark.llm.corpus import texts_of
 from hashmark.llm.tokenizing import encode, load_tokenizer
 
@@ -116,8 +122,12 @@ def pack_documents(
         for some in batched(pieces, ROWS_AT_A_TIME):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
+    def pack_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pack(batches)
+        release_memory()
+
     shards = deal_into_shards(texts, shards_needed(texts, shard_bytes))
-    return shards.groupBy("shard").applyInArrow(pack, _PIECES)
+    return shards.groupBy("shard").applyInArrow(pack_and_release, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:

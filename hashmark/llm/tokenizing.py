@@ -1,14 +1,14 @@
 """Token ids of many texts, from a ``tokenizers`` file."""
 
 import os
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hashmark.llm.batches import portions
+from hashmark.llm.batches import portions, release_memory
 from hashmark.llm.words import offsets, split_words
 
 # A worker remembers the ids of this many words, about 40 MB. Further ones are encoded as they come.
@@ -58,8 +58,10 @@ def encode(
         return [ids for call in calls for ids in _ids(tokenizer, call)]
 
     parts = [split_words(texts[run]) for run in portions(texts)]
+    release_memory()
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
     ids_of_word = _recall_words(tokenizer, memory, merged.dictionary)
+    release_memory()
     encoded = []
     for part, first in zip(parts, offsets([len(part.vocabulary) for part in parts])):
         spelled = ids_of_word.take(merged.indices.to_numpy()[first + part.ids])
@@ -75,7 +77,10 @@ def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
 
 def _recall_words(tokenizer: Tokenizer, memory: dict, words: pa.Array) -> pa.LargeListArray:
     """The ids of distinct words, encoding and remembering the new ones."""
-    places = pc.index_in(words, memory["words"]).fill_null(-1).to_numpy().copy()
+    # The hash table is built of the second argument, so that must not be the whole memory.
+    asked = pc.index_in(memory["words"], words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
     new = words.filter(places < 0)
     places[places < 0] = len(memory["words"]) + np.arange(len(new))
     ids = pa.concat_arrays([memory["ids"], _encode_words(tokenizer, new)])
@@ -85,7 +90,8 @@ def _recall_words(tokenizer: Tokenizer, memory: dict, words: pa.Array) -> pa.Lar
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    firsts = range(0, len(words), _WORDS_PER_CALL)
+    calls = (words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False) for first in firsts)
     encoded = (_ids(tokenizer, [_WORD_END.join([*call, ""])])[0] for call in calls)
     ids = np.concatenate([np.empty(0, np.uint32), *encoded])
     breaks = ids == tokenizer.token_to_id(_WORD_END)

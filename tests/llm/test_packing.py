@@ -1,11 +1,14 @@
+import mmap
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from hashmark.llm.packing import (
@@ -120,3 +123,19 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs, vocabulary):
         packed[doc_id] += length
     assert packed == expected
     assert rows_of(pack_documents(no_docs, vocabulary, end_id=END)) == []
+
+
+def resident_bytes() -> int:
+    return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+
+def test_a_worker_does_not_hold_on_to_the_memory_of_a_shard(no_docs, vocabulary, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda _, task, schema: task)
+    pack = pack_documents(no_docs, vocabulary, end_id=END)
+    # About 16 MB of text that is made up for the test.
+    texts = ["the cat sat on the mat " * 350] * 2000
+    shard = pa.record_batch({"doc_id": range(2000), "text": texts, "shard": [0] * 2000})
+    assert sum(sum(batch["length"].to_pylist()) for batch in pack(iter([shard]))) == 2000 * 2101
+    held = resident_bytes()
+    pa.default_memory_pool().release_unused()
+    assert held - resident_bytes() < 8 << 20
