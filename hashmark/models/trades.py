trade_finder: sort whole rosters instead of every roster spot

Symptom: trade_finder spills to disk as the number of leagues grows.
Evidence: collect_list ran after the rosters were split by player, so tasks sorted every roster spot of every season, and then 4.1 million partial lists again. On 0.08 GB one task held 153 MB of execution memory (event log).
Fix: Only whole rosters reach that sort, and only those of seasons that have projections; they are split by player afterwards. The projections are checkpointed because they are now read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2652 -> 2922 s, shuffle 7.76 -> 5.75 GB, spill 0.26 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 71 -> 85 s, peak JVM execution memory of a task 355 -> 314 MB; at 6 GB of input CPU 15258 -> 14108 s, shuffle 43.12 -> 25.80 GB, spill 0.74 -> 0.00 GB, read 4.78 -> 4.78 GB, longest task 60 -> 77 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 2888 -> 2406 s, shuffle 6.95 -> 5.18 GB, spill 0.06 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 81 -> 74 s, peak JVM execution memory of a task 353 -> 302 MB.

@@ -15,6 +15,7 @@ from hashmark.functions.points import DECIMALS, points_in
 from hashmark.operators.joins import lookup, shuffled
 from hashmark.operators.picking import first_per_key
 from hashmark.rules import STATS
+from hashmark.scratch import materialize
 
 _TEAM = ["league_id", "week", "roster_id"]
 _TRADES = (
@@ -30,20 +31,34 @@ def best_trades(rosters: DataFrame, leagues: DataFrame, projected_stats: DataFra
     Ties go to the lowest partner, then the lowest player ids. No team gets a player it already
     holds.
     """
-    spots = _with_margins(_rostered_worth(rosters, leagues, projected_stats))
+    spots = _with_margins(_rostered_worth(rosters, leagues, materialize(projected_stats)))
     return spots.groupBy("league_id", "week").applyInArrow(_search_trades, _TRADES)
 
 
-def _rostered_worth(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
-    """Each held player with later projections: ``worth``, ``position`` and its ``openings``."""
+def _held_players(rosters: DataFrame, leagues: DataFrame) -> DataFrame:
+    """One row per team and player, with the league's rules and the ``weeks`` on that team.
+
+    ``collect_list`` sorts every row of its task. So the weeks are gathered while a roster is still
+    one row, and only then split by player.
+    """
     listed = rosters.where("roster_id IS NOT NULL").select(*_TEAM, "season", "entry_no", "players")
-    held = (
+    roster = F.struct("week", player_set("players").alias("players"))
+    weeks = "filter(rosters, roster -> array_contains(roster.players, id)).week"
+    players = f"transform(array_distinct(flatten(rosters.players)), id -> struct(id, {weeks}))"
+    return (
         first_per_key(listed, _TEAM, ["entry_no"])
-        .withColumn("player_id", F.explode(player_set("players")))
-        .groupBy("league_id", "player_id", "season")
-        .agg(F.expr("collect_list(struct(week, roster_id)) AS spots"))
+        .groupBy("league_id", "roster_id", "season")
+        .agg(F.collect_list(roster).alias("rosters"))
+        .selectExpr("* EXCEPT (rosters)", f"inline({players}) AS (player_id, weeks)")
         .join(leagues.select("league_id", "weights", "lineup"), "league_id")
     )
+
+
+def _rostered_worth(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
+    """Each held player with later projections: ``worth``, ``position`` and its ``openings``."""
+    # At most one row per season.
+    seasons = F.broadcast(projected.select("season").distinct())
+    held = _held_players(rosters.join(seasons, "season", "left_semi"), leagues)
     outlooks = projected.groupBy("player_id", "season").agg(
         F.sort_array(F.collect_list(F.struct("week", "position", *STATS))).alias("games")
     )
@@ -51,8 +66,8 @@ def _rostered_worth(rosters: DataFrame, leagues: DataFrame, projected: DataFrame
     scored = f"transform(games, game -> struct(game.week, game.position, {points} AS pts))"
     return (
         lookup(held, shuffled(outlooks), ["player_id", "season"], "inner")
-        .selectExpr("league_id", "player_id", "lineup", "spots", f"{scored} AS scored")
-        .selectExpr("* EXCEPT (spots)", "inline(spots)")
+        .selectExpr("* EXCEPT (season, weights, games)", f"{scored} AS scored")
+        .selectExpr("* EXCEPT (weeks)", "explode(weeks) AS week")
         .selectExpr("*", "filter(scored, game -> game.week > week) AS later")
         .where("size(later) > 0")
         .selectExpr(

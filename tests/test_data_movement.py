@@ -102,6 +102,12 @@ def test_traded_players_meet_their_outlooks_on_the_executors(plans_of):
     assert joins_on(plans_of("trade_finder", ESTIMATES_ONLY), "player_id") == {"SortMergeJoin"}
 
 
+def test_traded_rosters_are_gathered_before_they_are_split_by_player(plans_of):
+    plans = plans_of("trade_finder", {})
+    groups = re.findall(r"ObjectHashAggregate\(keys=\[([^\]]*league_id#[^\]]*)\]", plans)
+    assert groups and not any("player_id#" in keys for keys in groups)
+
+
 @pytest.mark.parametrize("name", ["start_sit_advice", "league_start_sit_advice"])
 def test_roster_spots_meet_their_projections_on_the_executors(plans_of, name):
     assert joins_on(plans_of(name, ESTIMATES_ONLY), "player_id") == {"SortMergeJoin"}

@@ -192,3 +192,43 @@ def test_playoff_odds_match_the_sum_over_all_outcomes(frame, draw):
             certain = round(true_chance, 9) in (0, 1)
             assert expected_wins == pytest.approx(wins)
             assert chance == pytest.approx(true_chance, abs=1e-9 if certain else 0.03)
+
+
+def test_trades_follow_each_weeks_rosters_through_nulls_and_repeats(frame):
+    rosters = frame(
+        "league_id string, season smallint, week tinyint, entry_no int, roster_id int, "
+        "players array<string>",
+        *[("A", 2024, 1, 1, 1, ["q1", "q2", "q2", None, "0", "unprojected"])] * 2,
+        ("A", 2024, 1, 2, 2, ["r1", "r2"]),
+        ("A", 2024, 1, 3, 2, ["q1", "q2"]),
+        ("A", 2024, 1, 4, None, ["r1", "r2"]),
+        ("A", 2024, 1, 5, 3, None),
+        ("A", 2024, 2, 1, 3, ["q1", "q2"]),
+        ("A", 2024, 2, 2, 2, []),
+        ("A", 2024, 2, 3, 1, ["r1", "r2"]),
+        *[
+            (league, season, week, team, team, players)
+            for league, season, week in [
+                ("A", 2024, 3),
+                ("A", 2024, None),
+                ("B", 2023, 1),
+                ("B", None, 2),
+                (None, 2024, 1),
+            ]
+            for team, players in [(1, ["q1", "q2"]), (2, ["r1", "r2"])]
+        ],
+    )
+    weights = dict.fromkeys(STATS, 1.0)
+    leagues = frame(LEAGUES, *[(name, 2024, weights, 3, {"QB": 1, "RB": 1}) for name in "AB"])
+    players = [("q1", "QB", 9.0), ("q2", "QB", 7.0), ("r1", "RB", 6.0), ("r2", "RB", 5.0)]
+    projected = frame(
+        f"week tinyint, {STAT_SUMS}",
+        *[(week, 2024, *player, *[None] * 8) for week in (2, 3) for player in players],
+    )
+    assert rows_of(trades.best_trades(rosters, leagues, projected)) == [
+        ("A", 1, 1, 2, "q2", "r1", 12, 12),
+        ("A", 1, 2, 1, "r2", "q1", 18, 6),
+        ("A", 2, 1, 3, "r2", "q1", 9, 3),
+        ("A", 2, 3, 1, "q2", "r1", 6, 6),
+    ]
+    assert trades.best_trades(rosters, leagues, projected.limit(0)).isEmpty()
