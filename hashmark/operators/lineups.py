best_ball_lineups: bound the roster spots that one task holds

Symptom: best_ball_lineups spills to disk as the number of leagues grows.
Evidence: Both steps that work by league gathered lists under groupBy, which sorted all of a task's spots with a copy of their keys and then all the lists, in tasks sized by compressed bytes. On 0.10 GB such tasks held 221 and 252 MB of execution memory (event log).
Fix: Each of the two steps sorts its spots once and gathers the lists with a window over that order, in one task per 200 leagues. lineup_points and both start/sit queries share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1849 -> 807 s, shuffle 7.36 -> 7.27 GB, spill 1.67 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 814 -> 814 MB; at 6 GB of input CPU 7218 -> 3567 s, shuffle 38.00 -> 38.00 GB, spill 7.48 -> 0.60 GB, read 4.61 -> 4.61 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 1426 -> 1426 MB; with hot keys, at 1 GB of input CPU 774 -> 708 s, shuffle 6.52 -> 6.44 GB, spill 1.59 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -5,6 +5,7 @@
 here. Star players are on a roster in every league, so lookups by player go through ``lookup``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,12 @@ from hashmark.rules import STATS
 LEAGUE_WEEK = ("league_id", "week")
 ENTRY = (*LEAGUE_WEEK, "entry_no")
 
+# A league has about 3,000 roster spots in a season, so a task sorts about 100 MB of them.
+LEAGUES_PER_TASK = 200
+
 _PLAYER = ["player_id", "season"]
+# Keeps a player's list of spots short in a huge league whose teams may all hold that player.
+_TEAMS_PER_LIST = 32
 
 
 def lineup_slots(rosters: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -48,6 +54,26 @@ def roster_spots(rosters: DataFrame) -> DataFrame:
     )
 
 
+def _by_league(rows: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Shuffle by league, into more tasks the more leagues there are.
+
+    Spark would size the tasks by compressed bytes, a tenth of what their spots take up in a sort.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(leagues.count() / LEAGUES_PER_TASK)), "league_id")
+
+
+def _group_window(keys: Sequence[str], order: str) -> tuple[str, str]:
+    """SQL for the window over a whole small group, and for a flag on one row of each group.
+
+    This gathers lists in one sort, or in none if the rows are in order. Under ``groupBy``,
+    ``collect_list`` sorts all rows of a task with a copy of their keys, and then all their lists.
+    """
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return whole, f"row_number() OVER ({group}) = 1 AS is_first"
+
+
 def _box_scores(weekly: DataFrame) -> DataFrame:
     """One row per player and season, with ``games``: the nine stats by week."""
     games = F.collect_list(F.struct("week", F.struct(*STATS)))
@@ -64,11 +90,14 @@ def _spots_with_games(
     one player travel as one row, so its ids and rules are shuffled once per player instead of once
     per spot.
     """
-    spot = ["week", "entry_no", "started", *keep]
+    spot = f"struct({', '.join(['week', 'entry_no', 'started', *keep])})"
+    keys = ["league_id", *_PLAYER]
+    over_player, is_first = _group_window([*keys, f"entry_no DIV {_TEAMS_PER_LIST}"], "week")
     held = (
-        roster_spots(rosters.repartition("league_id"))
-        .groupBy(*_PLAYER, "league_id")
-        .agg(F.collect_list(F.struct(*spot)).alias("spots"))
+        roster_spots(_by_league(rosters, leagues))
+        .selectExpr(*keys, f"collect_list({spot}) {over_player} AS spots", is_first)
+        .where("is_first")
+        .drop("is_first")
         .join(leagues, "league_id")
     )
     with_games = "transform(spots, spot -> struct(spot, try_element_at(games, spot.week)))"
@@ -94,8 +123,8 @@ def _scored_spots(
     )
 
 
-def _total(condition: str, name: str) -> Column:
-    return F.expr(f"round(sum(if({condition}, pts, 0)), {DECIMALS}) AS {name}")
+def _total(condition: str, name: str, over: str = "") -> Column:
+    return F.expr(f"round(sum(if({condition}, pts, 0)) {over}, {DECIMALS}) AS {name}")
 
 
 def lineup_points(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -111,15 +140,13 @@ def lineup_points(rosters: DataFrame, leagues: DataFrame, weekly: DataFrame) ->
     ).withColumn("gap", settled(F.expr("reported_pts - starter_pts")))
 
 
-def _choose_best(spots: DataFrame, points: str) -> DataFrame:
+def _choose_best(spots: DataFrame, leagues: DataFrame, points: str) -> DataFrame:
     """Flag as ``chosen`` each position's best players, as many as the league starts there."""
     best_first = Window.partitionBy(*ENTRY, "position").orderBy(F.desc(points), "player_id")
+    candidates = spots.withColumn("openings", F.expr("coalesce(lineup[position], 0)"))
+    chosen = F.row_number().over(best_first) <= F.col("openings")
     # Shuffled by league alone, a player's weeks stay side by side and compress well.
-    return (
-        spots.withColumn("openings", F.expr("coalesce(lineup[position], 0)"))
-        .repartition("league_id")
-        .withColumn("chosen", F.row_number().over(best_first) <= F.col("openings"))
-    )
+    return _by_league(candidates, leagues).withColumn("chosen", chosen)
 
 
 def best_ball_lineups(
@@ -128,13 +155,20 @@ def best_ball_lineups(
     """Each team's best legal line-up in hindsight, and how far the real one fell short of it."""
     positions = host_players(crosswalk).drop("player_name")
     spots = _scored_spots(rosters, leagues, _box_scores(weekly).join(positions, _PLAYER, "full"))
-    teams = _choose_best(spots, "pts").groupBy(*ENTRY, "roster_id")
+    # Choosing leaves each team's spots side by side, in order of position.
+    over_team, is_first = _group_window(ENTRY, "position")
+    teams = _choose_best(spots, leagues, "pts").select(
+        *ENTRY,
+        "roster_id",
+        F.expr(f"collect_list(if(chosen, player_id, NULL)) {over_team} AS best_lineup"),
+        _total("chosen", "best_pts", over_team),
+        _total("started", "starter_pts", over_team),
+        F.expr(is_first),
+    )
     missed = f"round(best_pts - starter_pts, {DECIMALS}) AS missed_pts"
-    return teams.agg(
-        F.expr("sort_array(collect_list(if(chosen, player_id, NULL))) AS best_lineup"),
-        _total("chosen", "best_pts"),
-        _total("started", "starter_pts"),
-    ).selectExpr("* EXCEPT (starter_pts)", missed)
+    return teams.where("is_first").selectExpr(
+        *ENTRY, "roster_id", "sort_array(best_lineup) AS best_lineup", "best_pts", missed
+    )
 
 
 def in_projected_weeks(rows: DataFrame, projected: DataFrame) -> DataFrame:
@@ -153,9 +187,9 @@ def _projected_spots(rosters: DataFrame, leagues: DataFrame, projected: DataFram
     return spots.selectExpr("* EXCEPT (game)", "game.*")
 
 
-def _changes(spots: DataFrame) -> DataFrame:
+def _changes(spots: DataFrame, leagues: DataFrame) -> DataFrame:
     return (
-        _choose_best(spots, "projected_pts")
+        _choose_best(spots, leagues, "projected_pts")
         .where("chosen != started")
         .selectExpr(
             *ENTRY, "player_id", "position", "projected_pts", "if(chosen, 'start', 'sit') AS advice"
@@ -165,7 +199,8 @@ def _changes(spots: DataFrame) -> DataFrame:
 
 def start_sit_advice(rosters: DataFrame, leagues: DataFrame, projected: DataFrame) -> DataFrame:
     """The changes that would turn each line-up into the best projected one."""
-    return _changes(_projected_spots(rosters, leagues.select("league_id", "lineup"), projected))
+    spots = _projected_spots(rosters, leagues.select("league_id", "lineup"), projected)
+    return _changes(spots, leagues)
 
 
 def league_start_sit_advice(
@@ -175,4 +210,4 @@ def league_start_sit_advice(
     rules = leagues.select("league_id", "lineup", "weights")
     spots = _projected_spots(rosters, rules, projected_stats.selectExpr("*", "true AS projected"))
     points = F.when(F.col("projected"), settled(points_under("weights")))
-    return _changes(spots.withColumn("projected_pts", points))
+    return _changes(spots.withColumn("projected_pts", points), leagues)
