@@ -1,6 +1,6 @@
 """Putting projections to work: under league rules, over the remaining weeks and against actuals."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,13 @@ from hashmark.rules import (
 REMAINING_WEEKS = Basis(by=("season", "from_week"), points="remaining_pts", rounded=True)
 
 
-def score_projections(projections: DataFrame, rules: Mapping[str, float] = HALF_PPR) -> DataFrame:
+def score_projections(
+    projections: DataFrame, rules: Mapping[str, float] = HALF_PPR, keep: Sequence[str] = ()
+) -> DataFrame:
     """Score projected stat columns as ``projected_pts``; ``feed_pts`` is the feed's own figure."""
     scored = score_weekly(projections.withColumnRenamed("fantasy_pts", "feed_pts"), rules)
-    return scored.selectExpr(
-        "page", "entry_no", *PLAYER_WEEK, "position", "feed_pts", "fantasy_pts AS projected_pts"
-    )
+    points = ["feed_pts", "fantasy_pts AS projected_pts"]
+    return scored.selectExpr("page", "entry_no", *PLAYER_WEEK, "position", *points, *keep)
 
 
 def with_host_ids(projections: DataFrame, directory: DataFrame) -> DataFrame:

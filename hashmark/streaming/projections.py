@@ -8,8 +8,10 @@ from hashmark.jobs.ingest import load_crosswalk
 from hashmark.jobs.quarantine import admit
 from hashmark.operators import outlook
 from hashmark.operators.boards import start_sit_view, weekly_boards
+from hashmark.operators.joins import finest_first
+from hashmark.operators.lineups import in_projected_weeks
 from hashmark.operators.scoring import PLAYER_WEEK, weekly_points
-from hashmark.operators.shaping import union_all
+from hashmark.operators.shaping import restrict, union_all
 from hashmark.rules import BOARD_LENGTH, DEFAULT_TEAMS
 from hashmark.scratch import materialize
 from hashmark.sources.club_rosters import CLUB_ROSTER_FEED, club_listings, player_directory
@@ -65,6 +67,12 @@ def _current_projections(store: Store, entries: DataFrame) -> DataFrame:
     return outlook.first_entries(entries.join(newest, ["seq", *_PAGE], "left_semi").drop("seq"))
 
 
+def _player_weeks(entries: DataFrame) -> DataFrame:
+    """The distinct player-weeks, shuffled by player and season as the crosswalk's ids will be."""
+    seasons = entries.groupBy("player_id", "season").agg(F.collect_set("week").alias("weeks"))
+    return seasons.selectExpr("season", "explode(weeks) AS week", "player_id")
+
+
 def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
     """Keep ``projection_vs_actual`` current from both streams, whichever side moves first.
 
@@ -83,27 +91,41 @@ def maintain_projection_vs_actual(inbox: Inbox, store: Store) -> StreamingQuery:
         store.write(COMPARED_LINES, lines, append=True)
         return lines.where("player_id IS NOT NULL").select(*PLAYER_WEEK)
 
-    def merge_pages(batch: DataFrame) -> DataFrame:
+    def merge_pages(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         landed = batch.where("page IS NOT NULL").select("page.*")
         pages = admit(store, PROJECTION_FEED, landed, quarantine_of(PROJECTION_VS_ACTUAL))
-        scored = outlook.score_projections(with_stat_columns(projection_entries(pages)))
-        hosted = outlook.with_host_ids(scored, directory).join(pages.drop("content"), _PAGE)
+        parsed = projection_entries(pages.dropna(subset=_PAGE), [*_PAGE, "seq"])
+        scored = outlook.score_projections(with_stat_columns(parsed), keep=["seq"])
+        hosted = outlook.with_host_ids(scored, directory)
         entries = materialize(hosted.select(*COMPARED_ENTRIES.types))
-        store.insert_new(COMPARED_ENTRIES, entries, ["player_id", "seq", "entry_no"])
         listed = _with_list(pages, entries.selectExpr(*_PAGE, "player_id AS item"), "player_ids")
         versions = store.extend_groups(COMPARED_PAGES, listed, _PAGE)
-        return versions.selectExpr("season", "week", "explode(player_ids) AS player_id")
+        return entries, versions.selectExpr("season", "week", "explode(player_ids) AS player_id")
+
+    def merge_entries(arrived: DataFrame, player_weeks: DataFrame) -> DataFrame:
+        wanted = in_projected_weeks(player_weeks, store.read(COMPARED_PAGES))
+        # The batch's own entries are all needed, so they are stored only after the search.
+        earlier = materialize(store.read_matching(COMPARED_ENTRIES, wanted))
+        store.insert_new(COMPARED_ENTRIES, arrived, ["player_id", "seq", "entry_no"])
+        return union_all([earlier, arrived])
 
     def handle(batch: DataFrame, _: int) -> None:
-        sides = side_by_side(store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch))
-        entries = materialize(store.read_matching(COMPARED_ENTRIES, union_all(sides)))
-        touched = entries.select(*PLAYER_WEEK).distinct()
+        played, (arrived, listed) = side_by_side(
+            store.spark, lambda: merge_lines(batch), lambda: merge_pages(batch)
+        )
+        entries = merge_entries(arrived, union_all([played, listed]))
+        touched = _player_weeks(entries)
+        seasons = {season for season, _ in store.partitions_of(COMPARED_ENTRIES, entries)}
+        ids = restrict(crosswalk, season=seasons)
         projected, lines = side_by_side(
             store.spark,
             lambda: _current_projections(store, entries),
-            lambda: stored_lines_of(store, COMPARED_LINES, touched, crosswalk),
+            lambda: stored_lines_of(store, COMPARED_LINES, touched, ids),
         )
-        compared = outlook.against_actuals(projected, weekly_points(lines))
+        # With the keys in the projections' order, one shuffle serves both the sum and the join.
+        actual = weekly_points(lines.repartition(*finest_first(PLAYER_WEEK)))
+        # A clustered table reads its rows twice, the first time to choose the files' ranges.
+        compared = materialize(outlook.against_actuals(projected, actual))
         store.replace(PROJECTION_VS_ACTUAL, compared, keys=touched)
 
     streams = [

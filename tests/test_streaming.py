@@ -197,6 +197,60 @@ def test_a_corrected_line_waits_for_its_projection_without_rewriting_stored_line
     assert compared == [(1, "h1", 8), (2, "h1", 3)]
 
 
+def test_a_comparison_survives_nulls_repeats_and_a_batch_that_failed_halfway(
+    deliver, store, monkeypatch
+):
+    def lose_the_entries(self, table, *arguments):
+        if table == tables.COMPARED_ENTRIES:
+            raise OSError("made up for the test")
+        return insert_new(self, table, *arguments)
+
+    hosts = {"f1": "h1", "twin": "h1", "f2": "h2", "f3": None}
+    roster = [{"playerID": feed, "sleeperBotID": host} for feed, host in hosts.items()]
+    repeated = response(1, projection_page({"f1": 3, "twin": 4, "f3": 5}), page=2)
+    deliver(
+        maintain_projection_vs_actual,
+        team_roster_payloads=[response(1, {"body": {"roster": roster}}, team="AAA")],
+        weekly_stats=[line(1, "1", 100), line(2, None, 50), line(3, "1", 70, season=2023)],
+        projection_payloads=[repeated, repeated, response(2, projection_page({"f1": 9, "f2": 1}))],
+    )
+    insert_new = Store.insert_new
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "insert_new", lose_the_entries)
+        deliver(
+            maintain_projection_vs_actual,
+            projection_payloads=[
+                repeated,
+                response(3, projection_page({})),
+                response(4, projection_page({"f2": 8}), page=None),
+                response(5, None, page=2),
+                response(6, projection_page({"f2": 2}), week=2),
+            ],
+        )
+    deliver(maintain_projection_vs_actual)
+    compared = rows_of(store.read(tables.PROJECTION_VS_ACTUAL).drop("season", "position"))
+    assert compared == [(1, "h1", 3, 10, 7), (2, "h2", 2, None, None)]
+    assert rows_of(store.read(tables.COMPARED_ENTRIES), "seq") == [(1,), (1,), (2,), (2,), (6,)]
+
+
+def test_a_comparison_searches_only_earlier_entries_of_projected_weeks(deliver, monkeypatch):
+    def recorded(self, table, keys):
+        if table == tables.COMPARED_ENTRIES:
+            searches.append((set(rows_of(keys, "week")), self.read(table).count()))
+        return read_matching(self, table, keys)
+
+    searches, read_matching = [], Store.read_matching
+    monkeypatch.setattr(Store, "read_matching", recorded)
+    roster = [{"playerID": "f1", "sleeperBotID": "h1"}]
+    deliver(
+        maintain_projection_vs_actual,
+        team_roster_payloads=[response(1, {"body": {"roster": roster}}, team="AAA")],
+        weekly_stats=[line(week, "1", 10, week=week) for week in (1, 2, 3)],
+        projection_payloads=[response(1, projection_page({"f1": 3}), week=2)],
+    )
+    assert searches == [({(2,)}, 0)]
+
+
 def test_a_late_poll_adds_lead_changes_but_not_the_latest_score(deliver, store):
     polls = [scores(1, "A", 5, 0), scores(3, "A", 7, 7), scores(4, "A", 9, 8), scores(5, "B", 1, 1)]
     deliver(maintain_scoreboard, matchup_payloads=polls)
